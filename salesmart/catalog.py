@@ -1,4 +1,4 @@
-"""Every query of the library by name, for the command line."""
+"""Every query and streaming job of the library by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -9,6 +9,8 @@ from salesmart.models import queries as models
 from salesmart.plans import queries as plans
 from salesmart.reports import queries as reports
 from salesmart.sources import queries as sources
+from salesmart.sources import tables
+from salesmart.streaming import load, outages, prices, quality, records, redeliveries, revenue
 from salesmart.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -17,3 +19,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# Each streaming job with the landed table that it follows.
+STREAMS = {
+    "records": (tables.TRANSACTION_RECORDS, records.ingest_records),
+    "quality": (tables.RAW_TRANSACTIONS, quality.track_quality),
+    "load": (tables.RAW_TRANSACTIONS, load.load_continuously),
+    "redeliveries": (tables.RAW_TRANSACTIONS, redeliveries.drop_redeliveries),
+    "revenue": (tables.RAW_TRANSACTIONS, revenue.track_revenue),
+    "prices": (tables.PRICE_PAYLOADS, prices.track_prices),
+    "outages": (tables.INGESTION_LOG, outages.track_outages),
+}

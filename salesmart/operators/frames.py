@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate: true for files and filled caches, generous after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

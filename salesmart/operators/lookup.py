@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.frames import estimated_bytes
+
 # A key is hot if it holds one row in this many, so there are at most this many hot keys.
 MAX_HOT_KEYS = 500
 # The tasks over which a hot key's rows are spread.
@@ -37,7 +39,7 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:

@@ -1,6 +1,7 @@
 """Ranks and running totals that never sort a whole table, or a whole group, in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,33 +14,32 @@ SLICE = "_slice"
 def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `SLICE`, which cuts the sort order into consecutive runs of about equal size.
 
-    The cut points come from a sample, so the result is pinned to make every reader see the same.
+    The cut points come from a sample, so a result that is read more than once must be pinned.
     """
-    return pin(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, under each name, the sum of a non-null amount over this and all earlier rows.
+    """Add, under each name, the sum of an amount over this and all earlier rows.
 
-    `order` must leave no ties. The amount 1 numbers the rows. Each slice is summed on its own and
-    then shifted by the total of the slices before it.
+    `order` must leave no ties, and amounts may be neither null nor negative. The amount 1 numbers
+    the rows. Each slice is summed on its own and then shifted by the total of those before it.
     """
-    sliced = range_slices(rows.withColumns(dict(amounts)), order)
-    # One row per shuffle partition, however large the table: safe to sort whole and to broadcast.
-    slice_totals = sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
-    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    shifts = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]
-    offsets = slice_totals.select(SLICE, F.struct(*shifts).alias("_offset"))
-
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
-        .join(F.broadcast(offsets), SLICE)
-        .withColumns({name: F.col(name) + F.col("_offset")[name] for name in amounts})
-        .drop(SLICE, "_offset")
-    )
+    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    summed = pin(range_slices(rows, order).withColumns(sums))
+
+    # One row per shuffle partition, however large the table.
+    slices = sorted(summed.groupBy(SLICE).max(*amounts).collect())
+    if len(slices) > 1:
+        numbers, *totals = zip(*slices)
+        for name, slice_totals in zip(amounts, totals):
+            by_slice = dict(zip(numbers, slice_totals))
+            offsets = accumulate((by_slice.get(n, 0) for n in range(numbers[-1])), initial=0)
+            summed = summed.withColumn(name, F.col(name) + F.get(F.lit(list(offsets)), SLICE))
+    return summed.drop(SLICE)
 
 
 def top_per_group(

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import run_id
 from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
-from salesmart.operators.merge import absent_from
+from salesmart.operators.merge import absent_from, update_matched
 from salesmart.plans.transactions import valid_transactions
-from salesmart.sources.tables import AUDIT_LOG, SUCCESS
+from salesmart.sources.tables import AUDIT_LOG, MART, SUCCESS, Table
 from salesmart.sources.warehouse import Warehouse
 
 # Who and what the audit log names for a load.
 LOAD_STEP = "Transform & Load"
 LOAD_USER = "etl_user"
 
+PREPARED_ENTRIES = Table(MART, "prepared_audit_entries", AUDIT_LOG.columns)
+
 
 def new_ids(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """The ids that `batches` add to `facts`, each with the batch that brings it."""
@@ -43,6 +45,19 @@ def audit_entries(
     )
 
 
+def prepare_entries(warehouse: Warehouse, facts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Save a load's entries before it writes the facts, and return them as saved.
+
+    A load that died after its fact write can no longer tell which batch added which fact. It is
+    known by `facts` already having the size that it predicted, and the counts it saved then stand.
+    """
+    if warehouse.exists(PREPARED_ENTRIES):
+        saved = warehouse.read(PREPARED_ENTRIES).select("logged_at", "rows_affected")
+        if saved.agg(F.max("rows_affected")).first()[0] == facts.count():
+            entries = update_matched(entries, saved, "logged_at")
+    return warehouse.replace(PREPARED_ENTRIES, entries)
+
+
 def record_loads(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Append the entries of batches that have none yet, and return them as written."""
     return warehouse.append(AUDIT_LOG, absent_from(entries, _loaded(warehouse), "logged_at"))

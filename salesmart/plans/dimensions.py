@@ -13,7 +13,6 @@ from salesmart.operators.actions import run_together
 from salesmart.operators.frames import one_row_each, record, union_all
 from salesmart.operators.merge import absent_from
 from salesmart.operators.ordering import running_totals
-from salesmart.operators.scratch import cached
 from salesmart.plans.transactions import valid_transactions
 from salesmart.sources.star import DIMENSION_KEYS, Star
 from salesmart.sources.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION, Table
@@ -97,8 +96,7 @@ def load_keyed_dimensions(
         own = keyed.where(F.col("dimension") == dimension.name)
         warehouse.append(dimension.table, own.withColumns(keys | dimension.attributes()))
 
-    with cached(keyed):
-        run_together(warehouse.spark, *(partial(append, dimension) for dimension in dimensions))
+    run_together(warehouse.spark, *(partial(append, dimension) for dimension in dimensions))
 
 
 def load_dates(warehouse: Warehouse, batches: DataFrame) -> None:
@@ -124,20 +122,23 @@ def assign_surrogate_keys(
     Keys continue without gaps after the dimension's highest, in order of first batch and then of
     natural key. So they are the same whether batches are loaded together or one at a time.
     """
-    belongs = {dimension.name: F.col("dimension") == dimension.name for dimension in dimensions}
-    counters = {f"{name}_position": member.cast("int") for name, member in belongs.items()}
-    numbered = running_totals(
-        _new_members(star, batches, dimensions),
-        ["dimension", "first_batch_at", "natural_key"],
-        counters,
+    members = _new_members(star, batches, dimensions)
+    belongs = {f"{each.name}_position": F.col("dimension") == each.name for each in dimensions}
+    counters = {position: is_member.cast("int") for position, is_member in belongs.items()}
+    numbered, *highest_keys = run_together(
+        batches.sparkSession,
+        partial(running_totals, members, ["dimension", "first_batch_at", "natural_key"], counters),
+        *(partial(_highest_key, star, dimension.table) for dimension in dimensions),
     )
+    keys = [
+        F.when(is_member, F.col(position) + highest)
+        for (position, is_member), highest in zip(belongs.items(), highest_keys)
+    ]
+    return numbered.withColumn("surrogate_key", F.coalesce(*keys)).drop(*counters)
 
-    def key(dimension: Dimension) -> Column:
-        stored = star.read(dimension.table)
-        highest = F.coalesce(stored.agg(F.max(DIMENSION_KEYS[dimension.table])).scalar(), F.lit(0))
-        return F.when(belongs[dimension.name], highest + F.col(f"{dimension.name}_position"))
 
-    return numbered.withColumn("surrogate_key", F.coalesce(*map(key, dimensions))).drop(*counters)
+def _highest_key(star: Star, table: Table) -> int:
+    return star.read(table).groupBy().max(DIMENSION_KEYS[table]).first()[0] or 0
 
 
 def _new_members(star: Star, batches: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

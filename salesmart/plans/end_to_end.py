@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.frames import union_all
 from salesmart.plans.audit import waiting_batches
-from salesmart.plans.ingestion import ingest
+from salesmart.plans.ingestion import Ingested, ingest
 from salesmart.plans.load import load_batches
 from salesmart.plans.validation import validate
 from salesmart.sources import tables
@@ -27,17 +27,23 @@ def run_waiting(warehouse: Warehouse, landing: Warehouse) -> DataFrame:
     Failed checks and unusable responses never block the load. A batch that cannot be staged stays
     waiting. Returns one row per batch, from the logs that the run wrote.
     """
-    waiting = waiting_batches(warehouse, landing.read(tables.RAW_TRANSACTIONS))
-    ingested = ingest(
+    ingested = ingest_waiting(warehouse, landing)
+    staged = ingested.batches
+    if staged is None:
+        staged = warehouse.read(tables.STAGED_TRANSACTIONS).limit(0)
+    validated = validate(warehouse, staged)
+    audited = load_batches(warehouse, staged)
+    return run_report(ingested.log, validated.scores, audited)
+
+
+def ingest_waiting(warehouse: Warehouse, landing: Warehouse) -> Ingested:
+    """Stage the landed batches that are not loaded yet, and both feeds."""
+    return ingest(
         warehouse,
-        transactions=waiting,
+        transactions=waiting_batches(warehouse, landing.read(tables.RAW_TRANSACTIONS)),
         prices=landing.read(tables.PRICE_PAYLOADS),
         indicators=landing.read(tables.INDICATOR_PAYLOADS),
     )
-    staged = waiting.limit(0) if ingested.batches is None else ingested.batches
-    validated = validate(warehouse, staged)
-    audited = load_batches(warehouse, staged)
-    return run_report(ingested.log, validated.scores, audited)
 
 
 def run_report(ingested: DataFrame, validated: DataFrame, audited: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.rules import EXPECTED_RECORDS, revenue
 from salesmart.operators.actions import SPARK_ERRORS, error_summary, run_together
 from salesmart.operators.frames import union_all
-from salesmart.operators.merge import replace_by_key
+from salesmart.operators.merge import absent_from, replace_by_key
 from salesmart.operators.scratch import cached, materialize
 from salesmart.sources import tables
 from salesmart.sources.indicators import parse_indicator_payloads
@@ -175,7 +175,8 @@ def _refresh_growth(warehouse: Warehouse, payloads: DataFrame) -> Ingested:
 
 
 def _report_unusable(warehouse: Warehouse, table: Table, parsed: DataFrame) -> None:
-    if count := warehouse.append(table, parsed.where(F.isnotnull("problem"))).count():
+    unreported = absent_from(parsed.where(F.isnotnull("problem")), warehouse.read(table), "payload_id")
+    if count := warehouse.append(table, unreported).count():
         logger.warning("%d responses could not be used; %s lists them", count, table.name)
 
 

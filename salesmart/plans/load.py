@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.actions import run_together
 from salesmart.operators.frames import union_all
-from salesmart.operators.scratch import cached, pin
-from salesmart.plans.audit import LOAD_USER, audit_entries, record_loads
+from salesmart.operators.scratch import cached
+from salesmart.plans.audit import LOAD_USER, audit_entries, prepare_entries, record_loads
 from salesmart.plans.dimensions import load_dimensions
 from salesmart.plans.facts import pending_changes, upsert_fact
 from salesmart.reports.views import register_views
@@ -36,11 +36,12 @@ def load_batches(
     """
     spark, facts = warehouse.spark, warehouse.read(FACTS)
     with cached(pending_changes(facts, batches)) as changes:
-        entries, _ = run_together(
-            spark,
-            lambda: pin(audit_entries(facts, batches, changes.where("is_new"), user)),
-            partial(load_dimensions, warehouse, batches),
-        )
+
+        def count_inserts() -> DataFrame:
+            counted = audit_entries(facts, batches, changes.where("is_new"), user)
+            return prepare_entries(warehouse, facts, counted)
+
+        entries, _ = run_together(spark, count_inserts, partial(load_dimensions, warehouse, batches))
         if should_stop():
             raise LoadStopped("the dimensions are written; load the batches again to finish")
         upsert_fact(warehouse, changes)

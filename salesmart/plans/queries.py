@@ -22,6 +22,7 @@ from salesmart.plans import (
     transactions,
     validation,
 )
+from salesmart.reports.views import monthly_revenue_by_region
 from salesmart.sources import tables
 from salesmart.sources.star import Star
 from salesmart.sources.warehouse import Warehouse
@@ -201,10 +202,10 @@ def transform_and_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_datamart(spark: SparkSession, folder: str) -> DataFrame:
     """Load all raw rows as one batch into an empty mart, and return its monthly revenue view."""
-    raw = _batches(spark, folder)
+    warehouse, raw = Warehouse.new(spark), _batches(spark, folder)
     one_batch = raw.withColumn("batch_at", transactions.latest_batch(raw))
-    load.load_batches(Warehouse.new(spark), one_batch)
-    return spark.table("monthly_revenue_by_region")
+    load.load_batches(warehouse, one_batch)
+    return monthly_revenue_by_region(Star(warehouse.read))
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,8 @@ PERIODS = range(5)
 MIN_EVIDENCE = 30
 # A gap in order counts must exceed this many standard errors, or it may well be chance.
 MIN_STANDARD_ERRORS = 2
+# A channel with this share of all orders is a main one, so there are at most a hundred.
+MAIN_CHANNEL_SHARE = 0.01
 # A spike is still worth acting on if its week began within this many days.
 RECENT_SPIKE_DAYS = 28
 
@@ -133,14 +135,21 @@ def _channel_gaps(markets: DataFrame) -> DataFrame:
     regions = cells.groupBy("region_name").agg(
         F.sum("orders").alias("region_orders"), F.sum("revenue").alias("region_revenue")
     )
-    channels = cells.groupBy("channel").agg(F.sum("orders").alias("channel_orders"))
-    here = F.col("orders"), F.col("region_orders")
+    all_orders = cells.agg(F.sum("orders")).scalar()
+    # Every region is asked about every main channel, also about one that it does not use.
+    main_channels = (
+        cells.groupBy("channel")
+        .agg(F.sum("orders").alias("channel_orders"))
+        .where(F.col("channel_orders") >= MAIN_CHANNEL_SHARE * all_orders)
+        .agg(F.collect_list(F.struct("*")))
+    )
+    here = F.coalesce("orders", F.lit(0.0)), F.col("region_orders")
     elsewhere = F.col("channel_orders") - here[0], F.col("all_orders") - here[1]
     gap = F.try_divide(*elsewhere) - F.try_divide(*here)
     return _findings(
-        cells.join(regions, "region_name")
-        .join(channels, "channel")
-        .withColumn("all_orders", cells.agg(F.sum("orders")).scalar())
+        regions.select("*", F.inline(main_channels.scalar()))
+        .join(cells, ["region_name", "channel"], "left")
+        .withColumn("all_orders", all_orders)
         .where(_is_clearly_lower(*here, *elsewhere)),
         subject=F.concat_ws(" / ", "region_name", "channel"),
         dollars=gap * F.col("region_revenue") / len(year),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.numbers import is_finite, percent_change
 from salesmart.operators.frames import union_all
 from salesmart.operators.ordering import SLICE, range_slices, top_per_group
+from salesmart.operators.scratch import pin
 from salesmart.reports.regions import daily_revenue
 from salesmart.sources.star import Star
 
@@ -26,7 +27,7 @@ def price_trends(prices: DataFrame, max_per_task: int = MAX_QUOTES_PER_TASK) ->
     if series.groupBy("symbol").count().where(F.col("count") > max_per_task).isEmpty():
         trends = _with_trends(series, ["symbol"])
     else:
-        sliced = range_slices(series, ["symbol", "date"])
+        sliced = pin(range_slices(series, ["symbol", "date"]))
         padded = union_all([sliced.withColumn("is_own", F.lit(True)), _lead_ins(sliced)])
         trends = _with_trends(padded, ["symbol", SLICE]).where("is_own")
     return trends.select("symbol", "date", "close", "return_pct", "average_20", "peak_close")

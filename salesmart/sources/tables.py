@@ -14,8 +14,8 @@ LANDING, STAGING, MART, REPORTS = "landing", "staging", "datamart", "reports"
 class Table:
     """A table's place, its columns with their types, and the layout of its files.
 
-    `partition` is a SQL expression with few distinct values, each of which gets a folder.
-    `cluster_by` sorts the rows in each file, so that filters on it skip row groups.
+    `partition` is a SQL expression with few distinct values, each of which gets a folder once the
+    table is large. `cluster_by` then sorts the rows in each file, so that filters skip row groups.
     """
 
     area: str
@@ -86,7 +86,7 @@ DAILY_PRICES = Table(
         "close": "double",
         "volume": "bigint",
     },
-    partition="pmod(xxhash64(symbol), 16)",
+    partition="pmod(xxhash64(symbol), 256)",
     cluster_by="symbol",
 )
 GDP_GROWTH = Table(
@@ -187,6 +187,8 @@ AUDIT_LOG = Table(
 )
 
 STAR_TABLES = (DIM_REGION, DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, FACTS)
+LOGS = (INGESTION_LOG, VALIDATION_LOG, AUDIT_LOG)
+STORED_TABLES = (STAGED_TRANSACTIONS, DAILY_PRICES, GDP_GROWTH, *STAR_TABLES, *LOGS)
 
 # The values of `source` in the ingestion log, and the `status` of a load that worked.
 TRANSACTIONS_SOURCE, PRICES_SOURCE, INDICATORS_SOURCE = "Transactions", "Prices", "Indicators"

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.actions import run_together
 from salesmart.operators.files import Files
+from salesmart.operators.frames import estimated_bytes
 from salesmart.operators.scratch import new_folder
 from salesmart.sources.tables import Table, conform_table
 
 _REPLACE, _APPEND, _PATCH, _SERIES = "replace", "append", "patch", "series"
 _PART = "part"
 
+# A smaller table is quicker to rewrite whole than to keep in many tiny partitions.
+PARTITION_FROM_BYTES = 256 * 2**20
+
 
 class Warehouse:
     """The tables under `root`.
@@ -74,27 +78,28 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Write those tables that are missing here, with their starting rows or empty."""
         missing = [table for table in tables if not self.exists(table)]
-        run_together(self.spark, *(partial(self.compact, table) for table in missing))
+        run_together(self.spark, *(partial(self._take_over, table) for table in missing))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table in one piece, which supersedes all of its earlier folders."""
-        self.replace(table, self.read(table))
+        """Rewrite the table into few files, which supersedes all of its earlier folders."""
+        self.replace(table, self.read(table).hint("rebalance"))
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._written(table, self._write(table, rows, _REPLACE, label))
+        in_parts = self._is_worth_partitioning(table, rows)
+        return self._written(table, self._write(table, rows, _REPLACE, label, in_parts))
 
     def replace_in_turn(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let each partition of `rows` replace the whole table, in order, within a single job.
 
         The table is left holding the last one. The rows of all of them are returned as written.
         """
-        return self._written(table, self._write(table, rows, _SERIES, None))
+        return self._written(table, self._write(table, rows, _SERIES, in_parts=True))
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return just those as written."""
         if not self.exists(table) and self._has_starting_rows(table):
-            self.compact(table)
+            self._take_over(table)
         return self._written(table, self._write(table, rows, _APPEND, label))
 
     def rewrite(
@@ -107,17 +112,18 @@ class Warehouse:
         """Replace the partitions that the `touched` rows fall into by `change` of their rows.
 
         Other partitions are neither read nor written. `change` must leave a row in each touched
-        partition and put none elsewhere.
+        partition and put none elsewhere. A table that is not in partitions yet is changed whole.
         """
-        writes = self._writes(table)
-        if not writes:
-            self._write(table, change(self.read(table)), _REPLACE, label)
+        current = self._current_folders(table, self._writes(table))
+        if not current or not all(basename(path).startswith(_PART) for path in current):
+            stored = self.read(table)
+            in_parts = self._is_worth_partitioning(table, stored, touched)
+            self._write(table, change(stored), _REPLACE, label, in_parts)
             return
         partitions = touched.select(F.expr(table.partition)).distinct().collect()
         if names := {f"{_PART}={value}" for (value,) in partitions}:
-            current = self._current_folders(table, writes)
             stored = self._scan(table, [path for path in current if basename(path) in names])
-            self._write(table, change(stored), _PATCH, label)
+            self._write(table, change(stored), _PATCH, label, in_parts=True)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that no new reader needs. Removing them is left to the table's owner."""
@@ -125,6 +131,12 @@ class Warehouse:
         written = {folder for write in writes for folder in self._folders(table, write)}
         return sorted(written - set(self._current_folders(table, writes)))
 
+    def _take_over(self, table: Table) -> None:
+        self.replace(table, self.read(table))
+
+    def _is_worth_partitioning(self, table: Table, *contents: DataFrame) -> bool:
+        return bool(table.partition) and sum(map(estimated_bytes, contents)) >= PARTITION_FROM_BYTES
+
     def _has_starting_rows(self, table: Table) -> bool:
         seed = self._seed
         return self._files.exists(self.plain_path(table)) or (
@@ -139,7 +151,8 @@ class Warehouse:
         return [dirname(marker) for marker in self._files.glob(f"{self._home(table)}/*/_SUCCESS")]
 
     def _folders(self, table: Table, write: str) -> list[str]:
-        return self._files.glob(f"{write}/{_PART}=*") if table.partition else [write]
+        """The write's partition folders, or the write's own folder if it has none."""
+        return (table.partition and self._files.glob(f"{write}/{_PART}=*")) or [write]
 
     def _current_folders(self, table: Table, writes: list[str]) -> list[str]:
         current: list[str] = []
@@ -148,7 +161,7 @@ class Warehouse:
             if mode == _REPLACE:
                 current = folders
             elif mode == _SERIES:
-                current = folders[-1:] or current
+                current = current if folders == [write] else folders[-1:]
             elif mode == _PATCH:
                 patched = {basename(folder) for folder in folders}
                 current = [path for path in current if basename(path) not in patched] + folders
@@ -167,7 +180,14 @@ class Warehouse:
     def _written(self, table: Table, write: str) -> DataFrame:
         return self._scan(table, self._folders(table, write))
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, label: str | None) -> str:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str,
+        label: str | None = None,
+        in_parts: bool = False,
+    ) -> str:
         home = self._home(table)
         if label and (done := self._files.glob(f"{home}/*-{label}/_SUCCESS")):
             return dirname(done[0])
@@ -176,11 +196,11 @@ class Warehouse:
         folder = f"{home}/{number:08d}-{mode}" + (f"-{label}" if label else "")
 
         rows = conform_table(rows, table)
-        if table.partition:
+        if in_parts:
             rows = rows.withColumn(_PART, F.expr(table.partition))
-        if table.partition and table.cluster_by:
+        if in_parts and table.cluster_by:
             # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
             rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, table.cluster_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=_PART if table.partition else None)
+        writer.parquet(folder, partitionBy=_PART if in_parts else None)
         return folder

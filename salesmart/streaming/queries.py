@@ -7,7 +7,6 @@ returns what it wrote there.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.sources import tables
@@ -56,7 +55,7 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Live daily revenue per region, with corrections replacing earlier amounts."""
     warehouse = _drain(spark, folder, tables.RAW_TRANSACTIONS, revenue.track_revenue)
-    return warehouse.read(revenue.DAILY_REVENUE).withColumn("rev", F.col("rev").cast("double"))
+    return revenue.daily_revenue(warehouse)
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,11 @@ def track_revenue(warehouse: Warehouse, rows: DataFrame, every: str | None = Non
     return for_each_arrival(warehouse, "track_revenue", rows, advance, every)
 
 
+def daily_revenue(warehouse: Warehouse) -> DataFrame:
+    """The current totals, with revenue as a double like everywhere else."""
+    return warehouse.read(DAILY_REVENUE).withColumn("rev", F.col("rev").cast("double"))
+
+
 def _movements(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """For each arrived sale, a row that takes back what it counted for and one that counts it anew."""
     earlier = fold_versions(versions.join(sales.select("transaction_id"), "transaction_id", "semi"))

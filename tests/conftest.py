@@ -5,15 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from salesmart import Warehouse, build_session
+from salesmart import Star, Warehouse, build_session
+from salesmart.sources.tables import RAW_TRANSACTIONS
 from tests.awkward import write_awkward_tables
-from tests.support import INPUT_TABLES, write_table
+from tests.support import INPUT_TABLES, large_table_paths, write_star, write_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    local = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -56,6 +57,12 @@ def empty(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -71,3 +78,18 @@ def frame(spark, tmp_path_factory):
         return Warehouse.open(spark, str(folder)).read(table)
 
     return build
+
+
+@pytest.fixture
+def batches(frame):
+    return lambda *rows: frame(RAW_TRANSACTIONS, rows)
+
+
+@pytest.fixture
+def star_of(spark, tmp_path_factory):
+    def build(*sales):
+        folder = tmp_path_factory.mktemp("star")
+        write_star(folder, sales)
+        return Star.open(spark, str(folder))
+
+    return build

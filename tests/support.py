@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -51,6 +53,34 @@ def sale(transaction_id="t1", **changes):
     } | changes
 
 
+def price_body(closes):
+    """A made-up response of the price feed with the given close for each day."""
+    bar = {"1. open": "1", "2. high": 2, "3. low": "0.5", "5. volume": 2**40}
+    return json.dumps({"Time Series (Daily)": {d: bar | {"4. close": c} for d, c in closes.items()}})
+
+
+def growth_body(value):
+    """A made-up response of the growth feed with one item."""
+    return json.dumps([{"page": 1}, [{"countryiso3code": "XAB", "date": "2023", "value": value}]])
+
+
+def write_star(folder, sales):
+    """Write the star that holds `sales`, each given by how it differs from the default `sale`."""
+    sales = [sale(f"t{n}", date=date(2024, 1, 7)) | changes for n, changes in enumerate(sales)]
+    for row in sales:
+        day = row["date"]
+        row |= {"date_key": int(f"{day:%Y%m%d}"), "year": day.year, "month": day.month}
+        row |= {"quarter": (day.month + 2) // 3, "category": "General"}
+        row |= {"region_name": row["region"], "acquisition_channel": row["channel"]}
+    for key, column in [("region", "region"), ("product", "product_sku"), ("customer", "customer_id")]:
+        numbers = {}
+        for row in sales:
+            row[f"{key}_key"] = numbers.setdefault(row[column], len(numbers))
+    for table in tables.STAR_TABLES:
+        key = next(iter(table.columns))
+        write_table(folder, table, list({row[key]: row for row in sales}.values()))
+
+
 def write_file(path, table, rows):
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
     named = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
@@ -113,11 +143,15 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
-# Makes small tables take the paths of large ones: nothing is broadcast, no partitions are merged.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+@contextmanager
+def large_table_paths(spark):
+    """Send small tables down the paths of large ones: no broadcasts, many tasks, partitions."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large), patch("salesmart.sources.warehouse.PARTITION_FROM_BYTES", 0):
+        yield
 
 
 def final_plan(frame):

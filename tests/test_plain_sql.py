@@ -1,22 +1,43 @@
-"""Every query that has a plain SQL definition returns exactly what that definition does."""
+"""Every query that has a plain SQL definition returns exactly what that definition does.
+
+On tables this small a query mostly waits for Spark to plan and schedule, so the selected queries
+run side by side up front, and each test then looks at its own outcome.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
 from salesmart import plain_sql
 from salesmart.catalog import QUERIES
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import assert_same_rows, large_table_paths, rows_of, run_sql, settings
 
-pytestmark = pytest.mark.parametrize("name", [n for n in QUERIES if plain_sql.has_statement(n)])
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
-def test_on_sample_tables(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), sample, name)
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folder, awkward):
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.columns, rows_of(result)
 
-def test_on_awkward_tables_without_broadcasts_in_another_time_zone(spark, awkward, name):
-    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(QUERIES[name](spark, awkward), awkward, name)
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    with ExitStack() as stack:
+        if folder == awkward:
+            stack.enter_context(large_table_paths(spark))
+            stack.enter_context(settings(spark, {"spark.sql.session.timeZone": "America/New_York"}))
+        pool = stack.enter_context(ThreadPoolExecutor(4))
+        names = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+        return {name: pool.submit(run, name) for name in names}
 
 
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), empty, name)
+@pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql.has_statement(name)])
+def test_a_query_matches_its_definition(folder, outcomes, name):
+    columns, rows = outcomes[name].result()
+    expected_columns, expected_rows = run_sql(folder, plain_sql.statement(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
