@@ -7,11 +7,9 @@ checked by a pattern first, and the cast only has to reject impossible values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.numbers import is_finite
-
-# The accepted forms.
+# The accepted forms. The limits on a decimal's digits and exponent keep it within a double.
 _INTEGER = r"-?\d+"
-_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_DECIMAL = r"[+-]?(?:\d{1,200}(?:\.\d*)?|\.\d+)(?:[eE](?:\+?\d{1,2}|-\d+))?"
 _YEAR = r"(?!0000)\d{4}"
 _DAY = _YEAR + r"-\d{2}-\d{2}"
 _TIMESTAMP = _DAY + r"(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?"
@@ -28,8 +26,7 @@ def parse_integer(text: Column, data_type: str) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, as a double."""
-    number = text.try_cast("double")
-    return F.when(_has_form(text, _DECIMAL) & is_finite(number), number)
+    return F.when(_has_form(text, _DECIMAL), text.try_cast("double"))
 
 
 def parse_year(text: Column) -> Column:

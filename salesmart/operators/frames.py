@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Parquet is read one row group to a task, and a row group may be this large.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +47,15 @@ def with_document(rows: DataFrame, text: str, data_type: str) -> DataFrame:
     of two array elements makes trailing rubbish a syntax error.
     """
     wrapped = F.concat(F.lit("["), F.col(text), F.lit(",null]"))
-    parsed = evaluate_once(rows, _values=F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON))
+    values = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
+    parsed = evaluate_once(_on_all_cores(rows), _values=values)
     document = F.when(F.size("_values") == 2, F.get("_values", 0))
     return parsed.withColumn("document", document).drop("_values")
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread input with too few row groups for the cluster; JSON packs much work into few bytes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores)

@@ -1,0 +1,34 @@
+"""A Bloom filter that spares a huge table the shuffle when it is joined to a modest one.
+
+Spark adds such a filter by itself only if the modest side is a few megabytes, and it cannot
+broadcast the preserved side of an outer join at all.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.frames import estimated_bytes
+from salesmart.operators.lookup import fits_broadcast
+
+# The filter has at most this many 64-bit words, whatever the input, which bounds the broadcast.
+WORDS = 2**21
+# Keys of more bytes than this, some tens of millions, would set nearly every bit.
+MAX_KEY_BYTES = 2**31
+# Building the filter pays off once the table is this many times the size of the keys.
+MIN_SIZE_RATIO = 4
+
+
+def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows of `table` whose key is in `wanted`, and possibly others."""
+    keys = wanted.select(key)
+    limit = min(MAX_KEY_BYTES, estimated_bytes(table.select(key)) // MIN_SIZE_RATIO)
+    if fits_broadcast(table) or estimated_bytes(keys) > limit:
+        return table
+
+    # A key's hash picks one word, and three bits in it.
+    digest = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod({digest}, {WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {n}) & 63))" for n in (40, 46, 52)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), may_match, "semi")

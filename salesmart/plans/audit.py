@@ -7,6 +7,7 @@ from salesmart.functions.dates import run_id
 from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
 from salesmart.operators.merge import absent_from, update_matched
+from salesmart.operators.prefilter import prefilter
 from salesmart.plans.transactions import valid_transactions
 from salesmart.sources.tables import AUDIT_LOG, MART, SUCCESS, Table
 from salesmart.sources.warehouse import Warehouse
@@ -21,7 +22,8 @@ PREPARED_ENTRIES = Table(MART, "prepared_audit_entries", AUDIT_LOG.columns)
 def new_ids(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """The ids that `batches` add to `facts`, each with the batch that brings it."""
     ids = valid_transactions(batches).groupBy("transaction_id")
-    return absent_from(ids.agg(F.min("batch_at").alias("batch_at")), facts, "transaction_id")
+    stored = prefilter(facts, batches, "transaction_id")
+    return absent_from(ids.agg(F.min("batch_at").alias("batch_at")), stored, "transaction_id")
 
 
 def audit_entries(

@@ -1,11 +1,12 @@
 """What waiting batches do to the fact table, batch by batch. Run these before the load."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import sum_or_zero
 from salesmart.functions.rules import is_valid
 from salesmart.operators.merge import absent_from
+from salesmart.operators.prefilter import prefilter
 from salesmart.plans.transactions import MEASURES, dedup_transactions
 from salesmart.sources.tables import FACTS, MART, Table
 from salesmart.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ FACT_HISTORY = Table(
 )
 
 
-def _deliveries_of_id():
+def _deliveries_of_id() -> WindowSpec:
     """One id's deliveries in order. Rows are reduced to one per id and batch before it is used."""
     return Window.partitionBy("transaction_id").orderBy("batch_at")
 
@@ -40,7 +41,7 @@ def fact_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
         dedup_transactions(batches)
         .select("batch_at", "transaction_id", F.struct(*MEASURES).alias("new"))
         .withColumn("previous", F.lag("new").over(_deliveries_of_id()))
-        .join(stored, "transaction_id", "left")
+        .join(prefilter(stored, batches, "transaction_id"), "transaction_id", "left")
         .withColumn("old", F.coalesce("previous", "stored"))
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
@@ -58,7 +59,8 @@ def fact_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
 def record_fact_changes(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Append the changes that the history lacks, and return them as written."""
     changes = fact_changes(warehouse.read(FACTS), batches)
-    unseen = absent_from(changes, warehouse.read(FACT_HISTORY), ["transaction_id", "batch_at"])
+    history = prefilter(warehouse.read(FACT_HISTORY), batches, "transaction_id")
+    unseen = absent_from(changes, history, ["transaction_id", "batch_at"])
     return warehouse.append(FACT_HISTORY, unseen)
 
 
@@ -70,8 +72,9 @@ def load_reconciliation(
     deliveries = batches.groupBy(
         F.when(is_valid(), F.col("transaction_id")).alias("transaction_id"), "batch_at"
     ).agg(F.count("*").alias("copies"), F.max("date").alias("date"))
+    stored = facts.select("transaction_id", F.lit(True).alias("stored"))
     placed = deliveries.withColumn("delivery", F.row_number().over(_deliveries_of_id())).join(
-        facts.select("transaction_id", F.lit(True).alias("stored")), "transaction_id", "left"
+        prefilter(stored, batches, "transaction_id"), "transaction_id", "left"
     )
 
     copies, valid = F.col("copies"), F.isnotnull("transaction_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import date_key
 from salesmart.operators.lookup import lookup
 from salesmart.operators.merge import update_matched
+from salesmart.operators.prefilter import prefilter
 from salesmart.plans.dimensions import KEYED_DIMENSIONS
 from salesmart.plans.transactions import MEASURES, net_sales
 from salesmart.sources.star import DIMENSION_KEYS, Star
@@ -33,7 +34,7 @@ def pending_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
     stored = facts.select("transaction_id", "date_key", F.struct(*MEASURES).alias("stored"))
     return (
         net_sales(batches)
-        .join(stored, "transaction_id", "left")
+        .join(prefilter(stored, batches, "transaction_id"), "transaction_id", "left")
         .where(~F.col("stored").eqNullSafe(F.struct(*MEASURES)))
         .withColumns(
             {"is_new": F.isnull("stored"), "date_key": F.coalesce("date_key", date_key("date"))}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import sum_or_zero
 from salesmart.operators.frames import union_all
+from salesmart.operators.prefilter import prefilter
 from salesmart.plans.transactions import FIRST_AND_LAST_COLUMNS, first_and_last
 from salesmart.reports.views import monthly_revenue_by_region
 from salesmart.sources.star import Star
@@ -67,7 +68,8 @@ def merge_batches(warehouse: Warehouse, star: Star, batches: DataFrame) -> DataF
 
 def _movements(star: Star, merged: DataFrame) -> DataFrame:
     """The revenue that each sale adds to its cell: its stored one, or that of its first version."""
-    stored = star.sales("transaction_id", "revenue_usd", *_CELL, how="left")
+    touched = star.with_facts(prefilter(star.facts, merged, "transaction_id"))
+    stored = touched.sales("transaction_id", "revenue_usd", *_CELL, how="left")
     is_new = F.isnull("revenue_usd")
     first_cell = [F.year("first.date"), F.month("first.date"), F.col("first.region")]
     cell = [

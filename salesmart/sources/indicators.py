@@ -9,9 +9,6 @@ from salesmart.operators.frames import evaluate_once, record, with_document
 # The feed's field names.
 COUNTRY_FIELD, YEAR_FIELD, VALUE_FIELD = "countryiso3code", "date", "value"
 
-# A variant tells a field that is null, which reads as a variant, from one that is absent.
-_ITEMS = f"array<struct<{COUNTRY_FIELD}: variant, {YEAR_FIELD}: string, {VALUE_FIELD}: variant>>"
-
 
 def parse_indicator_payloads(payloads: DataFrame) -> DataFrame:
     """Replace `body` by `figures`, an array of typed country-year rows, and by `problem`.
@@ -19,13 +16,14 @@ def parse_indicator_payloads(payloads: DataFrame) -> DataFrame:
     A response is taken whole or not at all: exactly one of the two columns is null. Items with a
     null value are not published yet, and are skipped whatever else they hold.
     """
-    items = F.try_variant_get("document", "$[1]", _ITEMS)
+    # Items are read as maps, which tell a field that is null from one that is absent.
+    items = F.try_variant_get("document", "$[1]", "array<map<string, string>>")
     figures = F.transform(F.filter(items, _is_published), _figure)
     parsed = evaluate_once(with_document(payloads, "body", "variant"), figures=figures)
     problem = (
         F.when(F.isnull("document"), "not readable JSON")
         .when(F.isnull("figures"), "no list of items")
-        .when(F.exists("figures", lambda figure: figure.isNull()), "bad item")
+        .when(F.exists("figures", _is_broken), "bad item")
     )
     return evaluate_once(parsed, problem=problem).select(
         "payload_id",
@@ -43,14 +41,17 @@ def flatten_indicator(payloads: DataFrame) -> DataFrame:
 
 def _is_published(item: Column) -> Column:
     """True for all but an explicit null value, so that broken items are kept and noticed."""
-    return ~F.is_variant_null(item[VALUE_FIELD])
+    return item[VALUE_FIELD].isNotNull() | item.isNull() | ~F.map_contains_key(item, VALUE_FIELD)
 
 
 def _figure(item: Column) -> Column:
-    """The typed item, or null if it is broken."""
-    country = item[COUNTRY_FIELD]
-    year, growth = parse_year(item[YEAR_FIELD]), parse_decimal(item[VALUE_FIELD].cast("string"))
-    return F.when(
-        country.isNotNull() & year.isNotNull() & growth.isNotNull(),
-        record(country_code=country.cast("string"), date=year, gdp_growth=growth),
+    """The typed item. It lacks a date or a value if the item is broken."""
+    return record(
+        country_code=item[COUNTRY_FIELD],
+        date=F.when(F.map_contains_key(item, COUNTRY_FIELD), parse_year(item[YEAR_FIELD])),
+        gdp_growth=parse_decimal(item[VALUE_FIELD]),
     )
+
+
+def _is_broken(figure: Column) -> Column:
+    return figure["date"].isNull() | figure["gdp_growth"].isNull()

@@ -38,15 +38,14 @@ def ingest_records(
     accepted = F.col("outcome") == ACCEPTED
 
     def route(arrived: DataFrame, label: str) -> None:
-        with cached(arrived):
+        with cached(parse_records(arrived).withColumn("outcome", outcome)) as judged:
             run_together(
                 warehouse.spark,
-                partial(warehouse.append, ACCEPTED_RECORDS, arrived.where(accepted), label),
-                partial(warehouse.append, QUARANTINED_RECORDS, arrived.where(~accepted), label),
+                partial(warehouse.append, ACCEPTED_RECORDS, judged.where(accepted), label),
+                partial(warehouse.append, QUARANTINED_RECORDS, judged.where(~accepted), label),
             )
 
-    judged = parse_records(records).withColumn("outcome", outcome)
-    return for_each_arrival(warehouse, "ingest_records", judged, route, every)
+    return for_each_arrival(warehouse, "ingest_records", records, route, every)
 
 
 def hourly_outcomes(warehouse: Warehouse) -> DataFrame:

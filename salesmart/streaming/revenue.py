@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.rules import UNKNOWN
 from salesmart.operators.frames import one_row_each, record
+from salesmart.operators.prefilter import prefilter
 from salesmart.operators.scratch import cached
 from salesmart.plans.transactions import FIRST_AND_LAST_COLUMNS, first_and_last, fold_versions
 from salesmart.sources.tables import REPORTS, STAGING, Table
@@ -52,7 +53,7 @@ def daily_revenue(warehouse: Warehouse) -> DataFrame:
 
 def _movements(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """For each arrived sale, a row that takes back what it counted for and one that counts it anew."""
-    earlier = fold_versions(versions.join(sales.select("transaction_id"), "transaction_id", "semi"))
+    earlier = fold_versions(prefilter(versions, sales, "transaction_id"))
     entries = [
         _entry(F.col("old_first"), F.col("old_last"), -1),
         _entry(F.greatest("first", "old_first"), F.greatest("last", "old_last"), 1),

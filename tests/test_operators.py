@@ -15,6 +15,7 @@ from salesmart.operators.lookup import lookup
 from salesmart.operators.median import exact_median
 from salesmart.operators.ordering import running_totals
 from salesmart.operators.overlap import overlapping_pairs
+from salesmart.operators.prefilter import prefilter
 from salesmart.operators.scratch import materialize, shared_folder
 from salesmart.sources.tables import Table
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -53,6 +54,15 @@ def test_a_lookup_in_a_small_table_shuffles_nothing(skewed):
     assert "hashpartitioning" not in final_plan(lookup(rows, {"key": table}))
 
 
+def test_the_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    table = spark.range(3_000_000).selectExpr("CAST(id AS string) AS key", "id")
+    wanted = spark.range(0, 3_000_000, 20).selectExpr("CAST(id AS string) AS key")
+    kept = prefilter(table, wanted, "key")
+    assert kept.where("id % 20 = 0").count() == 150_000
+    assert kept.count() < 151_000
+    assert prefilter(table, table, "key") is table
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("count", [0, 3, 500])
 def test_running_totals_continue_across_slices(frame, count):
