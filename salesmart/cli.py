@@ -110,11 +110,11 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files of the appended tables, and print the folders that can now go."""
     warehouse = _warehouse(spark, options)
-    for table in filter(warehouse.exists, tables.STORED_TABLES):
-        if not table.partition:
+    for table in tables.STORED_TABLES:
+        if warehouse.exists(table) and not table.partition:
             warehouse.compact(table)
-        for folder in warehouse.superseded(table):
-            print(folder)
+    for folder in warehouse.superseded():
+        print(folder)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
             option("--landing", required=landing, help="folder of the delivered tables")
         if writes:
             option("--warehouse", required=True, help="folder of the staging and mart tables")
-            option("--start-from", help="folder of tables to take over where the warehouse has none")
+            option("--start-from", help="folder of existing tables to take over")
         option("--output", help="write the result to this new folder instead of showing it")
         option("--rows", type=int, default=50, help="how many rows of the result to show")
         return option

@@ -75,7 +75,8 @@ def _calendar_pattern(
 def _traits(cutoff: date, offset: int) -> list[float]:
     """A day's constant, trend in years, quarter-end flag, weekday and month."""
     day = cutoff + timedelta(days=offset)
-    ends_quarter = day.month % 3 == 0 and (day + timedelta(days=QUARTER_END_DAYS)).month != day.month
+    ends_month = (day + timedelta(days=QUARTER_END_DAYS)).month != day.month
+    ends_quarter = ends_month and day.month % 3 == 0
     weekdays = (day.weekday() == weekday for weekday in range(7))
     months = (day.month == month for month in range(1, 13))
     return [1.0, offset / 365, ends_quarter, *weekdays, *months]

@@ -7,7 +7,7 @@ reduction per iteration (Chronopoulos and Gear, 1989). `S` is never built: it is
 with the deal counts per product and rep, and all vectors are columns of a table of reps.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import lookup
@@ -96,18 +96,12 @@ def _with_guess(cells: DataFrame, reps: DataFrame) -> DataFrame:
 def _net_of_products(cells: DataFrame, *columns: str) -> DataFrame:
     """Per rep, the sum over deals of what product effects leave unexplained of each column."""
     deals = F.col("deals")
-    effects = cells.groupBy("product_key").agg(
-        *(
-            (F.sum(deals * F.col(name)) / (F.sum(deals) + RIDGE)).alias(f"product_{name}")
-            for name in columns
-        )
-    )
-    unexplained = [
-        F.sum(deals * (F.col(name) - F.col(f"product_{name}"))).alias(name) for name in columns
-    ]
     # However hot a product is, it has at most one cell per rep.
-    return (
-        cells.join(effects, "product_key")
-        .groupBy("rep_id")
-        .agg(F.sum(deals).alias("deals"), *unexplained)
-    )
+    product = Window.partitionBy("product_key")
+    evidence = F.sum(deals).over(product) + RIDGE
+    unexplained = {
+        name: deals * (F.col(name) - F.sum(deals * F.col(name)).over(product) / evidence)
+        for name in columns
+    }
+    totals = [F.sum(name).alias(name) for name in ("deals", *columns)]
+    return cells.withColumns(unexplained).groupBy("rep_id").agg(*totals)

@@ -1,6 +1,6 @@
 """The models as queries on a warehouse or a folder of tables.
 
-The default cutoffs hold out the time up to 2025-06-30, so each prediction stands beside its outcome.
+The default cutoffs hold out the time up to 2025-06-30, to set predictions beside outcomes.
 """
 
 from datetime import date

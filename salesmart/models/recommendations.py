@@ -38,11 +38,16 @@ def recommend_products(star: Star, cutoff: date, count: int = 5) -> DataFrame:
     )
 
     by_rule = lookup(owned.toDF("basket", "cause"), {"cause": rules}, "inner").drop("cause")
+    by_charts = _chart_toppers(owned, charts, count)
     scored = (
-        union_all([by_rule, _chart_toppers(owned, charts, count), owned.withColumn("owns", F.lit(1))])
+        union_all([by_rule, by_charts, owned.withColumn("owns", F.lit(True))])
         .groupBy("basket", "item")
-        .agg(F.sum("confidence").alias("score"), F.min("place").alias("place"), F.max("owns").alias("owns"))
-        .where(F.isnull("owns"))
+        .agg(
+            F.sum("confidence").alias("score"),
+            F.min("place").alias("place"),
+            (F.count("owns") == 0).alias("is_new"),
+        )
+        .where("is_new")
     )
     best_first = [F.round("score", 9).desc_nulls_last(), F.asc_nulls_last("place"), "item"]
     picks = top_per_group(scored, ["basket"], best_first, count, "position")
@@ -77,6 +82,6 @@ def _charts(owned: DataFrame) -> DataFrame:
 
 
 def _chart_toppers(owned: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """Enough of the charts for each customer: owning n products leaves `count` of the top n + `count`."""
+    """For an owner of n products the top n + `count`, of which `count` or more must be new."""
     places = F.explode(F.sequence(F.lit(1), F.count("*") + count))
     return lookup(owned.groupBy("basket").agg(places.alias("place")), {"place": charts}, "inner")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Parquet is read one row group to a task, and a row group may be this large.
 _ROW_GROUP_BYTES = 128 * 2**20
+# Less compressed JSON than this is parsed sooner than it is shuffled.
+_WORTH_A_SHUFFLE_BYTES = 128 * 2**10
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,8 +56,8 @@ def with_document(rows: DataFrame, text: str, data_type: str) -> DataFrame:
 
 
 def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread input with too few row groups for the cluster; JSON packs much work into few bytes."""
+    """Spread input with too few row groups for the cluster: JSON is much work in few bytes."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores)
+    size = 0 if rows.isStreaming else estimated_bytes(rows)
+    is_lumpy = _WORTH_A_SHUFFLE_BYTES < size < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_lumpy else rows

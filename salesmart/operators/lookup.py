@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins with lookup tables that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -15,10 +15,8 @@ SALTS = 256
 Key = tuple[str, ...]
 
 
-def lookup(
-    rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "left"
-) -> DataFrame:
-    """Join `rows` to each of `tables`, in which the key it is listed under is unique.
+def lookup(rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "left") -> DataFrame:
+    """Join `rows` to each of `tables`, on the key that it is listed under.
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by a shuffle
     with the hot keys salted; one extra pass over `rows` finds these for all tables. Key columns

@@ -93,7 +93,7 @@ def _count_candidates(prefixes: DataFrame, min_jaccard: float, tile_side: int) -
     size_ratio = F.least("a.baskets", "b.baskets") / F.greatest("a.baskets", "b.baskets")
     return (
         side("a", own_strip, every_strip)
-        .join(side("b", every_strip, own_strip).hint("shuffle_hash"), tile)
+        .join(side("b", every_strip, own_strip), tile)
         .where((F.col("a.order") < F.col("b.order")) & (size_ratio >= min_jaccard))
         .groupBy(
             F.col("a.item").alias("item_a"),

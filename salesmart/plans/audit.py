@@ -66,7 +66,7 @@ def record_loads(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 
 
 def waiting_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """The batches that are not loaded yet. Loading an old one again would undo later corrections."""
+    """The batches not loaded yet. Loading an old one again would undo later corrections."""
     return lookup(batches, {"batch_at": _loaded(warehouse).toDF("batch_at")}, "anti")
 
 

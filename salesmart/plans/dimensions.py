@@ -15,7 +15,7 @@ from salesmart.operators.merge import absent_from
 from salesmart.operators.ordering import running_totals
 from salesmart.plans.transactions import valid_transactions
 from salesmart.sources.star import DIMENSION_KEYS, Star
-from salesmart.sources.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION, Table
+from salesmart.sources.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION, FACTS, Table
 from salesmart.sources.warehouse import Warehouse
 
 # What a new member is given until someone edits it.
@@ -39,6 +39,11 @@ class Dimension:
     attributes: Callable[[], dict[str, Column]]
     keeps_origin: bool = False
 
+    @property
+    def key(self) -> str:
+        """The column of the surrogate key, here and in the facts."""
+        return DIMENSION_KEYS[self.table]
+
 
 REGION = Dimension(
     "region",
@@ -73,26 +78,26 @@ def load_dimensions(warehouse: Warehouse, batches: DataFrame) -> None:
     """Make every region, product, customer and day of a valid row a member."""
     run_together(
         warehouse.spark,
-        partial(load_keyed_dimensions, warehouse, batches),
+        partial(load_keyed_dimensions, warehouse, batches, facts=warehouse.read(FACTS)),
         partial(load_dates, warehouse, batches),
     )
 
 
 def load_keyed_dimensions(
-    warehouse: Warehouse, batches: DataFrame, dimensions: Sequence[Dimension] = KEYED_DIMENSIONS
+    warehouse: Warehouse,
+    batches: DataFrame,
+    dimensions: Sequence[Dimension] = KEYED_DIMENSIONS,
+    facts: DataFrame | None = None,
 ) -> None:
-    """Append the unseen members of `dimensions` under new keys."""
+    """Append the unseen members of `dimensions` under the keys from `assign_surrogate_keys`."""
     keyed, _ = run_together(
         warehouse.spark,
-        partial(assign_surrogate_keys, Star(warehouse.read), batches, dimensions),
+        partial(assign_surrogate_keys, Star(warehouse.read), batches, dimensions, facts),
         partial(warehouse.create, *(dimension.table for dimension in dimensions)),
     )
 
     def append(dimension: Dimension) -> None:
-        keys = {
-            DIMENSION_KEYS[dimension.table]: F.col("surrogate_key"),
-            dimension.natural_key: F.col("natural_key"),
-        }
+        keys = {dimension.key: F.col("surrogate_key"), dimension.natural_key: F.col("natural_key")}
         own = keyed.where(F.col("dimension") == dimension.name)
         warehouse.append(dimension.table, own.withColumns(keys | dimension.attributes()))
 
@@ -115,32 +120,35 @@ def load_dates(warehouse: Warehouse, batches: DataFrame) -> None:
 
 
 def assign_surrogate_keys(
-    star: Star, batches: DataFrame, dimensions: Sequence[Dimension] = KEYED_DIMENSIONS
+    star: Star,
+    batches: DataFrame,
+    dimensions: Sequence[Dimension] = KEYED_DIMENSIONS,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """The members that `star` lacks, each with its `surrogate_key`.
 
     Keys continue without gaps after the dimension's highest, in order of first batch and then of
-    natural key. So they are the same whether batches are loaded together or one at a time.
+    natural key. So they are the same whether batches are loaded together or one at a time. Given
+    `facts`, they also start above the keys used there, or a new member could inherit orphans.
     """
-    members = _new_members(star, batches, dimensions)
     belongs = {f"{each.name}_position": F.col("dimension") == each.name for each in dimensions}
     counters = {position: is_member.cast("int") for position, is_member in belongs.items()}
-    numbered, *highest_keys = run_together(
+    order = ["dimension", "first_batch_at", "natural_key"]
+    key_holders = [star.read(each.table) for each in dimensions]
+    if facts is not None:
+        key_holders.append(facts)
+    numbered, highest_keys = run_together(
         batches.sparkSession,
-        partial(running_totals, members, ["dimension", "first_batch_at", "natural_key"], counters),
-        *(partial(_highest_key, star, dimension.table) for dimension in dimensions),
+        lambda: running_totals(_new_members(star, batches, dimensions), order, counters),
+        lambda: union_all(key_holders).groupBy().max(*(each.key for each in dimensions)).first(),
     )
     keys = [
-        F.when(is_member, F.col(position) + highest)
+        F.when(is_member, F.col(position) + (highest or 0))
         for (position, is_member), highest in zip(belongs.items(), highest_keys)
     ]
     return numbered.withColumn("surrogate_key", F.coalesce(*keys)).drop(*counters)
 
 
-def _highest_key(star: Star, table: Table) -> int:
-    return star.read(table).groupBy().max(DIMENSION_KEYS[table]).first()[0] or 0
-
-
 def _new_members(star: Star, batches: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The unseen members of all dimensions, from one scan that counts before it shuffles."""
     member = ["dimension", "natural_key"]
@@ -161,8 +169,8 @@ def _new_members(star: Star, batches: DataFrame, dimensions: Sequence[Dimension]
         .agg(F.min("batch_at").alias("batch_at"))
     )
     stored = union_all(
-        star.read(dimension.table).select(F.lit(dimension.name), dimension.natural_key).toDF(*member)
-        for dimension in dimensions
+        star.read(each.table).select(F.lit(each.name), each.natural_key).toDF(*member)
+        for each in dimensions
     )
     in_first_batch = [
         F.max(F.struct(earliness(F.col("batch_at")), name))[name].alias(name) for name in origin

@@ -9,17 +9,20 @@ from salesmart.operators.merge import update_matched
 from salesmart.operators.prefilter import prefilter
 from salesmart.plans.dimensions import KEYED_DIMENSIONS
 from salesmart.plans.transactions import MEASURES, net_sales
-from salesmart.sources.star import DIMENSION_KEYS, Star
+from salesmart.sources.star import Star
 from salesmart.sources.tables import FACTS
 from salesmart.sources.warehouse import Warehouse
 
 
 def resolve_fact_keys(star: Star, sales: DataFrame) -> DataFrame:
-    """Turn transactions into fact rows. A key is null where its dimension lacks the value."""
+    """Turn transactions into fact rows. A key is null where its dimension lacks the value.
+
+    A member that was entered twice by hand counts under its lower key, and multiplies no sale.
+    """
     keys = {
-        dimension.column: star.read(dimension.table).select(
-            F.col(dimension.natural_key).alias(dimension.column), DIMENSION_KEYS[dimension.table]
-        )
+        dimension.column: star.read(dimension.table)
+        .groupBy(F.col(dimension.natural_key).alias(dimension.column))
+        .agg(F.min(dimension.key).alias(dimension.key))
         for dimension in KEYED_DIMENSIONS
     }
     return lookup(sales, keys).withColumn("date_key", date_key("date")).select(*FACTS.columns)

@@ -175,7 +175,8 @@ def _refresh_growth(warehouse: Warehouse, payloads: DataFrame) -> Ingested:
 
 
 def _report_unusable(warehouse: Warehouse, table: Table, parsed: DataFrame) -> None:
-    unreported = absent_from(parsed.where(F.isnotnull("problem")), warehouse.read(table), "payload_id")
+    unusable = parsed.where(F.isnotnull("problem"))
+    unreported = absent_from(unusable, warehouse.read(table), "payload_id")
     if count := warehouse.append(table, unreported).count():
         logger.warning("%d responses could not be used; %s lists them", count, table.name)
 

@@ -36,12 +36,12 @@ def load_batches(
     """
     spark, facts = warehouse.spark, warehouse.read(FACTS)
     with cached(pending_changes(facts, batches)) as changes:
-
-        def count_inserts() -> DataFrame:
-            counted = audit_entries(facts, batches, changes.where("is_new"), user)
-            return prepare_entries(warehouse, facts, counted)
-
-        entries, _ = run_together(spark, count_inserts, partial(load_dimensions, warehouse, batches))
+        counted = audit_entries(facts, batches, changes.where("is_new"), user)
+        entries, _ = run_together(
+            spark,
+            partial(prepare_entries, warehouse, facts, counted),
+            partial(load_dimensions, warehouse, batches),
+        )
         if should_stop():
             raise LoadStopped("the dimensions are written; load the batches again to finish")
         upsert_fact(warehouse, changes)

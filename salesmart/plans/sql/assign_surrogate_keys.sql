@@ -4,7 +4,8 @@ WITH valid AS {{valid_transactions}}, seen AS (
     UNION ALL SELECT 'product', product_sku, batch_at FROM valid
     UNION ALL SELECT 'customer', customer_id, batch_at FROM valid
 ), members AS (
-    SELECT 'region' AS dimension, region_name AS natural_key, region_key AS member_key FROM dim_region
+    SELECT 'region' AS dimension, region_name AS natural_key, region_key AS member_key
+    FROM dim_region
     UNION ALL SELECT 'product', product_sku, product_key FROM dim_product
     UNION ALL SELECT 'customer', customer_id, customer_key FROM dim_customer
 ), unseen AS (

@@ -6,9 +6,9 @@ SELECT transaction_id, date_key, customer.customer_id, product.product_sku, plac
        fact.channel, fact.rep_id
 FROM fact_transactions AS fact
 LEFT JOIN sales USING (transaction_id)
-LEFT JOIN {{load_dim_customer}} AS customer USING (customer_key)
-LEFT JOIN {{load_dim_product}} AS product USING (product_key)
-LEFT JOIN {{load_dim_region}} AS place USING (region_key)
+LEFT JOIN dim_customer AS customer USING (customer_key)
+LEFT JOIN dim_product AS product USING (product_key)
+LEFT JOIN dim_region AS place USING (region_key)
 UNION ALL
 SELECT transaction_id, replace(date::DATE::VARCHAR, '-', '')::BIGINT, customer_id, product_sku,
        region, revenue_usd, units_sold, channel, rep_id

@@ -26,9 +26,18 @@ from salesmart.sources.star import Star
 from salesmart.sources.tables import RAW_TRANSACTIONS, STAGING, VALIDATION_LOG, Table
 from salesmart.sources.warehouse import Warehouse
 
-_FLAGS = ["null_critical", "bad_revenue", "duplicate_id", "bad_date", "missing_customer", "rejected"]
 QUARANTINE = Table(
-    STAGING, "quarantined_transactions", RAW_TRANSACTIONS.columns | dict.fromkeys(_FLAGS, "boolean")
+    STAGING,
+    "quarantined_transactions",
+    {
+        **RAW_TRANSACTIONS.columns,
+        "null_critical": "boolean",
+        "bad_revenue": "boolean",
+        "duplicate_id": "boolean",
+        "bad_date": "boolean",
+        "missing_customer": "boolean",
+        "rejected": "boolean",
+    },
 )
 
 
@@ -70,9 +79,10 @@ def standard_checks() -> list[Check]:
 
 def extended_checks(star: Star) -> list[Check]:
     """Further checks, with lookups in the mart. Input without discounts skips the one on them."""
+    units, discount = F.col("units_sold"), F.col("discount_usd")
     return [
-        RowCheck("invalid_units_range", "units_sold NOT BETWEEN 1 AND 100", "isnotnull(units_sold)"),
-        RowCheck("negative_discount", "discount_usd < 0", "isnotnull(discount_usd)"),
+        RowCheck("invalid_units_range", ~units.between(1, 100), units.isNotNull()),
+        RowCheck("negative_discount", discount < 0, discount.isNotNull()),
         LookupCheck("unknown_customer", "customer_id", star.customers, "customer_id"),
         LookupCheck("unknown_product", "product_sku", star.products, "product_sku"),
         LookupCheck("unknown_region", "region", star.regions, "region_name"),
@@ -95,7 +105,7 @@ def validate(
 
 
 def flag_faults(batches: DataFrame) -> DataFrame:
-    """The rows that fail a standard check, with a flag per check and whether the load rejects them."""
+    """The rows that fail a standard check, flagged per check and if the load rejects them."""
     key = ("transaction_id", "batch_at")
     repeated = materialize(
         batches.where(F.isnotnull("transaction_id")).groupBy(*key).count().where(F.col("count") > 1)

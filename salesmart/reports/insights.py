@@ -22,8 +22,8 @@ PERIOD_DAYS = 91
 PERIODS = range(5)
 # A group needs this many orders or customers before anything is concluded about it.
 MIN_EVIDENCE = 30
-# A gap in order counts must exceed this many standard errors, or it may well be chance.
-MIN_STANDARD_ERRORS = 2
+# Dozens of gaps are tested, so one must exceed this many standard errors not to be chance.
+MIN_STANDARD_ERRORS = 3
 # A channel with this share of all orders is a main one, so there are at most a hundred.
 MAIN_CHANNEL_SHARE = 0.01
 # A spike is still worth acting on if its week began within this many days.
@@ -224,7 +224,9 @@ def _lapsed_customers(groups: DataFrame) -> DataFrame:
     )
 
 
-def _is_clearly_lower(part: Column, whole: Column, other_part: Column, other_whole: Column) -> Column:
+def _is_clearly_lower(
+    part: Column, whole: Column, other_part: Column, other_whole: Column
+) -> Column:
     """A two-proportion z-test that `part / whole` is below `other_part / other_whole`."""
     pooled = F.try_divide(part + other_part, whole + other_whole)
     variance = pooled * (1 - pooled) * F.try_divide(whole + other_whole, whole * other_whole)

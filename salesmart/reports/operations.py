@@ -10,13 +10,14 @@ from salesmart.sources.tables import SUCCESS
 
 
 def quality_trend(validation_log: DataFrame, prior_days: int = 7, factor: float = 2.0) -> DataFrame:
-    """Each check's daily failure rate, `degraded` if over `factor` times that of the days before."""
+    """Each check's daily failure rate, `degraded` if over `factor` times the recent rate."""
     daily = validation_log.groupBy(F.to_date("run_at").alias("day"), "check_name").agg(
         F.count("*").alias("runs"),
         F.sum("records_checked").alias("records_checked"),
         F.sum("records_failed").alias("records_failed"),
     )
-    prior = Window.partitionBy("check_name").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
+    days = Window.partitionBy("check_name").orderBy(F.unix_date("day"))
+    prior = days.rangeBetween(-prior_days, -1)
     failed, checked = F.col("records_failed"), F.col("records_checked")
     degraded = F.col("failure_rate") > factor * F.col("prior_rate")
     return daily.withColumns(

@@ -8,7 +8,8 @@ WITH sales AS (
     FROM sales
     GROUP BY ALL
 ), ages AS (
-    SELECT acquisition_channel, cohort_start, datediff('quarter', cohort_start, date)::INTEGER AS age,
+    SELECT acquisition_channel, cohort_start,
+           datediff('quarter', cohort_start, date)::INTEGER AS age,
            cohort_size, count(DISTINCT customer_id) AS active_customers, sum(revenue_usd) AS revenue
     FROM sales JOIN cohorts USING (acquisition_channel, cohort_start)
     GROUP BY ALL

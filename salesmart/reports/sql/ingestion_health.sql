@@ -1,7 +1,8 @@
 -- Each source's runs on every day from its first to the log's last.
 WITH calendar AS (
     SELECT source, unnest(generate_series(
-        min(run_timestamp)::DATE, (SELECT max(run_timestamp)::DATE FROM ingestion_log), INTERVAL 1 DAY
+        min(run_timestamp)::DATE, (SELECT max(run_timestamp)::DATE FROM ingestion_log),
+        INTERVAL 1 DAY
     ))::DATE AS day
     FROM ingestion_log
     GROUP BY source

@@ -1,6 +1,7 @@
 -- The weeks in which a product sold four times its mean of the eight weeks before, or more.
 WITH weeks AS (
-    SELECT product_sku, date_trunc('week', date)::DATE AS week_start, sum(units_sold)::BIGINT AS units
+    SELECT product_sku, date_trunc('week', date)::DATE AS week_start,
+           sum(units_sold)::BIGINT AS units
     FROM {{wide_sales}}
     WHERE product_sku IS NOT NULL AND date IS NOT NULL AND units_sold > 0
     GROUP BY ALL

@@ -20,6 +20,7 @@ WITH responses AS (
         AND len([p FOR p IN price IF regexp_full_match(p, '-?\d+(\.\d+)?([eE][+-]?\d{1,2})?')]) = 4,
         false)) OVER (PARTITION BY payload_id)
 )
-SELECT payload_id, symbol, day::TIMESTAMP AS date, price[1]::DOUBLE AS open, price[2]::DOUBLE AS high,
-       price[3]::DOUBLE AS low, price[4]::DOUBLE AS close, traded::BIGINT AS volume
+SELECT payload_id, symbol, day::TIMESTAMP AS date, price[1]::DOUBLE AS open,
+       price[2]::DOUBLE AS high, price[3]::DOUBLE AS low, price[4]::DOUBLE AS close,
+       traded::BIGINT AS volume
 FROM usable

@@ -33,5 +33,6 @@ SELECT record_id, received_at,
        field['region'] AS region, field['revenue_usd']::DOUBLE AS revenue_usd,
        field['units_sold']::INTEGER AS units_sold, field['channel'] AS channel,
        field['rep_id'] AS rep_id,
-       CASE WHEN doc IS NULL THEN 'malformed' WHEN NOT all_fit THEN 'bad_value' ELSE 'ok' END AS status
+       CASE WHEN doc IS NULL THEN 'malformed' WHEN NOT all_fit THEN 'bad_value' ELSE 'ok' END
+           AS status
 FROM documents LEFT JOIN gathered USING (record_id)

@@ -20,6 +20,7 @@ from salesmart.operators.scratch import new_folder
 from salesmart.sources.tables import Table, conform_table
 
 _REPLACE, _APPEND, _PATCH, _SERIES = "replace", "append", "patch", "series"
+_NUMBER = "[0-9]" * 8
 _PART = "part"
 
 # A smaller table is quicker to rewrite whole than to keep in many tiny partitions.
@@ -65,12 +66,12 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been written here."""
-        return bool(self._writes(table))
+        return bool(self._writes(self._home(table)))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with its declared schema."""
-        if writes := self._writes(table):
-            return self._scan(table, self._current_folders(table, writes))
+        if writes := self._writes(self._home(table)):
+            return self._scan(table, self._current_folders(writes))
         if self._files.exists(self.plain_path(table)):
             return self.spark.read.schema(table.schema).parquet(self.plain_path(table))
         return self._seed.read(table) if self._seed else self._scan(table, [])
@@ -86,7 +87,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        in_parts = self._is_worth_partitioning(table, rows)
+        in_parts = _is_worth_partitioning(table, rows)
         return self._written(table, self._write(table, rows, _REPLACE, label, in_parts))
 
     def replace_in_turn(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -114,10 +115,10 @@ class Warehouse:
         Other partitions are neither read nor written. `change` must leave a row in each touched
         partition and put none elsewhere. A table that is not in partitions yet is changed whole.
         """
-        current = self._current_folders(table, self._writes(table))
+        current = self._current_folders(self._writes(self._home(table)))
         if not current or not all(basename(path).startswith(_PART) for path in current):
             stored = self.read(table)
-            in_parts = self._is_worth_partitioning(table, stored, touched)
+            in_parts = _is_worth_partitioning(table, stored, touched)
             self._write(table, change(stored), _REPLACE, label, in_parts)
             return
         partitions = touched.select(F.expr(table.partition)).distinct().collect()
@@ -125,18 +126,20 @@ class Warehouse:
             stored = self._scan(table, [path for path in current if basename(path) in names])
             self._write(table, change(stored), _PATCH, label, in_parts=True)
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders that no new reader needs. Removing them is left to the table's owner."""
-        writes = self._writes(table)
-        written = {folder for write in writes for folder in self._folders(table, write)}
-        return sorted(written - set(self._current_folders(table, writes)))
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs. Removing them is left to the warehouse's owner."""
+        spare = []
+        for home in self._files.glob(f"{self.root}/*/*"):
+            writes = self._writes(home)
+            current = set(self._current_folders(writes))
+            for write in writes:
+                folders = set(self._folders(write))
+                spare += sorted(folders - current) if folders & current else [write]
+        return spare
 
     def _take_over(self, table: Table) -> None:
         self.replace(table, self.read(table))
 
-    def _is_worth_partitioning(self, table: Table, *contents: DataFrame) -> bool:
-        return bool(table.partition) and sum(map(estimated_bytes, contents)) >= PARTITION_FROM_BYTES
-
     def _has_starting_rows(self, table: Table) -> bool:
         seed = self._seed
         return self._files.exists(self.plain_path(table)) or (
@@ -146,28 +149,27 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.area}/{table.name}"
 
-    def _writes(self, table: Table) -> list[str]:
-        """The folders of the finished writes, oldest first."""
-        return [dirname(marker) for marker in self._files.glob(f"{self._home(table)}/*/_SUCCESS")]
+    def _writes(self, home: str) -> list[str]:
+        """The folders of a table's finished writes, oldest first."""
+        return [dirname(marker) for marker in self._files.glob(f"{home}/{_NUMBER}-*/_SUCCESS")]
 
-    def _folders(self, table: Table, write: str) -> list[str]:
+    def _folders(self, write: str) -> list[str]:
         """The write's partition folders, or the write's own folder if it has none."""
-        return (table.partition and self._files.glob(f"{write}/{_PART}=*")) or [write]
-
-    def _current_folders(self, table: Table, writes: list[str]) -> list[str]:
-        current: list[str] = []
-        for write in writes:
-            mode, folders = basename(write).split("-")[1], self._folders(table, write)
-            if mode == _REPLACE:
-                current = folders
-            elif mode == _SERIES:
-                current = current if folders == [write] else folders[-1:]
-            elif mode == _PATCH:
-                patched = {basename(folder) for folder in folders}
-                current = [path for path in current if basename(path) not in patched] + folders
-            else:
-                current = current + folders
-        return current
+        return (_mode(write) != _APPEND and self._files.glob(f"{write}/{_PART}=*")) or [write]
+
+    def _current_folders(self, writes: list[str]) -> list[str]:
+        """Go back to the last write of the whole table, keeping each partition's newest folder."""
+        current: dict[str, str] = {}
+        for write in reversed(writes):
+            folders = self._folders(write)
+            if _mode(write) == _SERIES:
+                if folders == [write]:
+                    continue
+                folders = folders[-1:]
+            current = {basename(folder): folder for folder in folders} | current
+            if _mode(write) in (_REPLACE, _SERIES):
+                break
+        return list(current.values())
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         """Finished folders never change, so the same ones need not be listed again."""
@@ -178,7 +180,7 @@ class Warehouse:
         return rows if folders else rows.limit(0)
 
     def _written(self, table: Table, write: str) -> DataFrame:
-        return self._scan(table, self._folders(table, write))
+        return self._scan(table, self._folders(write))
 
     def _write(
         self,
@@ -191,8 +193,8 @@ class Warehouse:
         home = self._home(table)
         if label and (done := self._files.glob(f"{home}/*-{label}/_SUCCESS")):
             return dirname(done[0])
-        attempts = [int(basename(path).split("-")[0]) for path in self._files.glob(f"{home}/*-*")]
-        number = max(attempts, default=0) + 1
+        attempts = self._files.glob(f"{home}/{_NUMBER}-*")
+        number = int(basename(attempts[-1]).split("-")[0]) + 1 if attempts else 1
         folder = f"{home}/{number:08d}-{mode}" + (f"-{label}" if label else "")
 
         rows = conform_table(rows, table)
@@ -204,3 +206,11 @@ class Warehouse:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=_PART if in_parts else None)
         return folder
+
+
+def _mode(write: str) -> str:
+    return basename(write).split("-")[1]
+
+
+def _is_worth_partitioning(table: Table, *contents: DataFrame) -> bool:
+    return bool(table.partition) and sum(map(estimated_bytes, contents)) >= PARTITION_FROM_BYTES

@@ -88,6 +88,7 @@ def _outages(edges: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("source").orderBy("day")
     through_day = F.sum(F.col("early_failures") + F.col("late_failures")).over(in_order)
+    failures = F.col("failures_before")
     return (
         days.withColumn("failures_before", through_day - F.col("late_failures"))
         .where(F.isnotnull("first_success"))
@@ -95,7 +96,7 @@ def _outages(edges: DataFrame) -> DataFrame:
             "source",
             F.lag("last_success").over(in_order).alias("last_success_at"),
             F.col("first_success").alias("recovered_at"),
-            (F.col("failures_before") - F.lag("failures_before").over(in_order)).alias("failed_runs"),
+            (failures - F.lag(failures).over(in_order)).alias("failed_runs"),
         )
         .where(F.col("recovered_at") - F.col("last_success_at") > F.expr("INTERVAL 24 HOURS"))
     )

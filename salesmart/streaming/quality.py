@@ -36,7 +36,9 @@ _RATES = [
 ]
 
 
-def track_quality(warehouse: Warehouse, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_quality(
+    warehouse: Warehouse, rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `QUALITY_SCORES` current.
 
     One aggregation holds running counts both per batch and per id. Of the ids only the repeated

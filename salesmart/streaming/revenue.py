@@ -27,7 +27,9 @@ DAILY_REVENUE = Table(
 SALE_VERSIONS = Table(STAGING, "live_sale_versions", FIRST_AND_LAST_COLUMNS)
 
 
-def track_revenue(warehouse: Warehouse, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_revenue(
+    warehouse: Warehouse, rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `DAILY_REVENUE` current. Rows may arrive in any order, and batches in pieces."""
 
     def advance(arrived: DataFrame, label: str) -> None:
@@ -52,14 +54,15 @@ def daily_revenue(warehouse: Warehouse) -> DataFrame:
 
 
 def _movements(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each arrived sale, a row that takes back what it counted for and one that counts it anew."""
+    """For each arrived sale, a row that takes back its old amount and one that adds the new."""
     earlier = fold_versions(prefilter(versions, sales, "transaction_id"))
+    old = earlier.withColumnsRenamed({"first": "old_first", "last": "old_last"})
     entries = [
         _entry(F.col("old_first"), F.col("old_last"), -1),
         _entry(F.greatest("first", "old_first"), F.greatest("last", "old_last"), 1),
     ]
     return (
-        sales.join(earlier.toDF("transaction_id", "old_first", "old_last"), "transaction_id", "left")
+        sales.join(old, "transaction_id", "left")
         .select(one_row_each(entries))
         .where(F.col("region_name") != UNKNOWN)
     )

@@ -13,7 +13,8 @@ from tests.support import write_table
 NAN, INFINITY = float("nan"), float("inf")
 
 # The last two regions sort differently by code point than by UTF-16 unit.
-REGIONS = ["North America", "EMEA", "APAC", "LATAM", "Îles d'Avrel", "Unknown", "emea", "", "ｚ", "𝒜"]
+REGIONS = ["North America", "EMEA", "APAC", "LATAM", "Îles d'Avrel"]
+REGIONS += ["Unknown", "emea", "", "ｚ", "𝒜"]
 CHANNELS = ["Direct", "Online", "Retail", "online", "", None]
 CATEGORIES = ["General", "Office", "Café & Pantry", "Unknown", "", None]
 REPS = ["REP-1", "REP-2", "REP-2 ", 'says "hi"\nthere', None]
@@ -22,6 +23,9 @@ SKUS = ["", "SKU-ｚ", "SKU-𝒜", *(f"SKU-{n}" for n in range(45))]
 REVENUES = [0.01, 10.0, 10.0, 20.0, 25.5, 100.0, 999_999.99]
 BAD_REVENUES = [None, NAN, 0.0, -0.0, -150.0, 1_000_000.0, INFINITY, -INFINITY]
 UNITS = [1, 1, 2, 5, 100, 101, 0, -3, None]
+# Orphaned facts hold the very key that a dimension would give out next.
+HIGHEST_KEY = 2**33
+ORPHAN = HIGHEST_KEY + 1
 
 # A leap day, two times that daylight saving skips in New York, and a batch without a valid row.
 BATCHES = [
@@ -92,14 +96,16 @@ def _raw_transactions(draw):
 
 
 def _records(draw):
+    bad_dates = ["2023-02-29", "2024", "2024-1-1", "2024-01-01 24:00:00", "2024-01-01\n"]
+    bad_amounts = ["", "1,5", " 1", "1d", []]
     forms = {
         "transaction_id": (["a", "", "ü\n", 17], [None, 1.5, True, {"id": "a"}]),
         "date": (
             ["2024-02-29", "2024-03-10 02:30:00", "2024-01-01T00:00:00.123456"],
-            [None, "2023-02-29", "2024", "2024-1-1", "2024-01-01 24:00:00", "2024-01-01\n", 20240101],
+            [None, 20240101, *bad_dates],
         ),
         "customer_id": (["CUST-1", " ", "true", "null", "{}"], [None, ["CUST-1"]]),
-        "revenue_usd": ([10.5, "10.50", 7, -1, 12345678.9], [None, "NaN", "", "1,5", " 1", "1d", []]),
+        "revenue_usd": ([10.5, "10.50", 7, -1, 12345678.9], [None, "NaN", *bad_amounts]),
         "units_sold": ([1, "-2", 2**31 - 1], [None, 2**31, 1.0, "1.5", "+1", "a dozen", False]),
         "rep_id": (["REP-1", -12], [None]),
         "Region": (["EMEA"], [None]),
@@ -121,17 +127,20 @@ def _records(draw):
 def _price_payloads(draw):
     def bar():
         prices = ["1. open", "2. high", "3. low", "4. close"]
-        fields = {name: _mostly(draw, ["8.25", 9, 0.5], [None, "n/a", "NaN"], 0.99) for name in prices}
+        good, bad = ["8.25", 9, 0.5], [None, "n/a", "NaN"]
+        fields = {name: _mostly(draw, good, bad, 0.99) for name in prices}
         fields["5. volume"] = _mostly(draw, ["930", 2**40], [9.0, "1.5", 2**63, {}], 0.97)
-        return _mostly(draw, [fields, fields | {"6. remark": "halted"}], [None, {}, "", 5, []], 0.97)
+        return _mostly(draw, [fields, fields | {"6. note": "halted"}], [None, {}, "", 5, []], 0.97)
 
     def series():
         good, bad = [f"2025-06-{n:02}" for n in range(1, 9)], ["2025-02-30", "2025-6-1", "today"]
         return {_mostly(draw, good, bad, 0.98): bar() for _ in range(draw.randint(1, 4))}
 
-    bodies = [json.dumps({"About": {"symbol": "X"}, "Time Series (Daily)": series()}) for _ in range(150)]
+    about = {"About": {"symbol": "X"}}
+    bodies = [json.dumps(about | {"Time Series (Daily)": series()}) for _ in range(150)]
     broken = [json.dumps({"Time Series (Daily)": value}) for value in ({}, [], None, "", "soon", 3)]
-    broken += [None, "<html>", '{"Note": "quota"}', bodies[0][:-1], bodies[0] + "}", f"[{bodies[0]}]"]
+    broken += [None, "<html>", '{"Note": "quota"}']
+    broken += [bodies[0][:-1], bodies[0] + "}", f"[{bodies[0]}]"]
     symbols = ["HOT", "A/B", "a/b", "O'X", "", "A B", *(f"S{n}" for n in range(30))]
     rows = [(_hot(draw, symbols), body) for body in bodies] + [("STALE", body) for body in broken]
     return [(n, draw.choice(BATCHES), *row) for n, row in enumerate(rows)]
@@ -154,7 +163,8 @@ def _indicator_payloads(draw):
         ]
         return _mostly(draw, [usual], unusual)
 
-    bodies = [json.dumps([{"page": 1}, [item() for _ in range(draw.randint(0, 5))]]) for _ in range(200)]
+    pages = [[item() for _ in range(draw.randint(0, 5))] for _ in range(200)]
+    bodies = [json.dumps([{"page": 1}, items]) for items in pages]
     alone = {"countryiso3code": "XAB", "date": "2024", "value": 9}
     broken = [json.dumps([{}, second]) for second in (None, alone, json.dumps([alone]), 5)]
     broken += [None, "[]", "[{}]", "{}", bodies[0][:-1], bodies[0] + "]"]
@@ -203,7 +213,7 @@ def _star(draw):
     """Some members have no facts, some facts no member, and keys have gaps and pass 32 bits."""
 
     def keys(count):
-        return [2**33, *draw.sample(range(1, 500), count - 1)]
+        return [HIGHEST_KEY, *draw.sample(range(1, 500), count - 1)]
 
     days = [date(2025, 6, 30) - timedelta(days=back) for back in [*range(80), *range(80, 900, 23)]]
     dates = [
@@ -227,9 +237,9 @@ def _star(draw):
         return (
             f"t{number}",
             _mostly(draw, [row[0] for row in dates[:-1]], [19990101], 0.98),
-            _mostly(draw, [customers[buyer][0]], [None, 999], 0.95),
-            _mostly(draw, favourites, [None, 999, *(product[0] for product in products[:-1])]),
-            _mostly(draw, [region[0] for region in regions[:-1]], [None, 999], 0.95),
+            _mostly(draw, [customers[buyer][0]], [None, ORPHAN], 0.95),
+            _mostly(draw, favourites, [None, ORPHAN, *(product[0] for product in products[:-1])]),
+            _mostly(draw, [region[0] for region in regions[:-1]], [None, ORPHAN], 0.95),
             draw.choice(REVENUES),
             draw.choice(UNITS),
             draw.choice(CHANNELS),

@@ -56,7 +56,8 @@ def sale(transaction_id="t1", **changes):
 def price_body(closes):
     """A made-up response of the price feed with the given close for each day."""
     bar = {"1. open": "1", "2. high": 2, "3. low": "0.5", "5. volume": 2**40}
-    return json.dumps({"Time Series (Daily)": {d: bar | {"4. close": c} for d, c in closes.items()}})
+    series = {day: bar | {"4. close": close} for day, close in closes.items()}
+    return json.dumps({"Time Series (Daily)": series})
 
 
 def growth_body(value):
@@ -72,10 +73,11 @@ def write_star(folder, sales):
         row |= {"date_key": int(f"{day:%Y%m%d}"), "year": day.year, "month": day.month}
         row |= {"quarter": (day.month + 2) // 3, "category": "General"}
         row |= {"region_name": row["region"], "acquisition_channel": row["channel"]}
-    for key, column in [("region", "region"), ("product", "product_sku"), ("customer", "customer_id")]:
+    keys = {"region_key": "region", "product_key": "product_sku", "customer_key": "customer_id"}
+    for key, column in keys.items():
         numbers = {}
         for row in sales:
-            row[f"{key}_key"] = numbers.setdefault(row[column], len(numbers))
+            row[key] = numbers.setdefault(row[column], len(numbers))
     for table in tables.STAR_TABLES:
         key = next(iter(table.columns))
         write_table(folder, table, list({row[key]: row for row in sales}.values()))

@@ -23,7 +23,7 @@ from tests.support import (
 
 
 def staged_ids(warehouse):
-    return sorted(row.transaction_id for row in warehouse.read(tables.STAGED_TRANSACTIONS).collect())
+    return [row[0] for row in rows_of(warehouse.read(tables.STAGED_TRANSACTIONS))]
 
 
 def test_each_batch_replaces_the_one_before_and_the_log_keeps_growing(warehouse, batches):
@@ -77,7 +77,8 @@ def test_a_price_response_replaces_its_own_symbol_only(warehouse, frame):
     def refresh(*responses):
         rows = [(n, MONDAY, symbol, price_body(days)) for n, (symbol, days) in enumerate(responses)]
         ingest(warehouse, prices=frame(tables.PRICE_PAYLOADS, rows))
-        return rows_of(warehouse.read(tables.DAILY_PRICES).selectExpr("symbol", "day(date)", "close"))
+        stored = warehouse.read(tables.DAILY_PRICES)
+        return rows_of(stored.selectExpr("symbol", "day(date)", "close"))
 
     refresh(("A/B", {"2024-01-02": 1, "2024-01-03": 2}), ("C", {"2024-01-02": 3}))
     second = [("A/B", {"2024-01-04": 4}), ("C", {"2024-01-02": "n/a"})]

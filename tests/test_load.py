@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import Star, Warehouse
+from salesmart.plain_sql import statement
 from salesmart.plans import changes, restatement
 from salesmart.plans.audit import waiting_batches
 from salesmart.plans.end_to_end import run_waiting
 from salesmart.plans.load import LoadStopped, load_batches
 from salesmart.plans.queries import resume_interrupted_load
-from salesmart.plain_sql import statement
 from salesmart.reports.views import VIEWS
 from salesmart.sources import tables
 from tests.support import MONDAY, TUESDAY, assert_matches_sql, rows_of, run_sql, sale
@@ -44,8 +44,9 @@ def in_one_go(landing, landed):
 def test_a_correction_changes_the_two_measures_and_nothing_else(warehouse, batches):
     load_batches(warehouse, batches(sale("a"), sale("b")))
     moved = {"date": datetime(2023, 5, 1), "region": "APAC", "rep_id": "REP-9", "batch_at": TUESDAY}
-    corrections = sale("a", revenue_usd=7.0, units_sold=None, **moved), sale("b", revenue_usd=-1.0, **moved)
-    load_batches(warehouse, batches(*corrections), user="night_shift")
+    sound = sale("a", revenue_usd=7.0, units_sold=None, **moved)
+    invalid = sale("b", revenue_usd=-1.0, **moved)
+    load_batches(warehouse, batches(sound, invalid), user="night_shift")
 
     assert rows_of(Star(warehouse.read).named_facts()) == [
         ("a", 20240107, "CUST-1", "SKU-1", "EMEA", 7.0, None, "Direct", "REP-1"),
@@ -57,7 +58,7 @@ def test_a_correction_changes_the_two_measures_and_nothing_else(warehouse, batch
     ]
 
 
-def test_members_come_from_all_valid_rows_and_freeze_at_their_first_batch(spark, warehouse, batches):
+def test_members_come_from_all_valid_rows_and_freeze_at_first_sight(spark, warehouse, batches):
     rows = [
         sale("a", region="APAC", channel="Retail"),
         sale("a", region="LATAM", channel="Direct"),
@@ -68,7 +69,8 @@ def test_members_come_from_all_valid_rows_and_freeze_at_their_first_batch(spark,
     star = Star(warehouse.read)
     assert rows_of(star.customers) == [(1, "CUST-1", "Standard", "LATAM", "Retail")]
     assert rows_of(star.products) == [(1, "SKU-1", "General", "General", 10.0)]
-    assert [row[:2] for row in rows_of(star.regions)] == [(1, "APAC"), (2, "LATAM"), (3, "Zanzibar")]
+    regions = rows_of(star.regions.select("region_key", "region_name"))
+    assert regions == [(1, "APAC"), (2, "LATAM"), (3, "Zanzibar")]
     assert rows_of(star.dates) == [(20240107, date(2024, 1, 7), 1, 1, 2024, 0)]
     assert [spark.sql(f"SELECT * FROM {view.__name__}").count() for view in VIEWS] == [2, 1, 1, 2]
 
@@ -79,7 +81,8 @@ def test_only_months_with_a_real_change_are_rewritten(warehouse, batches):
     load_batches(warehouse, batches(*sales))
     resent, corrected = sales[0], sales[1] | {"revenue_usd": 1.0, "date": datetime(2023, 3, 9)}
     load_batches(warehouse, batches(resent, corrected).withColumn("batch_at", F.localtimestamp()))
-    assert [Path(folder).name for folder in warehouse.superseded(tables.FACTS)] == ["part=202302"]
+    rewritten = [Path(path).name for path in warehouse.superseded() if tables.FACTS.name in path]
+    assert rewritten == ["part=202302"]
     assert rows_of(warehouse.read(tables.FACTS).select("date_key", "revenue_usd")) == [
         (20230105, 100.0),
         (20230205, 1.0),
@@ -138,7 +141,7 @@ def test_the_history_takes_each_change_once(awkward, landing, landed):
     assert_matches_sql(warehouse.read(changes.FACT_HISTORY), awkward, "fact_change_feed")
 
 
-def test_batches_merge_into_the_summary_in_any_order_and_any_number_of_times(awkward, landing, landed):
+def test_batches_merge_into_the_summary_in_any_order_and_repeatedly(awkward, landing, landed):
     warehouse, star = landing.branch(), Star(landing.read)
     restatement.open_summary(warehouse, star)
     for year in (2025, 2024, 2024):

@@ -60,7 +60,8 @@ def assert_solves_the_normal_equations(facts):
 
     found = rep_price_index(facts).toPandas().set_index("rep_id")
     assert found.deals.to_dict() == deals.rep_id.value_counts().to_dict()
-    assert found.price_index[reps].to_numpy() == pytest.approx(np.exp(solved - solved.mean()), rel=1e-3)
+    indices = np.exp(solved - solved.mean())
+    assert found.price_index[reps].to_numpy() == pytest.approx(indices, rel=1e-3)
 
 
 def test_price_indices_are_at_the_minimum(spark, folder):
@@ -70,12 +71,13 @@ def test_price_indices_are_at_the_minimum(spark, folder):
 def test_price_indices_of_reps_who_barely_share_products(star_of):
     own = [(rep, rep, 10.0**rep) for rep in range(4) for _ in range(60 * rep + 1)]
     deals = [*own, (0, 1, 3.0), (1, 2, 500.0)]
-    star = star_of(*({"rep_id": str(r), "product_sku": str(p), "revenue_usd": v} for r, p, v in deals))
-    assert_solves_the_normal_equations(star.facts)
+    sales = [{"rep_id": str(r), "product_sku": str(p), "revenue_usd": v} for r, p, v in deals]
+    assert_solves_the_normal_equations(star_of(*sales).facts)
 
 
 def test_segments_are_tight_and_numbered_by_revenue(spark, folder):
-    found = queries.customer_segments(spark, folder).toPandas().set_index("customer_id").sort_index()
+    found = queries.customer_segments(spark, folder).toPandas()
+    found = found.set_index("customer_id").sort_index()
     sales = sales_in(folder, "customer_id", "date")
     totals = sales.groupby("customer_id").agg({"date": ["max", "size"], "revenue_usd": "sum"})
     totals.columns = TRAITS
@@ -134,7 +136,8 @@ def test_every_past_customer_gets_a_probability(spark, awkward):
             FROM ({statement("wide_sales")}) WHERE customer_id IS NOT NULL
             GROUP BY customer_id HAVING prior_orders > 0""",
     )
-    assert_same_rows(rows_of(found.where("probability BETWEEN 0 AND 1").drop("probability")), expected)
+    proper = found.where("probability BETWEEN 0 AND 1")
+    assert_same_rows(rows_of(proper.drop("probability")), expected)
 
 
 @pytest.mark.parametrize("size", ["sample", "large_sample"])

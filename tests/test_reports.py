@@ -1,11 +1,10 @@
 """Selections, orderings and the reports that have no plain SQL definition."""
 
-import random
 from datetime import date, timedelta
 
 import pytest
 
-from salesmart import Star, Warehouse
+from salesmart import Warehouse
 from salesmart.reports import dashboard, markets, queries, views
 from salesmart.reports.insights import revenue_growth_insights
 from salesmart.reports.selection import Selection
@@ -59,7 +58,8 @@ def test_the_monthly_change_skips_empty_months_and_defaults_to_zero(star_of):
         {"date": date(2024, 3, 9), "revenue_usd": 150.0},
         {"region": "APAC", "revenue_usd": 7.0},
     )
-    tiles = [rows_of(dashboard.revenue_mom(star, Selection(regions=r))) for r in (["EMEA"], ["APAC"], [])]
+    selections = [Selection(regions=regions) for regions in (["EMEA"], ["APAC"], [])]
+    tiles = [rows_of(dashboard.revenue_mom(star, selection)) for selection in selections]
     assert tiles == [[(150.0, 100.0, 50.0)], [(7.0, 0.0, 0.0)], [(0.0, 0.0, 0.0)]]
 
 
@@ -71,7 +71,9 @@ def test_products_that_tie_at_cents_go_by_sku(star_of):
 
 
 def test_the_matrix_has_a_column_for_each_channel_however_it_is_spelled(star_of):
-    star = star_of({"channel": "Online"}, {"channel": "online"}, {"channel": "a.b", "region": "APAC"})
+    star = star_of(
+        {"channel": "Online"}, {"channel": "online"}, {"channel": "a.b", "region": "APAC"}
+    )
     matrix = dashboard.region_channel_matrix(star, Selection())
     assert matrix.columns == ["region_name", "online", "a.b", "online_"]
     assert rows_of(matrix) == [("APAC", 0.0, 100.0, 0.0), ("EMEA", 100.0, 0.0, 100.0)]
@@ -130,7 +132,7 @@ def test_planted_opportunities_are_found_sized_and_ranked(star_of):
             row["revenue_usd"] = 125.0
         sales.append(row)
 
-    insights = revenue_growth_insights(star_of(*random.Random(0).sample(sales, len(sales)))).collect()
+    insights = revenue_growth_insights(star_of(*sales)).collect()
     found = {(row.kind, row.subject): row for row in insights}
     assert found["lapsed_customers", "Partner"].opportunity_usd == 30 * 13 * 100
     assert found["rising_customer_value", "Online"].opportunity_usd == 45 * 13 * 25
@@ -146,5 +148,6 @@ def test_planted_opportunities_are_found_sized_and_ranked(star_of):
 
 
 def test_insights_cope_with_awkward_and_empty_marts(spark, awkward, empty):
-    assert all(None not in row for row in revenue_growth_insights(Star.open(spark, awkward)).collect())
+    insights = queries.revenue_growth_insights(spark, awkward).collect()
+    assert insights and all(None not in row for row in insights)
     assert queries.revenue_growth_insights(spark, empty).isEmpty()

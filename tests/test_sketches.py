@@ -35,7 +35,8 @@ def test_percentiles_are_real_values_near_their_rank(spark, folder):
         """SELECT region_name, channel, list(revenue_usd ORDER BY revenue_usd)
            FROM fact_transactions JOIN dim_region USING (region_key) GROUP BY ALL""",
     )
-    estimates = {row[:2]: row[2:] for row in rows_of(queries.approx_revenue_percentiles(spark, folder))}
+    found = queries.approx_revenue_percentiles(spark, folder)
+    estimates = {row[:2]: row[2:] for row in rows_of(found)}
     assert len(estimates) == len(groups)
     for region, channel, values in groups:
         count, *percentiles = estimates[region, channel]

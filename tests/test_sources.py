@@ -1,4 +1,4 @@
-"""The JSON readers and the generator. All bodies, the broken ones too, are made up for the tests."""
+"""The JSON readers and the generator. All bodies, broken or not, are made up for the tests."""
 
 import json
 from datetime import datetime, timedelta
@@ -57,7 +57,8 @@ def test_null_growth_figures_are_skipped_but_absent_ones_spoil_the_response(fram
 
 
 def test_each_unusable_response_gets_its_reason(frame):
-    prices = [price_body({"2024-01-02": 1}), "<html>", price_body({}), price_body({"2024-02-30": 1})]
+    good, impossible = price_body({"2024-01-02": 1}), price_body({"2024-02-30": 1})
+    prices = [good, "<html>", price_body({}), impossible]
     growth = [growth_body(None), "[{", "[{}]", growth_body("withheld")]
     report = unusable_payloads(
         frame(tables.PRICE_PAYLOADS, [(n, MONDAY, "X", b) for n, b in enumerate(prices)]),

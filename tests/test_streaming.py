@@ -15,7 +15,10 @@ RESULTS = {
     "records": ("stream_ingest_records", records.hourly_outcomes),
     "quality": ("stream_quality_score", lambda w: w.read(quality.QUALITY_SCORES)),
     "load": ("stream_load_datamart", lambda w: Star(w.read).named_facts()),
-    "redeliveries": ("stream_drop_redeliveries", lambda w: w.read(redeliveries.TRANSACTION_VERSIONS)),
+    "redeliveries": (
+        "stream_drop_redeliveries",
+        lambda w: w.read(redeliveries.TRANSACTION_VERSIONS),
+    ),
     "revenue": ("stream_revenue_trend", revenue.daily_revenue),
     "prices": ("stream_latest_prices", lambda w: w.read(prices.QUOTE_BOARD)),
     "outages": ("stream_ingestion_outages", lambda w: w.read(outages.OUTAGES)),
@@ -42,7 +45,8 @@ def deliveries(job, rows):
     if job != "load":
         return [rows[start::3] for start in range(3)]
     times = sorted({row["batch_at"] for row in rows})
-    return [[r for r in rows if r["batch_at"] in part] for part in (times[:1], times[1:3], times[3:])]
+    parts = times[:1], times[1:3], times[3:]
+    return [[row for row in rows if row["batch_at"] in part] for part in parts]
 
 
 @pytest.mark.parametrize("job", STREAMS)

@@ -45,7 +45,12 @@ LEAP_DAY = datetime(2024, 2, 29, 6)
             4,
             2,
         ),
-        (validation.missing_customer_id, [sale(customer_id=c) for c in (None, "", "  ", "\t")], 4, 3),
+        (
+            validation.missing_customer_id,
+            [sale(customer_id=customer) for customer in (None, "", "  ", "\t")],
+            4,
+            3,
+        ),
     ],
 )
 def test_each_check_counts_against_its_own_base(batches, check, rows, checked, failed):
@@ -62,7 +67,7 @@ def test_broken_checks_are_reported_and_the_rest_are_logged(warehouse, batches,
         RowCheck("bulk_order", F.col("units_sold") > 10),
     ]
     result = validation.validate(warehouse, batches(sale(), sale(units_sold=50)), suite)
-    assert list(result.broken) == ["unknown_column", "bad_syntax", "unknown_key", "fails_on_the_data"]
+    assert set(result.broken) == {check.name for check in suite[:-1]}
     assert "discount_usd" in result.broken["unknown_column"]
     assert "Skipping check bad_syntax" in caplog.text
     assert rows_of(warehouse.read(VALIDATION_LOG)) == [

@@ -75,12 +75,13 @@ def test_a_large_table_is_rewritten_only_where_it_is_touched(warehouse, notes):
     warehouse.replace(NOTES, notes((1, "a"), (11, "b"), (12, "c")))
     files_before = set(warehouse.read(NOTES).inputFiles())
     added = notes((13, "d"), (25, "e"))
-    warehouse.rewrite(NOTES, added, lambda rows: rows.withColumn("text", F.upper("text")).union(added))
+    shout = F.upper("text")
+    warehouse.rewrite(NOTES, added, lambda rows: rows.withColumn("text", shout).union(added))
 
     after = warehouse.read(NOTES)
     assert rows_of(after) == [(1, "a"), (11, "B"), (12, "C"), (13, "d"), (25, "e")]
     assert [Path(file).parent.name for file in files_before & set(after.inputFiles())] == ["part=0"]
-    assert [Path(folder).name for folder in warehouse.superseded(NOTES)] == ["part=1"]
+    assert [Path(folder).name for folder in warehouse.superseded()] == ["part=1"]
 
 
 def test_a_table_is_partitioned_once_it_has_grown(warehouse, notes, monkeypatch):
@@ -99,4 +100,4 @@ def test_compacting_keeps_the_rows_and_supersedes_the_pieces(warehouse, notes):
     warehouse.compact(NOTES)
     assert rows_of(warehouse.read(NOTES)) == [(0, "x"), (1, "x"), (2, "x")]
     assert len(warehouse.read(NOTES).inputFiles()) == 1
-    assert len(warehouse.superseded(NOTES)) == 3
+    assert len(warehouse.superseded()) == 3
