@@ -32,10 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.rows, truncate=False)
+    if result is not None:
+        _deliver(result, options)
 
 
 def generate(spark: SparkSession, options: Namespace) -> None:
@@ -45,10 +43,11 @@ def generate(spark: SparkSession, options: Namespace) -> None:
     synthetic.inject_anomalies(batch, options.fault_share).write.mode("append").parquet(path)
 
 
-def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
+def ingest(spark: SparkSession, options: Namespace) -> None:
     """Stage the waiting batches and both feeds."""
     warehouse, landing = _warehouse(spark, options), Warehouse.open(spark, options.landing)
-    return end_to_end.ingest_waiting(warehouse, landing).log
+    ingested = end_to_end.ingest_waiting(warehouse, landing)
+    _deliver(ingested.log, options, ingested.errors)
 
 
 def validate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -65,10 +64,11 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
     return load_batches(warehouse, _waiting(warehouse, options), options.user)
 
 
-def run(spark: SparkSession, options: Namespace) -> DataFrame:
+def run(spark: SparkSession, options: Namespace) -> None:
     """Ingest, validate and load, in that order."""
     landing = Warehouse.open(spark, options.landing)
-    return end_to_end.run_waiting(_warehouse(spark, options), landing)
+    outcome = end_to_end.run_waiting(_warehouse(spark, options), landing)
+    _deliver(outcome.report, options, outcome.errors)
 
 
 def publish(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -91,10 +91,10 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
     given = {
         "selection": Selection(**{f.name: getattr(options, f.name) for f in fields(Selection)}),
         "today": options.today,
-        "cutoff": options.cutoff,
+        "cutoff": options.today,
     }
     accepted = inspect.signature(function).parameters
-    keywords = {name: value for name, value in given.items() if name in accepted and value}
+    keywords = {name: value for name, value in given.items() if name in accepted}
     return function(spark, options.folder, **keywords)
 
 
@@ -117,6 +117,16 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def _deliver(result: DataFrame, options: Namespace, errors: Sequence[str] = ()) -> None:
+    """Show or write the result. Errors then end the process with a status that a scheduler sees."""
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+    if errors:
+        raise SystemExit("\n".join(errors))
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     seed = Warehouse.open(spark, options.start_from) if options.start_from else None
     return Warehouse(spark, options.warehouse, seed)
@@ -168,9 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     option = add(query, writes=False)
     option("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     option("folder", help="a warehouse, or a folder of plain Parquet tables")
-    for day in ("--start", "--end", "--cutoff"):
-        option(day, type=date.fromisoformat)
-    option("--today", type=date.fromisoformat, default=date.today())
+    option("--today", type=date.fromisoformat, default=date.today(), help="also the models' cutoff")
+    option("--start", type=date.fromisoformat)
+    option("--end", type=date.fromisoformat)
     for values in ("--regions", "--categories", "--channels"):
         option(values, nargs="*")
 

@@ -1,12 +1,13 @@
 """The audit trail of mart loads, which is also the record of which batches are loaded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import run_id
 from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
 from salesmart.operators.merge import absent_from, update_matched
+from salesmart.operators.ordering import running_totals
 from salesmart.operators.prefilter import prefilter
 from salesmart.plans.transactions import valid_transactions
 from salesmart.sources.tables import AUDIT_LOG, MART, SUCCESS, Table
@@ -35,13 +36,11 @@ def audit_entries(
         .groupBy("batch_at")
         .agg(F.count("transaction_id").alias("added"))
     )
-    # This window sees one row per batch.
-    added_so_far = F.sum("added").over(Window.orderBy("batch_at"))
-    return growth.select(
+    return running_totals(growth, ["batch_at"], {"added_so_far": F.col("added")}).select(
         run_id("ETL", F.col("batch_at")).alias("run_id"),
         F.lit(LOAD_STEP).alias("step_name"),
         F.lit(user).alias("user_name"),
-        (facts.agg(F.count("*")).scalar() + added_so_far).alias("rows_affected"),
+        (facts.agg(F.count("*")).scalar() + F.col("added_so_far")).alias("rows_affected"),
         F.lit(SUCCESS).alias("status"),
         F.col("batch_at").alias("logged_at"),
     )

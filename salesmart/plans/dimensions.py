@@ -149,6 +149,16 @@ def assign_surrogate_keys(
     return numbered.withColumn("surrogate_key", F.coalesce(*keys)).drop(*counters)
 
 
+def stored_members(star: Star, dimensions: Sequence[Dimension] = KEYED_DIMENSIONS) -> DataFrame:
+    """The `dimension` and `natural_key` of every member."""
+    return union_all(
+        star.read(dimension.table)
+        .select(F.lit(dimension.name), dimension.natural_key)
+        .toDF("dimension", "natural_key")
+        for dimension in dimensions
+    )
+
+
 def _new_members(star: Star, batches: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The unseen members of all dimensions, from one scan that counts before it shuffles."""
     member = ["dimension", "natural_key"]
@@ -168,15 +178,11 @@ def _new_members(star: Star, batches: DataFrame, dimensions: Sequence[Dimension]
         .groupBy(*member, *origin)
         .agg(F.min("batch_at").alias("batch_at"))
     )
-    stored = union_all(
-        star.read(each.table).select(F.lit(each.name), each.natural_key).toDF(*member)
-        for each in dimensions
-    )
     in_first_batch = [
         F.max(F.struct(earliness(F.col("batch_at")), name))[name].alias(name) for name in origin
     ]
     return (
-        absent_from(seen, stored, member)
+        absent_from(seen, stored_members(star, dimensions), member)
         .groupBy(*member)
         .agg(F.min("batch_at").alias("first_batch_at"), *in_first_batch)
     )

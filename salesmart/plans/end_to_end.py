@@ -1,8 +1,12 @@
 """The whole nightly run: ingestion, validation and the mart load."""
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.rules import EXPECTED_RECORDS
 from salesmart.operators.frames import union_all
 from salesmart.plans.audit import waiting_batches
 from salesmart.plans.ingestion import Ingested, ingest
@@ -11,6 +15,8 @@ from salesmart.plans.validation import validate
 from salesmart.sources import tables
 from salesmart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The run report's column for each standard check.
 FAILURE_COLUMNS = {
     "null_critical_columns": "null_failures",
@@ -21,29 +27,41 @@ FAILURE_COLUMNS = {
 }
 
 
-def run_waiting(warehouse: Warehouse, landing: Warehouse) -> DataFrame:
+@dataclass(frozen=True)
+class Run:
+    """A row per batch from the logs that the run wrote, and the errors of sources that failed."""
+
+    report: DataFrame
+    errors: tuple[str, ...]
+
+
+def run_waiting(warehouse: Warehouse, landing: Warehouse) -> Run:
     """Stage, check and load every landed batch that is not loaded yet, and refresh both feeds.
 
     Failed checks and unusable responses never block the load. A batch that cannot be staged stays
-    waiting. Returns one row per batch, from the logs that the run wrote.
+    waiting.
     """
     ingested = ingest_waiting(warehouse, landing)
     staged = ingested.batches
     if staged is None:
-        staged = warehouse.read(tables.STAGED_TRANSACTIONS).limit(0)
+        staged = tables.STAGED_TRANSACTIONS.empty(warehouse.spark)
     validated = validate(warehouse, staged)
     audited = load_batches(warehouse, staged)
-    return run_report(ingested.log, validated.scores, audited)
+    return Run(run_report(ingested.log, validated.scores, audited), ingested.errors)
 
 
 def ingest_waiting(warehouse: Warehouse, landing: Warehouse) -> Ingested:
-    """Stage the landed batches that are not loaded yet, and both feeds."""
-    return ingest(
+    """Stage the landed batches that are not loaded yet, and both feeds. Warn of short batches."""
+    ingested = ingest(
         warehouse,
         transactions=waiting_batches(warehouse, landing.read(tables.RAW_TRANSACTIONS)),
         prices=landing.read(tables.PRICE_PAYLOADS),
         indicators=landing.read(tables.INDICATOR_PAYLOADS),
     )
+    is_batch = F.col("source") == tables.TRANSACTIONS_SOURCE
+    if short := ingested.log.where(is_batch & (F.col("records_loaded") < EXPECTED_RECORDS)).count():
+        logger.warning("%d batches brought fewer than %d records", short, EXPECTED_RECORDS)
+    return ingested
 
 
 def run_report(ingested: DataFrame, validated: DataFrame, audited: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from salesmart.operators.merge import absent_from, replace_by_key
 from salesmart.operators.scratch import cached, materialize
 from salesmart.sources import tables
 from salesmart.sources.indicators import parse_indicator_payloads
-from salesmart.sources.prices import parse_price_payloads
+from salesmart.sources.prices import newest_prices, parse_price_payloads
 from salesmart.sources.records import OK, parse_records
 from salesmart.sources.tables import STAGING, TRANSACTION_COLUMNS, Table
 from salesmart.sources.warehouse import Warehouse
@@ -38,10 +38,11 @@ NONCONFORMING_RECORDS = Table(
 
 @dataclass(frozen=True)
 class Ingested:
-    """The log rows of some loads, and the rows of the transaction batches that they staged."""
+    """The log rows of some loads, the transactions they staged, and any errors they met."""
 
     log: DataFrame
     batches: DataFrame | None = None
+    errors: tuple[str, ...] = ()
 
 
 def ingest(
@@ -65,8 +66,8 @@ def ingest(
     *outcomes, _ = run_together(
         warehouse.spark, *steps, partial(warehouse.create, tables.INGESTION_LOG)
     )
-    log = warehouse.append(tables.INGESTION_LOG, union_all(outcome.log for outcome in outcomes))
-    return Ingested(log, outcomes[0].batches)
+    ingested = _combined(outcomes)
+    return replace(ingested, log=warehouse.append(tables.INGESTION_LOG, ingested.log))
 
 
 def volume_alert(batches: DataFrame, expected: int = EXPECTED_RECORDS) -> DataFrame:
@@ -103,7 +104,7 @@ def _attempt(
     try:
         outcome = stage(warehouse, landed)
     except SPARK_ERRORS as error:
-        outcome = Ingested(_failure(warehouse.spark, source, F.localtimestamp(), error))
+        outcome = _failure(warehouse.spark, source, F.localtimestamp(), error)
     warehouse.create(table)
     return outcome
 
@@ -124,12 +125,8 @@ def _stage_batches(warehouse: Warehouse, batches: DataFrame) -> Ingested:
         try:
             outcomes.append(_full_refresh(warehouse, batches.where(F.col("batch_at") == batch_at)))
         except SPARK_ERRORS as error:
-            log = _failure(warehouse.spark, tables.TRANSACTIONS_SOURCE, batch_at, error)
-            outcomes.append(Ingested(log))
-    staged = [outcome.batches for outcome in outcomes if outcome.batches is not None]
-    return Ingested(
-        union_all(outcome.log for outcome in outcomes), union_all(staged) if staged else None
-    )
+            outcomes.append(_failure(warehouse.spark, tables.TRANSACTIONS_SOURCE, batch_at, error))
+    return _combined(outcomes)
 
 
 def _full_refresh(warehouse: Warehouse, batches: DataFrame) -> Ingested:
@@ -144,9 +141,7 @@ def _refresh_prices(warehouse: Warehouse, payloads: DataFrame) -> Ingested:
     """Replace each fetched symbol's rows by those of its newest usable response."""
     parsed = materialize(parse_price_payloads(payloads))
     usable = parsed.where(F.isnull("problem"))
-    newest = F.max_by("bars", F.struct("fetched_at", "payload_id"))
-    fetched = usable.groupBy("symbol").agg(F.inline(newest))
-    swap = partial(replace_by_key, incoming=fetched, key="symbol")
+    swap = partial(replace_by_key, incoming=newest_prices(parsed), key="symbol")
     run_together(
         warehouse.spark,
         partial(warehouse.rewrite, tables.DAILY_PRICES, usable, swap),
@@ -188,12 +183,22 @@ def _successes(loads: DataFrame, source: str) -> DataFrame:
     )
 
 
-def _failure(spark: SparkSession, source: str, moment: Column, error: Exception) -> DataFrame:
-    status = f"Failed: {error_summary(error)}"
-    logger.error("%s: %s", source, status)
-    return spark.range(1).select(
+def _failure(spark: SparkSession, source: str, moment: Column, error: Exception) -> Ingested:
+    cause = error_summary(error)
+    logger.error("A load of %s failed: %s", source, cause)
+    log = spark.range(1).select(
         moment.alias("run_timestamp"),
         F.lit(0).alias("records_loaded"),
         F.lit(source).alias("source"),
-        F.lit(status).alias("status"),
+        F.lit(f"Failed: {cause}").alias("status"),
+    )
+    return Ingested(log, errors=(f"{source}: {cause}",))
+
+
+def _combined(outcomes: list[Ingested]) -> Ingested:
+    staged = [outcome.batches for outcome in outcomes if outcome.batches is not None]
+    return Ingested(
+        log=union_all(outcome.log for outcome in outcomes),
+        batches=union_all(staged) if staged else None,
+        errors=tuple(error for outcome in outcomes for error in outcome.errors),
     )

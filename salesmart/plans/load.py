@@ -36,11 +36,11 @@ def load_batches(
     """
     spark, facts = warehouse.spark, warehouse.read(FACTS)
     with cached(pending_changes(facts, batches)) as changes:
-        counted = audit_entries(facts, batches, changes.where("is_new"), user)
+        count_facts = partial(audit_entries, facts, batches, changes.where("is_new"), user)
         entries, _ = run_together(
             spark,
-            partial(prepare_entries, warehouse, facts, counted),
-            partial(load_dimensions, warehouse, batches),
+            lambda: prepare_entries(warehouse, facts, count_facts()),
+            lambda: load_dimensions(warehouse, batches),
         )
         if should_stop():
             raise LoadStopped("the dimensions are written; load the batches again to finish")

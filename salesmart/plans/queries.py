@@ -39,7 +39,7 @@ def _branch(spark: SparkSession, folder: str) -> Warehouse:
 def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, validate and load every waiting batch, and report on each."""
     landing = Warehouse.open(spark, folder)
-    return end_to_end.run_waiting(landing.branch(), landing)
+    return end_to_end.run_waiting(landing.branch(), landing).report
 
 
 def run_ingestion(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ MERGED_SALES = Table(REPORTS, "monthly_revenue_merged_sales", FIRST_AND_LAST_COL
 def open_summary(warehouse: Warehouse, star: Star) -> DataFrame:
     """Write the summary of the star's facts, with nothing merged into it yet."""
     if warehouse.exists(MERGED_SALES):
-        warehouse.replace(MERGED_SALES, warehouse.read(MERGED_SALES).limit(0))
+        warehouse.replace(MERGED_SALES, MERGED_SALES.empty(warehouse.spark))
     unmoved = {
         "revenue_before": F.col("total_revenue"),
         "revenue_after": F.col("total_revenue"),

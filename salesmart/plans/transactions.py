@@ -9,19 +9,26 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import earliness
 from salesmart.functions.rules import is_valid
-from salesmart.sources.tables import TRANSACTION_COLUMNS
+from salesmart.sources.tables import RAW_TRANSACTIONS, TRANSACTION_COLUMNS
 
 # Among versions of an id in one batch the greatest wins, compared in this order with nulls lowest.
 PRECEDENCE = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
 # All that a later batch may change about a sale.
 MEASURES = ["revenue_usd", "units_sold"]
 
-_VERSION = ", ".join(f"{name}: {TRANSACTION_COLUMNS[name]}" for name in PRECEDENCE)
+# Columns after the measures cannot change which measures win.
+_UP_TO_MEASURES = PRECEDENCE[: PRECEDENCE.index(MEASURES[-1]) + 1]
+
+
+def _fields(names: list[str]) -> str:
+    return ", ".join(f"{name}: {RAW_TRANSACTIONS.columns[name]}" for name in ["batch_at", *names])
+
+
 # The columns that `first_and_last` returns, for jobs that keep its result in a table.
 FIRST_AND_LAST_COLUMNS = {
     "transaction_id": "string",
-    "first": f"struct<earliness: interval day to second, batch_at: timestamp_ntz, {_VERSION}>",
-    "last": f"struct<batch_at: timestamp_ntz, {_VERSION}>",
+    "first": f"struct<earliness: interval day to second, {_fields(PRECEDENCE)}>",
+    "last": f"struct<{_fields(_UP_TO_MEASURES)}>",
 }
 
 
@@ -51,12 +58,11 @@ def first_and_last(batches: DataFrame, earlier: DataFrame | None = None) -> Data
 
     `earlier` is a previous result to fold in. Neither repeats nor the order of folding matter.
     """
+    early = earliness(F.col("batch_at")).alias("earliness")
     versions = valid_transactions(batches).select(
         "transaction_id",
-        F.struct(earliness(F.col("batch_at")).alias("earliness"), "batch_at", *PRECEDENCE).alias(
-            "first"
-        ),
-        F.struct("batch_at", *PRECEDENCE).alias("last"),
+        F.struct(early, "batch_at", *PRECEDENCE).alias("first"),
+        F.struct("batch_at", *_UP_TO_MEASURES).alias("last"),
     )
     return fold_versions(versions if earlier is None else versions.unionByName(earlier))
 

@@ -1,13 +1,16 @@
-"""Reports on what the sources deliver: repeats, rejections and unusable responses."""
+"""Reports on what the sources deliver: repeats, rejections, misspellings and revisions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import rules
-from salesmart.functions.numbers import percent
-from salesmart.operators.frames import union_all
+from salesmart.functions.numbers import is_finite, percent, percent_change
+from salesmart.operators.frames import one_row_each, record, union_all
+from salesmart.operators.merge import absent_from
+from salesmart.plans.dimensions import KEYED_DIMENSIONS, stored_members
 from salesmart.sources.indicators import parse_indicator_payloads
-from salesmart.sources.prices import parse_price_payloads
+from salesmart.sources.prices import newest_prices, parse_price_payloads
+from salesmart.sources.star import Star
 from salesmart.sources.tables import INDICATORS_SOURCE, PRICES_SOURCE, RAW_TRANSACTIONS
 
 
@@ -44,6 +47,50 @@ def rejections_by_origin(batches: DataFrame) -> DataFrame:
     )
 
 
+def lookalike_members(star: Star, batches: DataFrame) -> DataFrame:
+    """The members that a load would add although a stored one differs only in case or padding.
+
+    The mart matches text exactly and never merges members, so each of these would split a customer,
+    product or region for good. They are best put right at the source before the load.
+    """
+    member = ["dimension", "natural_key"]
+    mentions = one_row_each(
+        record(dimension=F.lit(dimension.name), natural_key=F.col(dimension.column))
+        for dimension in KEYED_DIMENSIONS
+    )
+    seen = (
+        batches.where(rules.is_valid())
+        .select(mentions, "revenue_usd")
+        .groupBy(*member)
+        .agg(F.count("*").alias("records"), F.sum("revenue_usd").alias("revenue"))
+    )
+    stored = stored_members(star)
+    plain = F.lower(F.btrim("natural_key", F.lit(" \t\r\n"))).alias("plain")
+    spellings = stored.groupBy("dimension", plain).agg(F.min("natural_key").alias("stored_as"))
+    return (
+        absent_from(seen, stored, member)
+        .withColumn("plain", plain)
+        .join(spellings, ["dimension", "plain"])
+        .select(*member, "stored_as", "records", "revenue")
+    )
+
+
+def restated_prices(prices: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The stored closes that the next refresh would overwrite with a different value."""
+    stored = prices.select("symbol", "date", F.col("close").alias("stored_close"))
+    old, new = F.col("stored_close"), F.col("close")
+    return (
+        newest_prices(parse_price_payloads(payloads))
+        .join(stored, ["symbol", "date"])
+        .where(~old.eqNullSafe(new))
+        .select(
+            *stored.columns,
+            new.alias("fetched_close"),
+            F.when(is_finite(old), percent_change(new, old)).alias("change_pct"),
+        )
+    )
+
+
 def unusable_payloads(price_payloads: DataFrame, indicator_payloads: DataFrame) -> DataFrame:
     """Each feed response that ingestion refuses, with the reason, so it can be fetched again."""
     parsed = {

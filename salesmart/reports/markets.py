@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import is_finite, percent_change
 from salesmart.operators.frames import union_all
+from salesmart.operators.lookup import lookup
 from salesmart.operators.ordering import SLICE, range_slices, top_per_group
-from salesmart.operators.scratch import pin
+from salesmart.operators.scratch import materialize, pin
 from salesmart.reports.regions import daily_revenue
 from salesmart.sources.star import Star
 
@@ -90,7 +91,7 @@ def revenue_price_correlation(star: Star, prices: DataFrame, min_days: int = 10)
     # Equal daily totals may differ in their last bits, having been summed in different orders.
     both_vary = varies("revenue", noise=1e-13) & varies("close", noise=0.0)
     return (
-        closes.join(daily_revenue(star), "date")
+        lookup(closes, {"date": materialize(daily_revenue(star))}, "inner")
         .groupBy("symbol", "region_name")
         .agg(F.count("*").alias("paired_days"), F.when(both_vary, pearson).alias("correlation"))
         .where(F.col("paired_days") >= min_days)

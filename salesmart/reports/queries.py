@@ -217,6 +217,19 @@ def rejections_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.rejections_by_origin(_read(spark, folder, tables.RAW_TRANSACTIONS))
 
 
+def lookalike_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers, SKUs and regions about to be added that look like misspelt stored ones."""
+    batches = _read(spark, folder, tables.RAW_TRANSACTIONS)
+    return deliveries.lookalike_members(Star.open(spark, folder), batches)
+
+
+def restated_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored closes that the landed price responses revise."""
+    return deliveries.restated_prices(
+        _read(spark, folder, tables.DAILY_PRICES), _read(spark, folder, tables.PRICE_PAYLOADS)
+    )
+
+
 def unusable_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The responses of both feeds that ingestion refuses, each with the reason."""
     return deliveries.unusable_payloads(

@@ -22,4 +22,13 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Leave `master` out to take it from `spark-submit`."""
     builder = SparkSession.builder.appName("salesmart").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark's 200 shuffle partitions are mostly overhead on one machine.
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, with no separate executors."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -44,6 +44,12 @@ def flatten_daily_prices(payloads: DataFrame) -> DataFrame:
     return parse_price_payloads(payloads).select("payload_id", "symbol", F.inline("bars"))
 
 
+def newest_prices(parsed: DataFrame) -> DataFrame:
+    """The daily rows of each symbol's newest usable response, given `parse_price_payloads`."""
+    newest = F.max_by("bars", F.struct("fetched_at", "payload_id"))
+    return parsed.where(F.isnull("problem")).groupBy("symbol").agg(F.inline(newest))
+
+
 def _last_entry_per_key(series: Column) -> Column:
     """The map's entries. JSON lets a key repeat; as in other readers, its last value counts."""
     entries, keys = F.map_entries(series), F.map_keys(series)

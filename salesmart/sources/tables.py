@@ -5,7 +5,7 @@ Tables that belong to a single job, such as its quarantine or summary, are decla
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 LANDING, STAGING, MART, REPORTS = "landing", "staging", "datamart", "reports"
 
@@ -29,6 +29,11 @@ class Table:
         """The columns as a DDL string."""
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a way that lets the optimizer drop any join with them."""
+        nulls = spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in self.columns))
+        return conform_table(nulls, self).limit(0)
+
 
 def conform_table(rows: DataFrame, table: Table) -> DataFrame:
     """Pick the table's columns by name and cast them to their declared types."""

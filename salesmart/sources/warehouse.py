@@ -19,6 +19,8 @@ from salesmart.operators.frames import estimated_bytes
 from salesmart.operators.scratch import new_folder
 from salesmart.sources.tables import Table, conform_table
 
+# How a write relates to those before it: it supersedes them all, adds to them, supersedes their
+# partitions of the same names, or supersedes them all by its last partition.
 _REPLACE, _APPEND, _PATCH, _SERIES = "replace", "append", "patch", "series"
 _NUMBER = "[0-9]" * 8
 _PART = "part"
@@ -74,7 +76,7 @@ class Warehouse:
             return self._scan(table, self._current_folders(writes))
         if self._files.exists(self.plain_path(table)):
             return self.spark.read.schema(table.schema).parquet(self.plain_path(table))
-        return self._seed.read(table) if self._seed else self._scan(table, [])
+        return self._seed.read(table) if self._seed else table.empty(self.spark)
 
     def create(self, *tables: Table) -> None:
         """Write those tables that are missing here, with their starting rows or empty."""
@@ -177,7 +179,7 @@ class Warehouse:
         if scanned != folders:
             rows = self.spark.read.schema(table.schema).parquet(*folders)
             self._last_scan[table] = (folders, rows)
-        return rows if folders else rows.limit(0)
+        return rows
 
     def _written(self, table: Table, write: str) -> DataFrame:
         return self._scan(table, self._folders(write))

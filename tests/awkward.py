@@ -14,7 +14,7 @@ NAN, INFINITY = float("nan"), float("inf")
 
 # The last two regions sort differently by code point than by UTF-16 unit.
 REGIONS = ["North America", "EMEA", "APAC", "LATAM", "Îles d'Avrel"]
-REGIONS += ["Unknown", "emea", "", "ｚ", "𝒜"]
+REGIONS += ["Unknown", "emea", "", "apac\t", "ｚ", "𝒜"]
 CHANNELS = ["Direct", "Online", "Retail", "online", "", None]
 CATEGORIES = ["General", "Office", "Café & Pantry", "Unknown", "", None]
 REPS = ["REP-1", "REP-2", "REP-2 ", 'says "hi"\nthere', None]
@@ -185,6 +185,7 @@ def _prices(draw):
         *series("STALE", moving, hours=24, count=40),
         *series("FLAT", [0.1], hours=24, count=40),
         *series("a/b", moving, hours=24, count=3),
+        *(row for n in range(5) for row in series(f"S{n}", [8.25, 9.0], hours=24, count=20)),
     ]
 
 

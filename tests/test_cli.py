@@ -54,3 +54,11 @@ def test_two_days_in_the_life_of_a_mart(spark, tmp_path, result_of, capsys):
     main(["compact", *warehouse])
     assert "audit_log/00000001" in capsys.readouterr().out
     assert stored.read(tables.AUDIT_LOG).count() == 2
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_failed_source_fails_the_command(tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "price_payloads.parquet").write_text("this is not Parquet")
+    with pytest.raises(SystemExit, match="Prices: "):
+        main(["ingest", "--landing", str(tmp_path), "--warehouse", str(tmp_path / "mart")])

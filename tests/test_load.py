@@ -100,8 +100,8 @@ def test_loading_in_several_runs_equals_loading_in_one(landing, landed, in_one_g
 
 def test_running_again_changes_nothing(landing, landed, in_one_go):
     warehouse = landing.branch()
-    assert run_waiting(warehouse, landing).count() == 5
-    assert run_waiting(warehouse, landing).isEmpty()
+    assert run_waiting(warehouse, landing).report.count() == 5
+    assert run_waiting(warehouse, landing).report.isEmpty()
     assert load_batches(warehouse, landed).isEmpty()
     assert contents(warehouse) == in_one_go
 
