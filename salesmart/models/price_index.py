@@ -3,8 +3,8 @@
 The model is ridge regression of the centred log unit price on a product effect and a rep effect.
 Product effects can be written in terms of rep effects, which leaves one linear system `S b = t` in
 the rep effects `b`. It is solved by preconditioned conjugate gradients, in the form that needs one
-reduction per iteration (Chronopoulos and Gear, 1989). `S` is never built: it is applied by joins
-with the deal counts per product and rep, and all vectors are columns of a table of reps.
+reduction per iteration (Chronopoulos and Gear, 1989). `S` is never built: it is applied by passes
+over the deal counts per product and rep, and all vectors are columns of a table of reps.
 """
 
 from pyspark.sql import DataFrame, Observation, Window

@@ -1,9 +1,6 @@
 """Transactions that arrive as JSON text, one object per record."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import parse_decimal, parse_integer, parse_timestamp
@@ -12,38 +9,30 @@ from salesmart.sources.tables import TRANSACTION_COLUMNS
 
 OK, BAD_VALUE, MALFORMED = "ok", "bad_value", "malformed"
 
-_TEXT_FIELDS = [name for name, data_type in TRANSACTION_COLUMNS.items() if data_type == "string"]
-# Text fields are read as variants, which tell the string "true" from the literal true.
-_RECORD = "struct<{}>".format(
-    ", ".join(
-        f"{name}: {'variant' if name in _TEXT_FIELDS else 'string'}" for name in TRANSACTION_COLUMNS
-    )
-)
+# Every field is first read as text. A value that is no JSON string gives its JSON text.
+_FIELDS = ", ".join(f"{name}: string" for name in TRANSACTION_COLUMNS)
+_RECORD = f"struct<{_FIELDS}>"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the nine transaction columns, read from `body`, and a `status`.
 
-    A body that is no JSON object is `MALFORMED`. A value of the wrong form becomes null and makes
-    the record a `BAD_VALUE`, while its other fields stay. Absent fields, nulls and the revenue
-    "NaN" are simply null. Business ranges are not checked here.
+    A body that is no JSON object is `MALFORMED`. A date or number of the wrong form becomes null
+    and makes the record a `BAD_VALUE`, while its other fields stay. Absent fields, nulls and the
+    revenue "NaN" are simply null. Business ranges are not checked here.
     """
-    field = F.col("document").getField
-    values = {name: _text(field(name)) for name in _TEXT_FIELDS} | {
-        "date": parse_timestamp(field("date")),
-        "revenue_usd": parse_decimal(field("revenue_usd")),
-        "units_sold": parse_integer(field("units_sold"), "int"),
+    text = {name: F.col("document")[name] for name in TRANSACTION_COLUMNS}
+    typed = {
+        "date": parse_timestamp(text["date"]),
+        "revenue_usd": parse_decimal(text["revenue_usd"]),
+        "units_sold": parse_integer(text["units_sold"], "int"),
     }
-    given = {name: field(name).cast("string").isNotNull() for name in values}
-    given["revenue_usd"] &= field("revenue_usd") != "NaN"
-    unreadable = reduce(operator.or_, (F.isnull(name) & given[name] for name in values))
+    unreadable = (
+        (F.isnull("date") & text["date"].isNotNull())
+        | (F.isnull("revenue_usd") & (text["revenue_usd"] != "NaN"))
+        | (F.isnull("units_sold") & text["units_sold"].isNotNull())
+    )
     status = F.when(F.isnull("document"), MALFORMED).when(unreadable, BAD_VALUE).otherwise(OK)
-    return evaluate_once(with_document(records, "body", _RECORD), **values).select(
+    return evaluate_once(with_document(records, "body", _RECORD), **(text | typed)).select(
         *records.columns, *TRANSACTION_COLUMNS, status.alias("status")
     )
-
-
-def _text(value: Column) -> Column:
-    """A JSON string as it is, or a whole number in digits."""
-    is_text = F.schema_of_variant(value).rlike(r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$")
-    return F.when(is_text, value.cast("string"))

@@ -4,7 +4,7 @@ WITH documents AS (
            CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN body::JSON END AS doc
     FROM transaction_records
 ), fields AS (
-    SELECT record_id, name, json_type(doc, '$.' || name) AS kind, (doc ->> ('$.' || name)) AS text
+    SELECT record_id, name, (doc ->> ('$.' || name)) AS text
     FROM documents, unnest([
         'transaction_id', 'date', 'customer_id', 'product_sku', 'region',
         'revenue_usd', 'units_sold', 'channel', 'rep_id'
@@ -17,7 +17,7 @@ WITH documents AS (
                WHEN 'revenue_usd' THEN regexp_full_match(text, '-?\d+(\.\d+)?([eE][+-]?\d{1,2})?')
                WHEN 'units_sold' THEN regexp_full_match(text, '-?\d+')
                    AND TRY_CAST(text AS INTEGER) IS NOT NULL
-               ELSE kind IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+               ELSE true
            END AS fits
     FROM fields
     WHERE text IS NOT NULL AND NOT (name = 'revenue_usd' AND text = 'NaN')

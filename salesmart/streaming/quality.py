@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions import rules
 from salesmart.functions.numbers import percent_or_zero
+from salesmart.operators.frames import union_all
 from salesmart.operators.merge import absent_from, replace_by_key
 from salesmart.sources.tables import REPORTS, STAGING, Table
 from salesmart.sources.warehouse import Warehouse
@@ -58,22 +59,25 @@ def track_quality(
     is_repeated = F.isnotnull("transaction_id") & (F.col("records") > 1)
 
     def publish(updates: DataFrame, label: str) -> None:
-        unseen = absent_from(updates.where(is_repeated), warehouse.read(REPEATED_IDS), key)
-        warehouse.append(REPEATED_IDS, unseen, label)
-        scores = _scores(updates.where("is_batch"), warehouse.read(REPEATED_IDS))
-        stored = warehouse.read(QUALITY_SCORES)
+        repeated, stored = updates.where(is_repeated), warehouse.read(QUALITY_SCORES)
+        # The scan skips the files of batches older than any in this micro-batch.
+        is_current = F.col("batch_at") >= updates.agg(F.min("batch_at")).scalar()
+        noted = warehouse.read(REPEATED_IDS).where(is_current)
+        fresh = warehouse.append(REPEATED_IDS, absent_from(repeated, noted, key), label)
+        duplicates = union_all([stored, fresh.withColumn("duplicate_ids", F.lit(1))])
+        scores = _scores(updates.where("is_batch"), duplicates)
         warehouse.replace(QUALITY_SCORES, replace_by_key(stored, scores, "batch_at"), label)
 
     relevant = counts.where(F.col("is_batch") | is_repeated)
     return for_each_update(warehouse, "track_quality", relevant, publish, every, STATE_ON_DISK)
 
 
-def _scores(batches: DataFrame, repeated_ids: DataFrame) -> DataFrame:
-    duplicates = repeated_ids.groupBy("batch_at").agg(F.count("*").alias("duplicate_ids"))
+def _scores(batches: DataFrame, duplicates: DataFrame) -> DataFrame:
+    per_batch = duplicates.groupBy("batch_at").agg(F.sum("duplicate_ids").alias("duplicate_ids"))
     rates = [percent_or_zero(F.col(failed), F.col(checked)) for failed, checked in _RATES]
     score = 100 - sum(rates) / len(rates)
     return (
-        batches.join(duplicates, "batch_at", "left")
+        batches.join(per_batch, "batch_at", "left")
         .fillna(0, ["duplicate_ids"])
         .withColumns({"quality_score": score, "meets_target": score >= rules.QUALITY_TARGET})
         .select(*QUALITY_SCORES.columns)

@@ -11,11 +11,12 @@ from salesmart.plain_sql import statement
 from salesmart.plans import changes, restatement
 from salesmart.plans.audit import waiting_batches
 from salesmart.plans.end_to_end import run_waiting
+from salesmart.plans.facts import pending_changes, resolve_fact_keys
 from salesmart.plans.load import LoadStopped, load_batches
 from salesmart.plans.queries import resume_interrupted_load
 from salesmart.reports.views import VIEWS
 from salesmart.sources import tables
-from tests.support import MONDAY, TUESDAY, assert_matches_sql, rows_of, run_sql, sale
+from tests.support import MONDAY, TUESDAY, assert_matches_sql, final_plan, rows_of, run_sql, sale
 
 
 def contents(warehouse):
@@ -75,6 +76,25 @@ def test_members_come_from_all_valid_rows_and_freeze_at_first_sight(spark, wareh
     assert [spark.sql(f"SELECT * FROM {view.__name__}").count() for view in VIEWS] == [2, 1, 1, 2]
 
 
+def test_a_member_entered_twice_multiplies_no_sale(warehouse, frame, batches):
+    twice = frame(tables.DIM_REGION, [(9, "EMEA"), (4, "EMEA")])
+    warehouse.replace(tables.DIM_REGION, twice)
+    resolved = resolve_fact_keys(Star(warehouse.read), batches(sale()))
+    assert rows_of(resolved.select("region_key", "customer_key")) == [(4, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_finds_its_facts_without_shuffling_the_others(spark, sample, batches):
+    facts = Star.open(spark, sample).facts
+    known = facts.first()
+    pending = pending_changes(facts, batches(sale(known.transaction_id), sale("new")))
+    assert "bit_or" in final_plan(pending)
+    assert rows_of(pending.select("is_new", "date_key")) == [
+        (False, known.date_key),
+        (True, 20240107),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_only_months_with_a_real_change_are_rewritten(warehouse, batches):
     sales = [sale(f"t{month}", date=datetime(2023, month, 5)) for month in (1, 2, 3)]

@@ -22,7 +22,7 @@ def test_records_keep_their_good_fields(frame):
         '{"rep_id": "a", "revenue_usd": "NaN", "units_sold": null}': ("a", None, None, "ok"),
         '{"rep_id": "a", "rep_id": "b", "revenue_usd": "1.50"}': ("b", 1.5, None, "ok"),
         '{"rep_id": "a", "revenue_usd": "", "units_sold": 1}': ("a", None, 1, "bad_value"),
-        '{"rep_id": true, "revenue_usd": 2}': (None, 2.0, None, "bad_value"),
+        '{"rep_id": true, "revenue_usd": 2}': ("true", 2.0, None, "ok"),
         '{"revenue_usd": "1e999"}': (None, None, None, "bad_value"),
         '{"units_sold": 2147483648}': (None, None, None, "bad_value"),
         '{"date": "0000-01-01"}': (None, None, None, "bad_value"),
