@@ -51,13 +51,22 @@ def recommend_products(star: Star, cutoff: date, count: int = 5) -> DataFrame:
     )
     best_first = [F.round("score", 9).desc_nulls_last(), F.asc_nulls_last("place"), "item"]
     picks = top_per_group(scored, ["basket"], best_first, count, "position")
+    return _with_outcomes(
+        star, materialize(picks.select("basket", "position", "item")), dated.where(~is_history)
+    )
 
-    later = dated.where(~is_history).drop("date").toDF("basket", "item").distinct()
-    checked = picks.join(later.withColumn("later", F.lit(True)), ["basket", "item"], "left")
-    customers = star.customers.select(F.col("customer_key").alias("basket"), "customer_id")
+
+def _with_outcomes(star: Star, picks: DataFrame, later_sales: DataFrame) -> DataFrame:
+    """Name the customers and products, and mark the suggestions that were taken up."""
     skus = star.products.select(F.col("product_key").alias("item"), "product_sku")
-    return lookup(checked.join(customers, "basket"), {"item": skus}, "inner").select(
-        "customer_id", "position", "product_sku", F.isnotnull("later").alias("bought_later")
+    customers = star.customers.select(F.col("customer_key").alias("basket"), "customer_id")
+    later = later_sales.select("customer_key", "product_key").distinct().toDF("basket", "item")
+    return (
+        lookup(picks, {"item": skus}, "inner")
+        .join(later.withColumn("later", F.lit(True)), ["basket", "item"], "left")
+        .join(customers, "basket")
+        .withColumn("bought_later", F.isnotnull("later"))
+        .select("customer_id", "position", "product_sku", "bought_later")
     )
 
 

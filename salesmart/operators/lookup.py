@@ -19,11 +19,17 @@ def lookup(rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "l
     """Join `rows` to each of `tables`, on the key that it is listed under.
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by a shuffle
-    with the hot keys salted; one extra pass over `rows` finds these for all tables. Key columns
-    must have the same type on both sides, and `how` is "left", "inner", "semi" or "anti".
+    with the hot keys salted. One extra pass over `rows` finds those for all tables, so `rows`
+    should be cheap to read and already filtered. Key columns must have the same type on both
+    sides, and `how` is "left", "inner", "semi" or "anti".
     """
     keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
     hot = _hot_hashes(rows, [key for key, table in keyed.items() if not fits_broadcast(table)])
+    if any(hot.values()):
+        # Not a random number, so that a retried task sends each row the same way. The input
+        # partition takes part so that even identical rows are spread.
+        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(SALTS))
+        rows = rows.withColumn("_spread", spread.cast("int"))
     for key, table in keyed.items():
         if key not in hot:
             rows = rows.join(F.broadcast(table), list(key), how)
@@ -31,7 +37,7 @@ def lookup(rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "l
             rows = _salted_join(rows, table, key, hot[key], how)
         else:
             rows = rows.join(table, list(key), how)
-    return rows
+    return rows.drop("_spread")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -57,13 +63,9 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: Key, hot: list[int], how: str
 ) -> DataFrame:
-    """Spread the rows of hot keys over `SALTS` tasks, each with a copy of the key's table row.
-
-    The salt comes from a row's contents, so a retried task routes it the same way. Identical rows
-    share a salt; adaptive execution can split those, as both sides come straight from a shuffle.
-    """
+    """Spread the rows of hot keys over `SALTS` tasks, each with a copy of the key's table rows."""
     is_hot = F.xxhash64(*key).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
+    salt = F.when(is_hot, F.col("_spread")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)

@@ -1,8 +1,10 @@
-"""The three ways in which incoming rows meet stored ones, as pure functions."""
+"""The three ways in which incoming rows meet stored ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.lookup import lookup
+
 
 def absent_from(incoming: DataFrame, stored: DataFrame, key: str | list[str]) -> DataFrame:
     """The incoming rows whose key is not stored: what an insert-if-absent appends."""
@@ -28,4 +30,4 @@ def update_matched(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Swap all stored rows of each incoming key for the incoming ones, and keep the other keys."""
-    return stored.join(incoming.select(key).distinct(), key, "anti").unionByName(incoming)
+    return lookup(stored, {key: incoming.select(key).distinct()}, "anti").unionByName(incoming)

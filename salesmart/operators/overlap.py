@@ -30,77 +30,91 @@ def overlapping_pairs(
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2: below that, every pair in a basket counts")
     sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    entries = lookup(contents, {"basket": sizes}, "inner")
-    items = materialize(_describe_items(entries, contents, held_back=min_shared - 1))
-    prefixes = lookup(entries, {"item": items}, "inner").where(
+    items = materialize(_describe_items(contents, sizes, held_back=min_shared - 1))
+    prefixes = lookup(contents, {"basket": sizes, "item": items}, "inner").where(
         F.struct("size", "basket") < F.col("largest")[0]
     )
 
-    pairs = _count_candidates(prefixes, min_jaccard, tile_side)
-    for index in range(min_shared - 1):
-        holds_b = contents.select("basket", F.col("item").alias("item_b"), F.lit(1).alias("hit"))
-        lookups_left = min_shared - 2 - index
+    def qualifies(shared: Column) -> Column:
+        either = F.col("baskets_a") + F.col("baskets_b") - shared
+        return (shared >= min_shared) & (shared / either >= min_jaccard)
+
+    pairs = _count_candidates(_tiles(prefixes, tile_side), min_jaccard)
+    held_back = [F.col("held_back")[index] for index in range(min_shared - 1)]
+    holds_b = contents.select("basket", F.col("item").alias("item_b"), F.lit(1).alias("hit"))
+    for index, basket in enumerate(held_back):
+        # Most candidates end here, since the signature rules out the baskets that they still need.
+        at_best = sum(F.bit_get("signature_b", _signature_bit(each)) for each in held_back[index:])
         pairs = (
-            pairs.withColumn("basket", F.col("held_back")[index])
+            pairs.where(qualifies(F.col("shared") + at_best))
+            .withColumn("basket", basket)
             .join(holds_b, ["basket", "item_b"], "left")
             .withColumn("shared", F.col("shared") + F.coalesce("hit", F.lit(0)))
-            .where(F.col("shared") + lookups_left >= min_shared)
             .drop("basket", "hit")
         )
-    either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
-    return pairs.where(F.col("shared") / either >= min_jaccard).select(
+    return pairs.where(qualifies(F.col("shared"))).select(
         "item_a", "item_b", "shared", "baskets_a", "baskets_b"
     )
 
 
-def _describe_items(entries: DataFrame, contents: DataFrame, held_back: int) -> DataFrame:
-    """Each item's number of `baskets` and its `largest` ones, smallest first."""
+def _signature_bit(basket: Column) -> Column:
+    return F.pmod(F.hash(basket), F.lit(64))
+
+
+def _describe_items(contents: DataFrame, sizes: DataFrame, held_back: int) -> DataFrame:
+    """Each item's number of `baskets`, their `signature` and the `largest`, smallest first."""
+    entries = lookup(contents, {"basket": sizes}, "inner")
     largest = (
         top_per_group(entries, ["item"], [F.desc("size"), F.desc("basket")], held_back, "rank")
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("largest"))
     )
-    counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _signature_bit(F.col("basket")))
+    counts = contents.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.bit_or(bit).alias("signature")
+    )
     return counts.where(F.col("baskets") > held_back).join(largest, "item")
 
 
-def _count_candidates(prefixes: DataFrame, min_jaccard: float, tile_side: int) -> DataFrame:
-    """The baskets that two items share and neither holds back.
+def _tiles(prefixes: DataFrame, side: int) -> DataFrame:
+    """Cut each basket into strips of about `side` items, and list the items of every two strips.
 
-    `item_a` is the item that starts to hold back at the smaller basket. Every basket that it keeps
-    is then too small for `item_b` to hold back, so only its own `held_back` remain to be checked.
+    Items are listed by the basket at which they start to hold back, smallest first.
     """
-    strips = F.ceil(F.col("size") / tile_side)
-    own_strip = F.pmod(F.xxhash64("item"), strips)
-    every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
+    strips = F.ceil(F.col("size") / side)
     tile = ["basket", "row", "column"]
     # A fixed count, or Spark would merge tiles by their small input and not their large output.
     tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entry = F.struct("largest", "item", "baskets", "signature", "strip")
+    return (
+        prefixes.withColumn("strip", F.pmod(F.xxhash64("item"), strips))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
+        .withColumns({"row": F.least("strip", "other"), "column": F.greatest("strip", "other")})
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+
 
-    def side(name: str, row: Column, column: Column) -> DataFrame:
-        return prefixes.select(
-            "basket",
-            row.alias("row"),
-            column.alias("column"),
-            F.struct(
-                F.struct(F.col("largest")[0].alias("limit"), "item").alias("order"),
-                "item",
-                "baskets",
-                F.col("largest.basket").alias("held_back"),
-            ).alias(name),
-        ).repartition(tasks, *tile)
+def _count_candidates(tiles: DataFrame, min_jaccard: float) -> DataFrame:
+    """The baskets that two items share and neither holds back.
 
+    `item_a` is the item that starts to hold back at the smaller basket. Every basket that it keeps
+    is then too small for `item_b` to hold back, so only its own `held_back` remain to be checked.
+    """
+    meets_here = (F.col("row") == F.col("column")) | (F.col("a.strip") != F.col("b.strip"))
     size_ratio = F.least("a.baskets", "b.baskets") / F.greatest("a.baskets", "b.baskets")
     return (
-        side("a", own_strip, every_strip)
-        .join(side("b", every_strip, own_strip), tile)
-        .where((F.col("a.order") < F.col("b.order")) & (size_ratio >= min_jaccard))
+        tiles.select("*", F.posexplode("entries").alias("index_a", "a"))
+        .select("*", F.posexplode("entries").alias("index_b", "b"))
+        .where((F.col("index_a") < F.col("index_b")) & meets_here & (size_ratio >= min_jaccard))
         .groupBy(
             F.col("a.item").alias("item_a"),
             F.col("b.item").alias("item_b"),
             F.col("a.baskets").alias("baskets_a"),
             F.col("b.baskets").alias("baskets_b"),
-            F.col("a.held_back").alias("held_back"),
+            F.col("a.largest.basket").alias("held_back"),
+            F.col("b.signature").alias("signature_b"),
         )
         .agg(F.count("*").alias("shared"))
     )

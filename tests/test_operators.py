@@ -29,7 +29,7 @@ POINTS = Table("", "points", {"x": "double", "y": "double"})
 def skewed(spark):
     """A third of the rows have the key 7, and another third have none."""
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
-    rows = spark.range(9_000).selectExpr("id", key)
+    rows = spark.range(9_000, numPartitions=60).selectExpr("id", key)
     return rows, spark.range(0, 9_000, 7).selectExpr("id AS key", "-id AS found")
 
 
@@ -41,9 +41,10 @@ def test_a_salted_lookup_equals_a_join(skewed, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_lookup_spreads_hot_and_null_keys(skewed):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different", "identical"])
+def test_a_salted_lookup_spreads_the_rows_of_hot_and_null_keys(skewed, columns):
     rows, table = skewed
-    joined = lookup(rows, {"key": table})
+    joined = lookup(rows.select(columns), {"key": table})
     per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert max(per_task.values()) < 1.6 * 9_000 / 8
     assert "Broadcast" not in final_plan(joined)
