@@ -108,10 +108,10 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of the appended tables, and print the folders that can now go."""
+    """Merge the small files of some tables, and print the folders that can now go."""
     warehouse = _warehouse(spark, options)
     for table in tables.STORED_TABLES:
-        if warehouse.exists(table) and not table.partition:
+        if table.name in options.tables and warehouse.exists(table):
             warehouse.compact(table)
     for folder in warehouse.superseded():
         print(folder)
@@ -165,11 +165,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(ingest, landing=True)
     add(run, landing=True)
-    add(compact)
     add(validate, landing=False)("--checks", type=Path, help="JSON list of {name, fails, applies}")
     add(load, landing=False)("--user", default=audit.LOAD_USER, help="name for the audit log")
     add(publish)("--today", type=date.fromisoformat, default=date.today())
 
+    names = [table.name for table in tables.STORED_TABLES]
+    appended = [table.name for table in tables.STORED_TABLES if not table.partition]
+    add(compact)("--tables", nargs="*", choices=names, default=appended, metavar="TABLE")
+
     option = add(stream, landing=True)
     option("job", choices=STREAMS)
     option("--every", help='keep running and look for files at this interval, such as "1 minute"')

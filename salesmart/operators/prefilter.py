@@ -20,10 +20,15 @@ MIN_SIZE_RATIO = 4
 
 def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows of `table` whose key is in `wanted`, and possibly others."""
+    return split_off(table, wanted, key)[0]
+
+
+def split_off(table: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` whose key may be in `wanted`, and those whose key certainly is not."""
     keys = wanted.select(key)
     limit = min(MAX_KEY_BYTES, estimated_bytes(table.select(key)) // MIN_SIZE_RATIO)
     if fits_broadcast(table) or estimated_bytes(keys) > limit:
-        return table
+        return table, table.limit(0)
 
     # A key's hash picks one word, and three bits in it.
     digest = f"xxhash64(`{key}`)"
@@ -31,4 +36,5 @@ def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {n}) & 63))" for n in (40, 46, 52)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), may_match, "semi")
+    bloom = F.broadcast(words)
+    return table.join(bloom, may_match, "semi"), table.join(bloom, may_match, "anti")

@@ -53,8 +53,8 @@ def upsert_fact(warehouse: Warehouse, changes: DataFrame) -> None:
     """
     inserts = resolve_fact_keys(Star(warehouse.read), changes.where("is_new"))
     corrections = changes.where(~F.col("is_new")).select("transaction_id", *MEASURES)
-    warehouse.rewrite(
-        FACTS,
-        changes,
-        lambda stored: update_matched(stored, corrections, "transaction_id").unionByName(inserts),
-    )
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return update_matched(stored, corrections, "transaction_id").unionByName(inserts)
+
+    warehouse.rewrite(FACTS, changes, "transaction_id", merge)

@@ -144,7 +144,7 @@ def _refresh_prices(warehouse: Warehouse, payloads: DataFrame) -> Ingested:
     swap = partial(replace_by_key, incoming=newest_prices(parsed), key="symbol")
     run_together(
         warehouse.spark,
-        partial(warehouse.rewrite, tables.DAILY_PRICES, usable, swap),
+        partial(warehouse.rewrite, tables.DAILY_PRICES, usable, "symbol", swap),
         partial(_report_unusable, warehouse, UNUSABLE_PRICE_PAYLOADS, parsed),
     )
     return Ingested(_successes(usable.select("fetched_at", F.size("bars")), tables.PRICES_SOURCE))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.actions import run_together
 from salesmart.operators.files import Files
 from salesmart.operators.frames import estimated_bytes
+from salesmart.operators.prefilter import split_off
 from salesmart.operators.scratch import new_folder
 from salesmart.sources.tables import Table, conform_table
 
@@ -89,44 +90,47 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        in_parts = _is_worth_partitioning(table, rows)
-        return self._written(table, self._write(table, rows, _REPLACE, label, in_parts))
+        write = self._write(table, _laid_out(table, rows, [rows]), _REPLACE, label)
+        return self._written(table, write)
 
     def replace_in_turn(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let each partition of `rows` replace the whole table, in order, within a single job.
 
         The table is left holding the last one. The rows of all of them are returned as written.
         """
-        return self._written(table, self._write(table, rows, _SERIES, in_parts=True))
+        return self._written(table, self._write(table, _with_partition(table, rows), _SERIES))
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return just those as written."""
         if not self.exists(table) and self._has_starting_rows(table):
             self._take_over(table)
-        return self._written(table, self._write(table, rows, _APPEND, label))
+        return self._written(table, self._write(table, conform_table(rows, table), _APPEND, label))
 
     def rewrite(
         self,
         table: Table,
         touched: DataFrame,
+        key: str,
         change: Callable[[DataFrame], DataFrame],
         label: str | None = None,
     ) -> None:
-        """Replace the partitions that the `touched` rows fall into by `change` of their rows.
+        """Replace the stored rows that share a `key` with the `touched` rows by `change` of them.
 
-        Other partitions are neither read nor written. `change` must leave a row in each touched
-        partition and put none elsewhere. A table that is not in partitions yet is changed whole.
+        `change` may be handed other rows too, which it must keep. It may add rows to the partitions
+        that `touched` falls into, and may empty none. Only those partitions are read and written,
+        and their other rows are copied without a shuffle. An unpartitioned table is changed whole.
         """
         current = self._current_folders(self._writes(self._home(table)))
         if not current or not all(basename(path).startswith(_PART) for path in current):
             stored = self.read(table)
-            in_parts = _is_worth_partitioning(table, stored, touched)
-            self._write(table, change(stored), _REPLACE, label, in_parts)
+            self._write(table, _laid_out(table, change(stored), [stored, touched]), _REPLACE, label)
             return
         partitions = touched.select(F.expr(table.partition)).distinct().collect()
         if names := {f"{_PART}={value}" for (value,) in partitions}:
             stored = self._scan(table, [path for path in current if basename(path) in names])
-            self._write(table, change(stored), _PATCH, label, in_parts=True)
+            affected, others = split_off(stored, touched, key)
+            rows = _gathered(table, change(affected)).unionByName(_with_partition(table, others))
+            self._write(table, rows, _PATCH, label)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Removing them is left to the warehouse's owner."""
@@ -184,14 +188,8 @@ class Warehouse:
     def _written(self, table: Table, write: str) -> DataFrame:
         return self._scan(table, self._folders(write))
 
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        mode: str,
-        label: str | None = None,
-        in_parts: bool = False,
-    ) -> str:
+    def _write(self, table: Table, rows: DataFrame, mode: str, label: str | None = None) -> str:
+        """Write conformed rows to the table's next folder, in partitions if they name any."""
         home = self._home(table)
         if label and (done := self._files.glob(f"{home}/*-{label}/_SUCCESS")):
             return dirname(done[0])
@@ -199,12 +197,9 @@ class Warehouse:
         number = int(basename(attempts[-1]).split("-")[0]) + 1 if attempts else 1
         folder = f"{home}/{number:08d}-{mode}" + (f"-{label}" if label else "")
 
-        rows = conform_table(rows, table)
-        if in_parts:
-            rows = rows.withColumn(_PART, F.expr(table.partition))
+        in_parts = _PART in rows.columns
         if in_parts and table.cluster_by:
-            # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, table.cluster_by)
+            rows = rows.sortWithinPartitions(_PART, table.cluster_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=_PART if in_parts else None)
         return folder
@@ -214,5 +209,17 @@ def _mode(write: str) -> str:
     return basename(write).split("-")[1]
 
 
-def _is_worth_partitioning(table: Table, *contents: DataFrame) -> bool:
-    return bool(table.partition) and sum(map(estimated_bytes, contents)) >= PARTITION_FROM_BYTES
+def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
+    return conform_table(rows, table).withColumn(_PART, F.expr(table.partition))
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers small partitions into few files, and splits a hot one over tasks."""
+    return _with_partition(table, rows).hint("rebalance", _PART)
+
+
+def _laid_out(table: Table, rows: DataFrame, made_from: list[DataFrame]) -> DataFrame:
+    """A whole table's rows, in partitions if the frames that they are made from are large."""
+    if table.partition and sum(map(estimated_bytes, made_from)) >= PARTITION_FROM_BYTES:
+        return _gathered(table, rows)
+    return conform_table(rows, table)

@@ -48,6 +48,6 @@ def track_prices(
 
     def publish(updates: DataFrame, label: str) -> None:
         swap = partial(replace_by_key, incoming=updates, key="symbol")
-        warehouse.rewrite(QUOTE_BOARD, updates, swap, label)
+        warehouse.rewrite(QUOTE_BOARD, updates, "symbol", swap, label)
 
     return for_each_update(warehouse, "track_prices", board, publish, every)

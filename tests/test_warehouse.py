@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart import Warehouse
 from salesmart.operators.actions import SPARK_ERRORS
 from salesmart.sources.tables import STORED_TABLES, Table
-from tests.support import rows_of, write_table
+from tests.support import assert_same_rows, rows_of, write_table
 
 NOTES = Table("area", "notes", {"id": "bigint", "text": "string"}, "id div 10", cluster_by="id")
 
@@ -72,14 +72,19 @@ def test_a_labelled_write_happens_once(warehouse, notes):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_table_is_rewritten_only_where_it_is_touched(warehouse, notes):
-    warehouse.replace(NOTES, notes((1, "a"), (11, "b"), (12, "c")))
+    # Enough rows for the untouched ones of a touched partition to be split off and copied.
+    bulk = [(11 + number % 5, str(number)) for number in range(5_000)]
+    warehouse.replace(NOTES, notes((1, "other partition"), (10, "old"), (10, "older"), *bulk))
     files_before = set(warehouse.read(NOTES).inputFiles())
-    added = notes((13, "d"), (25, "e"))
-    shout = F.upper("text")
-    warehouse.rewrite(NOTES, added, lambda rows: rows.withColumn("text", shout).union(added))
+    incoming = notes((10, "new"), (25, "new partition"))
 
+    def swap(stored):
+        assert rows_of(stored) == [(10, "old"), (10, "older")]
+        return incoming
+
+    warehouse.rewrite(NOTES, incoming, "id", swap)
     after = warehouse.read(NOTES)
-    assert rows_of(after) == [(1, "a"), (11, "B"), (12, "C"), (13, "d"), (25, "e")]
+    assert_same_rows(rows_of(after), [(1, "other partition"), *rows_of(incoming), *bulk])
     assert [Path(file).parent.name for file in files_before & set(after.inputFiles())] == ["part=0"]
     assert [Path(folder).name for folder in warehouse.superseded()] == ["part=1"]
 
@@ -88,7 +93,7 @@ def test_a_table_is_partitioned_once_it_has_grown(warehouse, notes, monkeypatch)
     warehouse.replace(NOTES, notes((1, "a")))
     monkeypatch.setattr("salesmart.sources.warehouse.PARTITION_FROM_BYTES", 0)
     added = notes((25, "b"))
-    warehouse.rewrite(NOTES, added, added.union)
+    warehouse.rewrite(NOTES, added, "id", added.union)
     folders = {Path(file).parent.name for file in warehouse.read(NOTES).inputFiles()}
     assert folders == {"part=0", "part=2"}
     assert rows_of(warehouse.read(NOTES)) == [(1, "a"), (25, "b")]
