@@ -3,6 +3,7 @@
 Time is counted back from the last day with sales in periods of 13 weeks, so that no period is
 partial and all have the same weekdays. Period 0 is the latest, and period 4 is a year before it.
 Each finding is sized by the dollars of one period that it concerns, which makes them comparable.
+Findings that chance alone could explain are marked tentative, and ranked after the others.
 """
 
 from datetime import date
@@ -20,10 +21,10 @@ from salesmart.sources.star import Star
 
 PERIOD_DAYS = 91
 PERIODS = range(5)
-# A group needs this many orders or customers before anything is concluded about it.
+# A group needs this many orders or buyers before it is compared with anything.
 MIN_EVIDENCE = 30
-# Dozens of gaps are tested, so one must exceed this many standard errors not to be chance.
-MIN_STANDARD_ERRORS = 3
+# A gap is mentioned from one standard error. As dozens are tested, it is tentative below three.
+NOTABLE_SCORE, CLEAR_SCORE = 1, 3
 # A channel with this share of all orders is a main one, so there are at most a hundred.
 MAIN_CHANNEL_SHARE = 0.01
 # A spike is still worth acting on if its week began within this many days.
@@ -31,7 +32,7 @@ RECENT_SPIKE_DAYS = 28
 
 
 def revenue_growth_insights(star: Star, per_kind: int = 3) -> DataFrame:
-    """The `per_kind` largest findings of each kind, ranked together by `opportunity_usd`."""
+    """The `per_kind` best findings of each kind, ranked together by `opportunity_usd`."""
     spark = star.facts.sparkSession
     (last_day,) = star.sales("date").agg(F.max("date")).first()
     markets, customers = run_together(
@@ -48,13 +49,14 @@ def revenue_growth_insights(star: Star, per_kind: int = 3) -> DataFrame:
         "lapsed_customers": _lapsed_customers(customers),
     }
     best = union_all(
-        found.orderBy(F.desc("opportunity_usd"), "subject")
+        found.orderBy("is_tentative", F.desc("opportunity_usd"), "subject")
         .limit(per_kind)
         .select(F.lit(kind).alias("kind"), "*")
         for kind, found in kinds.items()
     )
     # Only `per_kind` rows of each kind are left to sort.
-    ordered = F.sort_array(F.collect_list(F.struct(-F.col("opportunity_usd"), "*")))
+    merit = F.struct("is_tentative", -F.col("opportunity_usd"))
+    ordered = F.sort_array(F.collect_list(F.struct(merit, "*")))
     return best.agg(F.posexplode(ordered)).select(
         (F.col("pos") + 1).alias("rank"), *(f"col.{name}" for name in best.columns)
     )
@@ -82,16 +84,18 @@ def _over(measure: str, periods: range) -> Column:
 
 
 def _customer_groups(star: Star, last_day: date | None) -> DataFrame:
-    """Per acquisition channel, its buyers and revenue by period and its regulars who went quiet."""
+    """Per acquisition channel, what its buyers spend by period, and its regulars who went quiet."""
     earlier = range(1, 5)
     lapsed = (F.col("orders_0") == 0) & (_over("orders", earlier) >= len(earlier))
+    spend = [F.when(F.col(f"orders_{n}") > 0, F.col(f"revenue_{n}")) for n in PERIODS]
     return (
         _by_period(star, last_day, "customer_key")
         .join(star.customers.where(F.isnotnull("acquisition_channel")), "customer_key")
         .groupBy("acquisition_channel")
         .agg(
             *(F.count_if(F.col(f"orders_{n}") > 0).alias(f"buyers_{n}") for n in PERIODS),
-            *(F.sum(f"revenue_{n}").alias(f"revenue_{n}") for n in PERIODS),
+            *(F.avg(spend[n]).alias(f"spend_{n}") for n in PERIODS),
+            *(F.var_pop(spend[n]).alias(f"variance_{n}") for n in PERIODS),
             F.count_if(lapsed).alias("lapsed"),
             F.sum(F.when(lapsed, _over("revenue", earlier) / len(earlier))).alias("lapsed_revenue"),
         )
@@ -106,14 +110,15 @@ def _lagging_regions(markets: DataFrame) -> DataFrame:
     everywhere = markets.agg(F.struct(*totals)).scalar()
     rest = {name: F.col("everywhere")[name] - F.col(name) for name in measures}
     at_pace = F.try_divide(F.col("revenue_4") * rest["revenue_0"], rest["revenue_4"])
-    is_clear = _is_clearly_lower(
+    score = _shortfall_score(
         F.col("orders_0"),
         F.col("orders_0") + F.col("orders_4"),
         rest["orders_0"],
         rest["orders_0"] + rest["orders_4"],
     )
     return _findings(
-        regions.withColumn("everywhere", everywhere).where(is_clear),
+        regions.withColumn("everywhere", everywhere),
+        score=score,
         subject=F.col("region_name"),
         dollars=at_pace - F.col("revenue_0"),
         finding=F.format_string(
@@ -149,8 +154,8 @@ def _channel_gaps(markets: DataFrame) -> DataFrame:
     return _findings(
         regions.select("*", F.inline(main_channels.scalar()))
         .join(cells, ["region_name", "channel"], "left")
-        .withColumn("all_orders", all_orders)
-        .where(_is_clearly_lower(*here, *elsewhere)),
+        .withColumn("all_orders", all_orders),
+        score=_shortfall_score(*here, *elsewhere),
         subject=F.concat_ws(" / ", "region_name", "channel"),
         dollars=gap * F.col("region_revenue") / len(year),
         finding=F.format_string(
@@ -194,10 +199,12 @@ def _recent_spikes(star: Star, last_day: date | None) -> DataFrame:
 
 def _rising_customer_value(groups: DataFrame) -> DataFrame:
     """Acquisition channels whose buyers spend more than half a year and a year ago."""
-    now, half_year_ago, year_ago = (F.try_divide(f"revenue_{n}", f"buyers_{n}") for n in (0, 2, 4))
+    now, half_year_ago, year_ago = (F.col(f"spend_{n}") for n in (0, 2, 4))
+    variance = sum(F.try_divide(f"variance_{n}", f"buyers_{n}") for n in (0, 4))
     has_evidence = F.least("buyers_0", "buyers_2", "buyers_4") >= MIN_EVIDENCE
     return _findings(
         groups.where(has_evidence & (now > half_year_ago)),
+        score=F.coalesce(F.try_divide(now - year_ago, F.sqrt(variance)), F.lit(CLEAR_SCORE)),
         subject=F.col("acquisition_channel"),
         dollars=(now - year_ago) * F.col("buyers_0"),
         finding=F.format_string(
@@ -212,11 +219,11 @@ def _rising_customer_value(groups: DataFrame) -> DataFrame:
 def _lapsed_customers(groups: DataFrame) -> DataFrame:
     """Regular customers without an order in the latest period, sized by what they used to spend."""
     return _findings(
-        groups.where(F.col("lapsed") >= MIN_EVIDENCE),
+        groups,
         subject=F.col("acquisition_channel"),
         dollars=F.col("lapsed_revenue"),
         finding=F.format_string(
-            f"%d regular customers acquired through %s have not ordered for {PERIOD_DAYS} days.",
+            f"{PERIOD_DAYS} days brought no order from %d of the regulars acquired through %s.",
             "lapsed",
             "acquisition_channel",
         ),
@@ -224,23 +231,29 @@ def _lapsed_customers(groups: DataFrame) -> DataFrame:
     )
 
 
-def _is_clearly_lower(
+def _shortfall_score(
     part: Column, whole: Column, other_part: Column, other_whole: Column
 ) -> Column:
-    """A two-proportion z-test that `part / whole` is below `other_part / other_whole`."""
+    """The standard errors by which `part / whole` is below `other_part / other_whole`."""
     pooled = F.try_divide(part + other_part, whole + other_whole)
     variance = pooled * (1 - pooled) * F.try_divide(whole + other_whole, whole * other_whole)
     gap = F.try_divide(other_part, other_whole) - F.try_divide(part, whole)
-    has_evidence = F.least(whole, other_whole) >= MIN_EVIDENCE
-    return has_evidence & (gap > MIN_STANDARD_ERRORS * F.sqrt(variance))
+    return F.when(F.least(whole, other_whole) >= MIN_EVIDENCE, F.try_divide(gap, F.sqrt(variance)))
 
 
 def _findings(
-    rows: DataFrame, subject: Column, dollars: Column, finding: Column, action: Column
+    rows: DataFrame,
+    subject: Column,
+    dollars: Column,
+    finding: Column,
+    action: Column,
+    score: Column | int = CLEAR_SCORE,
 ) -> DataFrame:
-    return rows.select(
+    """Findings in their common form. One that only states a fact needs no `score`."""
+    return rows.where((F.lit(score) >= NOTABLE_SCORE) & (in_cents(dollars) > 0)).select(
         subject.alias("subject"),
         in_cents(dollars).alias("opportunity_usd"),
+        (F.lit(score) < CLEAR_SCORE).alias("is_tentative"),
         finding.alias("finding"),
         action.alias("suggested_action"),
-    ).where(F.col("opportunity_usd") > 0)
+    )

@@ -23,12 +23,17 @@ def build_session(
     """Start or join a session. Leave `master` out to take it from `spark-submit`."""
     builder = SparkSession.builder.appName("salesmart").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    # Spark's 200 shuffle partitions are mostly overhead on one machine.
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for key, value in local_defaults(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """What suits one machine better than Spark's defaults; nothing for a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process, with no separate executors."""
     return spark.sparkContext.master.split("[")[0] == "local"

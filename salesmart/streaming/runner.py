@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.files import Files
 from salesmart.operators.scratch import pin
+from salesmart.session import local_defaults
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Warehouse
 
@@ -72,13 +73,14 @@ def _start(
     The checkpoint lies in the warehouse because the two only make sense together.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, number: write(batch, f"{name}_{number}"))
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    with _session_defaults(warehouse.spark, local_defaults(warehouse.spark)):
+        return writer.start()
 
 
 @contextmanager

@@ -145,6 +145,16 @@ def test_planted_opportunities_are_found_sized_and_ranked(star_of):
     assert [row.rank for row in insights] == list(range(1, len(insights) + 1))
     sizes = [row.opportunity_usd for row in insights]
     assert sizes == sorted(sizes, reverse=True)
+    assert not any(row.is_tentative for row in insights)
+
+
+def test_a_gap_that_may_be_chance_is_tentative(star_of):
+    sales = steady_trade()
+    missed = [row for row in sales if row["region"] == "APAC"][:45]
+    insights = revenue_growth_insights(star_of(*(row for row in sales if row not in missed)))
+    assert rows_of(insights.select("kind", "subject", "opportunity_usd", "is_tentative")) == [
+        ("lagging_region", "APAC", 4_500.0, True)
+    ]
 
 
 def test_insights_cope_with_awkward_and_empty_marts(spark, awkward, empty):
