@@ -26,3 +26,8 @@ class Files:
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))
+
+    def remove(self, path: str) -> None:
+        """Remove a scratch folder that this application made."""
+        self._system.delete(self._path(path), True)
+        self._system.cancelDeleteOnExit(self._path(path))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators.files import Files
 from salesmart.session import is_local
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
@@ -38,11 +40,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and tells the planner the true size, so that later joins broadcast the
     result exactly when it is small.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    Files(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).table(rows)
+
+
+class Scratch:
+    """The scratch tables of one job, for jobs whose intermediate results are large or many.
+
+    Used as a context manager, it removes its tables at the end of the block, and has Spark remove
+    the shuffle files behind each table as soon as the table is written. A result that must outlive
+    the block goes through `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` into a new table in the shared folder."""
+        folder = new_folder(self._spark, "scratch")
+        rows.write.parquet(folder)
+        Files(self._spark, folder).remove_at_exit(folder)
+        table = self._spark.read.schema(rows.schema).parquet(folder)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of `tables` that this object wrote. Nothing may read them afterwards."""
+        for table, folder in self._tables:
+            if any(table is released for released in tables):
+                Files(self._spark, folder).remove(folder)
+
+    def __enter__(self) -> "Scratch":
+        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        self.release(*(table for table, _ in self._tables))
 
 
 def pin(rows: DataFrame) -> DataFrame:
