@@ -32,4 +32,5 @@ def character_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
             yield hashes, rows
 
 
-TOXICITY = Learner(character_ngrams, cost=0.01)
+# Each insult makes dozens of n-grams, and those of the main language must not crowd out the rest.
+TOXICITY = Learner(character_ngrams, cost=0.01, min_evidence=10.0, max_features=8192)
