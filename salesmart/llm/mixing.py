@@ -205,22 +205,20 @@ def _select_blocks(won: DataFrame, recipe: Recipe) -> DataFrame:
     """`rank`, `block`, `shard` and `slot` for each winning bid.
 
     Blocks are permuted within each pass over the source, so no word is taken again before every
-    word has been taken.
+    word has been taken. The block that reaches beyond the end of a pass keeps its last turn.
     """
     width = recipe.block_words
-
-    def first_block(repeat: str) -> Column:
-        return F.expr(f"(({repeat}) * source_size + {width - 1}) DIV {width}")
-
     count = F.col("next") - F.col("first")
     step = (F.col("turn") - F.col("first")).cast("decimal(18,0)") * F.pmod(F.lit(_STRIDE), count)
     start = F.pmod(F.xxhash64("rank", "repeat", F.lit(recipe.seed)), count)
+    permuted = F.col("first") + ((step % count).cast("long") + start) % count
     return (
         won.withColumn("repeat", F.expr(f"turn * {width} DIV source_size"))
-        .withColumns({"first": first_block("repeat"), "next": first_block("repeat + 1")})
+        .withColumn("first", F.expr(f"(repeat * source_size + {width - 1}) DIV {width}"))
+        .withColumn("next", F.expr(f"(repeat + 1) * source_size DIV {width}"))
         .select(
             "rank",
-            (F.col("first") + ((step % count).cast("long") + start) % count).alias("block"),
+            F.when(F.expr("turn < next"), permuted).otherwise(F.col("turn")).alias("block"),
             F.expr(f"seat DIV {recipe.shard_blocks}").alias("shard"),
             (F.col("seat") % recipe.shard_blocks).alias("slot"),
         )
