@@ -7,6 +7,7 @@ margin is calibrated into a probability. Scoring is one pass over the texts with
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from salesmart.operators.scratch import Scratch
 
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
+CALIBRATION_FOLDS = 3
 
 # Yields, one kind of n-gram after another, 64-bit hashes with the text that each is from.
 Ngrams = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -79,8 +81,7 @@ def train(docs: DataFrame, labels: DataFrame, learner: Learner) -> Classifier:
     rows = [np.append(row.values.to_numpy(), np.int16(len(slots))) for row in matrix["features"]]
     signs = 2.0 * matrix["label"].to_numpy() - 1
     scales = np.append(ratios, 1 / np.sqrt(learner.cost))
-    effects = scales * fit_hinge(rows, signs, scales, learner.cost)
-    slope, shift = fit_sigmoid(np.array([effects[row].sum() for row in rows]), signs)
+    effects, (slope, shift) = _fit_calibrated(rows, signs, scales, learner.cost)
     return Classifier(learner.ngrams, slots, slope * effects[:-1], slope * effects[-1] + shift)
 
 
@@ -98,6 +99,26 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return ragged.measure_texts(docs, probabilities, "score double")
 
 
+def _fit_calibrated(
+    rows: list[np.ndarray], signs: np.ndarray, scales: np.ndarray, cost: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each feature adds to the margin, and the sigmoid that makes that a probability.
+
+    A model's margins on its own training rows are too clean, so the sigmoid is fitted to the margin
+    that each row gets from a model trained without it.
+    """
+
+    def effects_from(chosen: np.ndarray) -> np.ndarray:
+        return scales * fit_hinge(list(compress(rows, chosen)), signs[chosen], scales, cost)
+
+    folds, margins = np.arange(len(rows)) % CALIBRATION_FOLDS, np.zeros(len(rows))
+    # The bias alone says nothing about a row.
+    for fold in range(CALIBRATION_FOLDS if len(scales) > 1 else 0):
+        effects = effects_from(folds != fold)
+        margins[folds == fold] = [effects[row].sum() for row in compress(rows, folds == fold)]
+    return effects_from(folds >= 0), fit_sigmoid(margins, signs)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """`doc_id`, `label` and `text`. The ids are limited first, so they are safe to broadcast."""
     chosen = (
