@@ -1,5 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -7,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Parquet is read one row group to a task, and a row group may be this large.
-_ROW_GROUP_BYTES = 128 * 2**20
-# Less compressed JSON than this is parsed sooner than it is shuffled.
-_WORTH_A_SHUFFLE_BYTES = 128 * 2**10
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,22 +39,27 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", one_row_each([record(**columns)]))
 
 
-def with_document(rows: DataFrame, text: str, data_type: str) -> DataFrame:
-    """Add `document`: the column `text` read as exactly one JSON value of `data_type`, else null.
+def with_object(rows: DataFrame, text: str, fields: str) -> DataFrame:
+    """Add `document`: the `fields` of the column `text` if that is one JSON object, else null."""
+    return _with_document(rows, text, f"struct<{fields}, _end: string>", '{"_end":"%s"}', "._end")
 
-    `from_json` stops after the first value and ignores what follows. Reading the text as the first
-    of two array elements makes trailing rubbish a syntax error.
+
+def with_array(rows: DataFrame, text: str) -> DataFrame:
+    """Add `document`: the text of each element if the column `text` is one JSON array, else null."""
+    return _with_document(rows, text, "array<string>", '["%s"]', "")
+
+
+def parse_json(text: Column, data_type: str) -> Column:
+    """`from_json` without its allowances for what is not JSON."""
+    return F.from_json(text, data_type, _STRICT_JSON)
+
+
+def _with_document(rows: DataFrame, text: str, data_type: str, end: str, path: str) -> DataFrame:
+    """`from_json` stops after the first value and ignores what follows. So the text is read as the
+    first of two array elements. The second holds a random marker, which no text can forge.
     """
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",null]"))
-    values = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
-    parsed = evaluate_once(_on_all_cores(rows), _values=values)
-    document = F.when(F.size("_values") == 2, F.get("_values", 0))
-    return parsed.withColumn("document", document).drop("_values")
-
-
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread input with too few row groups for the cluster: JSON is much work in few bytes."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = 0 if rows.isStreaming else estimated_bytes(rows)
-    is_lumpy = _WORTH_A_SHUFFLE_BYTES < size < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores) if is_lumpy else rows
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f",{end % marker}]"))
+    parsed = evaluate_once(rows, _values=parse_json(wrapped, f"array<{data_type}>"))
+    is_whole = F.expr(f"CAST(get(_values, 1){path} AS string)").isin(marker, f"[{marker}]")
+    return parsed.withColumn("document", F.when(is_whole, F.get("_values", 0))).drop("_values")

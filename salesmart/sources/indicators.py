@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import parse_decimal, parse_year
-from salesmart.operators.frames import evaluate_once, record, with_document
+from salesmart.operators.frames import evaluate_once, parse_json, record, with_array
 
 # The feed's field names.
 COUNTRY_FIELD, YEAR_FIELD, VALUE_FIELD = "countryiso3code", "date", "value"
@@ -17,9 +17,12 @@ def parse_indicator_payloads(payloads: DataFrame) -> DataFrame:
     null value are not published yet, and are skipped whatever else they hold.
     """
     # Items are read as maps, which tell a field that is null from one that is absent.
-    items = F.try_variant_get("document", "$[1]", "array<map<string, string>>")
-    figures = F.transform(F.filter(items, _is_published), _figure)
-    parsed = evaluate_once(with_document(payloads, "body", "variant"), figures=figures)
+    items = parse_json(F.get("document", 1), "array<map<string, string>>")
+    # A lone object, or a string that holds JSON, would be read as a list too.
+    is_list = (F.size("items") == 0) | F.get_json_object("body", "$[1][0]").isNotNull()
+    figures = F.when(is_list, F.transform(F.filter("items", _is_published), _figure))
+    listed = evaluate_once(with_array(payloads, "body"), items=items)
+    parsed = evaluate_once(listed, figures=figures)
     problem = (
         F.when(F.isnull("document"), "not readable JSON")
         .when(F.isnull("figures"), "no list of items")
@@ -39,17 +42,23 @@ def flatten_indicator(payloads: DataFrame) -> DataFrame:
     return parsed.select("payload_id", "fetched_at", F.inline("figures"))
 
 
+def _field(item: Column, name: str) -> Column:
+    """JSON lets a name repeat; as in other readers, its last value counts."""
+    return F.try_element_at(F.map_values(F.map_filter(item, lambda key, _: key == name)), F.lit(-1))
+
+
 def _is_published(item: Column) -> Column:
     """True for all but an explicit null value, so that broken items are kept and noticed."""
-    return item[VALUE_FIELD].isNotNull() | item.isNull() | ~F.map_contains_key(item, VALUE_FIELD)
+    is_absent = item.isNull() | ~F.map_contains_key(item, VALUE_FIELD)
+    return is_absent | _field(item, VALUE_FIELD).isNotNull()
 
 
 def _figure(item: Column) -> Column:
     """The typed item. It lacks a date or a value if the item is broken."""
     return record(
-        country_code=item[COUNTRY_FIELD],
-        date=F.when(F.map_contains_key(item, COUNTRY_FIELD), parse_year(item[YEAR_FIELD])),
-        gdp_growth=parse_decimal(item[VALUE_FIELD]),
+        country_code=_field(item, COUNTRY_FIELD),
+        date=F.when(F.map_contains_key(item, COUNTRY_FIELD), parse_year(_field(item, YEAR_FIELD))),
+        gdp_growth=parse_decimal(_field(item, VALUE_FIELD)),
     )
 
 

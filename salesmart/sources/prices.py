@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import parse_day, parse_decimal, parse_integer
-from salesmart.operators.frames import evaluate_once, record, with_document
+from salesmart.operators.frames import evaluate_once, parse_json, record, with_object
 
 # The feed's field names.
 SERIES_FIELD = "Time Series (Daily)"
@@ -15,16 +15,24 @@ PRICE_FIELDS = {"open": "1. open", "high": "2. high", "low": "3. low", "close":
 VOLUME_FIELD = "5. volume"
 
 _BAR = ", ".join(f"`{field}`: string" for field in [*PRICE_FIELDS.values(), VOLUME_FIELD])
-_RESPONSE = f"struct<`{SERIES_FIELD}`: map<string, struct<{_BAR}>>>"
+# No date or number holds a quote. Without escaped ones, no string can pass for a nested object.
+_ESCAPES = r'\\[\\"]|\\u0022'
 
 
 def parse_price_payloads(payloads: DataFrame) -> DataFrame:
     """Replace `body` by `bars`, an array of typed daily rows, and by `problem`.
 
-    A response is taken whole or not at all: exactly one of the two columns is null.
+    A response is taken whole or not at all: exactly one of the two columns is null. Each level is
+    read as text first, so that a bad value does no harm where its name is listed again.
     """
-    days = _last_entry_per_key(F.col("document")[SERIES_FIELD])
-    parsed = evaluate_once(with_document(payloads, "body", _RESPONSE), bars=F.transform(days, _bar))
+    plain = payloads.withColumn("body", F.regexp_replace("body", _ESCAPES, "?"))
+    series = parse_json(F.col("document")[SERIES_FIELD], "map<string, string>")
+    listed = evaluate_once(with_object(plain, "body", f"`{SERIES_FIELD}`: string"), series=series)
+    days = F.transform(
+        _last_entry_per_key(F.col("series")),
+        lambda day: day.withField("value", parse_json(day["value"], f"struct<{_BAR}>")),
+    )
+    parsed = evaluate_once(listed, bars=F.transform(days, _bar))
     problem = (
         F.when(F.isnull("document"), "not a readable JSON object")
         .when(F.isnull("bars") | (F.size("bars") == 0), "no daily series")

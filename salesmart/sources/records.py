@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import parse_decimal, parse_integer, parse_timestamp
-from salesmart.operators.frames import evaluate_once, with_document
+from salesmart.operators.frames import evaluate_once, with_object
 from salesmart.sources.tables import TRANSACTION_COLUMNS
 
 OK, BAD_VALUE, MALFORMED = "ok", "bad_value", "malformed"
 
 # Every field is first read as text. A value that is no JSON string gives its JSON text.
 _FIELDS = ", ".join(f"{name}: string" for name in TRANSACTION_COLUMNS)
-_RECORD = f"struct<{_FIELDS}>"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -33,6 +32,6 @@ def parse_records(records: DataFrame) -> DataFrame:
         | (F.isnull("units_sold") & text["units_sold"].isNotNull())
     )
     status = F.when(F.isnull("document"), MALFORMED).when(unreadable, BAD_VALUE).otherwise(OK)
-    return evaluate_once(with_document(records, "body", _RECORD), **(text | typed)).select(
+    return evaluate_once(with_object(records, "body", _FIELDS), **(text | typed)).select(
         *records.columns, *TRANSACTION_COLUMNS, status.alias("status")
     )

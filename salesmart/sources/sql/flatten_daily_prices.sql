@@ -17,7 +17,8 @@ WITH responses AS (
     QUALIFY bool_and(coalesce(
         regexp_full_match(day, '\d{4}-\d\d-\d\d') AND TRY_CAST(day AS DATE) IS NOT NULL
         AND regexp_full_match(traded, '-?\d+') AND TRY_CAST(traded AS BIGINT) IS NOT NULL
-        AND len([p FOR p IN price IF regexp_full_match(p, '-?\d+(\.\d+)?([eE][+-]?\d{1,2})?')]) = 4,
+        AND len([p FOR p IN price IF regexp_full_match(p, '-?\d+(\.\d+)?([eE][+-]?\d+)?')
+                                   AND isfinite(TRY_CAST(p AS DOUBLE))]) = 4,
         false)) OVER (PARTITION BY payload_id)
 )
 SELECT payload_id, symbol, day::TIMESTAMP AS date, price[1]::DOUBLE AS open,

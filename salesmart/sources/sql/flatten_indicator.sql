@@ -13,7 +13,8 @@ WITH responses AS (
     SELECT * FROM texts
     QUALIFY bool_and(coalesce(
         list_contains(fields, 'value') AND (figure IS NULL OR (
-            regexp_full_match(figure, '-?\d+(\.\d+)?([eE][+-]?\d{1,2})?')
+            regexp_full_match(figure, '-?\d+(\.\d+)?([eE][+-]?\d+)?')
+            AND isfinite(TRY_CAST(figure AS DOUBLE))
             AND regexp_full_match(year, '\d{4}') AND list_contains(fields, 'countryiso3code'))),
         false)) OVER (PARTITION BY payload_id)
 )

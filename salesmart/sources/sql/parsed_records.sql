@@ -14,7 +14,8 @@ WITH documents AS (
            CASE name
                WHEN 'date' THEN TRY_CAST(text AS TIMESTAMP) IS NOT NULL AND regexp_full_match(
                    text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?')
-               WHEN 'revenue_usd' THEN regexp_full_match(text, '-?\d+(\.\d+)?([eE][+-]?\d{1,2})?')
+               WHEN 'revenue_usd' THEN regexp_full_match(text, '-?\d+(\.\d+)?([eE][+-]?\d+)?')
+                   AND coalesce(isfinite(TRY_CAST(text AS DOUBLE)), false)
                WHEN 'units_sold' THEN regexp_full_match(text, '-?\d+')
                    AND TRY_CAST(text AS INTEGER) IS NOT NULL
                ELSE true

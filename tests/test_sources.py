@@ -24,6 +24,11 @@ def test_records_keep_their_good_fields(frame):
         '{"rep_id": "a", "revenue_usd": "", "units_sold": 1}': ("a", None, 1, "bad_value"),
         '{"rep_id": true, "revenue_usd": 2}': ("true", 2.0, None, "ok"),
         '{"revenue_usd": "1e999"}': (None, None, None, "bad_value"),
+        '{"revenue_usd": 1e100}': (None, 1e100, None, "ok"),
+        '{"revenue_usd": "1.5e+002"}': (None, 150.0, None, "ok"),
+        '{"revenue_usd": "%s7"}' % ("0" * 300): (None, 7.0, None, "ok"),
+        '{"rep_id":"a"},null] junk': (None, None, None, "malformed"),
+        '{"rep_id":"a"},{"_end":""}]': (None, None, None, "malformed"),
         '{"units_sold": 2147483648}': (None, None, None, "bad_value"),
         '{"date": "0000-01-01"}': (None, None, None, "bad_value"),
         '{"rep_id": "a"} and more': (None, None, None, "malformed"),
@@ -49,6 +54,37 @@ def test_a_day_listed_twice_counts_once_with_its_last_prices(frame):
     assert rows_of(days.selectExpr("day(date)", "close")) == [(2, 3.0), (3, 2.0)]
 
 
+def test_only_the_last_listing_of_a_name_counts_in_a_price_response(frame):
+    good = price_body({"2024-01-02": "1e100"})
+    series = json.dumps(json.loads(good)["Time Series (Daily)"])
+    usable = [
+        good.replace('{"2024', '{"2024-01-02": 5, "2024'),
+        good.replace('{"Time', '{"Time Series (Daily)": [], "note": "\\\\ \\"quoted\\"", "Time'),
+        good.replace('{"1. open"', '{"4. close": {}, "1. open"'),
+    ]
+    unusable = [
+        f"{good},null] junk",
+        good[:-2] + ', "2024-01-02": 5}}',
+        good[:-1] + ', "Time Series (Daily)": 5}',
+        json.dumps({"Time Series (Daily)": series}),
+        f'{{"Time Series (Daily)": [{series}]}}',
+        good.replace('{"1. open"', '[{"1. open"')[:-2] + "]}}",
+    ]
+    rows = [(n, MONDAY, "X", body) for n, body in enumerate(usable + unusable)]
+    days = flatten_daily_prices(frame(tables.PRICE_PAYLOADS, rows)).select("payload_id", "close")
+    assert rows_of(days) == [(n, 1e100) for n in range(len(usable))]
+
+
+def test_only_the_items_decide_whether_a_growth_response_is_usable(frame):
+    item = '{"area":{"id":1,"id":1},"countryiso3code":"XAB","date":"2021","value":0,"value":1e100}'
+    usable = [f'[{{"page":1,"page":1}},[{item}]]', f"[null,[{item}],7]"]
+    unusable = [f"[{{}},[{item}]],null] junk", f"[{{}},{item}]", json.dumps([{}, f"[{item}]"])]
+    unusable += [f"[{{}},[{item},5]]", f"[{{}},[[{item}]]]"]
+    rows = [(n, MONDAY, body) for n, body in enumerate(usable + unusable)]
+    figures = flatten_indicator(frame(tables.INDICATOR_PAYLOADS, rows))
+    assert rows_of(figures.select("payload_id", "gdp_growth")) == [(0, 1e100), (1, 1e100)]
+
+
 def test_null_growth_figures_are_skipped_but_absent_ones_spoil_the_response(frame):
     good = {"countryiso3code": "", "date": "2021", "value": "1.5"}
     bodies = [json.dumps([{}, [good, other]]) for other in ({"value": None}, {"date": "2021"})]
