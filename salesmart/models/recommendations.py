@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.actions import run_together
-from salesmart.operators.frames import one_row_each, record, union_all
+from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
 from salesmart.operators.ordering import running_totals, top_per_group
-from salesmart.operators.overlap import overlapping_pairs
+from salesmart.operators.overlap import association_rules
 from salesmart.operators.scratch import materialize
 from salesmart.reports.products import purchases
 from salesmart.sources.star import Star
@@ -21,6 +21,8 @@ from salesmart.sources.star import Star
 # A rule needs this many customers who bought both, and this share of the first product's buyers.
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.05
+# Chart places are listed in runs of this length, which go to different tasks.
+_RUN = 1024
 
 
 def recommend_products(star: Star, cutoff: date, count: int = 5) -> DataFrame:
@@ -72,16 +74,11 @@ def _with_outcomes(star: Star, picks: DataFrame, later_sales: DataFrame) -> Data
 
 def _rules(owned: DataFrame) -> DataFrame:
     """`confidence` is the share of the buyers of `cause` who also bought `item`."""
-    both_ways = one_row_each(
-        record(
-            cause=F.col(f"item_{cause}"),
-            item=F.col(f"item_{effect}"),
-            confidence=F.col("shared") / F.col(f"baskets_{cause}"),
-        )
-        for cause, effect in ("ab", "ba")
+    return association_rules(owned, MIN_SUPPORT, MIN_CONFIDENCE).select(
+        F.col("item_a").alias("cause"),
+        F.col("item_b").alias("item"),
+        (F.col("shared") / F.col("baskets_a")).alias("confidence"),
     )
-    rules = overlapping_pairs(owned, MIN_SUPPORT).select(both_ways)
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def _charts(owned: DataFrame) -> DataFrame:
@@ -92,5 +89,12 @@ def _charts(owned: DataFrame) -> DataFrame:
 
 def _chart_toppers(owned: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """For an owner of n products the top n + `count`, of which `count` or more must be new."""
-    places = F.explode(F.sequence(F.lit(1), F.count("*") + count))
-    return lookup(owned.groupBy("basket").agg(places.alias("place")), {"place": charts}, "inner")
+    run = F.sequence("first", F.least(F.col("first") + _RUN - 1, "last"))
+    places = (
+        owned.groupBy("basket")
+        .agg((F.count("*") + count).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RUN))))
+        .repartition("basket", "first")
+        .select("basket", F.explode(run).alias("place"))
+    )
+    return lookup(places, {"place": charts}, "inner")

@@ -1,15 +1,19 @@
-"""Pairs of items that share several baskets, exactly, without pairing up whole baskets.
+"""Pairs of items that share many baskets, exactly, without pairing up whole baskets.
 
-This is a set-overlap join by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). For an
-overlap of at least k, each item holds back its k - 1 largest baskets. The smallest basket that a
-qualifying pair shares is held back by neither item, so candidates need only come from the rest.
-The largest baskets thus yield no pairs at all, and any other yields them only among items that
-k - 1 still larger baskets hold. The held-back baskets are added to a candidate's count by lookups.
+This is a set-overlap join by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). An item
+that must share k baskets with a partner holds back up to k - 1 of its largest. The smallest basket
+that a qualifying pair shares is then not held back, so candidates need only come from the rest.
+A bound on the share of common baskets makes k grow with the item, so the baskets of customers who
+buy everything yield no candidates at all. Held-back baskets are added to a candidate by a join.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
 from salesmart.operators.ordering import top_per_group
 from salesmart.operators.scratch import materialize
@@ -17,6 +21,19 @@ from salesmart.operators.scratch import materialize
 # A basket is paired in tiles of about this many items a side, which go to different tasks.
 TILE_SIDE = 512
 
+_PAIR = ["item_a", "item_b", "baskets_a", "baskets_b"]
+
+
+class _Split(NamedTuple):
+    """`entries` has each `basket` with its `size` and `item`, and whether it `is_held` back.
+
+    `items` has each item's number of `baskets`, their 64-bit `signature`, the `cut` from which it
+    holds back, and the number and signature of the baskets that it holds back.
+    """
+
+    entries: DataFrame
+    items: DataFrame
+
 
 def overlapping_pairs(
     contents: DataFrame, min_shared: int, min_jaccard: float = 0.0, tile_side: int = TILE_SIDE
@@ -25,55 +42,84 @@ def overlapping_pairs(
 
     `contents` has distinct, non-null (`basket`, `item`) rows and is read several times, so it
     should be materialized. A pair's common baskets must also be `min_jaccard` or more of those
-    that hold either item. Returns `item_a`, `item_b`, `shared`, `baskets_a` and `baskets_b`.
+    that hold either item. Returns `item_a`, `item_b`, `baskets_a`, `baskets_b` and `shared`.
     """
-    if min_shared < 2:
-        raise ValueError("min_shared must be at least 2: below that, every pair in a basket counts")
-    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    items = materialize(_describe_items(contents, sizes, held_back=min_shared - 1))
-    prefixes = lookup(contents, {"basket": sizes, "item": items}, "inner").where(
-        F.struct("size", "basket") < F.col("largest")[0]
-    )
 
     def qualifies(shared: Column) -> Column:
         either = F.col("baskets_a") + F.col("baskets_b") - shared
         return (shared >= min_shared) & (shared / either >= min_jaccard)
 
-    pairs = _count_candidates(_tiles(prefixes, tile_side), min_jaccard)
-    held_back = [F.col("held_back")[index] for index in range(min_shared - 1)]
-    holds_b = contents.select("basket", F.col("item").alias("item_b"), F.lit(1).alias("hit"))
-    for index, basket in enumerate(held_back):
-        # Most candidates end here, since the signature rules out the baskets that they still need.
-        at_best = sum(F.bit_get("signature_b", _signature_bit(each)) for each in held_back[index:])
-        pairs = (
-            pairs.where(qualifies(F.col("shared") + at_best))
-            .withColumn("basket", basket)
-            .join(holds_b, ["basket", "item_b"], "left")
-            .withColumn("shared", F.col("shared") + F.coalesce("hit", F.lit(0)))
-            .drop("basket", "hit")
-        )
-    return pairs.where(qualifies(F.col("shared"))).select(
-        "item_a", "item_b", "shared", "baskets_a", "baskets_b"
+    split = _split(contents, min_shared, min_jaccard)
+    prefixes = lookup(split.entries.where("NOT is_held"), {"item": split.items}, "inner")
+    return _verify(_candidates(_tiles(prefixes, tile_side), min_jaccard), split, qualifies)
+
+
+def association_rules(contents: DataFrame, min_shared: int, min_confidence: float) -> DataFrame:
+    """Like `overlapping_pairs`, but the ordered pairs whose common baskets are `min_confidence` or
+    more of those that hold `item_a`.
+    """
+
+    def qualifies(shared: Column) -> Column:
+        return (shared >= min_shared) & (shared / F.col("baskets_a") >= min_confidence)
+
+    split = _split(contents, min_shared, min_confidence)
+    described = lookup(split.entries, {"item": split.items}, "inner")
+    item, strips = F.struct(*split.items.columns), F.ceil(F.col("size") / TILE_SIDE)
+    own_strip, every_strip = F.pmod(F.xxhash64("item"), strips), F.sequence(F.lit(0), strips - 1)
+    causes = described.where("NOT is_held").select(
+        "basket", own_strip.alias("row"), F.explode(every_strip).alias("column"), item.alias("a")
     )
+    probed = materialize(causes.select("basket", "row").distinct())
+    effects = lookup(described, {"basket": probed}, "inner").select(
+        "basket", "row", own_strip.alias("column"), item.alias("b")
+    )
+    tile = ["basket", "row", "column"]
+    met = causes.repartition(_tasks(contents), *tile).join(effects.hint("merge"), tile)
+    return _verify(met.where("a.item != b.item"), split, qualifies)
 
 
-def _signature_bit(basket: Column) -> Column:
-    return F.pmod(F.hash(basket), F.lit(64))
+def _tasks(rows: DataFrame) -> int:
+    """A fixed count, or Spark would merge tiles by their small input and not their large output."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _describe_items(contents: DataFrame, sizes: DataFrame, held_back: int) -> DataFrame:
-    """Each item's number of `baskets`, their `signature` and the `largest`, smallest first."""
-    entries = lookup(contents, {"basket": sizes}, "inner")
-    largest = (
-        top_per_group(entries, ["item"], [F.desc("size"), F.desc("basket")], held_back, "rank")
+def _signature_bit() -> Column:
+    return F.expr("shiftleft(1L, pmod(hash(basket), 64))")
+
+
+def _split(contents: DataFrame, min_shared: int, min_share: float) -> _Split:
+    """An item holds back its `min_shared` - 1 largest baskets, and as many further sizes of basket,
+    whole, as `min_share` allows. Counting by size spares a hot item the sorting of its baskets.
+    """
+    if min_shared < 2:
+        raise ValueError("min_shared must be at least 2: below that, every pair in a basket counts")
+    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    place = F.struct("size", "basket")
+    sized = lookup(contents, {"basket": sizes}, "inner")
+    largest = top_per_group(sized, ["item"], [place.desc()], min_shared - 1, "rank")
+
+    item = Window.partitionBy("item")
+    baskets, so_far = (F.sum("count").over(w) for w in (item, item.orderBy(F.desc("size"))))
+    by_size = sized.groupBy("item", "size").count().withColumn("baskets", baskets)
+    by_size = by_size.withColumn("too_many", so_far / F.col("baskets") >= min_share)
+    cuts = materialize(
+        union_all([largest, by_size])
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("largest"))
+        .agg(
+            F.max("baskets").alias("baskets"),
+            F.min(F.when(~F.col("too_many").eqNullSafe(True), place)).alias("cut"),
+        )
+        .where(F.col("baskets") >= min_shared)
     )
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _signature_bit(F.col("basket")))
-    counts = contents.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.bit_or(bit).alias("signature")
+    is_held = (place >= F.col("cut")).alias("is_held")
+    entries = materialize(lookup(sized, {"item": cuts}, "inner").select(*sized.columns, is_held))
+    signatures = entries.groupBy("item").agg(
+        F.bit_or(_signature_bit()).alias("signature"),
+        F.count_if("is_held").alias("held"),
+        F.bit_or(F.when(F.col("is_held"), _signature_bit())).alias("held_signature"),
     )
-    return counts.where(F.col("baskets") > held_back).join(largest, "item")
+    items = cuts.join(signatures, "item")
+    return _Split(entries, materialize(items))
 
 
 def _tiles(prefixes: DataFrame, side: int) -> DataFrame:
@@ -83,24 +129,22 @@ def _tiles(prefixes: DataFrame, side: int) -> DataFrame:
     """
     strips = F.ceil(F.col("size") / side)
     tile = ["basket", "row", "column"]
-    # A fixed count, or Spark would merge tiles by their small input and not their large output.
-    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entry = F.struct("largest", "item", "baskets", "signature", "strip")
+    entry = F.struct("cut", "item", "baskets", "signature", "held", "held_signature", "strip")
     return (
         prefixes.withColumn("strip", F.pmod(F.xxhash64("item"), strips))
         .withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
         .withColumns({"row": F.least("strip", "other"), "column": F.greatest("strip", "other")})
-        .repartition(tasks, *tile)
+        .repartition(_tasks(prefixes), *tile)
         .groupBy(*tile)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
 
 
-def _count_candidates(tiles: DataFrame, min_jaccard: float) -> DataFrame:
-    """The baskets that two items share and neither holds back.
+def _candidates(tiles: DataFrame, min_jaccard: float) -> DataFrame:
+    """Two items `a` and `b`, once for each basket that they share and neither holds back.
 
-    `item_a` is the item that starts to hold back at the smaller basket. Every basket that it keeps
-    is then too small for `item_b` to hold back, so only its own `held_back` remain to be checked.
+    `a` is the item that starts to hold back at the smaller basket. Every basket that it keeps is
+    then too small for `b` to hold back, so only its own held-back baskets remain to be checked.
     """
     meets_here = (F.col("row") == F.col("column")) | (F.col("a.strip") != F.col("b.strip"))
     size_ratio = F.least("a.baskets", "b.baskets") / F.greatest("a.baskets", "b.baskets")
@@ -108,13 +152,25 @@ def _count_candidates(tiles: DataFrame, min_jaccard: float) -> DataFrame:
         tiles.select("*", F.posexplode("entries").alias("index_a", "a"))
         .select("*", F.posexplode("entries").alias("index_b", "b"))
         .where((F.col("index_a") < F.col("index_b")) & meets_here & (size_ratio >= min_jaccard))
-        .groupBy(
-            F.col("a.item").alias("item_a"),
-            F.col("b.item").alias("item_b"),
-            F.col("a.baskets").alias("baskets_a"),
-            F.col("b.baskets").alias("baskets_b"),
-            F.col("a.largest.basket").alias("held_back"),
-            F.col("b.signature").alias("signature_b"),
-        )
+    )
+
+
+def _verify(met: DataFrame, split: _Split, qualifies: Callable[[Column], Column]) -> DataFrame:
+    """Count the meetings of each pair, and add the baskets that `a` holds back and `b` is in."""
+    # Most candidates end here: each bit that the signature of b lacks is a basket that b lacks.
+    lacking = F.bit_count(F.col("a.held_signature").bitwiseAND(F.bitwise_not("b.signature")))
+    ends = [F.col(f"{end}.{name}") for name in ("item", "baskets") for end in "ab"]
+    counted = materialize(
+        met.select(*ends, "b.signature", F.col("a.held") - lacking)
+        .toDF(*_PAIR, "signature_b", "possible")
+        .groupBy(*_PAIR, "signature_b", "possible")
         .agg(F.count("*").alias("shared"))
+        .where(qualifies(F.col("shared") + F.col("possible")))
     )
+    held = split.entries.where("is_held").select(F.col("item").alias("item_a"), "basket")
+    holders = split.entries.select(F.col("item").alias("item_b"), "basket")
+    probes = lookup(counted, {"item_a": held}, "inner")
+    probes = probes.where(F.col("signature_b").bitwiseAND(_signature_bit()) != 0)
+    hits = lookup(probes, {("item_b", "basket"): holders}, "semi").withColumn("shared", F.lit(1))
+    totals = union_all([counted, hits]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    return totals.where(qualifies(F.col("shared")))
