@@ -1,7 +1,8 @@
 """A forecast of daily revenue per region: the company's calendar pattern times the region's level.
 
 Small regions sell too little to show a pattern of their own, so the pattern is learned from all
-regions together. Its input is one total per day of a fixed span, however many sales there are.
+regions together. Its input is one total per day, however many sales there are. All history counts,
+and recent days count most.
 """
 
 from datetime import date, timedelta
@@ -10,18 +11,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.numbers import in_cents, sum_or_zero
+from salesmart.functions.numbers import in_cents
 from salesmart.operators.scratch import materialize
 from salesmart.reports.regions import daily_revenue
 from salesmart.sources.star import Star
 
-# The pattern is learned from this many days, and a region's level from the last of them.
-PATTERN_DAYS = 3 * 365
-LEVEL_DAYS = 91
+# The days after which a day's weight has halved: in the pattern, and in a region's level.
+PATTERN_HALF_LIFE = 3 * 365
+LEVEL_HALF_LIFE = 45
 # Sales teams close more deals in these last days of a quarter.
 QUARTER_END_DAYS = 6
 # Pulls each calendar effect towards none as hard as one ordinary day of data would.
 RIDGE = 1.0
+# Fitting ends once no effect moves by more than this.
+TOLERANCE = 1e-10
+MAX_ITERATIONS = 200
 
 
 def forecast_regional_revenue(star: Star, cutoff: date, days: int = 28) -> DataFrame:
@@ -32,13 +36,13 @@ def forecast_regional_revenue(star: Star, cutoff: date, days: int = 28) -> DataF
     daily = materialize(daily_revenue(star)).withColumn("offset", F.datediff("date", F.lit(cutoff)))
     offset = F.col("offset")
     history = daily.where(offset <= 0)
-    totals = dict(history.where(offset > -PATTERN_DAYS).groupBy(offset).sum("revenue").collect())
+    totals = dict(history.groupBy(offset).sum("revenue").collect())
 
     past, future = _calendar_pattern(totals, cutoff, days)
-    day_shares = F.lit((future / past[-LEVEL_DAYS:].sum()).tolist())
+    day_shares = F.lit((future / (past @ _weights(len(past), LEVEL_HALF_LIFE))).tolist())
     return (
         history.groupBy("region_name")
-        .agg(sum_or_zero(F.when(offset > -LEVEL_DAYS, F.col("revenue"))).alias("level"))
+        .agg(F.sum(F.col("revenue") * F.pow(2.0, offset / LEVEL_HALF_LIFE)).alias("level"))
         .select("region_name", "level", F.posexplode(day_shares).alias("position", "share"))
         .withColumn("date", F.date_add(F.lit(cutoff), F.col("position") + 1))
         .join(daily, ["region_name", "date"], "left")
@@ -63,20 +67,31 @@ def _calendar_pattern(
     design = np.array([_traits(cutoff, offset) for offset in range(1 - len(observed), days + 1)])
     known, effects = design[: len(observed)], np.zeros(design.shape[1])
     relative = observed / (observed.mean() or 1.0)
-    for _ in range(30):
+    weighted = known.T * _weights(len(observed), PATTERN_HALF_LIFE)
+    for _ in range(MAX_ITERATIONS):
         expected = np.exp(known @ effects)
-        curvature = known.T @ (expected[:, None] * known) + RIDGE * np.eye(len(effects))
-        step = np.linalg.solve(curvature, known.T @ (relative - expected) - RIDGE * effects)
+        curvature = weighted @ (expected[:, None] * known) + RIDGE * np.eye(len(effects))
+        step = np.linalg.solve(curvature, weighted @ (relative - expected) - RIDGE * effects)
         effects += step / max(1.0, np.abs(step).max())
-    pattern = np.exp(design @ effects)
-    return pattern[: len(observed)], pattern[len(observed) :]
+        if np.abs(step).max() <= TOLERANCE:
+            pattern = np.exp(design @ effects)
+            return pattern[: len(observed)], pattern[len(observed) :]
+    raise ArithmeticError(f"the calendar pattern did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _weights(days: int, half_life: int) -> np.ndarray:
+    """The weight of each of the last `days`, ending with 1."""
+    return np.exp2(np.arange(1 - days, 1) / half_life)
 
 
 def _traits(cutoff: date, offset: int) -> list[float]:
-    """A day's constant, trend in years, quarter-end flag, weekday and month."""
+    """A day's constant, trend, quarter-end flag, weekday and month.
+
+    The trend is in years, and levels off over a decade so that a stray old date cannot overflow it.
+    """
     day = cutoff + timedelta(days=offset)
     ends_month = (day + timedelta(days=QUARTER_END_DAYS)).month != day.month
     ends_quarter = ends_month and day.month % 3 == 0
     weekdays = (day.weekday() == weekday for weekday in range(7))
     months = (day.month == month for month in range(1, 13))
-    return [1.0, offset / 365, ends_quarter, *weekdays, *months]
+    return [1.0, 10 * np.tanh(offset / 3650), ends_quarter, *weekdays, *months]

@@ -7,11 +7,11 @@ reduction per iteration (Chronopoulos and Gear, 1989). `S` is never built: it is
 over the deal counts per product and rep, and all vectors are columns of a table of reps.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import lookup
-from salesmart.operators.scratch import materialize
+from salesmart.operators.scratch import Scratch, materialize
 
 # The penalty on the square of each effect.
 RIDGE = 1.0
@@ -53,10 +53,11 @@ def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
 
     residual, guess = F.col("residual"), F.col("guess")
     error = residual / F.col("row_sum")
-    step = fit = None
+    step = fit = earlier = None
+    scratch = Scratch(cells.sparkSession)
     for _ in range(MAX_ITERATIONS):
         seen = Observation()
-        reps = materialize(
+        reps = scratch.table(
             _with_guess(cells, reps).observe(
                 seen,
                 F.sum(residual * guess).alias("fit"),
@@ -64,6 +65,8 @@ def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
                 (F.max(error) - F.min(error)).alias("spread"),
             )
         )
+        scratch.release(earlier)
+        earlier = reps
         if (seen.get.get("spread") or 0.0) <= tolerance:
             return reps
         momentum = seen.get["fit"] / fit if fit else 0.0
@@ -96,12 +99,9 @@ def _with_guess(cells: DataFrame, reps: DataFrame) -> DataFrame:
 def _net_of_products(cells: DataFrame, *columns: str) -> DataFrame:
     """Per rep, the sum over deals of what product effects leave unexplained of each column."""
     deals = F.col("deals")
-    # However hot a product is, it has at most one cell per rep.
-    product = Window.partitionBy("product_key")
-    evidence = F.sum(deals).over(product) + RIDGE
-    unexplained = {
-        name: deals * (F.col(name) - F.sum(deals * F.col(name)).over(product) / evidence)
-        for name in columns
-    }
-    totals = [F.sum(name).alias(name) for name in ("deals", *columns)]
-    return cells.withColumns(unexplained).groupBy("rep_id").agg(*totals)
+    effects = cells.groupBy("product_key").agg(
+        *((F.sum(deals * F.col(n)) / (F.sum(deals) + RIDGE)).alias(f"{n}_effect") for n in columns)
+    )
+    totals = [F.sum(deals * (F.col(n) - F.col(f"{n}_effect"))).alias(n) for n in columns]
+    explained = lookup(cells, {"product_key": effects}, "inner")
+    return explained.groupBy("rep_id").agg(F.sum(deals).alias("deals"), *totals)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.frames import one_row_each, record
 from salesmart.operators.lookup import lookup
-from salesmart.operators.scratch import materialize
+from salesmart.operators.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,13 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two non-null columns of one sortable type.
     """
     left, right = edges.columns
-    links = materialize(
+    scratch = Scratch(edges.sparkSession)
+    links = scratch.table(
         edges.where(F.col(left) != F.col(right)).select(
             F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
         )
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        earlier, halfway = links, scratch.table(_large_star(links))
+        links = scratch.table(_small_star(halfway))
+        scratch.release(earlier, halfway)
     return links.toDF("node", "root")
 
 

@@ -15,6 +15,7 @@ from salesmart.functions.numbers import in_cents, percent, percent_change, sum_o
 from salesmart.functions.rules import UNKNOWN
 from salesmart.operators.actions import run_together
 from salesmart.operators.frames import union_all
+from salesmart.operators.ordering import running_totals
 from salesmart.operators.scratch import materialize
 from salesmart.reports.products import product_demand_spikes
 from salesmart.sources.star import Star
@@ -25,14 +26,12 @@ PERIODS = range(5)
 MIN_EVIDENCE = 30
 # A gap is mentioned from one standard error. As dozens are tested, it is tentative below three.
 NOTABLE_SCORE, CLEAR_SCORE = 1, 3
-# A channel with this share of all orders is a main one, so there are at most a hundred.
-MAIN_CHANNEL_SHARE = 0.01
 # A spike is still worth acting on if its week began within this many days.
 RECENT_SPIKE_DAYS = 28
 
 
-def revenue_growth_insights(star: Star, per_kind: int = 3) -> DataFrame:
-    """The `per_kind` best findings of each kind, ranked together by `opportunity_usd`."""
+def revenue_growth_insights(star: Star) -> DataFrame:
+    """Every finding, with its `rank` by `opportunity_usd`; a panel shows as many as it likes."""
     spark = star.facts.sparkSession
     (last_day,) = star.sales("date").agg(F.max("date")).first()
     markets, customers = run_together(
@@ -48,18 +47,12 @@ def revenue_growth_insights(star: Star, per_kind: int = 3) -> DataFrame:
         "rising_customer_value": _rising_customer_value(customers),
         "lapsed_customers": _lapsed_customers(customers),
     }
-    best = union_all(
-        found.orderBy("is_tentative", F.desc("opportunity_usd"), "subject")
-        .limit(per_kind)
-        .select(F.lit(kind).alias("kind"), "*")
-        for kind, found in kinds.items()
-    )
-    # Only `per_kind` rows of each kind are left to sort.
-    merit = F.struct("is_tentative", -F.col("opportunity_usd"))
-    ordered = F.sort_array(F.collect_list(F.struct(merit, "*")))
-    return best.agg(F.posexplode(ordered)).select(
-        (F.col("pos") + 1).alias("rank"), *(f"col.{name}" for name in best.columns)
+    findings = materialize(
+        union_all(found.select(F.lit(kind).alias("kind"), "*") for kind, found in kinds.items())
     )
+    merit = ["is_tentative", F.desc("opportunity_usd"), "kind", "subject", "finding"]
+    ranked = running_totals(findings, merit, {"rank": F.lit(1)})
+    return ranked.select("rank", *findings.columns).orderBy("rank")
 
 
 def _by_period(star: Star, last_day: date | None, *group: str) -> DataFrame:
@@ -141,18 +134,14 @@ def _channel_gaps(markets: DataFrame) -> DataFrame:
         F.sum("orders").alias("region_orders"), F.sum("revenue").alias("region_revenue")
     )
     all_orders = cells.agg(F.sum("orders")).scalar()
-    # Every region is asked about every main channel, also about one that it does not use.
-    main_channels = (
-        cells.groupBy("channel")
-        .agg(F.sum("orders").alias("channel_orders"))
-        .where(F.col("channel_orders") >= MAIN_CHANNEL_SHARE * all_orders)
-        .agg(F.collect_list(F.struct("*")))
-    )
+    channels = cells.groupBy("channel").agg(F.sum("orders").alias("channel_orders"))
+    # Each channel is set against each of the company's few regions, also one that does not use it.
+    every_region = regions.agg(F.collect_list(F.struct("*"))).scalar()
     here = F.coalesce("orders", F.lit(0.0)), F.col("region_orders")
     elsewhere = F.col("channel_orders") - here[0], F.col("all_orders") - here[1]
     gap = F.try_divide(*elsewhere) - F.try_divide(*here)
     return _findings(
-        regions.select("*", F.inline(main_channels.scalar()))
+        channels.select("*", F.inline(every_region))
         .join(cells, ["region_name", "channel"], "left")
         .withColumn("all_orders", all_orders),
         score=_shortfall_score(*here, *elsewhere),

@@ -12,8 +12,6 @@ from salesmart.reports.regions import daily_revenue
 from salesmart.sources.star import Star
 
 AVERAGE_ROWS = 20
-# A symbol with more quotes than this is split over several tasks.
-MAX_QUOTES_PER_TASK = 200_000
 
 
 def quotes(prices: DataFrame) -> DataFrame:
@@ -22,20 +20,20 @@ def quotes(prices: DataFrame) -> DataFrame:
     return prices.where((close > 0) & is_finite(close)).select("symbol", "date", "close")
 
 
-def price_trends(prices: DataFrame, max_per_task: int = MAX_QUOTES_PER_TASK) -> DataFrame:
-    """Each quote's change from the one before, its moving average and the peak so far."""
+def price_trends(prices: DataFrame) -> DataFrame:
+    """Each quote's change from the one before, its moving average and the peak so far.
+
+    Quotes are cut into range slices, so a long series is spread over several tasks.
+    """
     series = quotes(prices).withColumn("high_mark", F.col("close"))
-    if series.groupBy("symbol").count().where(F.col("count") > max_per_task).isEmpty():
-        trends = _with_trends(series, ["symbol"])
-    else:
-        sliced = pin(range_slices(series, ["symbol", "date"]))
-        padded = union_all([sliced.withColumn("is_own", F.lit(True)), _lead_ins(sliced)])
-        trends = _with_trends(padded, ["symbol", SLICE]).where("is_own")
+    sliced = pin(range_slices(series, ["symbol", "date"]))
+    padded = union_all([sliced.withColumn("is_own", F.lit(True)), _lead_ins(sliced)])
+    trends = _with_trends(padded).where("is_own")
     return trends.select("symbol", "date", "close", "return_pct", "average_20", "peak_close")
 
 
-def _with_trends(series: DataFrame, partition: list[str]) -> DataFrame:
-    in_order = Window.partitionBy(*partition).orderBy("date")
+def _with_trends(series: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("symbol", SLICE).orderBy("date")
     average = F.avg("close").over(in_order.rowsBetween(1 - AVERAGE_ROWS, 0))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return series.withColumns(

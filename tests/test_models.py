@@ -127,6 +127,22 @@ def test_the_forecast_beats_a_flat_one(spark, large_sample, cutoff):
     assert error <= 0.9 * (flat - found.actual_revenue).abs().sum()
 
 
+def test_a_sale_of_four_years_ago_moves_the_forecast(star_of):
+    recent = [{"date": date(2025, 5, day)} for day in range(1, 29)]
+    forecasts = [
+        forecast_regional_revenue(star_of(*recent, {"date": date(2021, 5, day)}), date(2025, 5, 28))
+        for day in (3, 4)
+    ]
+    assert rows_of(forecasts[0]) != rows_of(forecasts[1])
+
+
+@pytest.mark.parametrize("model", [forecast_regional_revenue, predict_repeat_purchase])
+def test_a_fit_that_does_not_converge_raises(spark, sample, monkeypatch, model):
+    monkeypatch.setattr(f"{model.__module__}.MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        model(Star.open(spark, sample), date(2025, 3, 31))
+
+
 def test_every_past_customer_gets_a_probability(spark, awkward):
     found = queries.predict_repeat_purchase(spark, awkward)
     _, expected = run_sql(
