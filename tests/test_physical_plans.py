@@ -1,8 +1,13 @@
 """Plan shapes that the jobs rely on at scale."""
 
+from datetime import date
+
 import pytest
 
+from salesmart import Warehouse
 from salesmart.catalog import QUERIES
+from salesmart.reports.publishing import refresh_dashboard
+from salesmart.sources.tables import FACTS
 from tests.support import final_plan, settings
 
 
@@ -32,9 +37,26 @@ def test_a_report_reads_only_the_columns_it_needs(plan_of):
     assert f"ReadSchema: {columns}" in plan_of("monthly_revenue_by_region")
 
 
-@pytest.mark.parametrize("name", ["flatten_daily_prices", "flatten_indicator"])
-def test_a_response_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json") == 1
+@pytest.mark.parametrize(("name", "levels"), [("flatten_daily_prices", 3), ("flatten_indicator", 2)])
+def test_each_level_of_a_response_is_parsed_once(plan_of, name, levels):
+    assert plan_of(name).count("from_json") == levels
+
+
+def test_the_dashboard_scans_the_facts_once(spark, sample):
+    stored, scanned = Warehouse.open(spark, sample), spark.sparkContext.accumulator(0)
+    facts = stored.read(FACTS)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    class Counting(Warehouse):
+        def read(self, table):
+            return facts.mapInArrow(count, facts.schema) if table is FACTS else super().read(table)
+
+    refresh_dashboard(Counting.new(spark, stored), date(2025, 6, 30)).collect()
+    assert scanned.value == facts.count()
 
 
 @pytest.mark.parametrize(
