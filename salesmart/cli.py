@@ -16,8 +16,7 @@ from salesmart.catalog import QUERIES, STREAMS
 from salesmart.functions.rules import EXPECTED_RECORDS
 from salesmart.operators.checks import RowCheck
 from salesmart.plans import audit, end_to_end, validation
-from salesmart.plans.load import load_batches
-from salesmart.reports import publishing
+from salesmart.reports import publishing, sharing
 from salesmart.reports.selection import Selection
 from salesmart.reports.views import register_views
 from salesmart.session import build_session
@@ -44,24 +43,24 @@ def generate(spark: SparkSession, options: Namespace) -> None:
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
-    """Stage the waiting batches and both feeds."""
+    """Stage the batches and feed responses that are new."""
     warehouse, landing = _warehouse(spark, options), Warehouse.open(spark, options.landing)
     ingested = end_to_end.ingest_waiting(warehouse, landing)
     _deliver(ingested.log, options, ingested.errors)
 
 
 def validate(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Score the waiting batches with the standard checks and any of your own."""
+    """Score every ingested batch not yet checked, with the standard checks and your own."""
     warehouse = _warehouse(spark, options)
     own = json.loads(options.checks.read_text(encoding="utf-8")) if options.checks else []
     suite = [*validation.standard_checks(), *(RowCheck(**check) for check in own)]
-    return validation.validate(warehouse, _waiting(warehouse, options), suite).scores
+    return end_to_end.validate_waiting(warehouse, suite)
 
 
-def load(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load the waiting batches into the star schema."""
-    warehouse = _warehouse(spark, options)
-    return load_batches(warehouse, _waiting(warehouse, options), options.user)
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Load every ingested batch not yet loaded into the star schema."""
+    outcome = end_to_end.load_waiting(_warehouse(spark, options), options.user)
+    _deliver(outcome.report, options, outcome.errors)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -72,8 +71,9 @@ def run(spark: SparkSession, options: Namespace) -> None:
 
 
 def publish(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Write the tables that the dashboard reads."""
+    """Write the tables that the dashboard reads, and the views' SQL for other tools."""
     warehouse = _warehouse(spark, options)
+    sharing.publish_mart(warehouse)
     publishing.refresh_cube(warehouse)
     return publishing.refresh_dashboard(warehouse, options.today).where("panel = 'kpi'")
 
@@ -108,13 +108,11 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of some tables, and print the folders that can now go."""
+    """Merge the small files of some tables."""
     warehouse = _warehouse(spark, options)
     for table in tables.STORED_TABLES:
         if table.name in options.tables and warehouse.exists(table):
             warehouse.compact(table)
-    for folder in warehouse.superseded():
-        print(folder)
 
 
 def _deliver(result: DataFrame, options: Namespace, errors: Sequence[str] = ()) -> None:
@@ -129,28 +127,22 @@ def _deliver(result: DataFrame, options: Namespace, errors: Sequence[str] = ())
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     seed = Warehouse.open(spark, options.start_from) if options.start_from else None
-    return Warehouse(spark, options.warehouse, seed)
-
-
-def _waiting(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """The landed batches that are not loaded yet, or without a landing folder the staged one."""
-    if not options.landing:
-        return warehouse.read(tables.STAGED_TRANSACTIONS)
-    landed = Warehouse.open(warehouse.spark, options.landing).read(tables.RAW_TRANSACTIONS)
-    return audit.waiting_batches(warehouse, landed)
+    warehouse = Warehouse(spark, options.warehouse, seed)
+    warehouse.recover()
+    return warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesmart")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, landing: bool | None = None, writes: bool = True) -> Callable:
-        """Add a subcommand. `landing` says whether it requires, accepts or has no such folder."""
+    def add(command: Callable, landing: bool = False, writes: bool = True) -> Callable:
+        """Add a subcommand, which may read a landing folder and may write a warehouse."""
         subparser = commands.add_parser(command.__name__, help=command.__doc__)
         subparser.set_defaults(command=command)
         option = subparser.add_argument
-        if landing is not None:
-            option("--landing", required=landing, help="folder of the delivered tables")
+        if landing:
+            option("--landing", required=True, help="folder of the delivered tables")
         if writes:
             option("--warehouse", required=True, help="folder of the staging and mart tables")
             option("--start-from", help="folder of existing tables to take over")
@@ -165,8 +157,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(ingest, landing=True)
     add(run, landing=True)
-    add(validate, landing=False)("--checks", type=Path, help="JSON list of {name, fails, applies}")
-    add(load, landing=False)("--user", default=audit.LOAD_USER, help="name for the audit log")
+    add(validate)("--checks", type=Path, help="JSON list of {name, fails, applies}")
+    add(load)("--user", default=audit.LOAD_USER, help="name for the audit log")
     add(publish)("--today", type=date.fromisoformat, default=date.today())
 
     names = [table.name for table in tables.STORED_TABLES]

@@ -28,19 +28,24 @@ def quarter_number(day: Column | str) -> Column:
     return F.year(day) * 4 + F.quarter(day)
 
 
-def hour_start(moment: Column | str) -> Column:
+def hour_start(time: Column | str) -> Column:
     """The timestamp cut to the hour."""
     return F.make_timestamp_ntz(
-        F.year(moment), F.month(moment), F.dayofmonth(moment), F.hour(moment), F.lit(0), F.lit(0)
+        F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0)
     )
 
 
-def earliness(moment: Column) -> Column:
+def moment(text: str | None) -> Column:
+    """A timestamp literal. As text, a collected timestamp passes through no time zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def earliness(time: Column) -> Column:
     """A value that sorts timestamps in reverse, so that `max` of a struct picks the earliest."""
-    return F.lit("1970-01-01").cast("timestamp_ntz") - moment
+    return moment("1970-01-01") - time
 
 
-def run_id(prefix: str, moment: Column) -> Column:
+def run_id(prefix: str, time: Column) -> Column:
     """`<prefix>-yyyyMMddHHmmss`."""
-    seconds = F.substring(moment.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
+    seconds = F.substring(time.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
     return F.concat(F.lit(f"{prefix}-"), F.translate(seconds, "-: ", ""))

@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark can read: local, HDFS or an object store."""
+"""Files and folders on any file system that Spark can read: local, HDFS or an object store."""
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,13 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(matches[index].getPath().toString() for index in range(len(matches)))
 
+    def move(self, path: str, target: str) -> None:
+        """Rename a file or folder to a path that is not taken."""
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if self.exists(target) or not self._system.rename(self._path(path), destination):
+            raise OSError(f"could not move {path} to {target}")
+
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))

@@ -1,4 +1,4 @@
-"""The three ways in which incoming rows meet stored ones."""
+"""The ways in which incoming rows meet stored ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,15 @@ def absent_from(incoming: DataFrame, stored: DataFrame, key: str | list[str]) ->
     return incoming.join(stored, key, "anti")
 
 
+def matching(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key comes in, to join to in place of the whole table.
+
+    Spark cannot broadcast the preserved side of an outer join. Here it can broadcast the incoming
+    keys, or make a Bloom filter of them, which spares a huge table the shuffle.
+    """
+    return stored.join(incoming.select(key).distinct(), key, "semi")
+
+
 def update_matched(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Overwrite the columns of `updates`, nulls included, in the stored rows with the same key.
 

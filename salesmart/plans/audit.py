@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import run_id
 from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
-from salesmart.operators.merge import absent_from, update_matched
+from salesmart.operators.merge import absent_from, matching, update_matched
 from salesmart.operators.ordering import running_totals
-from salesmart.operators.prefilter import prefilter
 from salesmart.plans.transactions import valid_transactions
 from salesmart.sources.tables import AUDIT_LOG, MART, SUCCESS, Table
 from salesmart.sources.warehouse import Warehouse
@@ -22,9 +21,9 @@ PREPARED_ENTRIES = Table(MART, "prepared_audit_entries", AUDIT_LOG.columns)
 
 def new_ids(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """The ids that `batches` add to `facts`, each with the batch that brings it."""
-    ids = valid_transactions(batches).groupBy("transaction_id")
-    stored = prefilter(facts, batches, "transaction_id")
-    return absent_from(ids.agg(F.min("batch_at").alias("batch_at")), stored, "transaction_id")
+    valid = valid_transactions(batches)
+    ids = valid.groupBy("transaction_id").agg(F.min("batch_at").alias("batch_at"))
+    return absent_from(ids, matching(facts, valid, "transaction_id"), "transaction_id")
 
 
 def audit_entries(
@@ -46,29 +45,32 @@ def audit_entries(
     )
 
 
-def prepare_entries(warehouse: Warehouse, facts: DataFrame, entries: DataFrame) -> DataFrame:
+def prepare_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Save a load's entries before it writes the facts, and return them as saved.
 
-    A load that died after its fact write can no longer tell which batch added which fact. It is
-    known by `facts` already having the size that it predicted, and the counts it saved then stand.
+    A load that died while writing facts can no longer tell which batch added which. The counts that
+    it saved stand, unless a batch has since arrived that belongs before one of its own.
     """
     if warehouse.exists(PREPARED_ENTRIES):
         saved = warehouse.read(PREPARED_ENTRIES).select("logged_at", "rows_affected")
-        if saved.agg(F.max("rows_affected")).first()[0] == facts.count():
+        covered = entries.where(F.col("logged_at") < saved.agg(F.max("logged_at")).scalar())
+        if absent_from(covered.select("logged_at"), saved, "logged_at").isEmpty():
             entries = update_matched(entries, saved, "logged_at")
     return warehouse.replace(PREPARED_ENTRIES, entries)
 
 
 def record_loads(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Append the entries of batches that have none yet, and return them as written."""
-    return warehouse.append(AUDIT_LOG, absent_from(entries, _loaded(warehouse), "logged_at"))
+    logged = loaded_batches(warehouse).toDF("logged_at")
+    return warehouse.append(AUDIT_LOG, absent_from(entries, logged, "logged_at"))
 
 
-def waiting_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """The batches not loaded yet. Loading an old one again would undo later corrections."""
-    return lookup(batches, {"batch_at": _loaded(warehouse).toDF("batch_at")}, "anti")
+def loaded_batches(warehouse: Warehouse) -> DataFrame:
+    """The `batch_at` of every batch that the audit log lists as loaded."""
+    is_load = (F.col("step_name") == LOAD_STEP) & (F.col("status") == SUCCESS)
+    return warehouse.read(AUDIT_LOG).where(is_load).select(F.col("logged_at").alias("batch_at"))
 
 
-def _loaded(warehouse: Warehouse) -> DataFrame:
-    is_load = (F.col("step_name") == LOAD_STEP) & (F.col("status") == SUCCESS)
-    return warehouse.read(AUDIT_LOG).where(is_load).select("logged_at")
+def waiting_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """The rows of the batches that are not loaded yet."""
+    return lookup(batches, {"batch_at": loaded_batches(warehouse)}, "anti")

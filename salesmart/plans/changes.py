@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import sum_or_zero
 from salesmart.functions.rules import is_valid
-from salesmart.operators.merge import absent_from
-from salesmart.operators.prefilter import prefilter
+from salesmart.operators.merge import absent_from, matching
 from salesmart.plans.transactions import MEASURES, dedup_transactions
 from salesmart.sources.tables import FACTS, MART, Table
 from salesmart.sources.warehouse import Warehouse
@@ -41,7 +40,7 @@ def fact_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
         dedup_transactions(batches)
         .select("batch_at", "transaction_id", F.struct(*MEASURES).alias("new"))
         .withColumn("previous", F.lag("new").over(_deliveries_of_id()))
-        .join(prefilter(stored, batches, "transaction_id"), "transaction_id", "left")
+        .join(matching(stored, batches, "transaction_id"), "transaction_id", "left")
         .withColumn("old", F.coalesce("previous", "stored"))
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
@@ -58,8 +57,9 @@ def fact_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
 
 def record_fact_changes(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Append the changes that the history lacks, and return them as written."""
+    warehouse.recover()
     changes = fact_changes(warehouse.read(FACTS), batches)
-    history = prefilter(warehouse.read(FACT_HISTORY), batches, "transaction_id")
+    history = matching(warehouse.read(FACT_HISTORY), batches, "transaction_id")
     unseen = absent_from(changes, history, ["transaction_id", "batch_at"])
     return warehouse.append(FACT_HISTORY, unseen)
 
@@ -74,7 +74,7 @@ def load_reconciliation(
     ).agg(F.count("*").alias("copies"), F.max("date").alias("date"))
     stored = facts.select("transaction_id", F.lit(True).alias("stored"))
     placed = deliveries.withColumn("delivery", F.row_number().over(_deliveries_of_id())).join(
-        prefilter(stored, batches, "transaction_id"), "transaction_id", "left"
+        matching(stored, batches, "transaction_id"), "transaction_id", "left"
     )
 
     copies, valid = F.col("copies"), F.isnotnull("transaction_id")

@@ -130,18 +130,16 @@ def assign_surrogate_keys(
     Keys continue without gaps after the dimension's highest, in order of first batch and then of
     natural key. So they are the same whether batches are loaded together or one at a time. Given
     `facts`, they also start above the keys used there, or a new member could inherit orphans.
+    The facts are read only if there is a new member.
     """
     belongs = {f"{each.name}_position": F.col("dimension") == each.name for each in dimensions}
     counters = {position: is_member.cast("int") for position, is_member in belongs.items()}
     order = ["dimension", "first_batch_at", "natural_key"]
+    numbered = running_totals(_new_members(star, batches, dimensions), order, counters)
     key_holders = [star.read(each.table) for each in dimensions]
-    if facts is not None:
+    if facts is not None and not numbered.isEmpty():
         key_holders.append(facts)
-    numbered, highest_keys = run_together(
-        batches.sparkSession,
-        lambda: running_totals(_new_members(star, batches, dimensions), order, counters),
-        lambda: union_all(key_holders).groupBy().max(*(each.key for each in dimensions)).first(),
-    )
+    highest_keys = union_all(key_holders).groupBy().max(*(each.key for each in dimensions)).first()
     keys = [
         F.when(is_member, F.col(position) + (highest or 0))
         for (position, is_member), highest in zip(belongs.items(), highest_keys)

@@ -1,21 +1,33 @@
-"""The whole nightly run: ingestion, validation and the mart load."""
+"""The nightly run: ingestion, validation and the mart load.
 
-import logging
+Each stage knows from the warehouse alone what still waits for it, so the stages can be run
+together or one by one, any number of times.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.rules import EXPECTED_RECORDS
+from salesmart.functions.dates import moment
+from salesmart.operators.checks import Check
 from salesmart.operators.frames import union_all
-from salesmart.plans.audit import waiting_batches
-from salesmart.plans.ingestion import Ingested, ingest
-from salesmart.plans.load import load_batches
+from salesmart.operators.lookup import lookup
+from salesmart.operators.merge import absent_from
+from salesmart.plans.audit import LOAD_USER, loaded_batches
+from salesmart.plans.ingestion import Ingested, ingest, receipts
+from salesmart.plans.load import LateBatch, load_batches
 from salesmart.plans.validation import validate
 from salesmart.sources import tables
 from salesmart.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
+# What validation found in each received batch. The validation log also takes checks run by hand.
+CHECKED_BATCHES = tables.Table(
+    tables.STAGING,
+    "checked_batches",
+    {"batch_at": "timestamp_ntz", "check_name": "string", "records_failed": "bigint"},
+)
 
 # The run report's column for each standard check.
 FAILURE_COLUMNS = {
@@ -29,49 +41,69 @@ FAILURE_COLUMNS = {
 
 @dataclass(frozen=True)
 class Run:
-    """A row per batch from the logs that the run wrote, and the errors of sources that failed."""
+    """A row per loaded batch from the written logs, and the errors of what had to be left."""
 
     report: DataFrame
-    errors: tuple[str, ...]
+    errors: tuple[str, ...] = ()
 
 
 def run_waiting(warehouse: Warehouse, landing: Warehouse) -> Run:
-    """Stage, check and load every landed batch that is not loaded yet, and refresh both feeds.
+    """Stage, check and load every landed batch that waits for it, and refresh both feeds.
 
     Failed checks and unusable responses never block the load. A batch that cannot be staged stays
-    waiting.
+    waiting, and so do those after it.
     """
     ingested = ingest_waiting(warehouse, landing)
-    staged = ingested.batches
-    if staged is None:
-        staged = tables.STAGED_TRANSACTIONS.empty(warehouse.spark)
-    validated = validate(warehouse, staged)
-    audited = load_batches(warehouse, staged)
-    return Run(run_report(ingested.log, validated.scores, audited), ingested.errors)
+    validate_waiting(warehouse)
+    loaded = load_waiting(warehouse)
+    return Run(run_report(warehouse, loaded.report), ingested.errors + loaded.errors)
+
 
+def ingest_waiting(warehouse: Warehouse, landing: Warehouse, before: str | None = None) -> Ingested:
+    """Stage the new batches and feed responses, or only those sent `before` a time."""
 
-def ingest_waiting(warehouse: Warehouse, landing: Warehouse) -> Ingested:
-    """Stage the landed batches that are not loaded yet, and both feeds. Warn of short batches."""
-    ingested = ingest(
+    def landed(table: tables.Table, time: str) -> DataFrame:
+        rows = landing.read(table)
+        return rows.where(F.col(time) < moment(before)) if before else rows
+
+    return ingest(
         warehouse,
-        transactions=waiting_batches(warehouse, landing.read(tables.RAW_TRANSACTIONS)),
-        prices=landing.read(tables.PRICE_PAYLOADS),
-        indicators=landing.read(tables.INDICATOR_PAYLOADS),
+        transactions=landed(tables.RAW_TRANSACTIONS, "batch_at"),
+        prices=landed(tables.PRICE_PAYLOADS, "fetched_at"),
+        indicators=landed(tables.INDICATOR_PAYLOADS, "fetched_at"),
     )
-    is_batch = F.col("source") == tables.TRANSACTIONS_SOURCE
-    if short := ingested.log.where(is_batch & (F.col("records_loaded") < EXPECTED_RECORDS)).count():
-        logger.warning("%d batches brought fewer than %d records", short, EXPECTED_RECORDS)
-    return ingested
 
 
-def run_report(ingested: DataFrame, validated: DataFrame, audited: DataFrame) -> DataFrame:
-    """Line up one run's rows of the ingestion, validation and audit logs by batch."""
+def validate_waiting(warehouse: Warehouse, suite: Sequence[Check] | None = None) -> DataFrame:
+    """Score every received batch that is not checked yet, and return the new log rows."""
+    if (batches := _received_except(warehouse, warehouse.read(CHECKED_BATCHES))) is None:
+        warehouse.create(tables.VALIDATION_LOG)
+        return tables.VALIDATION_LOG.empty(warehouse.spark)
+    scores = validate(warehouse, batches, suite).scores
+    warehouse.append(CHECKED_BATCHES, scores.withColumnRenamed("run_at", "batch_at"))
+    return scores
+
+
+def load_waiting(warehouse: Warehouse, user: str = LOAD_USER) -> Run:
+    """Load every received batch that is not loaded yet, and report the new audit entries.
+
+    A batch that is older than a loaded one is refused with an error, and holds up no other.
+    """
+    if (batches := _received_except(warehouse, loaded_batches(warehouse))) is None:
+        batches = tables.RECEIVED_TRANSACTIONS.empty(warehouse.spark)
+    try:
+        return Run(load_batches(warehouse, batches, user))
+    except LateBatch as late:
+        in_order = batches.where(F.col("batch_at") > moment(late.newest_loaded))
+        return Run(load_batches(warehouse, in_order, user), errors=(str(late),))
+
+
+def run_report(warehouse: Warehouse, audited: DataFrame) -> DataFrame:
+    """For each audit entry, its batch's size, the failures of each check, and the fact count."""
     logs = union_all(
         [
-            ingested.where(F.col("source") == tables.TRANSACTIONS_SOURCE).select(
-                F.col("run_timestamp").alias("batch_at"), "records_loaded"
-            ),
-            validated.select(F.col("run_at").alias("batch_at"), "check_name", "records_failed"),
+            receipts(warehouse, tables.TRANSACTIONS_SOURCE).withColumnRenamed("sent_at", "batch_at"),
+            warehouse.read(CHECKED_BATCHES),
             audited.select(F.col("logged_at").alias("batch_at"), "rows_affected"),
         ]
     )
@@ -79,8 +111,26 @@ def run_report(ingested: DataFrame, validated: DataFrame, audited: DataFrame) ->
         F.max(F.when(F.col("check_name") == check, F.col("records_failed"))).alias(column)
         for check, column in FAILURE_COLUMNS.items()
     ]
-    return logs.groupBy("batch_at").agg(
-        F.max("records_loaded").alias("records_loaded"),
+    report = logs.groupBy("batch_at").agg(
+        F.max("records").alias("records_loaded"),
         *failures,
         F.max("rows_affected").alias("fact_rows"),
     )
+    return report.where(F.isnotnull("fact_rows"))
+
+
+def _received_except(warehouse: Warehouse, done: DataFrame) -> DataFrame | None:
+    """The rows of the received batches that `done` does not list, if there are any.
+
+    The bounds let the scan skip all older batches, however many have piled up.
+    """
+    warehouse.recover()
+    done = done.select("batch_at")
+    received = receipts(warehouse, tables.TRANSACTIONS_SOURCE).select("sent_at").toDF("batch_at")
+    bounds = (bound("batch_at").cast("string") for bound in (F.min, F.max))
+    first, last = absent_from(received, done, "batch_at").agg(*bounds).first()
+    if first is None:
+        return None
+    rows = warehouse.read(tables.RECEIVED_TRANSACTIONS)
+    in_bounds = rows.where(F.col("batch_at").between(moment(first), moment(last)))
+    return lookup(in_bounds, {"batch_at": done}, "anti")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key
 from salesmart.operators.lookup import lookup
-from salesmart.operators.merge import update_matched
-from salesmart.operators.prefilter import prefilter
+from salesmart.operators.merge import matching, update_matched
 from salesmart.plans.dimensions import KEYED_DIMENSIONS
-from salesmart.plans.transactions import MEASURES, net_sales
+from salesmart.plans.transactions import MEASURES, net_sales, valid_transactions
 from salesmart.sources.star import Star
 from salesmart.sources.tables import FACTS
 from salesmart.sources.warehouse import Warehouse
@@ -35,9 +34,10 @@ def pending_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
     whole table. Resent sales that change nothing are dropped here and cause no rewriting.
     """
     stored = facts.select("transaction_id", "date_key", F.struct(*MEASURES).alias("stored"))
+    known = matching(stored, valid_transactions(batches), "transaction_id")
     return (
         net_sales(batches)
-        .join(prefilter(stored, batches, "transaction_id"), "transaction_id", "left")
+        .join(known, "transaction_id", "left")
         .where(~F.col("stored").eqNullSafe(F.struct(*MEASURES)))
         .withColumns(
             {"is_new": F.isnull("stored"), "date_key": F.coalesce("date_key", date_key("date"))}
@@ -47,14 +47,19 @@ def pending_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def upsert_fact(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply `pending_changes`, rewriting only the months that they touch.
+    """Apply `pending_changes`: rewrite the months that hold a correction, and append the inserts.
 
     The dimensions must already hold the members of the new sales.
     """
     inserts = resolve_fact_keys(Star(warehouse.read), changes.where("is_new"))
-    corrections = changes.where(~F.col("is_new")).select("transaction_id", *MEASURES)
+    corrections = changes.where(~F.col("is_new"))
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return update_matched(stored, corrections, "transaction_id").unionByName(inserts)
+    def corrected(stored: DataFrame) -> DataFrame:
+        measures = corrections.select("transaction_id", *MEASURES)
+        return update_matched(stored, measures, "transaction_id")
 
-    warehouse.rewrite(FACTS, changes, "transaction_id", merge)
+    if warehouse.exists(FACTS):
+        warehouse.rewrite(FACTS, corrections, corrected)
+        warehouse.append(FACTS, inserts)
+    else:
+        warehouse.replace(FACTS, corrected(warehouse.read(FACTS)).unionByName(inserts))

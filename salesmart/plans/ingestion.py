@@ -1,20 +1,22 @@
-"""Ingestion: landed batches and feed responses go into staging, and each load is logged."""
+"""Ingestion: landed batches and feed responses go into staging, and each load is logged once."""
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import moment
 from salesmart.functions.rules import EXPECTED_RECORDS, revenue
 from salesmart.operators.actions import SPARK_ERRORS, error_summary, run_together
 from salesmart.operators.frames import union_all
+from salesmart.operators.lookup import lookup
 from salesmart.operators.merge import absent_from, replace_by_key
 from salesmart.operators.scratch import cached, materialize
 from salesmart.sources import tables
-from salesmart.sources.indicators import parse_indicator_payloads
+from salesmart.sources.indicators import flatten_indicator, parse_indicator_payloads
 from salesmart.sources.prices import newest_prices, parse_price_payloads
 from salesmart.sources.records import OK, parse_records
 from salesmart.sources.tables import STAGING, TRANSACTION_COLUMNS, Table
@@ -22,9 +24,19 @@ from salesmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_UNUSABLE = {"payload_id": "bigint", "fetched_at": "timestamp_ntz", "problem": "string"}
-UNUSABLE_PRICE_PAYLOADS = Table(STAGING, "unusable_price_payloads", _UNUSABLE)
-UNUSABLE_INDICATOR_PAYLOADS = Table(STAGING, "unusable_indicator_payloads", _UNUSABLE)
+# One row per batch and per feed response that has been dealt with. An unusable one has a `problem`.
+RECEIPTS = Table(
+    STAGING,
+    "ingestion_receipts",
+    {
+        "source": "string",
+        "sent_at": "timestamp_ntz",
+        "records": "bigint",
+        "payload_id": "bigint",
+        "symbol": "string",
+        "problem": "string",
+    },
+)
 
 CONFORMED_RECORDS = Table(
     STAGING, "conformed_records", {"record_id": "bigint", **TRANSACTION_COLUMNS}
@@ -38,10 +50,10 @@ NONCONFORMING_RECORDS = Table(
 
 @dataclass(frozen=True)
 class Ingested:
-    """The log rows of some loads, the transactions they staged, and any errors they met."""
+    """The receipts and log rows of some loads, and any errors they met."""
 
+    receipts: DataFrame
     log: DataFrame
-    batches: DataFrame | None = None
     errors: tuple[str, ...] = ()
 
 
@@ -51,9 +63,11 @@ def ingest(
     prices: DataFrame | None = None,
     indicators: DataFrame | None = None,
 ) -> Ingested:
-    """Stage the given sources side by side, and append their loads to the ingestion log.
+    """Stage what is new in the given landing tables, side by side, and log each load.
 
-    A source that fails keeps its staged rows, is logged with its error and stops no other.
+    What has a receipt is skipped before it is parsed. Receipts are written last, so a job that dies
+    is finished by running it again. A source that fails keeps its staged rows, is logged with its
+    error and stops no other.
     """
     sources = [
         (transactions, _stage_batches, tables.TRANSACTIONS_SOURCE, tables.STAGED_TRANSACTIONS),
@@ -63,11 +77,20 @@ def ingest(
     steps = [partial(_attempt, warehouse, *source) for source in sources if source[0] is not None]
     if not steps:
         raise ValueError("give at least one source to ingest")
+    warehouse.recover()
     *outcomes, _ = run_together(
         warehouse.spark, *steps, partial(warehouse.create, tables.INGESTION_LOG)
     )
     ingested = _combined(outcomes)
-    return replace(ingested, log=warehouse.append(tables.INGESTION_LOG, ingested.log))
+    if not (_announce(ingested.receipts) or ingested.errors):
+        return ingested
+    log = warehouse.append(tables.INGESTION_LOG, ingested.log)
+    return Ingested(warehouse.append(RECEIPTS, ingested.receipts), log, ingested.errors)
+
+
+def receipts(warehouse: Warehouse, source: str) -> DataFrame:
+    """The batches or responses of one source that ingestion has dealt with."""
+    return warehouse.read(RECEIPTS).where(F.col("source") == source)
 
 
 def volume_alert(batches: DataFrame, expected: int = EXPECTED_RECORDS) -> DataFrame:
@@ -97,108 +120,133 @@ def stage_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 def _attempt(
     warehouse: Warehouse,
     landed: DataFrame,
-    stage: Callable[[Warehouse, DataFrame], Ingested],
+    stage: Callable[[Warehouse, DataFrame, DataFrame], Ingested],
     source: str,
     table: Table,
 ) -> Ingested:
     try:
-        outcome = stage(warehouse, landed)
+        outcome = stage(warehouse, landed, receipts(warehouse, source))
     except SPARK_ERRORS as error:
         outcome = _failure(warehouse.spark, source, F.localtimestamp(), error)
     warehouse.create(table)
     return outcome
 
 
-def _stage_batches(warehouse: Warehouse, batches: DataFrame) -> Ingested:
-    """Stage all batches in one job. Only if that fails go one by one, so a bad one fails alone."""
+def _stage_batches(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame) -> Ingested:
+    """Keep every new batch for the later stages, and make the latest of all the staged one."""
+    known = earlier.select(F.col("sent_at").alias("batch_at"))
+    outcome = _receive_in_order(warehouse, lookup(landed, {"batch_at": known}, "anti"))
+    if (latest := _latest_unless_stale(outcome.receipts, earlier)) is not None:
+        received = warehouse.read(tables.RECEIVED_TRANSACTIONS)
+        warehouse.replace(tables.STAGED_TRANSACTIONS, received.where(F.col("batch_at") == latest))
+    return outcome
+
+
+def _receive_in_order(warehouse: Warehouse, batches: DataFrame) -> Ingested:
+    """Take all batches in one job. If that fails, take them one by one up to the bad one.
+
+    The batches after it wait too: loaded first, their corrections would be undone by its retry.
+    """
     try:
-        return _full_refresh(warehouse, batches)
+        return _receive(warehouse, batches)
     except SPARK_ERRORS as error:
         logger.warning("Staging the batches one by one after: %s", error_summary(error))
-        times = batches.select(F.col("batch_at").cast("string")).distinct().collect()
-        if not times:
+        if batches.isEmpty():
             raise
 
     outcomes = []
-    for (time,) in sorted(times):
-        batch_at = F.lit(time).cast("timestamp_ntz")
+    while first := batches.agg(F.min("batch_at").cast("string")).first()[0]:
+        batch_at = moment(first)
         try:
-            outcomes.append(_full_refresh(warehouse, batches.where(F.col("batch_at") == batch_at)))
+            outcomes.append(_receive(warehouse, batches.where(F.col("batch_at") == batch_at)))
         except SPARK_ERRORS as error:
             outcomes.append(_failure(warehouse.spark, tables.TRANSACTIONS_SOURCE, batch_at, error))
+            break
+        batches = batches.where(F.col("batch_at") > batch_at)
     return _combined(outcomes)
 
 
-def _full_refresh(warehouse: Warehouse, batches: DataFrame) -> Ingested:
-    """Let each batch in turn replace the staged transactions, and count what was written."""
+def _receive(warehouse: Warehouse, batches: DataFrame) -> Ingested:
     rows = batches.withColumn("revenue_usd", revenue())
-    staged = warehouse.replace_in_turn(tables.STAGED_TRANSACTIONS, rows)
-    loads = staged.groupBy("batch_at").count()
-    return Ingested(_successes(loads, tables.TRANSACTIONS_SOURCE), staged)
-
-
-def _refresh_prices(warehouse: Warehouse, payloads: DataFrame) -> Ingested:
-    """Replace each fetched symbol's rows by those of its newest usable response."""
-    parsed = materialize(parse_price_payloads(payloads))
-    usable = parsed.where(F.isnull("problem"))
-    swap = partial(replace_by_key, incoming=newest_prices(parsed), key="symbol")
-    run_together(
-        warehouse.spark,
-        partial(warehouse.rewrite, tables.DAILY_PRICES, usable, "symbol", swap),
-        partial(_report_unusable, warehouse, UNUSABLE_PRICE_PAYLOADS, parsed),
-    )
-    return Ingested(_successes(usable.select("fetched_at", F.size("bars")), tables.PRICES_SOURCE))
-
-
-def _refresh_growth(warehouse: Warehouse, payloads: DataFrame) -> Ingested:
-    """Replace the growth figures by those of the newest fetch that has any."""
-    parsed = materialize(parse_indicator_payloads(payloads))
-    pages = parsed.where(F.size("figures") > 0)
-
-    def replace_figures() -> None:
-        if not pages.isEmpty():
-            newest = pages.where(F.col("fetched_at") == pages.agg(F.max("fetched_at")).scalar())
-            warehouse.replace(tables.GDP_GROWTH, newest.select(F.inline("figures")))
-
-    run_together(
-        warehouse.spark,
-        replace_figures,
-        partial(_report_unusable, warehouse, UNUSABLE_INDICATOR_PAYLOADS, parsed),
+    written = warehouse.replace_partitions(tables.RECEIVED_TRANSACTIONS, rows)
+    sizes = materialize(written.groupBy("batch_at").count().toDF("sent_at", "records"))
+    return _success(tables.TRANSACTIONS_SOURCE, sizes, loads=sizes)
+
+
+def _refresh_prices(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame) -> Ingested:
+    """Replace each symbol's rows by those of its newest usable response, if that one is new."""
+    parsed = materialize(parse_price_payloads(absent_from(landed, earlier, "payload_id")))
+    # Earlier responses take part without their bars, so where one is the newest nothing comes in.
+    incoming = newest_prices(union_all([parsed, earlier.withColumnRenamed("sent_at", "fetched_at")]))
+    swap = partial(replace_by_key, incoming=incoming, key="symbol")
+    warehouse.rewrite(tables.DAILY_PRICES, incoming, swap)
+    seen = parsed.withColumns({"sent_at": F.col("fetched_at"), "records": F.array_size("bars")})
+    return _success(tables.PRICES_SOURCE, seen, loads=seen.where(F.isnull("problem")))
+
+
+def _refresh_growth(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame) -> Ingested:
+    """Replace the growth figures by all landed pages of the newest fetch that has any."""
+    seen = materialize(
+        parse_indicator_payloads(absent_from(landed, earlier, "payload_id")).select(
+            F.col("fetched_at").alias("sent_at"),
+            F.array_size("figures").alias("records"),
+            "payload_id",
+            "problem",
+        )
     )
-    loads = pages.groupBy("fetched_at").agg(F.sum(F.size("figures")))
-    return Ingested(_successes(loads, tables.INDICATORS_SOURCE))
-
-
-def _report_unusable(warehouse: Warehouse, table: Table, parsed: DataFrame) -> None:
-    unusable = parsed.where(F.isnotnull("problem"))
-    unreported = absent_from(unusable, warehouse.read(table), "payload_id")
-    if count := warehouse.append(table, unreported).count():
-        logger.warning("%d responses could not be used; %s lists them", count, table.name)
-
-
-def _successes(loads: DataFrame, source: str) -> DataFrame:
-    """Log rows for `loads`, whose two columns are the time and the record count."""
-    return loads.toDF("run_timestamp", "records_loaded").withColumns(
-        {"source": F.lit(source), "status": F.lit(tables.SUCCESS)}
+    if (latest := _latest_unless_stale(seen, earlier)) is not None:
+        pages = landed.where(F.col("fetched_at") == latest)
+        warehouse.replace(tables.GDP_GROWTH, flatten_indicator(pages))
+    loads = seen.where("records > 0").groupBy("sent_at").agg(F.sum("records").alias("records"))
+    return _success(tables.INDICATORS_SOURCE, seen, loads)
+
+
+def _latest_unless_stale(new: DataFrame, earlier: DataFrame) -> Column | None:
+    """The time of the latest new delivery with records, unless an earlier run had a later one."""
+    deliveries = union_all([new.withColumn("is_new", F.lit(True)), earlier]).where("records > 0")
+    latest_first = deliveries.orderBy(F.desc("sent_at"), F.desc_nulls_last("is_new"))
+    latest = latest_first.select(F.col("sent_at").cast("string").alias("time"), "is_new").first()
+    return moment(latest.time) if latest and latest.is_new else None
+
+
+def _announce(new: DataFrame) -> int:
+    """Warn of short batches and unusable responses, and return the number of new receipts."""
+    is_short = (F.col("source") == tables.TRANSACTIONS_SOURCE) & (new.records < EXPECTED_RECORDS)
+    count, short, unusable = new.agg(F.count("*"), F.count_if(is_short), F.count("problem")).first()
+    if short:
+        logger.warning("%d batches brought fewer than %d records", short, EXPECTED_RECORDS)
+    if unusable:
+        logger.warning("%d responses could not be used; %s lists them", unusable, RECEIPTS.name)
+    return count
+
+
+def _success(source: str, seen: DataFrame, loads: DataFrame) -> Ingested:
+    """Receipts for all that was `seen`, and log rows for the `loads` among it."""
+    log = loads.select(
+        F.col("sent_at").alias("run_timestamp"),
+        F.lit(source).alias("source"),
+        F.col("records").cast("bigint").alias("records_loaded"),
+        F.lit(tables.SUCCESS).alias("status"),
     )
+    padded = union_all([RECEIPTS.empty(seen.sparkSession), seen.withColumn("source", F.lit(source))])
+    return Ingested(padded.select(*RECEIPTS.columns), log)
 
 
-def _failure(spark: SparkSession, source: str, moment: Column, error: Exception) -> Ingested:
+def _failure(spark: SparkSession, source: str, time: Column, error: Exception) -> Ingested:
     cause = error_summary(error)
     logger.error("A load of %s failed: %s", source, cause)
     log = spark.range(1).select(
-        moment.alias("run_timestamp"),
-        F.lit(0).alias("records_loaded"),
+        time.alias("run_timestamp"),
         F.lit(source).alias("source"),
+        F.lit(0).alias("records_loaded"),
         F.lit(f"Failed: {cause}").alias("status"),
     )
-    return Ingested(log, errors=(f"{source}: {cause}",))
+    return Ingested(RECEIPTS.empty(spark), log, errors=(f"{source}: {cause}",))
 
 
 def _combined(outcomes: list[Ingested]) -> Ingested:
-    staged = [outcome.batches for outcome in outcomes if outcome.batches is not None]
     return Ingested(
+        receipts=union_all(outcome.receipts for outcome in outcomes),
         log=union_all(outcome.log for outcome in outcomes),
-        batches=union_all(staged) if staged else None,
         errors=tuple(error for outcome in outcomes for error in outcome.errors),
     )

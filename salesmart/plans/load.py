@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.actions import run_together
 from salesmart.operators.frames import union_all
-from salesmart.operators.scratch import cached
-from salesmart.plans.audit import LOAD_USER, audit_entries, prepare_entries, record_loads
+from salesmart.operators.scratch import Scratch
+from salesmart.plans import audit
 from salesmart.plans.dimensions import load_dimensions
 from salesmart.plans.facts import pending_changes, upsert_fact
+from salesmart.reports.sharing import VIEW_DEFINITIONS, publish_mart
 from salesmart.reports.views import register_views
 from salesmart.sources.star import Star
-from salesmart.sources.tables import FACTS, STAR_TABLES, Table
+from salesmart.sources.tables import AUDIT_LOG, FACTS, STAR_TABLES, Table
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -22,37 +23,75 @@ class LoadStopped(Exception):
     """A load was told to stop before it wrote the facts."""
 
 
+class LateBatch(Exception):
+    """A batch waits although a later one is loaded, whose corrections it would undo."""
+
+    def __init__(self, batch_at: str, newest_loaded: str):
+        super().__init__(f"the batch of {batch_at} is refused: that of {newest_loaded} is loaded")
+        self.newest_loaded = newest_loaded
+
+
 def load_batches(
     warehouse: Warehouse,
     batches: DataFrame,
-    user: str = LOAD_USER,
+    user: str = audit.LOAD_USER,
     should_stop: Callable[[], bool] = lambda: False,
 ) -> DataFrame:
-    """Load `batches` into the star, point the views at it and return the new audit entries.
+    """Load `batches` into the star, define the views on it and return the new audit entries.
+
+    Batches that are loaded already are skipped. One that is older than a loaded batch raises
+    `LateBatch` before anything is written.
 
-    Each write is atomic and repeatable, and their order keeps the mart consistent in between. So a
-    load that dies anywhere is finished by running it again. `should_stop` is asked once the
-    dimensions are written, and lets a caller put off the costly fact write.
+    Each write can be repeated, and their order keeps the mart consistent in between. So a load that
+    dies anywhere is finished by running it again. `should_stop` is asked once the dimensions are
+    written, and lets a caller put off the costly fact write.
     """
-    spark, facts = warehouse.spark, warehouse.read(FACTS)
-    with cached(pending_changes(facts, batches)) as changes:
-        count_facts = partial(audit_entries, facts, batches, changes.where("is_new"), user)
-        entries, _ = run_together(
-            spark,
-            lambda: prepare_entries(warehouse, facts, count_facts()),
-            lambda: load_dimensions(warehouse, batches),
-        )
-        if should_stop():
-            raise LoadStopped("the dimensions are written; load the batches again to finish")
-        upsert_fact(warehouse, changes)
-    logged, _ = run_together(
-        spark,
-        partial(record_loads, warehouse, entries),
-        partial(register_views, Star(warehouse.read)),
-    )
+    warehouse.recover()
+    batches = audit.waiting_batches(warehouse, batches)
+    logged = AUDIT_LOG.empty(warehouse.spark)
+    if _has_batches_in_order(warehouse, batches):
+        logged = audit.record_loads(warehouse, _load(warehouse, batches, user, should_stop))
+    warehouse.create(*STAR_TABLES, AUDIT_LOG)
+    if not warehouse.exists(VIEW_DEFINITIONS):
+        publish_mart(warehouse)
+    register_views(Star(warehouse.read))
     return logged
 
 
+def _has_batches_in_order(warehouse: Warehouse, batches: DataFrame) -> bool:
+    loaded = audit.loaded_batches(warehouse).toDF("loaded_at")
+    oldest, newest_loaded = F.min("batch_at"), F.max("loaded_at")
+    *times, is_late = (
+        union_all([batches.select("batch_at"), loaded])
+        .agg(oldest.cast("string"), newest_loaded.cast("string"), oldest < newest_loaded)
+        .first()
+    )
+    if is_late:
+        raise LateBatch(*times)
+    return times[0] is not None
+
+
+def _load(
+    warehouse: Warehouse, batches: DataFrame, user: str, should_stop: Callable[[], bool]
+) -> DataFrame:
+    """Write the dimensions and then the facts, and return the audit entries that are due."""
+    facts, scratch = warehouse.read(FACTS), Scratch(warehouse.spark)
+
+    def prepare() -> tuple[DataFrame, DataFrame]:
+        changes = scratch.table(pending_changes(facts, batches))
+        entries = audit.audit_entries(facts, batches, changes.where("is_new"), user)
+        return changes, audit.prepare_entries(warehouse, entries)
+
+    (changes, entries), _ = run_together(
+        warehouse.spark, prepare, partial(load_dimensions, warehouse, batches)
+    )
+    if should_stop():
+        raise LoadStopped("the dimensions are written; load the batches again to finish")
+    upsert_fact(warehouse, changes)
+    scratch.release(changes)
+    return entries
+
+
 def table_growth(before: Star, after: Star) -> DataFrame:
     """Each star table's rows before and after a load, and its distinct keys afterwards."""
 

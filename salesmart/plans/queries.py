@@ -9,7 +9,10 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.numbers import sum_or_zero
 from salesmart.operators.checks import Check
+from salesmart.operators.frames import union_all
+from salesmart.operators.scratch import materialize
 from salesmart.plans import (
     audit,
     changes,
@@ -42,6 +45,36 @@ def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return end_to_end.run_waiting(landing.branch(), landing).report
 
 
+def catch_up_stages(
+    spark: SparkSession, folder: str, first_run_at: str = "2025-07-02 12:00:00"
+) -> DataFrame:
+    """A drill for running the stages one by one, with what each of three runs did.
+
+    The first run sees what was sent before `first_run_at`, the second the rest, and the third
+    finds nothing to do.
+    """
+    landing = Warehouse.open(spark, folder)
+    warehouse = landing.branch()
+
+    def run(number: int, before: str | None) -> DataFrame:
+        ingested = end_to_end.ingest_waiting(warehouse, landing, before).log
+        checked = end_to_end.validate_waiting(warehouse)
+        loaded = end_to_end.load_waiting(warehouse).report
+        batches = ingested.where(F.col("source") == tables.TRANSACTIONS_SOURCE)
+        return materialize(
+            union_all([batches, checked, loaded, warehouse.read(tables.FACTS)]).agg(
+                F.lit(number).alias("run_no"),
+                sum_or_zero("records_loaded").alias("rows_ingested"),
+                F.count("check_name").alias("checks_logged"),
+                F.count("logged_at").alias("loads_logged"),
+                F.count("transaction_id").alias("fact_rows"),
+                sum_or_zero("revenue_usd").alias("total_revenue"),
+            )
+        )
+
+    return union_all([run(1, first_run_at), run(2, None), run(3, None)])
+
+
 def run_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all three sources, and return the new rows of the ingestion log."""
     warehouse = _branch(spark, folder)
@@ -196,7 +229,7 @@ def audit_load(spark: SparkSession, folder: str) -> DataFrame:
 def transform_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting batches into the stored star, and return its facts by natural keys."""
     warehouse = _branch(spark, folder)
-    load.load_batches(warehouse, audit.waiting_batches(warehouse, _batches(spark, folder)))
+    load.load_batches(warehouse, _batches(spark, folder))
     return Star(warehouse.read).named_facts()
 
 
@@ -217,7 +250,7 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
         load.load_batches(warehouse, raw.where(is_last), should_stop=lambda: True)
 
     restarted = Warehouse.open(spark, warehouse.root)
-    load.load_batches(restarted, audit.waiting_batches(restarted, raw))
+    load.load_batches(restarted, raw)
     return load.table_growth(Star.open(spark, folder), Star(restarted.read))
 
 

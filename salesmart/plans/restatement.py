@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import sum_or_zero
 from salesmart.operators.frames import union_all
-from salesmart.operators.prefilter import prefilter
+from salesmart.operators.merge import matching
+from salesmart.operators.scratch import materialize
 from salesmart.plans.transactions import FIRST_AND_LAST_COLUMNS, first_and_last
 from salesmart.reports.views import monthly_revenue_by_region
 from salesmart.sources.star import Star
@@ -50,6 +51,7 @@ def open_summary(warehouse: Warehouse, star: Star) -> DataFrame:
 
 def merge_batches(warehouse: Warehouse, star: Star, batches: DataFrame) -> DataFrame:
     """Merge the new sales and corrections of `batches` into the summary, and return it."""
+    warehouse.recover()
     merged = warehouse.replace(MERGED_SALES, first_and_last(batches, warehouse.read(MERGED_SALES)))
     opening = warehouse.read(MONTHLY_SUMMARY).where(F.col("revenue_before") > 0)
     before = sum_or_zero("revenue_before")
@@ -68,7 +70,7 @@ def merge_batches(warehouse: Warehouse, star: Star, batches: DataFrame) -> DataF
 
 def _movements(star: Star, merged: DataFrame) -> DataFrame:
     """The revenue that each sale adds to its cell: its stored one, or that of its first version."""
-    touched = star.with_facts(prefilter(star.facts, merged, "transaction_id"))
+    touched = star.with_facts(materialize(matching(star.facts, merged, "transaction_id")))
     stored = touched.sales("transaction_id", "revenue_usd", *_CELL, how="left")
     is_new = F.isnull("revenue_usd")
     first_cell = [F.year("first.date"), F.month("first.date"), F.col("first.region")]

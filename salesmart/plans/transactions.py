@@ -7,7 +7,7 @@ before the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import earliness
+from salesmart.functions.dates import earliness, moment
 from salesmart.functions.rules import is_valid
 from salesmart.sources.tables import RAW_TRANSACTIONS, TRANSACTION_COLUMNS
 
@@ -34,8 +34,7 @@ FIRST_AND_LAST_COLUMNS = {
 
 def latest_batch(batches: DataFrame) -> Column:
     """The greatest `batch_at` as a literal, so that filters on it reach the Parquet scan."""
-    (latest,) = batches.agg(F.max("batch_at").cast("string")).first()
-    return F.lit(latest).cast("timestamp_ntz")
+    return moment(batches.agg(F.max("batch_at").cast("string")).first()[0])
 
 
 def valid_transactions(batches: DataFrame) -> DataFrame:
@@ -64,11 +63,8 @@ def first_and_last(batches: DataFrame, earlier: DataFrame | None = None) -> Data
         F.struct(early, "batch_at", *PRECEDENCE).alias("first"),
         F.struct("batch_at", *_UP_TO_MEASURES).alias("last"),
     )
-    return fold_versions(versions if earlier is None else versions.unionByName(earlier))
-
-
-def fold_versions(versions: DataFrame) -> DataFrame:
-    """Reduce any number of `first_and_last` rows per id to one."""
+    if earlier is not None:
+        versions = versions.unionByName(earlier)
     return versions.groupBy("transaction_id").agg(
         F.max("first").alias("first"), F.max("last").alias("last")
     )

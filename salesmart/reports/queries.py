@@ -17,6 +17,7 @@ from salesmart.reports import (
     products,
     publishing,
     regions,
+    sharing,
     sketches,
     views,
 )
@@ -140,6 +141,19 @@ def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.refresh_cube(Warehouse.open(spark, folder).branch())
 
 
+def publish_datamart(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star and its views in a new warehouse, and list what a fresh session finds."""
+    warehouse, reader = Warehouse.open(spark, folder).branch(), spark.newSession()
+    sharing.publish_mart(warehouse)
+    sharing.attach(reader, warehouse.root)
+    return warehouse.replace(sharing.INVENTORY, sharing.inventory(reader))
+
+
+def explain_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's monthly change in revenue, split into volume, price, range and the rest."""
+    return regions.explain_revenue_change(Star.open(spark, folder))
+
+
 def revenue_growth_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Growth opportunities in plain words, each with a size in dollars and a suggested action."""
     return insights.revenue_growth_insights(Star.open(spark, folder))

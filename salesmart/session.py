@@ -10,6 +10,14 @@ SETTINGS = {
     # Split a skewed join even where the operator above it then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Let a batch of tens of millions of ids filter the fact table before that is shuffled.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "30000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "30000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "268435456",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "268435456",
+    # Some years of monthly folders are listed sooner by hand than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A stream that loads for weeks must not pile up the checkpoints of finished loads.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time spent building plans.

@@ -4,25 +4,32 @@ Tables that belong to a single job, such as its quarantine or summary, are decla
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 LANDING, STAGING, MART, REPORTS = "landing", "staging", "datamart", "reports"
 
 
+class Partition(NamedTuple):
+    """A SQL `expression` with few distinct values, each of which gets a folder `<name>=<value>`."""
+
+    name: str
+    expression: str
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's place, its columns with their types, and the layout of its files.
 
-    `partition` is a SQL expression with few distinct values, each of which gets a folder once the
-    table is large. `cluster_by` then sorts the rows in each file, so that filters skip row groups.
+    `cluster_by` sorts the rows in each file of a partition, so that filters skip row groups.
     """
 
     area: str
     name: str
     columns: dict[str, str]
-    partition: str | None = None
-    cluster_by: str | None = None
+    partition: Partition | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -73,12 +80,14 @@ INDICATOR_PAYLOADS = Table(
     {"payload_id": "bigint", "fetched_at": "timestamp_ntz", "body": "string"},
 )
 
-STAGED_TRANSACTIONS = Table(
+# Every batch that was ingested, for validation and the load to catch up on; and the latest alone.
+RECEIVED_TRANSACTIONS = Table(
     STAGING,
-    "staged_transactions",
+    "received_transactions",
     RAW_TRANSACTIONS.columns,
-    partition="translate(CAST(batch_at AS string), '-: ', '')",
+    Partition("batch", "translate(CAST(batch_at AS string), ' -:', 'T')"),
 )
+STAGED_TRANSACTIONS = Table(STAGING, "staged_transactions", RAW_TRANSACTIONS.columns)
 DAILY_PRICES = Table(
     STAGING,
     "api_financial_data",
@@ -91,8 +100,8 @@ DAILY_PRICES = Table(
         "close": "double",
         "volume": "bigint",
     },
-    partition="pmod(xxhash64(symbol), 256)",
-    cluster_by="symbol",
+    Partition("symbol_bucket", "pmod(xxhash64(symbol), 16)"),
+    cluster_by=("symbol",),
 )
 GDP_GROWTH = Table(
     STAGING,
@@ -175,8 +184,8 @@ FACTS = Table(
         "channel": "string",
         "rep_id": "string",
     },
-    partition="date_key div 100",
-    cluster_by="date_key",
+    Partition("month_key", "date_key div 100"),
+    cluster_by=("date_key",),
 )
 AUDIT_LOG = Table(
     MART,

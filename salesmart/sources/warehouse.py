@@ -1,42 +1,32 @@
-"""Tables as Parquet folders that are written once and never overwritten.
+"""Tables as plain Parquet folders, `<root>/<area>/<table>`, which any tool can read.
 
-Overwriting Parquet in place deletes the old rows before the new ones are safe. Here each write goes
-to a new folder, `<root>/<area>/<table>/<number>-<mode>[-<label>]`, and counts only once Spark has
-left its `_SUCCESS` marker there. So a job that dies leaves every table as it was, and a DataFrame
-that was read before a write still shows the earlier rows. A table has one writer at a time.
+Spark's overwrite deletes the old rows before the new ones are safe, and cannot read what it
+overwrites. So rows are written to a draft folder first, and moved into place once complete. What
+they replace is kept under `<root>/_replaced`, which nothing reads and the owner may clear at any
+time. A table has one writer at a time.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from posixpath import basename, dirname
+from posixpath import basename, split
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.actions import run_together
 from salesmart.operators.files import Files
-from salesmart.operators.frames import estimated_bytes
-from salesmart.operators.prefilter import split_off
 from salesmart.operators.scratch import new_folder
 from salesmart.sources.tables import Table, conform_table
 
-# How a write relates to those before it: it supersedes them all, adds to them, supersedes their
-# partitions of the same names, or supersedes them all by its last partition.
-_REPLACE, _APPEND, _PATCH, _SERIES = "replace", "append", "patch", "series"
-_NUMBER = "[0-9]" * 8
-_PART = "part"
-
-# A smaller table is quicker to rewrite whole than to keep in many tiny partitions.
-PARTITION_FROM_BYTES = 256 * 2**20
-
 
 class Warehouse:
     """The tables under `root`.
 
     Until a table is written here it is read from a plain `<root>/<table>.parquet`, else from
     `seed`, else as empty. Neither of those is ever changed: the first write takes their rows over.
-
-    A write with a `label` happens at most once per table, which lets a stream replay a micro-batch.
+    A DataFrame that was read from a table is of no use once its rows have been replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: "Warehouse | None" = None):
@@ -44,7 +34,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._seed = seed
         self._files = Files(spark, root)
-        self._last_scan: dict[Table, tuple[list[str], DataFrame]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -63,88 +52,92 @@ class Warehouse:
         """A new warehouse that starts from these tables and leaves them as they are."""
         return Warehouse.new(self.spark, seed=self)
 
+    def path(self, table: Table) -> str:
+        """The folder that holds exactly the table's current rows."""
+        return f"{self.root}/{table.area}/{table.name}"
+
     def plain_path(self, table: Table) -> str:
         """Where other systems deliver the table, as one Parquet file or a folder of them."""
         return f"{self.root}/{table.name}.parquet"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been written here."""
-        return bool(self._writes(self._home(table)))
+        return any(map(self._files.exists, (self.path(table), _aside(self.path(table)))))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with its declared schema."""
-        if writes := self._writes(self._home(table)):
-            return self._scan(table, self._current_folders(writes))
+        if self.exists(table):
+            return self._scan(table, self.path(table)).select(*table.columns)
         if self._files.exists(self.plain_path(table)):
-            return self.spark.read.schema(table.schema).parquet(self.plain_path(table))
+            return self._scan(table, self.plain_path(table))
         return self._seed.read(table) if self._seed else table.empty(self.spark)
 
     def create(self, *tables: Table) -> None:
         """Write those tables that are missing here, with their starting rows or empty."""
         missing = [table for table in tables if not self.exists(table)]
-        run_together(self.spark, *(partial(self._take_over, table) for table in missing))
+        run_together(self.spark, *(partial(self.replace, t, self.read(t)) for t in missing))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table into few files, which supersedes all of its earlier folders."""
+        """Rewrite the table into few files."""
         self.replace(table, self.read(table).hint("rebalance"))
 
-    def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        write = self._write(table, _laid_out(table, rows, [rows]), _REPLACE, label)
-        return self._written(table, write)
-
-    def replace_in_turn(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Let each partition of `rows` replace the whole table, in order, within a single job.
-
-        The table is left holding the last one. The rows of all of them are returned as written.
+        with self._draft(table, rows) as draft:
+            if table.partition and not self._files.glob(f"{draft}/*=*"):
+                # Without a file, other readers could not tell the columns.
+                table.empty(self.spark).write.parquet(f"{draft}/{table.partition.name}=0")
+            self._swap(draft, self.path(table))
+        return self.read(table)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the contents of the partitions that they fall into, and return them as
+        written. Doing so twice is doing so once.
         """
-        return self._written(table, self._write(table, _with_partition(table, rows), _SERIES))
-
-    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add `rows` to the table, and return just those as written."""
-        if not self.exists(table) and self._has_starting_rows(table):
-            self._take_over(table)
-        return self._written(table, self._write(table, conform_table(rows, table), _APPEND, label))
+        self._take_over(table)
+        with self._draft(table, rows) as draft:
+            names = [basename(folder) for folder in self._files.glob(f"{draft}/*=*")]
+            for name in names:
+                self._swap(f"{draft}/{name}", f"{self.path(table)}/{name}")
+        return self._part_of(table, names)
 
     def rewrite(
-        self,
-        table: Table,
-        touched: DataFrame,
-        key: str,
-        change: Callable[[DataFrame], DataFrame],
-        label: str | None = None,
+        self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the stored rows that share a `key` with the `touched` rows by `change` of them.
+        """Replace the partitions that the `touched` rows fall into by `change` of their rows.
 
-        `change` may be handed other rows too, which it must keep. It may add rows to the partitions
-        that `touched` falls into, and may empty none. Only those partitions are read and written,
-        and their other rows are copied without a shuffle. An unpartitioned table is changed whole.
+        No other partition is read or written, unless this is the table's first write. `change`
+        may empty none.
         """
-        current = self._current_folders(self._writes(self._home(table)))
-        if not current or not all(basename(path).startswith(_PART) for path in current):
-            stored = self.read(table)
-            self._write(table, _laid_out(table, change(stored), [stored, touched]), _REPLACE, label)
+        if not self.exists(table):
+            self.replace(table, change(self.read(table)))
             return
-        partitions = touched.select(F.expr(table.partition)).distinct().collect()
-        if names := {f"{_PART}={value}" for (value,) in partitions}:
-            stored = self._scan(table, [path for path in current if basename(path) in names])
-            affected, others = split_off(stored, touched, key)
-            rows = _gathered(table, change(affected)).unionByName(_with_partition(table, others))
-            self._write(table, rows, _PATCH, label)
-
-    def superseded(self) -> list[str]:
-        """The folders that no new reader needs. Removing them is left to the warehouse's owner."""
-        spare = []
-        for home in self._files.glob(f"{self.root}/*/*"):
-            writes = self._writes(home)
-            current = set(self._current_folders(writes))
-            for write in writes:
-                folders = set(self._folders(write))
-                spare += sorted(folders - current) if folders & current else [write]
-        return spare
+        name, expression = table.partition
+        if values := [value for (value,) in touched.selectExpr(expression).distinct().collect()]:
+            stored = self._scan(table, self.path(table)).where(F.col(name).isin(values))
+            self.replace_partitions(table, change(stored.select(*table.columns)))
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table in new files, and return just those as written."""
+        self._take_over(table)
+        with self._draft(table, rows) as draft:
+            files = self._files.glob(f"{draft}/*=*/part-*" if table.partition else f"{draft}/part-*")
+            names = [file.partition(f"{basename(draft)}/")[2] for file in files]
+            for name in names:
+                self._files.move(f"{draft}/{name}", f"{self.path(table)}/{name}")
+        return self._part_of(table, names)
+
+    def recover(self) -> None:
+        """Put back any folder that a job which died had moved aside. Jobs do this as they start."""
+        for pattern in ("[!_]*/.*", "[!_]*/*/.*=*"):
+            for aside in self._files.glob(f"{self.root}/{pattern}"):
+                if not self._files.is_file(aside):
+                    folder, name = split(aside)
+                    self._settle(f"{folder}/{name[1:]}")
 
     def _take_over(self, table: Table) -> None:
-        self.replace(table, self.read(table))
+        if self._has_starting_rows(table):
+            self.create(table)
 
     def _has_starting_rows(self, table: Table) -> bool:
         seed = self._seed
@@ -152,74 +145,45 @@ class Warehouse:
             seed is not None and (seed.exists(table) or seed._has_starting_rows(table))
         )
 
-    def _home(self, table: Table) -> str:
-        return f"{self.root}/{table.area}/{table.name}"
-
-    def _writes(self, home: str) -> list[str]:
-        """The folders of a table's finished writes, oldest first."""
-        return [dirname(marker) for marker in self._files.glob(f"{home}/{_NUMBER}-*/_SUCCESS")]
-
-    def _folders(self, write: str) -> list[str]:
-        """The write's partition folders, or the write's own folder if it has none."""
-        return (_mode(write) != _APPEND and self._files.glob(f"{write}/{_PART}=*")) or [write]
-
-    def _current_folders(self, writes: list[str]) -> list[str]:
-        """Go back to the last write of the whole table, keeping each partition's newest folder."""
-        current: dict[str, str] = {}
-        for write in reversed(writes):
-            folders = self._folders(write)
-            if _mode(write) == _SERIES:
-                if folders == [write]:
-                    continue
-                folders = folders[-1:]
-            current = {basename(folder): folder for folder in folders} | current
-            if _mode(write) in (_REPLACE, _SERIES):
-                break
-        return list(current.values())
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        """Finished folders never change, so the same ones need not be listed again."""
-        scanned, rows = self._last_scan.get(table, (None, None))
-        if scanned != folders:
-            rows = self.spark.read.schema(table.schema).parquet(*folders)
-            self._last_scan[table] = (folders, rows)
-        return rows
-
-    def _written(self, table: Table, write: str) -> DataFrame:
-        return self._scan(table, self._folders(write))
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, label: str | None = None) -> str:
-        """Write conformed rows to the table's next folder, in partitions if they name any."""
-        home = self._home(table)
-        if label and (done := self._files.glob(f"{home}/*-{label}/_SUCCESS")):
-            return dirname(done[0])
-        attempts = self._files.glob(f"{home}/{_NUMBER}-*")
-        number = int(basename(attempts[-1]).split("-")[0]) + 1 if attempts else 1
-        folder = f"{home}/{number:08d}-{mode}" + (f"-{label}" if label else "")
-
-        in_parts = _PART in rows.columns
-        if in_parts and table.cluster_by:
-            rows = rows.sortWithinPartitions(_PART, table.cluster_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=_PART if in_parts else None)
-        return folder
-
-
-def _mode(write: str) -> str:
-    return basename(write).split("-")[1]
-
-
-def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
-    return conform_table(rows, table).withColumn(_PART, F.expr(table.partition))
-
-
-def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Rebalancing gathers small partitions into few files, and splits a hot one over tasks."""
-    return _with_partition(table, rows).hint("rebalance", _PART)
-
-
-def _laid_out(table: Table, rows: DataFrame, made_from: list[DataFrame]) -> DataFrame:
-    """A whole table's rows, in partitions if the frames that they are made from are large."""
-    if table.partition and sum(map(estimated_bytes, made_from)) >= PARTITION_FROM_BYTES:
-        return _gathered(table, rows)
-    return conform_table(rows, table)
+    def _scan(self, table: Table, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(table.schema).options(**options).parquet(*paths)
+
+    def _part_of(self, table: Table, names: list[str]) -> DataFrame:
+        if not names:
+            return table.empty(self.spark)
+        paths = [f"{self.path(table)}/{name}" for name in names]
+        return self._scan(table, *paths, basePath=self.path(table)).select(*table.columns)
+
+    @contextmanager
+    def _draft(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """A new folder with the rows in the table's layout, for the length of the block."""
+        rows, partition = conform_table(rows, table), []
+        if table.partition:
+            name, expression = table.partition
+            # Rebalancing gathers small partitions into few files, and splits a hot one over tasks.
+            rows = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
+            rows, partition = rows.sortWithinPartitions(name, *table.cluster_by), [name]
+        draft = f"{self.root}/_drafts/{uuid.uuid4().hex}"
+        try:
+            rows.write.parquet(draft, partitionBy=partition or None)
+            yield draft
+        finally:
+            self._files.remove(draft)
+
+    def _swap(self, new: str, target: str) -> None:
+        self._settle(target)
+        if self._files.exists(target):
+            self._files.move(target, _aside(target))
+        self._files.move(new, target)
+        self._settle(target)
+
+    def _settle(self, target: str) -> None:
+        """A folder that was moved aside is kept as replaced if it has a successor, else put back."""
+        if self._files.exists(_aside(target)):
+            replaced = f"{self.root}/_replaced/{basename(target)}-{uuid.uuid4().hex}"
+            self._files.move(_aside(target), replaced if self._files.exists(target) else target)
+
+
+def _aside(path: str) -> str:
+    """A sibling of `path` that readers ignore."""
+    return "{}/.{}".format(*split(path))

@@ -14,10 +14,11 @@ def load_continuously(
 ) -> StreamingQuery:
     """Load batches, which must land whole and in order, into the star.
 
-    The load needs no labels to be replayed safely: repeating it changes nothing.
+    A batch that is replayed or lands again is skipped. One that lands after a later batch stops
+    the query before anything is written.
     """
 
-    def load(arrived: DataFrame, _label: str) -> None:
+    def load(arrived: DataFrame, _number: int) -> None:
         with cached(arrived):
             load_batches(warehouse, arrived)
 

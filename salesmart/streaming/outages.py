@@ -14,7 +14,7 @@ from salesmart.operators.lookup import lookup
 from salesmart.operators.scratch import cached
 from salesmart.sources.tables import REPORTS, STAGING, SUCCESS, Table
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.runner import for_each_arrival
+from salesmart.streaming.runner import MICRO_BATCH, for_each_arrival, replace_once
 
 OUTAGES = Table(
     REPORTS,
@@ -37,6 +37,7 @@ EDGE_RUNS = Table(
         "runs": "bigint",
         "first_success": "timestamp_ntz",
         "last_success": "timestamp_ntz",
+        MICRO_BATCH: "bigint",
     },
 )
 _DAY = ("source", "day")
@@ -45,11 +46,11 @@ _DAY = ("source", "day")
 def track_outages(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `OUTAGES` current as rows of the ingestion log arrive, in any order."""
 
-    def advance(arrived: DataFrame, label: str) -> None:
+    def advance(arrived: DataFrame, number: int) -> None:
         kept = warehouse.read(EDGE_RUNS).select(arrived.columns)
         with cached(kept.unionByName(arrived)) as runs:
-            edges = warehouse.replace(EDGE_RUNS, _edge_runs(runs), label)
-        warehouse.replace(OUTAGES, _outages(edges), label)
+            edges = replace_once(warehouse, EDGE_RUNS, _edge_runs(runs), number)
+        warehouse.replace(OUTAGES, _outages(edges))
 
     single_runs = log.select(
         "source",
@@ -73,7 +74,7 @@ def _edge_runs(runs: DataFrame) -> DataFrame:
     return (
         lookup(runs, {_DAY: spans})
         .where(F.isnull("first_success") | ~inside)
-        .groupBy(*(name for name in EDGE_RUNS.columns if name != "runs"))
+        .groupBy(*(name for name in EDGE_RUNS.columns if name not in ("runs", MICRO_BATCH)))
         .agg(F.sum("runs").alias("runs"))
     )
 

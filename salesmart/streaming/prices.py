@@ -23,8 +23,8 @@ QUOTE_BOARD = Table(
         "date": "timestamp_ntz",
         "close": "double",
     },
-    partition=DAILY_PRICES.partition,
-    cluster_by="symbol",
+    DAILY_PRICES.partition,
+    DAILY_PRICES.cluster_by,
 )
 
 
@@ -46,8 +46,8 @@ def track_prices(
         .select(*QUOTE_BOARD.columns)
     )
 
-    def publish(updates: DataFrame, label: str) -> None:
+    def publish(updates: DataFrame, _number: int) -> None:
         swap = partial(replace_by_key, incoming=updates, key="symbol")
-        warehouse.rewrite(QUOTE_BOARD, updates, "symbol", swap, label)
+        warehouse.rewrite(QUOTE_BOARD, updates, swap)
 
     return for_each_update(warehouse, "track_prices", board, publish, every)

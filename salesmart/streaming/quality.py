@@ -6,11 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions import rules
 from salesmart.functions.numbers import percent_or_zero
-from salesmart.operators.frames import union_all
 from salesmart.operators.merge import absent_from, replace_by_key
-from salesmart.sources.tables import REPORTS, STAGING, Table
+from salesmart.sources.tables import REPORTS, Table
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.runner import STATE_ON_DISK, for_each_update
+from salesmart.streaming.runner import (
+    MICRO_BATCH,
+    STATE_ON_DISK,
+    append_once,
+    for_each_update,
+    stream_table,
+)
 
 QUALITY_SCORES = Table(
     REPORTS,
@@ -23,8 +28,8 @@ QUALITY_SCORES = Table(
         "meets_target": "boolean",
     },
 )
-REPEATED_IDS = Table(
-    STAGING, "repeated_ids", {"batch_at": "timestamp_ntz", "transaction_id": "string"}
+REPEATED_IDS = stream_table(
+    "repeated_ids", {"batch_at": "timestamp_ntz", "transaction_id": "string"}
 )
 
 # The five standard checks as (failed, checked) counters.
@@ -45,7 +50,7 @@ def track_quality(
     One aggregation holds running counts both per batch and per id. Of the ids only the repeated
     ones leave it, and they are noted in a table so that a third copy does not count again.
     """
-    key = list(REPEATED_IDS.columns)
+    key = ["batch_at", "transaction_id"]
     counts = rows.groupingSets([key, ["batch_at"]], *key).agg(
         (F.grouping("transaction_id") == 1).alias("is_batch"),
         F.count("*").alias("records"),
@@ -58,22 +63,22 @@ def track_quality(
     )
     is_repeated = F.isnotnull("transaction_id") & (F.col("records") > 1)
 
-    def publish(updates: DataFrame, label: str) -> None:
-        repeated, stored = updates.where(is_repeated), warehouse.read(QUALITY_SCORES)
-        # The scan skips the files of batches older than any in this micro-batch.
+    def publish(updates: DataFrame, number: int) -> None:
+        # The scans skip the files of batches older than any in this micro-batch.
         is_current = F.col("batch_at") >= updates.agg(F.min("batch_at")).scalar()
-        noted = warehouse.read(REPEATED_IDS).where(is_current)
-        fresh = warehouse.append(REPEATED_IDS, absent_from(repeated, noted, key), label)
-        duplicates = union_all([stored, fresh.withColumn("duplicate_ids", F.lit(1))])
+        noted = warehouse.read(REPEATED_IDS).where(is_current & (F.col(MICRO_BATCH) < number))
+        fresh = absent_from(updates.where(is_repeated), noted, key)
+        duplicates = noted.unionByName(append_once(warehouse, REPEATED_IDS, fresh, number))
         scores = _scores(updates.where("is_batch"), duplicates)
-        warehouse.replace(QUALITY_SCORES, replace_by_key(stored, scores, "batch_at"), label)
+        stored = warehouse.read(QUALITY_SCORES)
+        warehouse.replace(QUALITY_SCORES, replace_by_key(stored, scores, "batch_at"))
 
     relevant = counts.where(F.col("is_batch") | is_repeated)
     return for_each_update(warehouse, "track_quality", relevant, publish, every, STATE_ON_DISK)
 
 
 def _scores(batches: DataFrame, duplicates: DataFrame) -> DataFrame:
-    per_batch = duplicates.groupBy("batch_at").agg(F.sum("duplicate_ids").alias("duplicate_ids"))
+    per_batch = duplicates.groupBy("batch_at").agg(F.count("*").alias("duplicate_ids"))
     rates = [percent_or_zero(F.col(failed), F.col(checked)) for failed, checked in _RATES]
     score = 100 - sum(rates) / len(rates)
     return (

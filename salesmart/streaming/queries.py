@@ -49,7 +49,7 @@ def stream_load_datamart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid transaction version once, however often it was sent."""
     warehouse = _drain(spark, folder, tables.RAW_TRANSACTIONS, redeliveries.drop_redeliveries)
-    return warehouse.read(redeliveries.TRANSACTION_VERSIONS)
+    return redeliveries.transaction_versions(warehouse)
 
 
 def stream_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:

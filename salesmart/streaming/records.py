@@ -12,19 +12,18 @@ from salesmart.operators.actions import run_together
 from salesmart.operators.frames import union_all
 from salesmart.operators.scratch import cached
 from salesmart.sources.records import OK, parse_records
-from salesmart.sources.tables import STAGING, TRANSACTION_COLUMNS, TRANSACTION_RECORDS, Table
+from salesmart.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_RECORDS
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.runner import for_each_arrival
+from salesmart.streaming.runner import append_once, for_each_arrival, stream_table
 
 ACCEPTED, REJECTED, UNREADABLE = "accepted", "rejected", "unreadable"
 
-ACCEPTED_RECORDS = Table(
-    STAGING,
+ACCEPTED_RECORDS = stream_table(
     "accepted_records",
     {"record_id": "bigint", "received_at": "timestamp_ntz", **TRANSACTION_COLUMNS},
 )
-QUARANTINED_RECORDS = Table(
-    STAGING, "quarantined_records", {**TRANSACTION_RECORDS.columns, "outcome": "string"}
+QUARANTINED_RECORDS = stream_table(
+    "quarantined_records", {**TRANSACTION_RECORDS.columns, "outcome": "string"}
 )
 
 
@@ -37,12 +36,13 @@ def ingest_records(
     )
     accepted = F.col("outcome") == ACCEPTED
 
-    def route(arrived: DataFrame, label: str) -> None:
+    def route(arrived: DataFrame, number: int) -> None:
+        append = partial(append_once, warehouse, number=number)
         with cached(parse_records(arrived).withColumn("outcome", outcome)) as judged:
             run_together(
                 warehouse.spark,
-                partial(warehouse.append, ACCEPTED_RECORDS, judged.where(accepted), label),
-                partial(warehouse.append, QUARANTINED_RECORDS, judged.where(~accepted), label),
+                partial(append, ACCEPTED_RECORDS, judged.where(accepted)),
+                partial(append, QUARANTINED_RECORDS, judged.where(~accepted)),
             )
 
     return for_each_arrival(warehouse, "ingest_records", records, route, every)

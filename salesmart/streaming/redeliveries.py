@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.plans.transactions import valid_transactions
-from salesmart.sources.tables import STAGING, TRANSACTION_COLUMNS, Table
+from salesmart.sources.tables import TRANSACTION_COLUMNS
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.runner import STATE_ON_DISK, for_each_update
+from salesmart.streaming.runner import STATE_ON_DISK, append_once, for_each_update, stream_table
 
-TRANSACTION_VERSIONS = Table(STAGING, "transaction_versions", TRANSACTION_COLUMNS)
+TRANSACTION_VERSIONS = stream_table("transaction_versions", TRANSACTION_COLUMNS)
 
 
 def drop_redeliveries(
@@ -31,7 +31,12 @@ def drop_redeliveries(
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
     )
-    append = partial(warehouse.append, TRANSACTION_VERSIONS)
+    append = partial(append_once, warehouse, TRANSACTION_VERSIONS)
     return for_each_update(
         warehouse, "drop_redeliveries", first_sightings, append, every, STATE_ON_DISK
     )
+
+
+def transaction_versions(warehouse: Warehouse) -> DataFrame:
+    """Every version that has been passed on."""
+    return warehouse.read(TRANSACTION_VERSIONS).select(*TRANSACTION_COLUMNS)

@@ -1,30 +1,41 @@
 """Live daily revenue per region, in which a correction replaces the earlier amount.
 
-A streaming aggregation emits a sale's new state but not the one to take back. So the versions of
-each sale are kept in an append-only table instead, and each micro-batch moves the daily totals by
-the difference for just the ids that it brings.
+Spark's state store holds the first and the last winning version of each sale. When either changes,
+the stream emits the old pair to take back and the new pair to add, and the daily totals move by the
+difference. A micro-batch thus reads only the state of the ids that it brings.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from salesmart.functions.dates import earliness
 from salesmart.functions.rules import UNKNOWN
 from salesmart.operators.frames import one_row_each, record
-from salesmart.operators.prefilter import prefilter
-from salesmart.operators.scratch import cached
-from salesmart.plans.transactions import FIRST_AND_LAST_COLUMNS, first_and_last, fold_versions
-from salesmart.sources.tables import REPORTS, STAGING, Table
+from salesmart.plans.transactions import valid_transactions
+from salesmart.sources.tables import REPORTS, Table
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.runner import for_each_arrival
+from salesmart.streaming.runner import MICRO_BATCH, STATE_ON_DISK, for_each_update, replace_once
 
 # Decimals, so that an amount taken back leaves no residue however long the stream runs.
 DAILY_REVENUE = Table(
     REPORTS,
     "live_daily_revenue",
-    {"date": "date", "region_name": "string", "order_count": "bigint", "rev": "decimal(38, 10)"},
+    {
+        "date": "date",
+        "region_name": "string",
+        "order_count": "bigint",
+        "rev": "decimal(38, 10)",
+        MICRO_BATCH: "bigint",
+    },
 )
-SALE_VERSIONS = Table(STAGING, "live_sale_versions", FIRST_AND_LAST_COLUMNS)
+_AMOUNT = "decimal(18, 10)"
 
 
 def track_revenue(
@@ -32,46 +43,95 @@ def track_revenue(
 ) -> StreamingQuery:
     """Keep `DAILY_REVENUE` current. Rows may arrive in any order, and batches in pieces."""
 
-    def advance(arrived: DataFrame, label: str) -> None:
-        with cached(first_and_last(arrived)) as sales:
-            totals = (
-                warehouse.read(DAILY_REVENUE)
-                .unionByName(_movements(sales, warehouse.read(SALE_VERSIONS)))
-                .groupBy("date", "region_name")
-                .agg(F.sum("order_count").alias("order_count"), F.sum("rev").alias("rev"))
-                .where(F.col("order_count") > 0)
-            )
-            # The totals go first: a replay must not find its own versions among the earlier ones.
-            warehouse.replace(DAILY_REVENUE, totals, label)
-            warehouse.append(SALE_VERSIONS, sales, label)
+    def advance(movements: DataFrame, number: int) -> None:
+        totals = (
+            warehouse.read(DAILY_REVENUE)
+            .drop(MICRO_BATCH)
+            .unionByName(movements)
+            .groupBy("date", "region_name")
+            .agg(F.sum("order_count").alias("order_count"), F.sum("rev").alias("rev"))
+            .where(F.col("order_count") > 0)
+        )
+        replace_once(warehouse, DAILY_REVENUE, totals, number)
 
-    return for_each_arrival(warehouse, "track_revenue", rows, advance, every)
+    entries = one_row_each([_entry("old_first", "old_last", -1), _entry("first", "last", 1)])
+    movements = _changes(_versions(rows)).select(entries).where(F.col("region_name") != UNKNOWN)
+    return for_each_update(warehouse, "track_revenue", movements, advance, every, STATE_ON_DISK)
 
 
 def daily_revenue(warehouse: Warehouse) -> DataFrame:
     """The current totals, with revenue as a double like everywhere else."""
-    return warehouse.read(DAILY_REVENUE).withColumn("rev", F.col("rev").cast("double"))
+    totals = warehouse.read(DAILY_REVENUE).drop(MICRO_BATCH)
+    return totals.withColumn("rev", F.col("rev").cast("double"))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Each valid row as two texts, so that the greatest `first` and `last` of an id are its winners.
 
+    Their fields are separated by spaces and sort as the columns do: numbers have a fixed width, and
+    strings are in hexadecimal, with null lowest.
+    """
+
+    def sortable(time: str, sign: int) -> Column:
+        seconds = earliness(F.col(time)).cast("decimal(20, 6)")
+        return (F.lit(2 * 10**13) - sign * seconds).cast("string")
+
+    names = ("customer_id", "product_sku", "region")
+    strings = [F.coalesce(F.concat(F.lit("x"), F.hex(name)), F.lit("")) for name in names]
+    within_batch = [sortable("date", 1), *strings]
+    amount = F.lpad(F.col("revenue_usd").cast(_AMOUNT).cast("string"), 19, "0")
+    day = F.to_date("date").cast("string")
+    return valid_transactions(rows).select(
+        "transaction_id",
+        F.concat_ws(" ", sortable("batch_at", -1), *within_batch, day).alias("first"),
+        F.concat_ws(" ", sortable("batch_at", 1), *within_batch, amount).alias("last"),
+    )
 
-def _movements(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each arrived sale, a row that takes back its old amount and one that adds the new."""
-    earlier = fold_versions(prefilter(versions, sales, "transaction_id"))
-    old = earlier.withColumnsRenamed({"first": "old_first", "last": "old_last"})
-    entries = [
-        _entry(F.col("old_first"), F.col("old_last"), -1),
-        _entry(F.greatest("first", "old_first"), F.greatest("last", "old_last"), 1),
-    ]
+
+def _changes(versions: DataFrame) -> DataFrame:
+    """The old and the new winners of each id whose winners change."""
+    columns = pd.Index(["old_first", "old_last", "first", "last"])
+
+    def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reduce the copies of a hot id before the shuffle."""
+        for batch in batches:
+            by_id = pa.Table.from_batches([batch]).group_by("transaction_id", use_threads=False)
+            winners = by_id.aggregate([("first", "max"), ("last", "max")])
+            yield from winners.rename_columns({"first_max": "first", "last_max": "last"}).to_batches()
+
+    def remember(
+        _id: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        old = new = tuple(state.get) if state.exists else (None, None)
+        for arrived in arrivals:
+            _, firsts, lasts = arrived.to_numpy().T
+            new = max(new[0] or "", *firsts), max(new[1] or "", *lasts)
+        if new != old:
+            state.update(new)
+            yield pd.DataFrame(np.array([old + new], object), columns=columns, dtype=object)
+
+    winners = "first string, last string"
     return (
-        sales.join(old, "transaction_id", "left")
-        .select(one_row_each(entries))
-        .where(F.col("region_name") != UNKNOWN)
+        versions.mapInArrow(collapse, f"transaction_id string, {winners}")
+        .groupBy("transaction_id")
+        .applyInPandasWithState(
+            remember,
+            outputStructType=f"old_first string, old_last string, {winners}",
+            stateStructType=winners,
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
     )
 
 
-def _entry(first: Column, last: Column, sign: int) -> Column:
+def _entry(first: str, last: str, sign: int) -> Column:
+    def field(version: str, position: int) -> Column:
+        return F.split_part(version, F.lit(" "), F.lit(position))
+
+    region = field(first, -2)
     return record(
-        date=F.to_date(first["date"]),
-        region_name=first["region"],
+        date=field(first, -1).cast("date"),
+        region_name=F.when(region != "", F.unhex(F.substr(region, F.lit(2))).cast("string")),
         order_count=F.lit(sign),
-        rev=(sign * last["revenue_usd"]).cast("decimal(18, 10)"),
+        rev=(sign * field(last, -1).cast(_AMOUNT)).cast(_AMOUNT),
     )

@@ -5,12 +5,13 @@ from contextlib import contextmanager
 from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.files import Files
 from salesmart.operators.scratch import pin
 from salesmart.session import local_defaults
-from salesmart.sources.tables import Table
+from salesmart.sources.tables import STAGING, Partition, Table
 from salesmart.sources.warehouse import Warehouse
 
 # State with an entry per transaction outgrows any heap, so it is kept on disk.
@@ -22,8 +23,29 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Takes a micro-batch and the label to put on each warehouse write made for it.
-Writer = Callable[[DataFrame, str], object]
+# Takes a micro-batch and its number. After a crash it gets the same again, which may do no harm.
+Writer = Callable[[DataFrame, int], object]
+
+MICRO_BATCH = "micro_batch"
+
+
+def stream_table(name: str, columns: Mapping[str, str]) -> Table:
+    """A staging table for `append_once`, with a partition for each micro-batch."""
+    numbered = {**columns, MICRO_BATCH: "bigint"}
+    return Table(STAGING, name, numbered, Partition(MICRO_BATCH, MICRO_BATCH))
+
+
+def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, number: int) -> DataFrame:
+    """Add a micro-batch's rows as a partition of their own, which a replay replaces."""
+    return warehouse.replace_partitions(table, rows.withColumn(MICRO_BATCH, F.lit(number)))
+
+
+def replace_once(warehouse: Warehouse, table: Table, rows: DataFrame, number: int) -> DataFrame:
+    """Replace a table by `rows` that build on it, unless this micro-batch has already done so."""
+    stored = warehouse.read(table)
+    if stored.where(F.col(MICRO_BATCH) == number).isEmpty():
+        return warehouse.replace(table, rows.withColumn(MICRO_BATCH, F.lit(number)))
+    return stored
 
 
 def read_stream(landing: Warehouse, table: Table, max_files: int | None = None) -> DataFrame:
@@ -56,10 +78,10 @@ def for_each_update(
     `settings` apply to this query only, and only where the session has not made its own.
     """
 
-    def write_once_computed(updates: DataFrame, label: str) -> None:
+    def write_once_computed(updates: DataFrame, number: int) -> None:
         # The state advances when the updates are computed. That must happen once and in full,
         # even in a replay where `write` finds that it has nothing left to do.
-        write(pin(updates), label)
+        write(pin(updates), number)
 
     with _session_defaults(warehouse.spark, settings or {}):
         return _start(warehouse, name, aggregates, write_once_computed, every, "update")
@@ -68,14 +90,12 @@ def for_each_update(
 def _start(
     warehouse: Warehouse, name: str, rows: DataFrame, write: Writer, every: str | None, mode: str
 ) -> StreamingQuery:
-    """A replayed micro-batch has the same label, so the warehouse skips the writes it has made.
-
-    The checkpoint lies in the warehouse because the two only make sense together.
-    """
+    """The checkpoint lies in the warehouse because the two only make sense together."""
+    warehouse.recover()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: write(batch, f"{name}_{number}"))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
     )

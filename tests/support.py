@@ -5,7 +5,6 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -99,6 +98,11 @@ def read_table(folder, table):
     return pq.read_table(Path(folder) / f"{table.name}.parquet").to_pylist()
 
 
+def files_under(folder):
+    """The Parquet files at any depth."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def rows_of(frame):
     """The rows as tuples, in an order that does not depend on Spark."""
     return sorted((tuple(row) for row in frame.collect()), key=_sort_key)
@@ -147,12 +151,12 @@ def settings(spark, values):
 
 @contextmanager
 def large_table_paths(spark):
-    """Send small tables down the paths of large ones: no broadcasts, many tasks, partitions."""
+    """Send small tables down the paths of large ones: no broadcasts, and many tasks."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large), patch("salesmart.sources.warehouse.PARTITION_FROM_BYTES", 0):
+    with settings(spark, large):
         yield
 
 

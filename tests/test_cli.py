@@ -9,7 +9,7 @@ from salesmart.cli import main
 from salesmart.reports.publishing import CUBE, DATE_BOUNDS, FILTER_OPTIONS
 from salesmart.sources import tables
 from salesmart.streaming.quality import QUALITY_SCORES
-from tests.support import rows_of
+from tests.support import files_under, rows_of
 
 
 @pytest.fixture
@@ -22,7 +22,7 @@ def result_of(spark, tmp_path_factory):
     return run
 
 
-def test_two_days_in_the_life_of_a_mart(spark, tmp_path, result_of, capsys):
+def test_two_days_in_the_life_of_a_mart(spark, tmp_path, result_of):
     mart = str(tmp_path / "mart")
     landing, warehouse = ["--landing", str(tmp_path / "landing")], ["--warehouse", mart]
     checks = tmp_path / "checks.json"
@@ -52,7 +52,7 @@ def test_two_days_in_the_life_of_a_mart(spark, tmp_path, result_of, capsys):
     assert not any(stored.read(table).isEmpty() for table in (CUBE, DATE_BOUNDS, FILTER_OPTIONS))
 
     main(["compact", *warehouse])
-    assert "audit_log/00000001" in capsys.readouterr().out
+    assert len(files_under(stored.path(tables.AUDIT_LOG))) == 1
     assert stored.read(tables.AUDIT_LOG).count() == 2
 
 

@@ -1,13 +1,11 @@
 """What ingestion replaces, keeps and logs, also when a source fails."""
 
-from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart import Warehouse
 from salesmart.plans import ingestion
-from salesmart.plans.end_to_end import run_waiting
+from salesmart.plans.end_to_end import load_waiting, run_waiting, validate_waiting
 from salesmart.plans.ingestion import ingest
 from salesmart.sources import tables
 from tests.support import (
@@ -26,7 +24,11 @@ def staged_ids(warehouse):
     return [row[0] for row in rows_of(warehouse.read(tables.STAGED_TRANSACTIONS))]
 
 
-def test_each_batch_replaces_the_one_before_and_the_log_keeps_growing(warehouse, batches):
+def facts_of(warehouse):
+    return rows_of(warehouse.read(tables.FACTS).select("transaction_id", "revenue_usd"))
+
+
+def test_each_batch_replaces_the_one_before_and_is_logged_once(warehouse, batches):
     ingest(warehouse, batches(sale("a"), sale("b"), sale("c", batch_at=TUESDAY)))
     assert staged_ids(warehouse) == ["c"]
     for _ in range(2):
@@ -35,21 +37,39 @@ def test_each_batch_replaces_the_one_before_and_the_log_keeps_growing(warehouse,
     assert staged_ids(warehouse) == ["d"]
     assert rows_of(warehouse.read(tables.INGESTION_LOG)) == [
         (time, "Transactions", count, "Success")
-        for time, count in [(MONDAY, 2), (TUESDAY, 1), (WEDNESDAY, 1), (WEDNESDAY, 1)]
+        for time, count in [(MONDAY, 2), (TUESDAY, 1), (WEDNESDAY, 1)]
     ]
 
 
-def test_a_batch_that_cannot_be_staged_fails_alone(warehouse, batches):
-    landed = batches(sale("a"), sale("b", batch_at=TUESDAY), sale("bad", batch_at=WEDNESDAY))
-    units = F.when(F.col("transaction_id") == "bad", "a dozen").otherwise("1")
-    ingested = ingest(warehouse, landed.withColumn("units_sold", units))
-
-    *loaded, (time, _, records, status) = rows_of(ingested.log)
-    assert [row[2:] for row in loaded] == [(1, "Success")] * 2
-    assert (time, records) == (WEDNESDAY, 0)
+def test_a_batch_that_cannot_be_staged_holds_up_the_later_ones(warehouse, batches):
+    correction = sale("bad", revenue_usd=7.0, batch_at=WEDNESDAY)
+    landed = batches(sale("a"), sale("bad", batch_at=TUESDAY), correction)
+    units = F.when(F.day("batch_at") == TUESDAY.day, "a dozen").otherwise("1")
+    loaded, (time, _, records, status) = rows_of(
+        ingest(warehouse, landed.withColumn("units_sold", units)).log
+    )
+    assert loaded == (MONDAY, "Transactions", 1, "Success")
+    assert (time, records) == (TUESDAY, 0)
     assert status.startswith("Failed: ") and "a dozen" in status
-    assert staged_ids(warehouse) == ["b"]
-    assert rows_of(ingested.batches.select("transaction_id")) == [("a",), ("b",)]
+    assert staged_ids(warehouse) == ["a"]
+
+    assert [row[0] for row in rows_of(ingest(warehouse, landed).log)] == [TUESDAY, WEDNESDAY]
+    load_waiting(warehouse)
+    assert facts_of(warehouse) == [("a", 100.0), ("bad", 7.0)]
+
+
+def test_later_stages_take_every_waiting_batch_and_refuse_a_late_one(warehouse, batches):
+    ingest(warehouse, batches(sale("a"), sale("b")))
+    ingest(warehouse, batches(sale("a", revenue_usd=7.0, batch_at=TUESDAY)))
+    assert [validate_waiting(warehouse).count() for _ in range(2)] == [10, 0]
+    assert [row.rows_affected for row in load_waiting(warehouse).report.collect()] == [2, 2]
+
+    ingest(warehouse, batches(sale("c", batch_at=WEDNESDAY)))
+    ingest(warehouse, batches(sale("a", batch_at=MONDAY.replace(hour=12))))
+    assert staged_ids(warehouse) == ["c"]
+    (error,) = load_waiting(warehouse).errors
+    assert "2024-01-08 12:00:00 is refused" in error
+    assert facts_of(warehouse) == [("a", 7.0), ("b", 100.0), ("c", 100.0)]
 
 
 @pytest.mark.parametrize(
@@ -73,27 +93,37 @@ def test_a_damaged_source_stops_no_other(spark, warehouse, tmp_path, damaged, so
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_price_response_replaces_its_own_symbol_only(warehouse, frame):
+def test_a_price_response_replaces_its_own_symbol_once_and_only_if_newer(warehouse, frame):
     def refresh(*responses):
-        rows = [(n, MONDAY, symbol, price_body(days)) for n, (symbol, days) in enumerate(responses)]
+        rows = [(*response, price_body(days)) for *response, days in responses]
         ingest(warehouse, prices=frame(tables.PRICE_PAYLOADS, rows))
         stored = warehouse.read(tables.DAILY_PRICES)
         return rows_of(stored.selectExpr("symbol", "day(date)", "close"))
 
-    refresh(("A/B", {"2024-01-02": 1, "2024-01-03": 2}), ("C", {"2024-01-02": 3}))
-    second = [("A/B", {"2024-01-04": 4}), ("C", {"2024-01-02": "n/a"})]
-    assert refresh(*second) == refresh(*second) == [("A/B", 4, 4.0), ("C", 2, 3.0)]
-    assert rows_of(warehouse.read(ingestion.UNUSABLE_PRICE_PAYLOADS)) == [
-        (1, MONDAY, "bad date or field")
+    first = (0, MONDAY, "A/B", {"2024-01-02": 1, "2024-01-03": 2})
+    refresh(first, (1, MONDAY, "C", {"2024-01-02": 3}))
+    second = [(2, WEDNESDAY, "A/B", {"2024-01-04": 4}), (3, TUESDAY, "C", {"2024-01-02": "n/a"})]
+    stale = (4, TUESDAY, "A/B", {"2024-01-03": 9})
+    assert refresh(*second) == refresh(first, *second, stale) == [("A/B", 4, 4.0), ("C", 2, 3.0)]
+    assert warehouse.read(tables.INGESTION_LOG).count() == 4
+    assert rows_of(warehouse.read(ingestion.RECEIPTS).where("problem IS NOT NULL")) == [
+        ("Prices", TUESDAY, None, 3, "C", "bad date or field")
     ]
 
 
-def test_a_fetch_without_figures_leaves_the_staged_ones(warehouse, frame, caplog):
-    ingest(warehouse, indicators=frame(tables.INDICATOR_PAYLOADS, [(1, MONDAY, growth_body(2.5))]))
-    barren = [(2, TUESDAY, growth_body(None)), (3, TUESDAY, growth_body("withheld"))]
-    assert ingest(warehouse, indicators=frame(tables.INDICATOR_PAYLOADS, barren)).log.isEmpty()
-    assert rows_of(warehouse.read(tables.GDP_GROWTH)) == [("XAB", datetime(2023, 1, 1), 2.5)]
-    assert "unusable_indicator_payloads" in caplog.text
+def test_only_a_newer_fetch_with_figures_replaces_the_staged_ones(warehouse, frame, caplog):
+    landed = []
+
+    def refresh(*pages):
+        landed.extend((len(landed), time, growth_body(value)) for time, value in pages)
+        log = ingest(warehouse, indicators=frame(tables.INDICATOR_PAYLOADS, landed)).log
+        return log.count(), [row[2] for row in rows_of(warehouse.read(tables.GDP_GROWTH))]
+
+    assert refresh((TUESDAY, 2.5)) == (1, [2.5])
+    assert refresh((WEDNESDAY, None), (WEDNESDAY, "withheld")) == (0, [2.5])
+    assert "1 responses could not be used" in caplog.text
+    assert refresh((MONDAY, 9.0)) == (1, [2.5])
+    assert refresh((TUESDAY, 3.5)) == (1, [2.5, 3.5])
 
 
 def test_records_that_do_not_fit_are_set_aside_with_their_body(warehouse, frame):

@@ -1,8 +1,9 @@
 """The mart load: what it changes, and that repeats, splits and stops make no difference."""
 
+import re
 from datetime import date, datetime
-from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +13,23 @@ from salesmart.plans import changes, restatement
 from salesmart.plans.audit import waiting_batches
 from salesmart.plans.end_to_end import run_waiting
 from salesmart.plans.facts import pending_changes, resolve_fact_keys
-from salesmart.plans.load import LoadStopped, load_batches
+from salesmart.plans.load import LateBatch, LoadStopped, load_batches
 from salesmart.plans.queries import resume_interrupted_load
+from salesmart.reports import sharing
 from salesmart.reports.views import VIEWS
 from salesmart.sources import tables
-from tests.support import MONDAY, TUESDAY, assert_matches_sql, final_plan, rows_of, run_sql, sale
+from tests.support import (
+    MONDAY,
+    TUESDAY,
+    WEDNESDAY,
+    assert_matches_sql,
+    files_under,
+    final_plan,
+    rows_of,
+    run_sql,
+    sale,
+    settings,
+)
 
 
 def contents(warehouse):
@@ -83,31 +96,47 @@ def test_a_member_entered_twice_multiplies_no_sale(warehouse, frame, batches):
     assert rows_of(resolved.select("region_key", "customer_key")) == [(4, None)]
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_a_small_batch_finds_its_facts_without_shuffling_the_others(spark, sample, batches):
     facts = Star.open(spark, sample).facts
     known = facts.first()
     pending = pending_changes(facts, batches(sale(known.transaction_id), sale("new")))
-    assert "bit_or" in final_plan(pending)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert re.search("BroadcastHashJoin.*LeftSemi", final_plan(pending))
     assert rows_of(pending.select("is_new", "date_key")) == [
         (False, known.date_key),
         (True, 20240107),
     ]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_only_months_with_a_real_change_are_rewritten(warehouse, batches):
+def test_only_months_with_a_real_correction_are_rewritten(spark, warehouse, batches):
     sales = [sale(f"t{month}", date=datetime(2023, month, 5)) for month in (1, 2, 3)]
     load_batches(warehouse, batches(*sales))
+    folder, reader = warehouse.path(tables.FACTS), spark.newSession()
+    files_before = files_under(folder)
+    sharing.attach(reader, warehouse.root)
+
     resent, corrected = sales[0], sales[1] | {"revenue_usd": 1.0, "date": datetime(2023, 3, 9)}
-    load_batches(warehouse, batches(resent, corrected).withColumn("batch_at", F.localtimestamp()))
-    rewritten = [Path(path).name for path in warehouse.superseded() if tables.FACTS.name in path]
-    assert rewritten == ["part=202302"]
-    assert rows_of(warehouse.read(tables.FACTS).select("date_key", "revenue_usd")) == [
-        (20230105, 100.0),
-        (20230205, 1.0),
-        (20230305, 100.0),
-    ]
+    second = [resent, corrected, sales[2] | {"transaction_id": "inserted"}]
+    load_batches(warehouse, batches(*(row | {"batch_at": TUESDAY} for row in second)))
+    assert [file.parent.name for file in files_before - files_under(folder)] == ["month_key=202302"]
+
+    expected = [(1, 100.0), (2, 1.0), (3, 200.0)]
+    assert rows_of(reader.sql("SELECT month, total_revenue FROM monthly_revenue_by_region")) == expected
+    plain = f"SELECT month_key % 100, sum(revenue_usd) FROM '{folder}/*/*.parquet' GROUP BY ALL"
+    assert sorted(duckdb.sql(plain).fetchall()) == expected
+
+
+def test_an_older_batch_never_undoes_a_correction(warehouse, batches):
+    monday = [sale("a"), sale("b")]
+    load_batches(warehouse, batches(*monday, sale("a", revenue_usd=7.0, batch_at=WEDNESDAY)))
+    files = files_under(warehouse.root)
+
+    assert load_batches(warehouse, batches(*monday)).isEmpty()
+    with pytest.raises(LateBatch, match="2024-01-09"):
+        load_batches(warehouse, batches(sale("a", customer_id="new", batch_at=TUESDAY)))
+    assert files_under(warehouse.root) == files
+    facts = warehouse.read(tables.FACTS).select("transaction_id", "revenue_usd")
+    assert rows_of(facts) == [("a", 7.0), ("b", 100.0)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -121,8 +150,10 @@ def test_loading_in_several_runs_equals_loading_in_one(landing, landed, in_one_g
 def test_running_again_changes_nothing(landing, landed, in_one_go):
     warehouse = landing.branch()
     assert run_waiting(warehouse, landing).report.count() == 5
+    files = files_under(warehouse.root)
     assert run_waiting(warehouse, landing).report.isEmpty()
     assert load_batches(warehouse, landed).isEmpty()
+    assert files_under(warehouse.root) == files
     assert contents(warehouse) == in_one_go
 
 

@@ -3,20 +3,20 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, permutations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.components import connected_components
+from salesmart.operators.files import Files
 from salesmart.operators.kmeans import fit_centres, nearest_centre
 from salesmart.operators.lookup import lookup
 from salesmart.operators.median import exact_median
 from salesmart.operators.ordering import running_totals
-from salesmart.operators.overlap import overlapping_pairs
-from salesmart.operators.prefilter import prefilter
-from salesmart.operators.scratch import materialize, shared_folder
+from salesmart.operators.overlap import association_rules, overlapping_pairs
+from salesmart.operators.scratch import Scratch, materialize, shared_folder
 from salesmart.sources.tables import Table
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -55,15 +55,6 @@ def test_a_lookup_in_a_small_table_shuffles_nothing(skewed):
     assert "hashpartitioning" not in final_plan(lookup(rows, {"key": table}))
 
 
-def test_the_prefilter_keeps_every_wanted_row_and_few_others(spark):
-    table = spark.range(3_000_000).selectExpr("CAST(id AS string) AS key", "id")
-    wanted = spark.range(0, 3_000_000, 20).selectExpr("CAST(id AS string) AS key")
-    kept = prefilter(table, wanted, "key")
-    assert kept.where("id % 20 = 0").count() == 150_000
-    assert kept.count() < 151_000
-    assert prefilter(table, table, "key") is table
-
-
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("count", [0, 3, 500])
 def test_running_totals_continue_across_slices(frame, count):
@@ -89,14 +80,22 @@ def test_the_median_is_exact_however_coarse_the_sketch(frame, accuracy):
     assert dict(rows_of(medians)) == {key: statistics.median(v) for key, v in groups.items()}
 
 
-@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.0), (3, 0.0), (3, 0.25), (5, 0.0)])
-def test_overlapping_pairs_equal_brute_force(frame, min_shared, min_jaccard):
-    draw = random.Random(min_shared)
+def random_baskets(seed):
+    """Rows of basket and item, and the baskets of each item."""
+    draw = random.Random(seed)
     sizes = [60, 55, 40, 40, 35, *(draw.randint(1, 8) for _ in range(80))]
     rows = [(basket, item) for basket, n in enumerate(sizes) for item in draw.sample(range(60), n)]
     holders = defaultdict(set)
     for basket, item in rows:
         holders[item].add(basket)
+    return rows, holders
+
+
+@pytest.mark.parametrize(
+    ("min_shared", "min_jaccard"), [(2, 0.0), (2, 0.5), (3, 0.0), (3, 0.25), (5, 0.0)]
+)
+def test_overlapping_pairs_equal_brute_force(frame, min_shared, min_jaccard):
+    rows, holders = random_baskets(min_shared)
     expected = [
         (a, b, shared)
         for a, b in combinations(sorted(holders), 2)
@@ -111,6 +110,28 @@ def test_overlapping_pairs_equal_brute_force(frame, min_shared, min_jaccard):
     assert all(p.baskets_b == len(holders[p.item_b]) for p in found)
 
 
+def test_association_rules_equal_brute_force(frame, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.overlap.TILE_SIDE", 7)
+    rows, holders = random_baskets(0)
+    expected = [
+        (a, b, len(holders[a]), len(holders[b]), shared)
+        for a, b in permutations(holders, 2)
+        if (shared := len(holders[a] & holders[b])) >= max(3, len(holders[a]) / 2)
+    ]
+    assert expected
+    assert_same_rows(rows_of(association_rules(frame(CONTENTS, rows), 3, 0.5)), expected)
+
+
+def test_customers_who_buy_everything_make_no_candidates(spark):
+    """Pairing their three baskets would take 10^9 rows, for no link."""
+    items = spark.range(50_000).select(F.col("id").alias("item"))
+    own = items.select(F.explode(F.sequence(F.col("item") * 20, F.col("item") * 20 + 19)), "item")
+    everything = items.select(F.explode(F.lit([-1, -2, -3])), "item")
+    contents = materialize(own.union(everything).toDF("basket", "item"))
+    assert overlapping_pairs(contents, 3, min_jaccard=0.2).collect() == []
+    assert association_rules(contents, 3, min_confidence=0.2).collect() == []
+
+
 def test_huge_baskets_are_counted_without_being_paired(spark):
     """Pairing these twelve baskets, each of 50,000 items or more, would take 10^11 rows."""
     items = spark.range(500_000).select(F.col("id").alias("item"))
@@ -149,6 +170,20 @@ def test_kmeans_uses_every_cluster_that_it_can(frame, points, clusters):
     assert rows_of(rows.select(cluster).distinct()) == [(n,) for n in range(clusters)]
 
 
+def test_kmeans_that_does_not_settle_says_so(frame, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.kmeans.MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        fit_centres(frame(POINTS, [(0.0, 0.0), (1.0, 1.0)]), ["x", "y"], 2)
+
+
+def test_a_job_removes_its_own_scratch_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with Scratch(spark) as scratch:
+        (file, *_) = scratch.table(lasting).inputFiles()
+        scratch.release(lasting)
+    assert not Files(spark, file).exists(file) and lasting.count() == 3
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

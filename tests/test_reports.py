@@ -5,11 +5,12 @@ from datetime import date, timedelta
 import pytest
 
 from salesmart import Warehouse
-from salesmart.reports import dashboard, markets, queries, views
+from salesmart.plain_sql import statement
+from salesmart.reports import dashboard, markets, queries, sharing, views
 from salesmart.reports.insights import revenue_growth_insights
 from salesmart.reports.selection import Selection
 from salesmart.sources.tables import DAILY_PRICES
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, settings
 
 
 @pytest.mark.parametrize(
@@ -92,12 +93,19 @@ def test_views_answer_sql(spark, awkward, name):
     assert_matches_sql(spark.sql(f"SELECT * FROM {name}"), awkward, name)
 
 
+@pytest.mark.parametrize("name", sharing.VIEW_SQL)
+def test_another_engine_can_run_the_published_views(awkward, name):
+    published, defined = (run_sql(awkward, sql) for sql in (sharing.VIEW_SQL[name], statement(name)))
+    assert published[0] == defined[0]
+    assert_same_rows(published[1], defined[1])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("slices", ["5", "60"])
 def test_price_trends_are_the_same_when_a_symbol_is_split(spark, awkward, slices):
     prices = Warehouse.open(spark, awkward).read(DAILY_PRICES)
     with settings(spark, {"spark.sql.shuffle.partitions": slices}):
-        assert_matches_sql(markets.price_trends(prices, max_per_task=50), awkward, "price_trends")
+        assert_matches_sql(markets.price_trends(prices), awkward, "price_trends")
 
 
 def steady_trade():
@@ -148,6 +156,18 @@ def test_planted_opportunities_are_found_sized_and_ranked(star_of):
     assert not any(row.is_tentative for row in insights)
 
 
+def test_every_finding_is_ranked_however_many_of_its_kind_and_however_rare_its_channel(star_of):
+    sales = steady_trade()
+    for number in range(6):
+        regular = {"customer_id": f"quiet-{number}", "channel": f"Fair {number}", "region": "EMEA"}
+        sales += [regular | {"date": date(2025, 1, 5), "revenue_usd": 10_000.0 + number}] * 30
+    insights = revenue_growth_insights(star_of(*sales)).collect()
+    assert [row[:3] for row in insights if row.kind == "lapsed_customers"] == [
+        (rank, "lapsed_customers", f"Fair {6 - rank}") for rank in range(1, 7)
+    ]
+    assert "APAC / Fair 0" in {row.subject for row in insights}
+
+
 def test_a_gap_that_may_be_chance_is_tentative(star_of):
     sales = steady_trade()
     missed = [row for row in sales if row["region"] == "APAC"][:45]

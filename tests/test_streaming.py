@@ -1,5 +1,8 @@
 """Streams reach the batch result whatever the arrival order, through stops and crashes."""
 
+from contextlib import contextmanager
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,17 +11,14 @@ from salesmart.catalog import STREAMS
 from salesmart.sources import tables
 from salesmart.streaming import outages, prices, quality, records, redeliveries, revenue
 from salesmart.streaming.runner import STATE_ON_DISK, read_stream
-from tests.support import assert_matches_sql, read_table, write_file
+from tests.support import TUESDAY, assert_matches_sql, read_table, rows_of, sale, write_file
 
 # Each job's result, and the SQL that defines it.
 RESULTS = {
     "records": ("stream_ingest_records", records.hourly_outcomes),
     "quality": ("stream_quality_score", lambda w: w.read(quality.QUALITY_SCORES)),
     "load": ("stream_load_datamart", lambda w: Star(w.read).named_facts()),
-    "redeliveries": (
-        "stream_drop_redeliveries",
-        lambda w: w.read(redeliveries.TRANSACTION_VERSIONS),
-    ),
+    "redeliveries": ("stream_drop_redeliveries", redeliveries.transaction_versions),
     "revenue": ("stream_revenue_trend", revenue.daily_revenue),
     "prices": ("stream_latest_prices", lambda w: w.read(prices.QUOTE_BOARD)),
     "outages": ("stream_ingestion_outages", lambda w: w.read(outages.OUTAGES)),
@@ -32,12 +32,13 @@ class CrashingWarehouse(Warehouse):
         super().__init__(*arguments)
         self.survived = survived
 
-    def _write(self, table, *arguments, **keywords):
-        folder = super()._write(table, *arguments, **keywords)
+    @contextmanager
+    def _draft(self, table, rows):
+        with super()._draft(table, rows) as draft:
+            yield draft
         if table not in self.survived:
             self.survived.add(table)
             raise RuntimeError("machine lost")
-        return folder
 
 
 def deliveries(job, rows):
@@ -90,3 +91,14 @@ def test_many_micro_batches_in_one_run(spark, awkward, tmp_path, warehouse, job)
     name, result = RESULTS[job]
     assert_matches_sql(result(warehouse), awkward, name)
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
+def test_a_correction_touches_only_its_own_state(spark, tmp_path, warehouse):
+    table, landing = tables.RAW_TRANSACTIONS, Warehouse(spark, str(tmp_path))
+    history = [sale(f"t{number}", region="a b") for number in range(50)]
+    for number, rows in enumerate([history, [sale("t0", revenue_usd=7.0, batch_at=TUESDAY)] * 9]):
+        write_file(f"{landing.plain_path(table)}/{number}.parquet", table, rows)
+        query = revenue.track_revenue(warehouse, read_stream(landing, table))
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert rows_of(revenue.daily_revenue(warehouse)) == [(date(2024, 1, 7), "a b", 50, 4907.0)]

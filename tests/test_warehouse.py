@@ -1,4 +1,4 @@
-"""Tables are created on demand, and no write can damage what was there."""
+"""Tables are plain Parquet folders, created on demand, and no write can damage what was there."""
 
 from pathlib import Path
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from salesmart import Warehouse
 from salesmart.operators.actions import SPARK_ERRORS
-from salesmart.sources.tables import STORED_TABLES, Table
-from tests.support import assert_same_rows, rows_of, write_table
+from salesmart.operators.files import Files
+from salesmart.sources.tables import STORED_TABLES, Partition, Table
+from tests.support import assert_same_rows, files_under, rows_of, write_table
 
-NOTES = Table("area", "notes", {"id": "bigint", "text": "string"}, "id div 10", cluster_by="id")
+NOTES = Table("area", "notes", {"id": "bigint", "text": "string"}, Partition("tens", "id div 10"))
 
 
 @pytest.fixture
@@ -21,8 +22,8 @@ def notes(frame):
 def test_missing_tables_are_created_empty_with_their_schema(spark, warehouse):
     warehouse.create(*STORED_TABLES)
     for table in STORED_TABLES:
-        (folder,) = Path(warehouse.root, table.area, table.name).iterdir()
-        assert dict(spark.read.parquet(str(folder)).dtypes) == table.columns
+        plain = spark.read.parquet(warehouse.path(table))
+        assert plain.dtypes[: len(table.columns)] == list(table.columns.items())
         assert warehouse.read(table).isEmpty()
 
 
@@ -45,64 +46,64 @@ def test_the_first_append_takes_over_the_seed_and_leaves_it_alone(spark, tmp_pat
     assert rows_of(seed.read(NOTES)) == [(1, "stored")]
 
 
-def test_a_frame_read_before_a_write_keeps_its_rows(warehouse, notes):
-    warehouse.replace(NOTES, notes((1, "old")))
-    before = warehouse.read(NOTES)
+def test_a_table_is_replaced_by_rows_made_from_it_and_nothing_is_deleted(spark, warehouse, notes):
+    before = warehouse.replace(NOTES, notes((1, "old")))
     warehouse.replace(NOTES, before.withColumn("text", F.lit("new")))
-    assert rows_of(before) == [(1, "old")]
-    assert rows_of(warehouse.read(NOTES)) == [(1, "new")]
+    assert rows_of(spark.read.parquet(warehouse.path(NOTES))) == [(1, "new", 0)]
+    (kept,) = files_under(Path(warehouse.root, "_replaced"))
+    assert rows_of(spark.read.parquet(str(kept))) == [(1, "old")]
 
 
 def test_a_write_that_dies_changes_nothing_and_needs_no_clean_up(warehouse, notes):
     warehouse.replace(NOTES, notes((1, "safe")))
     with pytest.raises(SPARK_ERRORS):
         warehouse.replace(NOTES, notes((2, "x")).withColumn("text", F.raise_error("lost")))
-    write_table(Path(warehouse.root, "area/notes/00000009-replace"), NOTES, [(3, "half-written")])
+    write_table(Path(warehouse.root, "_drafts/abandoned"), NOTES, [(3, "half-written")])
     assert rows_of(warehouse.read(NOTES)) == [(1, "safe")]
     warehouse.append(NOTES, notes((4, "next")))
     assert rows_of(warehouse.read(NOTES)) == [(1, "safe"), (4, "next")]
 
 
-def test_a_labelled_write_happens_once(warehouse, notes):
-    warehouse.append(NOTES, notes((1, "a")), "job_1")
-    assert rows_of(warehouse.append(NOTES, notes((1, "replayed")), "job_1")) == [(1, "a")]
-    warehouse.append(NOTES, notes((2, "b")), "job_11")
-    assert rows_of(warehouse.read(NOTES)) == [(1, "a"), (2, "b")]
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.replace_partitions])
+def test_a_job_that_dies_between_two_moves_loses_nothing(
+    warehouse, notes, monkeypatch, write, moves_made
+):
+    warehouse.replace(NOTES, notes((1, "old")))
+    moves = iter([Files.move] * moves_made)
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(Files, "move", lambda *arguments: next(moves, None)(*arguments))
+        write(warehouse, NOTES, notes((1, "new")))
+    warehouse.recover()
+    assert rows_of(warehouse.read(NOTES)) == [(1, "new" if moves_made == 2 else "old")]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_large_table_is_rewritten_only_where_it_is_touched(warehouse, notes):
-    # Enough rows for the untouched ones of a touched partition to be split off and copied.
-    bulk = [(11 + number % 5, str(number)) for number in range(5_000)]
-    warehouse.replace(NOTES, notes((1, "other partition"), (10, "old"), (10, "older"), *bulk))
-    files_before = set(warehouse.read(NOTES).inputFiles())
-    incoming = notes((10, "new"), (25, "new partition"))
+def test_replacing_a_partition_twice_is_replacing_it_once(warehouse, notes):
+    warehouse.replace_partitions(NOTES, notes((1, "a")))
+    for _ in range(2):
+        assert rows_of(warehouse.replace_partitions(NOTES, notes((11, "b")))) == [(11, "b")]
+    assert rows_of(warehouse.read(NOTES)) == [(1, "a"), (11, "b")]
 
-    def swap(stored):
-        assert rows_of(stored) == [(10, "old"), (10, "older")]
-        return incoming
 
-    warehouse.rewrite(NOTES, incoming, "id", swap)
-    after = warehouse.read(NOTES)
-    assert_same_rows(rows_of(after), [(1, "other partition"), *rows_of(incoming), *bulk])
-    assert [Path(file).parent.name for file in files_before & set(after.inputFiles())] == ["part=0"]
-    assert [Path(folder).name for folder in warehouse.superseded()] == ["part=1"]
+def test_a_table_is_rewritten_only_where_it_is_touched(spark, warehouse, notes):
+    warehouse.replace(NOTES, notes((1, "other partition"), (10, "old"), (11, "neighbour")))
+    files_before = files_under(warehouse.path(NOTES))
+    incoming = notes((10, "new"), (25, "new partition"))
 
+    def swap(stored):
+        assert rows_of(stored) == [(10, "old"), (11, "neighbour")]
+        return stored.where("id != 10").union(incoming)
 
-def test_a_table_is_partitioned_once_it_has_grown(warehouse, notes, monkeypatch):
-    warehouse.replace(NOTES, notes((1, "a")))
-    monkeypatch.setattr("salesmart.sources.warehouse.PARTITION_FROM_BYTES", 0)
-    added = notes((25, "b"))
-    warehouse.rewrite(NOTES, added, "id", added.union)
-    folders = {Path(file).parent.name for file in warehouse.read(NOTES).inputFiles()}
-    assert folders == {"part=0", "part=2"}
-    assert rows_of(warehouse.read(NOTES)) == [(1, "a"), (25, "b")]
+    warehouse.rewrite(NOTES, incoming, swap)
+    after = rows_of(spark.read.parquet(warehouse.path(NOTES)).drop("tens"))
+    assert_same_rows(after, [(1, "other partition"), (11, "neighbour"), *rows_of(incoming)])
+    untouched = files_before & files_under(warehouse.path(NOTES))
+    assert [file.parent.name for file in untouched] == ["tens=0"]
 
 
-def test_compacting_keeps_the_rows_and_supersedes_the_pieces(warehouse, notes):
+def test_compacting_keeps_the_rows_in_fewer_files(warehouse, notes):
     for number in range(3):
         warehouse.append(NOTES, notes((number, "x")))
     warehouse.compact(NOTES)
     assert rows_of(warehouse.read(NOTES)) == [(0, "x"), (1, "x"), (2, "x")]
-    assert len(warehouse.read(NOTES).inputFiles()) == 1
-    assert len(warehouse.superseded()) == 3
+    assert len(files_under(warehouse.path(NOTES))) == 1
