@@ -1,8 +1,9 @@
 """The distinct shingle sets of a corpus, and which of them can be similar to another at all."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -176,15 +177,9 @@ def _scan_chunk(chunk: pa.RecordBatch, first_row: int, width: int, buckets: int)
 
 def _with_shared_counts(scanned: DataFrame) -> DataFrame:
     """The documents, with `n_shared` raised by the shingles that they share across chunks."""
-    elsewhere = (
-        scanned.where("bucket IS NOT NULL")
-        .select("bucket", "row", "entries")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_count_shared, "row long, n long")
-        .groupBy("row")
-        .agg(F.sum("n").alias("elsewhere"))
-    )
+    blocks = scanned.where("bucket IS NOT NULL").select("bucket", "row", "entries")
+    shared = _per_group(blocks, "bucket", _shared_entries, "row long, entries binary")
+    elsewhere = _per_group(shared, "row", _count_entries, "row long, elsewhere long")
     return (
         scanned.where("bucket IS NULL")
         .join(elsewhere, "row", "left")
@@ -193,15 +188,32 @@ def _with_shared_counts(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _count_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    all_blocks = (block for batch in batches for block in batch.to_pylist())
-    for _, bucket in groupby(all_blocks, lambda block: block["bucket"]):
-        first_rows, packed = zip(*((block["row"], block["entries"]) for block in bucket))
-        entries = np.frombuffer(b"".join(packed), _ENTRY)
-        rows = np.repeat(first_rows, [len(block) // _ENTRY.itemsize for block in packed])
-        ordered = np.sort(entries["shingle"].astype(np.int64) << 31 | np.arange(len(entries)))
-        opens = ragged.run_starts(ordered >> 31)
-        shared = ordered[~(opens & np.append(opens[1:], True))] & (2**31 - 1)
-        shared = shared[entries["row"][shared] != _SEVERAL_ROWS]
-        counted = np.unique(rows[shared] + entries["row"][shared], return_counts=True)
-        yield pa.record_batch(list(counted), ["row", "n"])
+def _per_group(
+    blocks: DataFrame, key: str, reduce: Callable[[list[dict]], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Reduce the blocks of each bucket or chunk, both of which are of bounded size."""
+
+    def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (block for batch in batches for block in batch.to_pylist())
+        return (reduce(list(group)) for _, group in groupby(in_order, itemgetter(key)))
+
+    return blocks.repartition(key).sortWithinPartitions(key).mapInArrow(reduce_partition, schema)
+
+
+def _shared_entries(bucket: list[dict]) -> pa.RecordBatch:
+    """Of each block, the rows of the entries whose shingle another block has too."""
+    entries = np.frombuffer(b"".join(block["entries"] for block in bucket), _ENTRY)
+    ordered = np.sort(entries["shingle"].astype(np.int64) << 31 | np.arange(len(entries)))
+    opens = ragged.run_starts(ordered >> 31)
+    shared = np.sort(ordered[~(opens & np.append(opens[1:], True))] & (2**31 - 1))
+    shared = shared[entries["row"][shared] != _SEVERAL_ROWS]
+    ends = np.cumsum([len(block["entries"]) // _ENTRY.itemsize for block in bucket])
+    rows = np.split(entries["row"][shared], np.searchsorted(shared, ends[:-1]))
+    first_rows = [block["row"] for block in bucket]
+    return pa.record_batch([first_rows, [own.tobytes() for own in rows]], ["row", "entries"])
+
+
+def _count_entries(chunk: list[dict]) -> pa.RecordBatch:
+    counts = np.bincount(np.frombuffer(b"".join(block["entries"] for block in chunk), _ENTRY["row"]))
+    rows = np.flatnonzero(counts)
+    return pa.record_batch([chunk[0]["row"] + rows, counts[rows]], ["row", "elsewhere"])
