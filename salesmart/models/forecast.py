@@ -19,6 +19,8 @@ from salesmart.sources.star import Star
 # The days after which a day's weight has halved: in the pattern, and in a region's level.
 PATTERN_HALF_LIFE = 3 * 365
 LEVEL_HALF_LIFE = 45
+# A longer stretch without any sale is a hole in the records, and says nothing about the calendar.
+LONGEST_CLOSURE_DAYS = 28
 # Sales teams close more deals in these last days of a quarter.
 QUARTER_END_DAYS = 6
 # Pulls each calendar effect towards none as hard as one ordinary day of data would.
@@ -67,7 +69,9 @@ def _calendar_pattern(
     design = np.array([_traits(cutoff, offset) for offset in range(1 - len(observed), days + 1)])
     known, effects = design[: len(observed)], np.zeros(design.shape[1])
     relative = observed / (observed.mean() or 1.0)
-    weighted = known.T * _weights(len(observed), PATTERN_HALF_LIFE)
+    stretch = np.cumsum(observed > 0)
+    is_recorded = (observed > 0) | (np.bincount(stretch)[stretch] <= LONGEST_CLOSURE_DAYS)
+    weighted = known.T * (is_recorded * _weights(len(observed), PATTERN_HALF_LIFE))
     for _ in range(MAX_ITERATIONS):
         expected = np.exp(known @ effects)
         curvature = weighted @ (expected[:, None] * known) + RIDGE * np.eye(len(effects))
