@@ -45,7 +45,7 @@ def with_object(rows: DataFrame, text: str, fields: str) -> DataFrame:
 
 
 def with_array(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the text of each element if the column `text` is one JSON array, else null."""
+    """Add `document`: each element as text if the column `text` is one JSON array, else null."""
     return _with_document(rows, text, "array<string>", '["%s"]', "")
 
 

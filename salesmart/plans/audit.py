@@ -1,13 +1,12 @@
 """The audit trail of mart loads, which is also the record of which batches are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import run_id
 from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
 from salesmart.operators.merge import absent_from, matching, update_matched
-from salesmart.operators.ordering import running_totals
 from salesmart.plans.transactions import valid_transactions
 from salesmart.sources.tables import AUDIT_LOG, MART, SUCCESS, Table
 from salesmart.sources.warehouse import Warehouse
@@ -30,16 +29,18 @@ def audit_entries(
     facts: DataFrame, batches: DataFrame, inserted: DataFrame, user: str = LOAD_USER
 ) -> DataFrame:
     """One entry per batch with the whole fact count after it, given the `new_ids` as `inserted`."""
-    growth = (
-        union_all([batches.select("batch_at"), inserted.select("batch_at", "transaction_id")])
+    # The stored facts count under no batch, which sorts first. The window sees one row per batch.
+    counted = [facts.select(F.lit(1).alias("n")), inserted.select("batch_at", F.lit(1).alias("n"))]
+    sizes = (
+        union_all([batches.select("batch_at"), *counted])
         .groupBy("batch_at")
-        .agg(F.count("transaction_id").alias("added"))
+        .agg(F.sum(F.count("n")).over(Window.orderBy("batch_at")).alias("rows_affected"))
     )
-    return running_totals(growth, ["batch_at"], {"added_so_far": F.col("added")}).select(
+    return sizes.where(F.isnotnull("batch_at")).select(
         run_id("ETL", F.col("batch_at")).alias("run_id"),
         F.lit(LOAD_STEP).alias("step_name"),
         F.lit(user).alias("user_name"),
-        (facts.agg(F.count("*")).scalar() + F.col("added_so_far")).alias("rows_affected"),
+        "rows_affected",
         F.lit(SUCCESS).alias("status"),
         F.col("batch_at").alias("logged_at"),
     )

@@ -90,16 +90,12 @@ def load_keyed_dimensions(
     facts: DataFrame | None = None,
 ) -> None:
     """Append the unseen members of `dimensions` under the keys from `assign_surrogate_keys`."""
-    keyed, _ = run_together(
-        warehouse.spark,
-        partial(assign_surrogate_keys, Star(warehouse.read), batches, dimensions, facts),
-        partial(warehouse.create, *(dimension.table for dimension in dimensions)),
-    )
+    keyed = assign_surrogate_keys(Star(warehouse.read), batches, dimensions, facts)
 
     def append(dimension: Dimension) -> None:
         keys = {dimension.key: F.col("surrogate_key"), dimension.natural_key: F.col("natural_key")}
         own = keyed.where(F.col("dimension") == dimension.name)
-        warehouse.append(dimension.table, own.withColumns(keys | dimension.attributes()))
+        _add_members(warehouse, dimension.table, own.withColumns(keys | dimension.attributes()))
 
     run_together(warehouse.spark, *(partial(append, dimension) for dimension in dimensions))
 
@@ -116,7 +112,7 @@ def load_dates(warehouse: Warehouse, batches: DataFrame) -> None:
             "day_of_week": day_of_week("date"),
         }
     )
-    warehouse.append(DIM_DATE, absent_from(described, warehouse.read(DIM_DATE), "date_key"))
+    _add_members(warehouse, DIM_DATE, absent_from(described, warehouse.read(DIM_DATE), "date_key"))
 
 
 def assign_surrogate_keys(
@@ -157,6 +153,14 @@ def stored_members(star: Star, dimensions: Sequence[Dimension] = KEYED_DIMENSION
     )
 
 
+def _add_members(warehouse: Warehouse, table: Table, members: DataFrame) -> None:
+    """A dimension's first write takes over its starting rows in the same job."""
+    if warehouse.exists(table):
+        warehouse.append(table, members)
+    else:
+        warehouse.replace(table, union_all([warehouse.read(table), members]))
+
+
 def _new_members(star: Star, batches: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The unseen members of all dimensions, from one scan that counts before it shuffles."""
     member = ["dimension", "natural_key"]

@@ -102,7 +102,7 @@ def run_report(warehouse: Warehouse, audited: DataFrame) -> DataFrame:
     """For each audit entry, its batch's size, the failures of each check, and the fact count."""
     logs = union_all(
         [
-            receipts(warehouse, tables.TRANSACTIONS_SOURCE).withColumnRenamed("sent_at", "batch_at"),
+            _received(warehouse),
             warehouse.read(CHECKED_BATCHES),
             audited.select(F.col("logged_at").alias("batch_at"), "rows_affected"),
         ]
@@ -119,6 +119,11 @@ def run_report(warehouse: Warehouse, audited: DataFrame) -> DataFrame:
     return report.where(F.isnotnull("fact_rows"))
 
 
+def _received(warehouse: Warehouse) -> DataFrame:
+    """One row per ingested batch: `batch_at` and its `records`."""
+    return receipts(warehouse, tables.TRANSACTIONS_SOURCE).withColumnRenamed("sent_at", "batch_at")
+
+
 def _received_except(warehouse: Warehouse, done: DataFrame) -> DataFrame | None:
     """The rows of the received batches that `done` does not list, if there are any.
 
@@ -126,9 +131,9 @@ def _received_except(warehouse: Warehouse, done: DataFrame) -> DataFrame | None:
     """
     warehouse.recover()
     done = done.select("batch_at")
-    received = receipts(warehouse, tables.TRANSACTIONS_SOURCE).select("sent_at").toDF("batch_at")
+    received = _received(warehouse)
     bounds = (bound("batch_at").cast("string") for bound in (F.min, F.max))
-    first, last = absent_from(received, done, "batch_at").agg(*bounds).first()
+    first, last = absent_from(received, done, "batch_at").coalesce(1).agg(*bounds).first()
     if first is None:
         return None
     rows = warehouse.read(tables.RECEIVED_TRANSACTIONS)

@@ -177,7 +177,8 @@ def _refresh_prices(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame)
     """Replace each symbol's rows by those of its newest usable response, if that one is new."""
     parsed = materialize(parse_price_payloads(absent_from(landed, earlier, "payload_id")))
     # Earlier responses take part without their bars, so where one is the newest nothing comes in.
-    incoming = newest_prices(union_all([parsed, earlier.withColumnRenamed("sent_at", "fetched_at")]))
+    rivals = earlier.withColumnRenamed("sent_at", "fetched_at")
+    incoming = newest_prices(union_all([parsed, rivals]))
     swap = partial(replace_by_key, incoming=incoming, key="symbol")
     warehouse.rewrite(tables.DAILY_PRICES, incoming, swap)
     seen = parsed.withColumns({"sent_at": F.col("fetched_at"), "records": F.array_size("bars")})
@@ -228,7 +229,8 @@ def _success(source: str, seen: DataFrame, loads: DataFrame) -> Ingested:
         F.col("records").cast("bigint").alias("records_loaded"),
         F.lit(tables.SUCCESS).alias("status"),
     )
-    padded = union_all([RECEIPTS.empty(seen.sparkSession), seen.withColumn("source", F.lit(source))])
+    named = seen.withColumn("source", F.lit(source))
+    padded = union_all([RECEIPTS.empty(seen.sparkSession), named])
     return Ingested(padded.select(*RECEIPTS.columns), log)
 
 

@@ -3,7 +3,8 @@ WITH runs AS (SELECT unnest([1, 2, 3]) AS run_no),
 raw AS (
     SELECT *, if(batch_at < '2025-07-02 12:00', 1, 2) AS first_run FROM raw_transactions
 ), versions AS (
-    SELECT transaction_id, revenue_usd, batch_at, if(batch_at < '2025-07-02 12:00', 1, 2) AS first_run
+    SELECT transaction_id, revenue_usd, batch_at,
+           if(batch_at < '2025-07-02 12:00', 1, 2) AS first_run
     FROM {{dedup_transactions}}
     UNION ALL
     SELECT transaction_id, revenue_usd, '-infinity'::TIMESTAMP, 0 FROM fact_transactions

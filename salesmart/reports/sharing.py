@@ -18,7 +18,12 @@ VIEW_DEFINITIONS = tables.Table(
 INVENTORY = tables.Table(
     tables.REPORTS,
     "mart_inventory",
-    {"object_name": "string", "row_count": "bigint", "revenue": "double", "repeated_keys": "bigint"},
+    {
+        "object_name": "string",
+        "row_count": "bigint",
+        "revenue": "double",
+        "repeated_keys": "bigint",
+    },
 )
 
 VIEW_SQL = {
@@ -58,7 +63,8 @@ def publish_mart(warehouse: Warehouse) -> None:
     """Make sure that the warehouse holds the star's tables itself, and store the views' SQL."""
     warehouse.create(*tables.STAR_TABLES)
     views = (record(view_name=F.lit(name), definition=F.lit(sql)) for name, sql in VIEW_SQL.items())
-    warehouse.replace(VIEW_DEFINITIONS, warehouse.spark.range(0, 1, 1, 1).select(one_row_each(views)))
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    warehouse.replace(VIEW_DEFINITIONS, one_row.select(one_row_each(views)))
 
 
 def attach(spark: SparkSession, location: str) -> None:

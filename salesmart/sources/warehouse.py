@@ -121,7 +121,7 @@ class Warehouse:
         """Add `rows` to the table in new files, and return just those as written."""
         self._take_over(table)
         with self._draft(table, rows) as draft:
-            files = self._files.glob(f"{draft}/*=*/part-*" if table.partition else f"{draft}/part-*")
+            files = self._files.glob(draft + ("/*=*/part-*" if table.partition else "/part-*"))
             names = [file.partition(f"{basename(draft)}/")[2] for file in files]
             for name in names:
                 self._files.move(f"{draft}/{name}", f"{self.path(table)}/{name}")
@@ -178,7 +178,7 @@ class Warehouse:
         self._settle(target)
 
     def _settle(self, target: str) -> None:
-        """A folder that was moved aside is kept as replaced if it has a successor, else put back."""
+        """Keep a folder that was moved aside as replaced if it has a successor, or put it back."""
         if self._files.exists(_aside(target)):
             replaced = f"{self.root}/_replaced/{basename(target)}-{uuid.uuid4().hex}"
             self._files.move(_aside(target), replaced if self._files.exists(target) else target)

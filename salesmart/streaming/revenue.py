@@ -66,7 +66,7 @@ def daily_revenue(warehouse: Warehouse) -> DataFrame:
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    """Each valid row as two texts, so that the greatest `first` and `last` of an id are its winners.
+    """Each valid row as two texts; the greatest `first` and `last` of an id are its winners.
 
     Their fields are separated by spaces and sort as the columns do: numbers have a fixed width, and
     strings are in hexadecimal, with null lowest.
@@ -97,7 +97,8 @@ def _changes(versions: DataFrame) -> DataFrame:
         for batch in batches:
             by_id = pa.Table.from_batches([batch]).group_by("transaction_id", use_threads=False)
             winners = by_id.aggregate([("first", "max"), ("last", "max")])
-            yield from winners.rename_columns({"first_max": "first", "last_max": "last"}).to_batches()
+            renamed = winners.rename_columns({"first_max": "first", "last_max": "last"})
+            yield from renamed.to_batches()
 
     def remember(
         _id: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState

@@ -121,7 +121,8 @@ def test_only_months_with_a_real_correction_are_rewritten(spark, warehouse, batc
     assert [file.parent.name for file in files_before - files_under(folder)] == ["month_key=202302"]
 
     expected = [(1, 100.0), (2, 1.0), (3, 200.0)]
-    assert rows_of(reader.sql("SELECT month, total_revenue FROM monthly_revenue_by_region")) == expected
+    view = reader.sql("SELECT month, total_revenue FROM monthly_revenue_by_region")
+    assert rows_of(view) == expected
     plain = f"SELECT month_key % 100, sum(revenue_usd) FROM '{folder}/*/*.parquet' GROUP BY ALL"
     assert sorted(duckdb.sql(plain).fetchall()) == expected
 

@@ -37,7 +37,9 @@ def test_a_report_reads_only_the_columns_it_needs(plan_of):
     assert f"ReadSchema: {columns}" in plan_of("monthly_revenue_by_region")
 
 
-@pytest.mark.parametrize(("name", "levels"), [("flatten_daily_prices", 3), ("flatten_indicator", 2)])
+@pytest.mark.parametrize(
+    ("name", "levels"), [("flatten_daily_prices", 3), ("flatten_indicator", 2)]
+)
 def test_each_level_of_a_response_is_parsed_once(plan_of, name, levels):
     assert plan_of(name).count("from_json") == levels
 

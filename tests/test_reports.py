@@ -95,7 +95,7 @@ def test_views_answer_sql(spark, awkward, name):
 
 @pytest.mark.parametrize("name", sharing.VIEW_SQL)
 def test_another_engine_can_run_the_published_views(awkward, name):
-    published, defined = (run_sql(awkward, sql) for sql in (sharing.VIEW_SQL[name], statement(name)))
+    published, defined = run_sql(awkward, sharing.VIEW_SQL[name]), run_sql(awkward, statement(name))
     assert published[0] == defined[0]
     assert_same_rows(published[1], defined[1])
 

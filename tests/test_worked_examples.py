@@ -112,7 +112,8 @@ def test_quarterly_ranks_reach_back_beyond_the_top_ten_and_tie_at_cents(mart):
 
 
 def test_growth_does_not_bridge_a_month_without_sales(mart):
-    star = mart("date revenue_usd", (date(2023, 1, 5), 10.0), (day(-40), 5.0), (day(0), 20.0), (day(31), 30.0))
+    sales = [(date(2023, 1, 5), 10.0), (day(-40), 5.0), (day(0), 20.0), (day(31), 30.0)]
+    star = mart("date revenue_usd", *sales)
     check(
         regions.regional_growth(star).where("year = 2024"),
         ("EMEA", 2024, 1, 20.0, None, 100.0, 25.0),
@@ -122,7 +123,8 @@ def test_growth_does_not_bridge_a_month_without_sales(mart):
 
 def test_a_change_in_revenue_splits_into_its_effects(mart):
     january = [("stays", day(0), 10, 100.0), ("goes", day(0), 1, 30.0)]
-    february = [("stays", day(31), 12, 144.0), ("comes", day(31), 1, 5.0), ("stays", day(31), 0, 7.0)]
+    february = [("stays", day(31), 12, 144.0), ("comes", day(31), 1, 5.0)]
+    february.append(("stays", day(31), 0, 7.0))
     star = mart("product_sku date units_sold revenue_usd", *january, *february)
     check(
         regions.explain_revenue_change(star),
@@ -139,7 +141,8 @@ def test_a_sale_at_cost_is_no_loss(mart):
 
 def test_a_price_of_exactly_four_times_the_median_is_not_odd(mart):
     prices = [1.99, 2.0, 7.0, 9.0, 32.0, 32.01]
-    flagged = products.flag_revenue_anomalies(mart("units_sold revenue_usd", *((1, p) for p in prices)))
+    star = mart("units_sold revenue_usd", *((1, price) for price in prices))
+    flagged = products.flag_revenue_anomalies(star)
     check(flagged, ("t0", "SKU-1", 1.99, 8.0, "low"), ("t5", "SKU-1", 32.01, 8.0, "high"))
 
 
@@ -177,13 +180,15 @@ def test_closes_carry_forward_up_to_the_last_quote_and_ten_days_suffice(mart, fr
     star = mart("date revenue_usd", *((day(n), 1.0 if n < 9 else 5.0) for n in range(12)))
     quotes = [("falls", 0, 3.0), ("falls", 4, 0.0), ("falls", 9, 2.0), ("flat", 0, 1.0)]
     quotes += [("flat", 9, 1.0), ("short", 1, 1.0), ("short", 9, 2.0)]
-    prices = frame(tables.DAILY_PRICES, [{"symbol": s, "date": at(n), "close": c} for s, n, c in quotes])
+    closes = [{"symbol": symbol, "date": at(n), "close": close} for symbol, n, close in quotes]
+    prices = frame(tables.DAILY_PRICES, closes)
     correlations = markets.revenue_price_correlation(star, prices)
     check(correlations, ("falls", "EMEA", 10, -1.0), ("flat", "EMEA", 10, None))
 
 
 def test_the_latest_fetch_of_a_growth_figure_counts(mart, frame):
-    years = [(date(year, 5, 1), "XAB", revenue) for year, revenue in [(2020, 1.0), (2022, 4.0), (2023, 5.0)]]
+    revenues = {2020: 1.0, 2022: 4.0, 2023: 5.0}
+    years = [(date(year, 5, 1), "XAB", revenue) for year, revenue in revenues.items()]
     fetches = [(1, TUESDAY, growth_body(2.5)), (2, MONDAY, growth_body(9.0))]
     figures = flatten_indicator(frame(tables.INDICATOR_PAYLOADS, fetches))
     report = markets.revenue_vs_gdp_growth(mart("date country revenue_usd", *years), figures)
@@ -196,7 +201,7 @@ def test_the_latest_fetch_of_a_growth_figure_counts(mart, frame):
 
 
 def test_only_different_valid_versions_conflict(batches):
-    rows = [sale("copy"), sale("copy"), sale("two"), sale("two", units_sold=None), sale(None), sale(None)]
+    rows = [*map(sale, ["copy", "copy", None, None, "two"]), sale("two", units_sold=None)]
     rows += [sale("nan", revenue_usd=value) for value in (None, float("nan"), 1.0)]
     check(
         deliveries.duplicate_id_report(batches(*rows, sale("copy", batch_at=TUESDAY))),
@@ -209,7 +214,8 @@ def test_only_different_valid_versions_conflict(batches):
 def test_a_row_with_several_faults_is_rejected_once(batches):
     rows = [sale(revenue_usd=value) for value in (0.0, 0.01, 999_999.99, 1e6)]
     rows.append(sale(None, date=None, revenue_usd=float("nan")))
-    check(deliveries.rejections_by_origin(batches(*rows)), ("Direct", "REP-1", 5, 1, 1, 1, 2, 3, 60.0))
+    report = deliveries.rejections_by_origin(batches(*rows))
+    check(report, ("Direct", "REP-1", 5, 1, 1, 1, 2, 3, 60.0))
 
 
 def test_every_row_is_accounted_for_and_thirty_days_is_not_late(star_of, batches):
@@ -222,7 +228,8 @@ def test_every_row_is_accounted_for_and_thirty_days_is_not_late(star_of, batches
 
 def test_a_check_degrades_beyond_twice_the_rate_of_seven_days(frame):
     failures = [(0, 10), (7, 20), (8, 41), (16, 99)]
-    log = frame(tables.VALIDATION_LOG, [("r", "c", 100, n, 0.0, at(offset)) for offset, n in failures])
+    runs = [("r", "c", 100, failed, 0.0, at(offset)) for offset, failed in failures]
+    log = frame(tables.VALIDATION_LOG, runs)
     check(
         operations.quality_trend(log).select("day", "prior_rate", "degraded"),
         (day(0), None, False),
@@ -262,7 +269,9 @@ def test_only_stored_closes_that_change_are_restated(frame):
     body = price_body({str(day(n)): close for n, close in enumerate([1, 3, 4, 5])})
     fetches = [(1, TUESDAY, "X", body), (2, MONDAY, "X", price_body({str(day(0)): 9}))]
     check(
-        deliveries.restated_prices(frame(tables.DAILY_PRICES, closes), frame(tables.PRICE_PAYLOADS, fetches)),
+        deliveries.restated_prices(
+            frame(tables.DAILY_PRICES, closes), frame(tables.PRICE_PAYLOADS, fetches)
+        ),
         ("X", at(1), 2.0, 3.0, 50.0),
         ("X", at(2), None, 4.0, None),
     )
