@@ -17,7 +17,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # For elements whose end tag is optional: the start tags that imply it.
 IMPLIED_ENDS = {
@@ -34,11 +36,12 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav select svg template video".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
+    sponsored subscribe widget""".split()
 )
+PAGE_HEADERS = ("header", "site-header", "topbar")
 # Words that make a class describe a layout or a subject, as in "has-sidebar" or "tag-cookies".
 DESCRIPTIVE_WORDS = frozenset("category has layout no tag with without".split())
 
@@ -57,11 +60,13 @@ class Block(NamedTuple):
     text: str
     in_article: bool
     mostly_links: bool
+    is_title: bool
 
 
 class Subtree(NamedTuple):
     """An element: a hash of its tag, text and structure, and the range of blocks that it holds."""
 
+    tag: str
     digest: int
     start: int
     stop: int
@@ -124,7 +129,9 @@ class _Page:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._in_article, 3 * self._link_chars > 2 * len(text)))
+            mostly_links = 3 * self._link_chars > 2 * len(text)
+            is_title = self._open[-1].tag == "h1"
+            self.blocks.append(Block(text, self._in_article, mostly_links, is_title))
             self._open[-1].parts.append(text)
         self._pieces, self._link_chars, self._in_link, self._in_article = [], 0, False, False
 
@@ -150,7 +157,7 @@ class _Page:
             self._open_count[closed] -= 1
             if element.parts and self._open:
                 digest = xxh3_64_intdigest("\0".join([closed, *element.parts]).encode()) >> 1
-                self.subtrees.append(Subtree(digest, element.start, len(self.blocks)))
+                self.subtrees.append(Subtree(closed, digest, element.start, len(self.blocks)))
                 self._open[-1].parts.append(f"<{digest}>")
 
 
@@ -158,12 +165,14 @@ def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element declares itself furniture, and whether it declares itself the article."""
     is_furniture = tag in FURNITURE_TAGS or tag == "header" and not in_article
     is_article = tag in ("article", "main")
-    if attributes and tag not in ("html", "body", "main"):
-        named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        is_article |= named.get("role") == "main" or named.get("itemprop") == "articlebody"
-        is_furniture |= "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
-        for name in " ".join(named.get(key, "") for key in ("class", "id", "role")).split():
-            words = set(re.findall("[a-z]+", name))
-            if not words & DESCRIPTIVE_WORDS:
-                is_furniture |= bool(words & FURNITURE_WORDS) or name == "header" and not in_article
+    if not attributes or tag in ("html", "body", "main"):
+        return is_furniture, is_article
+    named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    is_article |= named.get("role") == "main" or named.get("itemprop") == "articlebody"
+    is_furniture |= "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
+    for name in " ".join(named.get(key, "") for key in ("class", "id", "role")).split():
+        # An article may be a "comment", but "comments-open" only says something about it.
+        words = {name} if is_article else set(re.findall("[a-z]+", name))
+        if not words & DESCRIPTIVE_WORDS:
+            is_furniture |= bool(words & FURNITURE_WORDS) or name in PAGE_HEADERS and not in_article
     return is_furniture, is_article

@@ -16,10 +16,13 @@ from xxhash import xxh3_64_intdigest
 
 from salesmart.llm import ragged
 from salesmart.llm.columns import text_of
-from salesmart.llm.extraction.markup import Block, parse
+from salesmart.llm.extraction.markup import Block, Subtree, parse
 from salesmart.operators.lookup import lookup
 from salesmart.operators.scratch import Scratch, materialize
 
+# The least share of a page's own text that makes the box around its title the article.
+_ARTICLE_SHARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -50,7 +53,7 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
     def hash_pages(htmls: pa.Array) -> list[pa.Array]:
         contents, digests = [], []
         for blocks, subtrees in map(parse, htmls.to_pylist()):
-            contents.append(xxh3_64_intdigest(_main_text(blocks).encode()) >> 1)
+            contents.append(xxh3_64_intdigest(_main_text(blocks, subtrees, {}).encode()) >> 1)
             digests.append(list({subtree.digest for subtree in subtrees}))
         return [pa.array(contents, pa.int64()), pa.array(digests, pa.list_(pa.int64()))]
 
@@ -66,8 +69,9 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
             .agg(F.min(F.array_sort("digests")).alias("digests"))
         )
         sizes = scratch.table(distinct.groupBy("host").agg(F.count("*").alias("pages")))
-        counts = distinct.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest")
-        repeated = scratch.table(counts.count().where(F.col("count") >= recurrence.min_pages))
+        subtrees = distinct.select("host", F.explode("digests").alias("digest"))
+        counts = subtrees.groupBy("host", "digest").count()
+        repeated = scratch.table(counts.where(F.col("count") >= recurrence.min_pages))
         entry = F.struct("digest", recurs(recurrence.article_pages, recurrence.article_share))
         return materialize(
             lookup(repeated, {"host": sizes}, "inner")
@@ -82,15 +86,16 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     The text is the page's blocks in order, one to a line, with character references decoded and
     white space collapsed. The host's template goes, and so does what the markup marks as furniture.
-    If an article is marked, only it remains; if not, blocks that are mostly links go too. Null
-    `html` gives the empty text. A page without a host has no template. Other columns are ignored.
+    If an article is marked, only it remains. If not, blocks that are mostly links go too, and what
+    lies outside the title's container. Null `html` gives the empty text, a page without a host has
+    no template, other columns are ignored, and no pages give no rows.
     """
 
     def extract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in ragged.chunks(batches):
             both = zip(chunk["html"].to_pylist(), chunk["template"].to_pylist())
-            texts = [_main_text(_without(html, dict(template or ()))) for html, template in both]
-            yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            texts = [_main_text(*parse(html), dict(template or ())) for html, template in both]
+            yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     hosted = pages.select("page_id", "url", _host(), "html")
     return (
@@ -106,9 +111,19 @@ def _host() -> Column:
     return F.regexp_extract(F.lower(text_of("url")), pattern, 1).alias("host")
 
 
-def _without(html: str, template: dict[int, bool]) -> list[Block]:
-    """The page's blocks that lie in no subtree of the template."""
-    blocks, subtrees = parse(html)
+def _main_text(blocks: list[Block], subtrees: list[Subtree], template: dict[int, bool]) -> str:
+    own = list(zip(blocks, _own_texts(blocks, subtrees, template)))
+    texts = [text for block, text in own if block.in_article]
+    if not any(texts):
+        texts = ["" if block.mostly_links else text for block, text in own]
+        texts = texts[_title_container(blocks, subtrees, texts)]
+    return "\n".join(filter(None, texts))
+
+
+def _own_texts(
+    blocks: list[Block], subtrees: list[Subtree], template: dict[int, bool]
+) -> list[str]:
+    """The text of each block, or nothing where it lies in a subtree of the template."""
     # Per block, by how much the number of deleted subtrees around it changes there.
     changes = {in_article: [0] * (len(blocks) + 1) for in_article in (False, True)}
     for subtree in subtrees:
@@ -117,9 +132,20 @@ def _without(html: str, template: dict[int, bool]) -> list[Block]:
                 changes[in_article][subtree.start] += 1
                 changes[in_article][subtree.stop] -= 1
     depths = zip(accumulate(changes[False]), accumulate(changes[True]))
-    return [block for block, deleted in zip(blocks, depths) if not deleted[block.in_article]]
+    return ["" if depth[block.in_article] else block.text for block, depth in zip(blocks, depths)]
 
 
-def _main_text(blocks: list[Block]) -> str:
-    article = [block.text for block in blocks if block.in_article]
-    return "\n".join(article or [block.text for block in blocks if not block.mostly_links])
+def _title_container(blocks: list[Block], subtrees: list[Subtree], texts: list[str]) -> slice:
+    """The smallest box around the page's one title that holds a good part of the other `texts`.
+
+    What differs from page to page and still is no article, such as comments, lies outside it.
+    """
+    titles = [at for at, block in enumerate(blocks) if block.is_title and texts[at]]
+    if len(titles) == 1:
+        (title,) = titles
+        before = [0, *accumulate(len(text) * (at != title) for at, text in enumerate(texts))]
+        for tag, _, start, stop in subtrees:
+            holds_enough = before[stop] - before[start] >= _ARTICLE_SHARE * before[-1]
+            if tag in ("div", "td") and start <= title < stop and holds_enough:
+                return slice(start, stop)
+    return slice(None)

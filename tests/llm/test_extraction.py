@@ -48,7 +48,7 @@ def test_only_what_recurs_on_most_pages_of_the_same_host_goes(pages, as_if_large
 def test_odd_markup(pages):
     furniture = (
         "<header>top</header><nav>menu</nav><aside>side</aside><form><p>sign up</form>"
-        '<div class="cookie-notice">yum</div><section id=comments><article>first!</article></section>'
+        '<div class="cookie-notice">yum</div><section id=comments><article>me!</article></section>'
         '<p hidden>unseen</p><p style="display: none">unseen</p><footer>end</footer>'
     )
     cases = {
@@ -56,12 +56,15 @@ def test_odd_markup(pages):
         "": "",
         "no markup, 1 < 2": "no markup, 1 < 2",
         f'<body class="sidebar"><div class="has-sidebar">{furniture}<p>kept': "kept",
-        f"<p>outside<article><header><h1>Title</h1></header>text</article>{furniture}": "Title\ntext",
-        "<title>a<b</title><SCRIPT>x='</p><p>no'</ScRiPt ><style>p{}</style><!-- <p>no -->yes": "yes",
-        "<p title='a>b'> &lt;i&gt; &amp;amp;\n\t&#233;&nbsp;wo<b>rd</b> <p> </p>": "<i> &amp; é word",
+        f"<p>out<article><header><h1>Title</h1></header>text</article>{furniture}": "Title\ntext",
+        "<title>a<b</title><SCRIPT>x='</p><p>no'</ScRiPt ><style>p{}</style><!-- <p>no -->y": "y",
+        "<p title='a>b'> &lt;i&gt; &amp;amp;\n\t&#233;&nbsp;o<b>k</b> <p> </p>": "<i> &amp; é ok",
         "<ul><li>a<li>b</ul></div>c<br>d<table><tr><td>e<td>f</table>": "a\nb\nc\nd\ne\nf",
         '<p>a <span class="ad">b <span>c</span> d</span> e<p class="ad">f<p>g': "a e\ng",
         '<div><a href="/">Home</a> <a>Shop</a></div><p>see <a>this</a> page': "see this page",
+        '<article class="post comments-open">a<article class="comment">b</article></article>': "a",
+        "<div><div><h1>Title</h1></div><p>The story</div><div><p>I agree</div>": "Title\nThe story",
+        "<div><h1>Title</h1>by me</div><div>The whole story</div>": "Title\nby me\nThe whole story",
         "kept<script>never closed": "kept",
         'kept<a href="cut': "kept",
         "<div>" * 20_000 + "deep": "deep",
