@@ -74,8 +74,8 @@ def train(docs: DataFrame, labels: DataFrame, learner: Learner) -> Classifier:
             bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
             return [ragged.as_lists(columns.astype(np.int16), bounds)]
 
-        matrix = ragged.measure_texts(sample, features, "features array<short>", ["doc_id", "label"])
-        matrix = matrix.toArrow().sort_by("doc_id")
+        schema, keep = "features array<short>", ["doc_id", "label"]
+        matrix = ragged.measure_texts(sample, features, schema, keep).toArrow().sort_by("doc_id")
 
     # One more feature, which every row has, carries the bias.
     rows = [np.append(row.values.to_numpy(), np.int16(len(slots))) for row in matrix["features"]]
@@ -88,7 +88,8 @@ def train(docs: DataFrame, labels: DataFrame, learner: Learner) -> Classifier:
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """One row per input row, repeated ones too: `doc_id`, and the probability `score` of label 1.
 
-    Only the text counts, all of it. A null text scores as the empty one does.
+    Only the text counts, all of it however long. A null text scores as the empty one does, and an
+    empty table gives no rows.
     """
 
     def probabilities(texts: pa.Array) -> list[np.ndarray]:
@@ -174,7 +175,9 @@ def _log_count_ratios(sample: DataFrame, learner: Learner) -> tuple[np.ndarray,
     return chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-def _indicators(texts: pa.Array, ngrams: Ngrams, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _indicators(
+    texts: pa.Array, ngrams: Ngrams, slots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Which text has which of `slots`, as the rows and columns of a sparse matrix."""
     wanted = np.zeros(SLOTS, bool)
     wanted[slots] = True

@@ -66,8 +66,9 @@ def find_overlaps(
     `item_id`, `first_token` counted from 0, and `n_tokens`.
 
     `benchmark` has `item_id` and `text`. It is counted, and broadcast in blocks of about
-    `block_tokens` tokens, each of which takes one pass over the documents. Null and empty texts
-    overlap nothing, repeated rows of either table count once, and other columns are ignored.
+    `block_tokens` tokens, each of which takes one pass over the documents. Texts are searched
+    whole. Null and empty ones overlap nothing, repeated rows of either table count once, other
+    columns are ignored, and if either table is empty so is the result.
     """
     items = materialize(_item_contexts(benchmark, seeds))
     blocks = max(ceil(items.count() / block_tokens), 1)

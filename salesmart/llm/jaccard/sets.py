@@ -214,6 +214,7 @@ def _shared_entries(bucket: list[dict]) -> pa.RecordBatch:
 
 
 def _count_entries(chunk: list[dict]) -> pa.RecordBatch:
-    counts = np.bincount(np.frombuffer(b"".join(block["entries"] for block in chunk), _ENTRY["row"]))
+    packed = b"".join(block["entries"] for block in chunk)
+    counts = np.bincount(np.frombuffer(packed, _ENTRY["row"]))
     rows = np.flatnonzero(counts)
     return pa.record_batch([chunk[0]["row"] + rows, counts[rows]], ["row", "elsewhere"])

@@ -90,7 +90,8 @@ def build_ledger(docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) ->
     - `n_letter_words`: words with an ASCII letter or any character beyond ASCII.
     - `n_stutters`: words equal to the word before. `n_capitals`, `n_digits`: A-Z and 0-9.
 
-    A null or blank text measures zero throughout and fails `too_short`.
+    A null or blank text measures zero throughout and fails `too_short`. Texts are measured whole,
+    a value on a threshold passes, other columns are ignored, and an empty table gives no rows.
     """
     schema = ", ".join(f"{name} long" for name in MEASUREMENTS)
     bits = (F.expr(fails).cast("long") * BITS[rule] for rule, fails in RULES.items())

@@ -117,3 +117,17 @@ def _classify(
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+QUERIES = (
+    archive_pages,
+    main_texts,
+    quality_verdicts,
+    quality_scores,
+    toxicity_scores,
+    near_duplicate_groups,
+    benchmark_contamination,
+    secret_findings,
+    token_lengths,
+    source_mix,
+)

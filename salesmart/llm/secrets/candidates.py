@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # The characters kept on either side of a candidate as its neighbouring words.
 CONTEXT_CHARS = 48
 
-_PRIVATE_KEY = r"-----BEGIN[A-Z ]* PRIVATE KEY[A-Z ]*-----[\w\s+/=:,.\\]++(?:-(?!-)[\w\s+/=:,.\\]++)*+"
+_KEY_BODY = r"[\w\s+/=:,.\\]++"
+_PRIVATE_KEY = rf"-----BEGIN[A-Z ]* PRIVATE KEY[A-Z ]*-----{_KEY_BODY}(?:-(?!-){_KEY_BODY})*+"
 _KEY_END = r"-----END[A-Z ]*-----"
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{6,}+(?=@)"
 _QUOTED_VALUE = r"""(?<=["'])(?<=[=:]\s?["'])[^\s"']{8,}+(?=["'])(?<!://\S{0,256})"""
@@ -50,8 +51,8 @@ SETTINGS_WORDS = "cfg conf config credentials env ini properties secrets setting
 GENERATED_WORDS = "checksums lock log manifest map min sum".split()
 # How the tokens of well-known services begin.
 ISSUER_PREFIXES = """
-AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ sk- sk_live_ xoxb- xoxp-
------BEGIN
+AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ sk- sk_live_ xoxb-
+xoxp- -----BEGIN
 """.split()
 
 
@@ -64,6 +65,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
     line_before = F.lower(F.substring_index(before, "\n", -1))
     line_after = F.lower(F.substring_index(after, "\n", 1))
     dictionary = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    uncovered = F.regexp_replace(F.lower(value), dictionary, "")
 
     def share(text: Column, pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / length
@@ -79,7 +81,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
         "capitals": share(classes, "A"),
         "symbols": share(classes, "[^aA0]"),
         "issuer_prefix": value.rlike(f"^(?:{'|'.join(ISSUER_PREFIXES)})"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / length,
+        "dictionary_coverage": 1 - F.length(uncovered) / length,
         "named_as_credential": line_before.rlike(
             rf"(?:{'|'.join(CREDENTIAL_WORDS)})(?: is)?\W*$|://[^\s/]*:$"
         ),

@@ -44,17 +44,23 @@ _AFTER = ['"', '"\n', "", " and so on", "@db.example.com/main", "'  # for the te
 
 _ANY_PATH = ["", "", "web", "notes.txt", "src/client.py", "config/settings.yml", "README.md"]
 _SECRET_PATHS = [*_ANY_PATH, ".env", "deploy/credentials.ini", "tests/client.py"]
-_HARMLESS_PATHS = [*_ANY_PATH, "tests/fixtures/user.json", "docs/tutorial.md", "yarn.lock", "go.sum"]
+_HARMLESS_PATHS = [
+    *_ANY_PATH,
+    "tests/fixtures/user.json",
+    "docs/tutorial.md",
+    "yarn.lock",
+    "go.sum",
+]
 
 
 def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """`value`, `before`, `after`, `path` and `is_secret` of `count` findings, the same every time."""
+    """`value`, `before`, `after`, `path` and `is_secret` of `count` findings, always the same."""
 
     def draw(purpose: str, choices: int, *also: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(purpose), "id", *also), F.lit(choices)).cast("int")
 
-    def pick(purpose: str, options: list[str]) -> Column:
-        return F.get(F.split(F.lit("\t".join(options)), "\t"), draw(purpose, len(options)))
+    def pick(purpose: str, options: list[str], *also: Column) -> Column:
+        return F.get(F.split(F.lit("\t".join(options)), "\t"), draw(purpose, len(options), *also))
 
     def random(alphabet: str, shortest: int, longest: int) -> Column:
         places = F.sequence(F.lit(1), shortest + draw("length", longest - shortest + 1))
@@ -65,7 +71,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
 
     words = F.transform(
         F.sequence(F.lit(0), 1 + draw("words", 4)),
-        lambda n: F.get(F.split(F.lit(" ".join(DICTIONARY)), " "), draw("word", len(DICTIONARY), n)),
+        lambda n: pick("word", DICTIONARY, n),
     )
     parts = spark.range(0, count, 1, 1).withColumns(
         {
@@ -85,6 +91,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     uuid = F.regexp_replace(F.md5("hex"), "(.{8})(.{4})(.{4})(.{4})(.+)", "$1-$2-$3-$4-$5")
     ambiguous = [*map(F.col, ("hex", "base62", "base64", "password")), F.upper("hex"), uuid]
     issued = [F.concat("issuer", body) for body in ("base62", "base64", "capitals")]
+    plain = [F.col("number"), F.col("prose"), F.upper("prose")]
     look_alikes = [
         F.concat("issuer", F.repeat(pick("filler", ["x", "X", "0", "*"]), 16 + draw("fill", 24))),
         F.repeat(pick("filler", ["x", "X", "0", "*"]), 8 + draw("fill", 32)),
@@ -97,7 +104,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         *((value, anywhere, True) for value in issued),
         *((value, harmless, False) for value in ambiguous),
         *((value, anywhere, False) for value in look_alikes),
-        *((value, harmless, False) for value in (F.col("number"), F.col("prose"), F.upper("prose"))),
+        *((value, harmless, False) for value in plain),
     ]
     findings = [
         F.struct(

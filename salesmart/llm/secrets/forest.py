@@ -59,6 +59,7 @@ def _as_sql(nodes: dict[tuple[int, int], Row], tree: int, number: int, names: li
     node = nodes[tree, number]
     if node.leftChild < 0:
         return f"{node.impurityStats[1] / sum(node.impurityStats)!r}D"
-    left, right = (_as_sql(nodes, tree, child, names) for child in (node.leftChild, node.rightChild))
+    left = _as_sql(nodes, tree, node.leftChild, names)
+    right = _as_sql(nodes, tree, node.rightChild, names)
     (threshold,) = node.split.leftCategoriesOrThreshold
     return f"IF(x.{names[node.split.featureIndex]} <= {threshold!r}D, {left}, {right})"

@@ -20,12 +20,12 @@ def scan_secrets(
 
     `path` names a column that says where a document is from; a null there counts as empty. A null
     or empty text has no candidates. Repeated rows are reported once, a score equal to `threshold`
-    is a secret, and other columns are ignored.
+    is a secret, other columns are ignored, and an empty table gives no rows.
     """
     scored = _scored(docs, [F.col("doc_id"), document_key().alias("key")], forest, path)
     found = F.posexplode(F.arrays_zip("candidates", "scores")).alias("number", "found")
     candidates = scored.select("doc_id", "key", "path", found).select(
-        "doc_id", "key", "path", "number", "found.candidates.*", F.col("found.scores").alias("score")
+        "doc_id", "key", "path", "number", "found.candidates.*", F.expr("found.scores AS score")
     )
     so_far = Window.partitionBy("key", "path").orderBy("number")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
@@ -66,7 +66,10 @@ def _scored(docs: DataFrame, keep: list[Column], forest: Forest, path: str | Non
     def candidate(value: Column, n: Column) -> Column:
         before, after, size = F.get("gaps", n), F.get("gaps", n + 1), F.lit(CONTEXT_CHARS)
         return record(
-            value=value, before=F.right(before, size), after=F.left(after, size), gap=F.length(before)
+            value=value,
+            before=F.right(before, size),
+            after=F.left(after, size),
+            gap=F.length(before),
         )
 
     def describe(found: Column) -> Column:

@@ -49,7 +49,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     if not _is_plain_byte_bpe(spec):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     ids = spec["model"]["vocab"]
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    listed = spec["model"]["merges"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
     pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
     order = np.argsort(pairs)
     return Vocabulary(
@@ -66,7 +67,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per input row, repeated ones too: `doc_id`, `n_bytes` in UTF-8, and `n_tokens`.
 
     Nothing is added, padded or cut off, however long the text. A special token's string inside a
-    text is one token. A null or empty text has no bytes and no tokens. Other columns are ignored.
+    text is one token. A null or empty text has no bytes and no tokens. Other columns are ignored,
+    and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 

@@ -32,14 +32,15 @@ def write_warc(
     The payload is `html` in UTF-8, empty if null. Among equal payloads of `MIN_REVISIT_BYTES` or
     more, the row with the smallest `page_id` is a response and the others revisit it. Rows that tie
     for the smallest id are all responses, and a null id counts as the largest. A null `url` is
-    written as about:blank, and other columns are ignored.
+    written as about:blank, other columns are ignored, and no pages leave the folder empty.
 
     Each task writes one archive under a hidden name and renames it when it is complete, so that a
     retried task replaces its earlier attempt.
     """
-    if Files(pages.sparkSession, folder).exists(folder):
+    files = Files(pages.sparkSession, folder)
+    if files.exists(folder):
         raise FileExistsError(folder)
-    system, directory = locate(folder)
+    system, directory = locate(files.qualified(folder))
     system.create_dir(directory)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,8 @@ def _record(date: str) -> Column:
 
     def record_id(page_id: str) -> Column:
         name = F.md5(F.concat_ws(":", "digest", F.col(page_id).cast("string")))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        parts = "(.{8})(.{4}).(.{3}).(.{3})(.+)"
+        return F.regexp_replace(name, parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     revisits = F.isnotnull("original_id") & ~F.col("original_id").eqNullSafe(F.col("page_id"))
     blank_line = F.lit("\r\n\r\n")

@@ -6,9 +6,7 @@ from pyarrow import fs
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path within that file system."""
+    """The file system of a full path as Spark spells it, and the path within that file system."""
     scheme, colon, rest = path.partition(":/")
-    if not colon:
-        return fs.LocalFileSystem(), path
     scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
     return fs.FileSystem.from_uri(scheme + colon + quote(rest, safe="/:@"))

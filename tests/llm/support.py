@@ -8,21 +8,21 @@ from salesmart.sources.tables import Table
 DOCUMENTS = Table(
     "",
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    dict(doc_id="bigint", text="string", lang="string", source="string", n_chars="bigint"),
 )
 PAGES = Table("", "pages", {"page_id": "bigint", "url": "string", "html": "string"})
 BENCHMARK = Table("", "benchmark", {"item_id": "bigint", "text": "string"})
 LABELS = Table("", "labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 
 # Names that the operators use for columns of their own.
-CLASHING = "key Key_ score size row count document failures n_words tokens seed host payload".split()
+CLASHING = "key Key_ score size row count document failures n_words tokens host payload".split()
 
 ODD_TEXTS = [
     None,
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "İstanbul ÉCOLE Straße 😀 日本語 no break\x00nul\x85\x1c",
+    "İstanbul ÉCOLE Straße 😀 日本語\xa0no\u2003break\x00nul\x85\x1c",
     "a\n\na\n a\na\r\na\r\n#*$%&|<>",
 ]
 

@@ -30,9 +30,11 @@ def test_both_classes_are_recognised_in_held_out_rows(
     scores = query(spark, large_sample).toPandas()
     assert len(scores) == len(pd.read_parquet(f"{large_sample}/documents.parquet"))
     assert scores.held_out.equals(scores.doc_id.map(is_held_out))
-    assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= threshold)).all()
+    assert scores.score.between(0, 1).all()
+    assert (scores.predicted == (scores.score >= threshold)).all()
     held_out = scores[scores.held_out].merge(pd.read_parquet(f"{large_sample}/labels.parquet"))
-    assert (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().min() >= least_recall
+    recalls = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean()
+    assert recalls.min() >= least_recall
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
@@ -67,7 +69,9 @@ def test_odd_rows_in_training_and_scoring(documents, frame, learner):
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
-def test_without_both_classes_every_text_gets_the_smoothed_share(documents, frame, labels, expected):
+def test_without_both_classes_every_text_gets_the_smoothed_share(
+    documents, frame, labels, expected
+):
     docs = documents(["a", "b c"])
     classifier = train(docs, frame(LABELS, labels).withColumnRenamed("quality", "label"), QUALITY)
     assert [row.score for row in score(docs, classifier).collect()] == pytest.approx([expected] * 2)

@@ -24,7 +24,7 @@ def stretches(text, item):
 @pytest.mark.parametrize("block_tokens", [10_000, 60])
 def test_overlaps_equal_brute_force(documents, frame, block_tokens):
     draw = random.Random(0)
-    items = [prose(0, 40), prose(1, 13), prose(2, 12), prose(3, 8), prose(4, 7), "la " * 15, None, ""]
+    items = [*map(prose, range(5), [40, 13, 12, 8, 7]), "la " * 15, None, ""]
     items.append(" ".join(draw.choices("ab", k=20)))
     texts = [*ODD_TEXTS, *items, "la " * 40, items[0].upper().replace(" ", ",\n")]
     texts += [edited(items[1], a, b) for a in range(13) for b in range(a)]
@@ -53,7 +53,8 @@ def test_verdicts_for_long_repeated_and_nameless_rows(documents, frame):
     leaked, clean = (True, 2, 30, 3), (False, 0, 0, None)
     assert_same_rows(
         rows_of(contamination(docs, benchmark)),
-        [(1, *leaked), (2, *leaked), (2, *leaked), (2, *clean), (3, *clean), (None, True, 1, 20, None)],
+        [(1, *leaked), (2, *leaked), (2, *leaked), (2, *clean), (3, *clean)]
+        + [(None, True, 1, 20, None)],
     )
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes

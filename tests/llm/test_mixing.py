@@ -26,7 +26,7 @@ def reshared(sizes, weights, total):
 
 def corpus():
     draw = random.Random(0)
-    counts = {"hot": 120, "b": 30, "B": 3, "é": 20, "😀": 9, "￿": 9, "": 1, None: 12}
+    counts = {"hot": 120, "b": 30, "B": 3, "é": 20, "😀": 9, "\uffff": 9, "": 1, None: 12}
     texts = [(s, "w " * draw.randint(1, 60)) for s, count in counts.items() for _ in range(count)]
     texts += [*(("b", text) for text in ODD_TEXTS), ("blank", None), ("hot", "w " * 2000)]
     rows = [{"doc_id": n, "source": source, "text": text} for n, (source, text) in enumerate(texts)]
@@ -56,7 +56,8 @@ def test_the_plan_follows_the_highest_quotients_and_ignores_partitioning(documen
     )
     for row in planned:
         taken[row.source] += row.taken
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 3 * row.size
     assert taken == Counter({source: min(16 * won[source], 3 * sizes[source]) for source in order})
     assert {row[:2]: row[2] for row in rows_of(mix.quotas)} == quotas
@@ -74,7 +75,9 @@ def test_the_plan_follows_the_highest_quotients_and_ignores_partitioning(documen
 
 
 def test_unweighted_sources_give_nothing_and_the_rest_stop_at_their_limit(spark, documents):
-    docs = documents([{"doc_id": n, "source": s, "text": "w " * 10**n} for n, s in enumerate("abc")])
+    rows = [{"doc_id": n, "source": s, "text": "w " * 10**n} for n, s in enumerate("abc")]
+    docs = documents(rows)
     weights = spark.sql("VALUES ('a', 1.0), ('b', 0.5), ('absent', 9.0)").toDF("source", "weight")
     planned = plan_mix(docs, weights, Recipe(block_words=1)).documents
-    assert rows_of(planned.select("doc_id", "target", "taken")) == [(0, 3, 3), (1, 30, 30), (2, 0, 0)]
+    expected = [(0, 3, 3), (1, 30, 30), (2, 0, 0)]
+    assert rows_of(planned.select("doc_id", "target", "taken")) == expected

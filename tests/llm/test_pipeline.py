@@ -3,6 +3,7 @@
 import hashlib
 
 import corpus_pipeline
+from salesmart.llm.__main__ import main
 from tests.llm.support import BENCHMARK, DOCUMENTS, ODD_TEXTS, edited, prose
 from tests.support import write_table
 
@@ -41,3 +42,9 @@ def test_no_documents_give_an_empty_mix(spark, tmp_path):
         write_table(tmp_path, table, [])
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert mix.columns == [*DOCUMENTS.columns, "size", "taken"] and mix.collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    write_table(tmp_path, DOCUMENTS, [{"doc_id": 1, "text": prose(0, 30)}])
+    main(["quality_verdicts", str(tmp_path), str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).first().kept

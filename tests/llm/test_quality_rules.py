@@ -65,7 +65,8 @@ def test_each_rule_sets_its_own_bit_beyond_its_threshold(documents):
 def test_policies_and_ablations_need_only_the_bits(spark):
     soft, other_soft, hard = BITS["list_like"], BITS["digit_heavy"], BITS["shouting"]
     patterns = [0, soft, soft | other_soft, hard, hard, hard | BITS["too_short"]]
-    ledger = spark.range(1).select(F.explode(F.lit(patterns)), F.lit(10)).toDF("failures", "n_words")
+    failures = F.explode(F.lit(patterns)).alias("failures")
+    ledger = spark.range(1).select(failures, F.lit(10).alias("n_words"))
     kept = ledger.agg(*(F.count_if(policy.keeps(F.col("failures"))) for policy in POLICIES))
     assert rows_of(kept) == [(5, 2, 1)]
     report = {row.rule: row[2:] for row in ablations(ledger, [STANDARD]).collect()}

@@ -32,7 +32,7 @@ def sizes(tokenizer_dir):
 
 def test_odd_long_and_random_texts(documents, vocabulary, sizes):
     draw = random.Random(0)
-    bits = [*"  ''\n\tstdmlrvea1²é日😀.- \x85\x1c ", "'ll", "'re", "<|endoftext|>", "<|"]
+    bits = [*"  ''\n\tstdmlrvea1²é日😀.-\xa0\x85\x1c\u2028", "'ll", "'re", "<|endoftext|>", "<|"]
     points = [*range(1, 0xD800), *range(0xE000, 0x33500)]
     texts = [*ODD_TEXTS, "a" * 100_001, " " * 999, "=" * 777, prose(0, 3000).replace(" ", "")]
     texts += [prose(1, 60_000), "it'", "s", "<|endoftext|>"]
