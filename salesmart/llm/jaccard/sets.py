@@ -16,16 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from salesmart.llm import ragged
 from salesmart.llm.columns import document_key, text_of
-from salesmart.operators.frames import estimated_bytes
 from salesmart.operators.scratch import Scratch
 
 # With `ragged.ROW_BYTES` a chunk has at most 2**15 rows, so a row's number fits an entry.
 _CHUNK_BYTES = 2**22
 _ENTRY = np.dtype([("shingle", "<u4"), ("row", "<u2")])
 _SEVERAL_ROWS = 2**16 - 1
-# The input for which there is one bucket of shingles, which a task holds in memory.
-_BUCKET_INPUT_BYTES = 2**22
-_MAX_BUCKETS = 2**30
+# The text for which there is one bucket of shingles, which a task holds in memory.
+_BUCKET_TEXT_BYTES = 2**23
 
 _SCAN = pa.schema(
     {
@@ -128,7 +126,8 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _scan(docs: DataFrame, width: int) -> DataFrame:
     """One pass that gives a row per document, and a row of `entries` per chunk and `bucket`."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(max(partitions, estimated_bytes(docs) // _BUCKET_INPUT_BYTES), _MAX_BUCKETS)
+    (text_bytes,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    buckets = max(partitions, text_bytes // _BUCKET_TEXT_BYTES)
 
     def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_row = TaskContext.get().partitionId() << 33
