@@ -16,7 +16,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
-    Only a local session may leave the setting out; it gets a temporary folder.
+    Only a local session may leave the setting out; it gets a folder that goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="salesmart-")
+        Files(spark, folder).remove_at_exit(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -62,4 +62,4 @@ def upsert_fact(warehouse: Warehouse, changes: DataFrame) -> None:
         warehouse.rewrite(FACTS, corrections, corrected)
         warehouse.append(FACTS, inserts)
     else:
-        warehouse.replace(FACTS, corrected(warehouse.read(FACTS)).unionByName(inserts))
+        warehouse.rewrite(FACTS, changes, lambda stored: corrected(stored).unionByName(inserts))

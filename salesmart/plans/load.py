@@ -48,14 +48,23 @@ def load_batches(
     """
     warehouse.recover()
     batches = audit.waiting_batches(warehouse, batches)
-    logged = AUDIT_LOG.empty(warehouse.spark)
-    if _has_batches_in_order(warehouse, batches):
-        logged = audit.record_loads(warehouse, _load(warehouse, batches, user, should_stop))
-    warehouse.create(*STAR_TABLES, AUDIT_LOG)
+    if not _has_batches_in_order(warehouse, batches):
+        warehouse.create(*STAR_TABLES, AUDIT_LOG)
+        _define_views(warehouse)
+        return AUDIT_LOG.empty(warehouse.spark)
+    entries = _load(warehouse, batches, user, should_stop)
+    logged, _ = run_together(
+        warehouse.spark,
+        partial(audit.record_loads, warehouse, entries),
+        partial(_define_views, warehouse),
+    )
+    return logged
+
+
+def _define_views(warehouse: Warehouse) -> None:
     if not warehouse.exists(VIEW_DEFINITIONS):
         publish_mart(warehouse)
     register_views(Star(warehouse.read))
-    return logged
 
 
 def _has_batches_in_order(warehouse: Warehouse, batches: DataFrame) -> bool:

@@ -17,7 +17,7 @@ SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.numBits": "268435456",
     "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "268435456",
     # Some years of monthly folders are listed sooner by hand than by a job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A stream that loads for weeks must not pile up the checkpoints of finished loads.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time spent building plans.

@@ -75,7 +75,7 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Write those tables that are missing here, with their starting rows or empty."""
         missing = [table for table in tables if not self.exists(table)]
-        run_together(self.spark, *(partial(self.replace, t, self.read(t)) for t in missing))
+        run_together(self.spark, *(partial(self._write_whole, t, self.read(t)) for t in missing))
 
     def compact(self, table: Table) -> None:
         """Rewrite the table into few files."""
@@ -83,11 +83,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        with self._draft(table, rows) as draft:
-            if table.partition and not self._files.glob(f"{draft}/*=*"):
-                # Without a file, other readers could not tell the columns.
-                table.empty(self.spark).write.parquet(f"{draft}/{table.partition.name}=0")
-            self._swap(draft, self.path(table))
+        self._write_whole(table, rows)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -110,7 +106,7 @@ class Warehouse:
         may empty none.
         """
         if not self.exists(table):
-            self.replace(table, change(self.read(table)))
+            self._write_whole(table, change(self.read(table)))
             return
         name, expression = table.partition
         if values := [value for (value,) in touched.selectExpr(expression).distinct().collect()]:
@@ -135,6 +131,13 @@ class Warehouse:
                     folder, name = split(aside)
                     self._settle(f"{folder}/{name[1:]}")
 
+    def _write_whole(self, table: Table, rows: DataFrame) -> None:
+        with self._draft(table, rows) as draft:
+            if table.partition and not self._files.glob(f"{draft}/*=*"):
+                # Without a file, other readers could not tell the columns.
+                table.empty(self.spark).write.parquet(f"{draft}/{table.partition.name}=0")
+            self._swap(draft, self.path(table))
+
     def _take_over(self, table: Table) -> None:
         if self._has_starting_rows(table):
             self.create(table)
