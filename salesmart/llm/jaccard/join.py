@@ -132,6 +132,7 @@ def _followers(buckets: DataFrame) -> DataFrame:
 
 def _tie_to_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Add `tied`: whether the set is linked to its leader."""
+    sets = sets.select("set_id", "n_shingles", "shingles")
     leaders = sets.toDF("leader", "leader_size", "leader_shingles")
     both = lookup(followers.join(sets, "set_id"), {"leader": leaders}, "inner")
     common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")

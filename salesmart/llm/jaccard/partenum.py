@@ -76,7 +76,6 @@ def candidate_buckets(sets: DataFrame, similarity: Similarity, scratch: Scratch)
         .select("signature", "set_id", F.sum("count").over(own_set).alias("typicality"))
     )
 
-    leader = F.max(F.struct("typicality", "set_id"))
     holders = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))) for seed in range(2)]
     buckets = scratch.table(
         postings.groupBy("signature")
@@ -85,10 +84,29 @@ def candidate_buckets(sets: DataFrame, similarity: Similarity, scratch: Scratch)
         .groupBy("holders")
         .agg(F.min("signature").alias("signature"))
     )
-    listed = scratch.table(lookup(postings, {"signature": buckets}, "semi"))
+    listed = lookup(postings, {"signature": buckets}, "semi")
+    listed = scratch.table(listed.join(sets.drop("shingles"), "set_id"))
     scratch.release(frequencies, postings, buckets)
-    leaders = listed.groupBy("signature").agg(leader.alias("leader"))
-    return scratch.table(lookup(listed, {"signature": leaders}, "inner").drop("typicality"))
+    return scratch.table(_with_leaders(listed, similarity))
+
+
+def _with_leaders(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Name each signature's leader, and drop the holders that share too little for a link there.
+
+    The smaller set of a link shares enough to be linked with a set of its own size, and the larger
+    enough for the smallest holder that does. This disperses a crowd that is mostly one passage.
+    """
+    shared, size = F.col("n_shared"), F.col("n_shingles")
+    anchors = (
+        holders.where(similarity.holds(shared, 2 * size))
+        .groupBy("signature")
+        .agg(F.max(F.struct("typicality", "set_id")).alias("leader"), F.min(size).alias("smallest"))
+    )
+    return (
+        lookup(holders, {"signature": anchors}, "inner")
+        .where(similarity.holds(shared, size + F.col("smallest")))
+        .select("signature", "set_id", "leader")
+    )
 
 
 def _max_difference(total_size: int, percent: int) -> int:

@@ -60,7 +60,8 @@ class ShingleSets(NamedTuple):
 
     `documents` has `doc_id`, `key`, `n_shingles` and `digest` for each input row. `distinct` has
     `digest` and `set_id` for each set that is not empty, with the `doc_id` and `key` of its first
-    document. `linkable` has `set_id`, `n_shingles` and `shingles` for those that may have a link.
+    document. `linkable` has `set_id`, `n_shingles` and `shingles` for those that may have a link,
+    and in `n_shared` a bound on the shingles that they have in common with any other.
     """
 
     documents: DataFrame
@@ -87,6 +88,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> S
             F.min("row").alias("set_id"),
             first["doc_id"].alias("doc_id"),
             first["key"].alias("key"),
+            F.min("n_shared").alias("n_shared"),
             F.every(F.expr(f"100 * n_shared >= {similarity.percent} * n_shingles")).alias("open"),
         )
     )
@@ -97,12 +99,12 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> S
 
     texts = (
         docs.select(document_key().alias("key"), "text")
-        .join(distinct.where("open").select("key", "set_id"), "key")
+        .join(distinct.where("open").select("key", "set_id", "n_shared"), "key")
         .dropDuplicates(["key"])
     )
     schema = "n_shingles long, shingles array<long>"
-    linkable = scratch.table(ragged.measure_texts(texts, measure, schema, keep=["set_id"]))
-    return ShingleSets(documents.drop("row", "n_shared"), distinct.drop("open"), linkable)
+    linkable = scratch.table(ragged.measure_texts(texts, measure, schema, ["set_id", "n_shared"]))
+    return ShingleSets(documents.drop("row", "n_shared"), distinct, linkable)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

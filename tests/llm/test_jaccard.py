@@ -10,8 +10,9 @@ import pytest
 from salesmart import plain_sql
 from salesmart.llm import queries
 from salesmart.llm.jaccard import join
-from salesmart.llm.jaccard.partenum import signatures
-from salesmart.llm.jaccard.sets import Similarity
+from salesmart.llm.jaccard.partenum import candidate_buckets, signatures
+from salesmart.llm.jaccard.sets import Similarity, shingle_sets
+from salesmart.operators.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, edited, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -88,6 +89,14 @@ def test_every_link_between_different_sets_is_listed_once(documents, monkeypatch
     assert_same_rows(rows_of(found.pairs), list(links({n: sets[n] for n in sorted(firsts)}, 60)))
 
 
+def test_a_crowd_that_is_mostly_one_passage_yields_no_candidates(spark, documents):
+    docs = documents([f"{prose('passage', 84)} {prose(n, 20)}" for n in range(3000)])
+    with Scratch(spark) as scratch:
+        linkable = shingle_sets(docs, Similarity(), scratch).linkable
+        assert linkable.count() == 3000
+        assert candidate_buckets(linkable, Similarity(), scratch).isEmpty()
+
+
 def test_the_sample_corpus_matches_its_definition(spark, sample):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
