@@ -35,6 +35,7 @@ class Vocabulary(NamedTuple):
     pairs: np.ndarray
     pair_ranks: np.ndarray
     merged_symbols: np.ndarray
+    joinable_bytes: np.ndarray
     character_classes: np.ndarray
     special_tokens: tuple[str, ...]
 
@@ -53,11 +54,14 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
     pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
     order = np.argsort(pairs)
+    byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+    seams = [byte_of[left[-1]] << 8 | byte_of[right[0]] for left, right in merges]
     return Vocabulary(
-        byte_symbols=np.array([ids[character] for character in _byte_alphabet()], np.int32),
+        byte_symbols=np.array([ids[character] for character in byte_of], np.int32),
         pairs=np.append(pairs[order], np.iinfo(np.int64).max),
         pair_ranks=np.append(order, _NO_MERGE).astype(np.int32),
         merged_symbols=np.array([ids[left + right] for left, right in merges], np.int32),
+        joinable_bytes=np.isin(np.arange(2**16), seams),
         character_classes=_character_classes(),
         special_tokens=tuple(token["content"] for token in spec["added_tokens"]),
     )
@@ -90,8 +94,7 @@ def _count(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     starts = _pre_token_starts(data, text_bounds, vocabulary.character_classes)
     buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
     pre_tokens = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
-    distinct, bounds = ragged.utf8(pre_tokens.dictionary)
-    counts = _surviving_symbols(vocabulary.byte_symbols[distinct], np.diff(bounds), vocabulary)
+    counts = _tokens_of_each(*ragged.utf8(pre_tokens.dictionary), vocabulary)
     return ragged.row_sums(
         counts[pre_tokens.indices.to_numpy()], np.searchsorted(starts, text_bounds)
     )
@@ -126,6 +129,20 @@ def _pre_token_starts(data: np.ndarray, text_bounds: np.ndarray, classes: np.nda
     return positions[opens[: len(positions)]]
 
 
+def _tokens_of_each(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The tokens of each pre-token.
+
+    Between two bytes that no merge joins, a pre-token falls into sequences that can merge side by
+    side. A huge one thus needs no round for each rank that occurs in it.
+    """
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = ~vocabulary.joinable_bytes[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    opens[bounds] = True
+    cuts = np.flatnonzero(opens)
+    counts = _surviving_symbols(vocabulary.byte_symbols[data], np.diff(cuts), vocabulary)
+    return ragged.row_sums(counts, np.searchsorted(cuts, bounds))
+
+
 def _surviving_symbols(
     symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary
 ) -> np.ndarray:

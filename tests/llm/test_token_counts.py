@@ -3,6 +3,7 @@
 import os
 import random
 from pathlib import Path
+from string import ascii_letters
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,7 @@ def test_odd_long_and_random_texts(documents, vocabulary, sizes):
     texts += [prose(1, 60_000), "it'", "s", "<|endoftext|>"]
     texts += ["".join(draw.choices(bits, k=draw.randint(0, 12))) for _ in range(4000)]
     texts += ["'s ".join(map(chr, draw.choices(points, k=20))) for _ in range(500)]
+    texts.append("".join(draw.choices(ascii_letters, k=300_000)))
     counts = count_tokens(documents(texts), vocabulary).collect()
     assert {row[0]: row[1:] for row in counts} == {n: sizes(t or "") for n, t in enumerate(texts)}
 
