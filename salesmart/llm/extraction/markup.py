@@ -6,6 +6,7 @@ open inside its element, a stray one is ignored, and the end of the page closes
 
 import re
 from collections.abc import Iterator
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ IMPLIED_ENDS = {
 }
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav select svg template video".split()
+    "aside audio button canvas dialog footer menu nav select svg template video".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
@@ -72,11 +73,24 @@ class Subtree(NamedTuple):
     stop: int
 
 
+class _Claim(IntEnum):
+    """How firmly markup says that its content is furniture, or that it is the article.
+
+    Some sites wrap the whole page in a form, or in a box named after its sidebar. An article inside
+    furniture is therefore kept if its own claim is at least as firm.
+    """
+
+    NONE = 0
+    WEAK = 1
+    FIRM = 2
+    FINAL = 3
+
+
 class _Element(NamedTuple):
     tag: str
     start: int
     parts: list[str]
-    is_furniture: bool
+    furniture: _Claim
     in_article: bool
 
 
@@ -116,13 +130,13 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Element("#page", 0, [], False, False)]
+        self._open = [_Element("#page", 0, [], _Claim.NONE, False)]
         self._open_count = {"#page": 1}
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._in_article = 0, False, False
 
     def add_text(self, text: str) -> None:
-        if not self._open[-1].is_furniture:
+        if not self._open[-1].furniture:
             self._pieces.append(unescape(text))
             self._link_chars += len(self._pieces[-1].strip()) * self._in_link
             self._in_article |= self._open[-1].in_article
@@ -142,9 +156,10 @@ class _Page:
         if tag in VOID_TAGS or tag not in BLOCK_TAGS and attributes.endswith("/"):
             return
         parent = self._open[-1]
-        is_furniture, is_article = _purpose(tag, attributes, parent.in_article)
-        if tag in BLOCK_TAGS or is_furniture or is_article or self._open_count.get(tag):
-            inherited = parent.is_furniture or is_furniture, parent.in_article or is_article
+        furniture, article = _claims(tag, attributes, parent.in_article)
+        if tag in BLOCK_TAGS or furniture or article or self._open_count.get(tag):
+            around = _Claim.NONE if article >= parent.furniture else parent.furniture
+            inherited = max(around, furniture), parent.in_article or bool(article)
             self._open.append(_Element(tag, len(self.blocks), [], *inherited))
             self._open_count[tag] = self._open_count.get(tag, 0) + 1
 
@@ -161,18 +176,26 @@ class _Page:
                 self._open[-1].parts.append(f"<{digest}>")
 
 
-def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element declares itself furniture, and whether it declares itself the article."""
-    is_furniture = tag in FURNITURE_TAGS or tag == "header" and not in_article
-    is_article = tag in ("article", "main")
-    if not attributes or tag in ("html", "body", "main"):
-        return is_furniture, is_article
+def _claims(tag: str, attributes: str, in_article: bool) -> tuple[_Claim, _Claim]:
+    """How firmly an element declares itself furniture, and how firmly the article."""
+    if tag in ("html", "body", "main"):
+        return _Claim.NONE, _Claim.FIRM if tag == "main" else _Claim.NONE
+    if tag in FURNITURE_TAGS or tag == "header" and not in_article:
+        return _Claim.FINAL, _Claim.NONE
+    furniture = _Claim.WEAK if tag == "form" else _Claim.NONE
+    article = _Claim.WEAK if tag == "article" else _Claim.NONE
+    if not attributes:
+        return furniture, article
+
     named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    is_article |= named.get("role") == "main" or named.get("itemprop") == "articlebody"
-    is_furniture |= "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
+    if "hidden" in named or "display:none" in named.get("style", "").replace(" ", ""):
+        return _Claim.FINAL, _Claim.NONE
+    if named.get("role") == "main" or named.get("itemprop") == "articlebody":
+        article = _Claim.FIRM
     for name in " ".join(named.get(key, "") for key in ("class", "id", "role")).split():
         # An article may be a "comment", but "comments-open" only says something about it.
-        words = {name} if is_article else set(re.findall("[a-z]+", name))
-        if not words & DESCRIPTIVE_WORDS:
-            is_furniture |= bool(words & FURNITURE_WORDS) or name in PAGE_HEADERS and not in_article
-    return is_furniture, is_article
+        words = {name} if article else set(re.findall("[a-z]+", name))
+        is_furniture = words & FURNITURE_WORDS or name in PAGE_HEADERS and not in_article
+        if is_furniture and not words & DESCRIPTIVE_WORDS:
+            furniture = _Claim.FIRM
+    return furniture, article

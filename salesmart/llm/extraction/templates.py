@@ -7,7 +7,7 @@ its host's template and deletes those subtrees.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -86,9 +86,10 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     The text is the page's blocks in order, one to a line, with character references decoded and
     white space collapsed. The host's template goes, and so does what the markup marks as furniture.
-    If an article is marked, only it remains. If not, blocks that are mostly links go too, and what
-    lies outside the title's container. Null `html` gives the empty text, a page without a host has
-    no template, other columns are ignored, and no pages give no rows.
+    If an article or main area is marked, only it remains, and of a main area only the articles if
+    one has the title. If none is, blocks that are mostly links go too, and what lies outside the
+    title's container. Null `html` gives the empty text, a page without a host has no template,
+    other columns are ignored, and no pages give no rows.
     """
 
     def extract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +114,10 @@ def _host() -> Column:
 
 def _main_text(blocks: list[Block], subtrees: list[Subtree], template: dict[int, bool]) -> str:
     own = list(zip(blocks, _own_texts(blocks, subtrees, template)))
-    texts = [text for block, text in own if block.in_article]
-    if not any(texts):
+    texts = [text if block.in_article else "" for block, text in own]
+    if any(texts):
+        texts = _within_articles(blocks, subtrees, texts)
+    else:
         texts = ["" if block.mostly_links else text for block, text in own]
         texts = texts[_title_container(blocks, subtrees, texts)]
     return "\n".join(filter(None, texts))
@@ -124,15 +127,29 @@ def _own_texts(
     blocks: list[Block], subtrees: list[Subtree], template: dict[int, bool]
 ) -> list[str]:
     """The text of each block, or nothing where it lies in a subtree of the template."""
-    # Per block, by how much the number of deleted subtrees around it changes there.
-    changes = {in_article: [0] * (len(blocks) + 1) for in_article in (False, True)}
+    recurring = [subtree for subtree in subtrees if subtree.digest in template]
+    even_in_articles = [subtree for subtree in recurring if template[subtree.digest]]
+    deleted = zip(_covered(blocks, recurring), _covered(blocks, even_in_articles))
+    return ["" if goes[block.in_article] else block.text for block, goes in zip(blocks, deleted)]
+
+
+def _covered(blocks: list[Block], subtrees: list[Subtree]) -> list[bool]:
+    """Whether each block lies in one of `subtrees`, in linear time however deeply they nest."""
+    depth_changes = [0] * (len(blocks) + 1)
     for subtree in subtrees:
-        if subtree.digest in template:
-            for in_article in {False, template[subtree.digest]}:
-                changes[in_article][subtree.start] += 1
-                changes[in_article][subtree.stop] -= 1
-    depths = zip(accumulate(changes[False]), accumulate(changes[True]))
-    return ["" if depth[block.in_article] else block.text for block, depth in zip(blocks, depths)]
+        depth_changes[subtree.start] += 1
+        depth_changes[subtree.stop] -= 1
+    return [depth > 0 for depth in accumulate(depth_changes[:-1])]
+
+
+def _within_articles(blocks: list[Block], subtrees: list[Subtree], texts: list[str]) -> list[str]:
+    """The `texts` in article elements if those hold the title and more, else all of them.
+
+    A main area often holds the readers' comments beside its article, under any name.
+    """
+    inside = _covered(blocks, [subtree for subtree in subtrees if subtree.tag == "article"])
+    is_title = [block.is_title for block, text in compress(zip(blocks, texts), inside) if text]
+    return list(compress(texts, inside)) if any(is_title) and not all(is_title) else texts
 
 
 def _title_container(blocks: list[Block], subtrees: list[Subtree], texts: list[str]) -> slice:

@@ -76,5 +76,31 @@ def test_odd_markup(pages):
     assert_same_rows(extracted(pages(rows)), [(n, url, cases[page]) for n, url, page in rows])
 
 
+def test_a_wrapper_around_the_whole_page_does_not_take_the_article_with_it(pages):
+    story, side = "<h1>Title</h1><p>The story", '<div class="sidebar">side</div>'
+    cases = {
+        f'<div class="content-sidebar-wrap"><main>{story}</main>{side}</div>': "Title\nThe story",
+        f'<form>top<div role="main">{story}{side}</div>end</form>': "Title\nThe story",
+        f"<form>top<article>{story}</article>{side}<label>Search</form>": "Title\nThe story",
+        f"<div hidden><main>old</main></div><main>{story}</main>": "Title\nThe story",
+        f"<aside><div role=main>teaser</div></aside><main>{story}</main>": "Title\nThe story",
+        f"<div class=comments><form><article>draft</article></form></div>{story}": "Title\nThe story",
+    }
+    rows = [(n, None, page) for n, page in enumerate(cases)]
+    assert_same_rows(extracted(pages(rows)), [(n, url, cases[page]) for n, url, page in rows])
+
+
+def test_what_stands_beside_the_titled_article_in_the_main_area_goes(pages):
+    title, opinion = "<h1>Title</h1>", f"<div><p>{prose('reader', 60)}</div>"
+    cases = {
+        f"<main><article>{title}<p>The story</article>{opinion}</main>": "Title\nThe story",
+        f"<main><article>{title}one</article><article>two</article>{opinion}": "Title\none\ntwo",
+        f"<main>{title}<p>The lead<article>The story</article>": "Title\nThe lead\nThe story",
+        f"<main><article>{title}</article><p>The story</main>": "Title\nThe story",
+    }
+    rows = [(n, None, page) for n, page in enumerate(cases)]
+    assert_same_rows(extracted(pages(rows)), [(n, url, cases[page]) for n, url, page in rows])
+
+
 def test_no_pages(pages):
     assert extracted(pages([])) == []
