@@ -66,23 +66,30 @@ def find_overlaps(
     `item_id`, `first_token` counted from 0, and `n_tokens`.
 
     `benchmark` has `item_id` and `text`. It is counted, and broadcast in blocks of about
-    `block_tokens` tokens, each of which takes one pass over the documents. Texts are searched
-    whole. Null and empty ones overlap nothing, repeated rows of either table count once, other
-    columns are ignored, and if either table is empty so is the result.
+    `block_tokens` tokens. Each takes its own pass over the documents, so that no job holds more
+    than one. Texts are searched whole. Null and empty ones overlap nothing, repeated rows of either
+    table count once, other columns are ignored, and if either table is empty so is the result.
     """
     items = materialize(_item_contexts(benchmark, seeds))
     blocks = max(ceil(items.count() / block_tokens), 1)
     block_of = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
     texts = docs.select("doc_id", document_key().alias("key"), "text")
     probes = _with_seeds(_positions(texts, seeds), seeds, "tokens", f"at + {seeds.lead}")
-    hits = union_all(
-        probes.join(
-            F.broadcast(_with_seeds(items.where(block_of == n), seeds, "context", str(seeds.lead))),
-            "seed",
-        ).select("doc_id", "key", "item_id", "at", "length", _agreement(seeds).alias("agreement"))
-        for n in range(blocks)
+
+    def stretches(block: int) -> DataFrame:
+        wanted = _with_seeds(items.where(block_of == block), seeds, "context", str(seeds.lead))
+        hits = probes.join(F.broadcast(wanted), "seed").select(
+            "doc_id", "key", "item_id", "at", "length", _agreement(seeds).alias("agreement")
+        )
+        return materialize(_merge(_verified_windows(hits, seeds)))
+
+    return _merge(union_all(map(stretches, range(blocks)))).select(
+        "doc_id",
+        "key",
+        "item_id",
+        F.col("start").alias("first_token"),
+        (F.col("end") - F.col("start")).alias("n_tokens"),
     )
-    return _merge(_verified_windows(hits, seeds))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -183,6 +190,7 @@ def _verified_windows(hits: DataFrame, seeds: Seeds) -> DataFrame:
 
 
 def _merge(windows: DataFrame) -> DataFrame:
+    """Join the windows of a document and an item that overlap or touch."""
     pair = ["doc_id", "key", "item_id"]
     in_order = Window.partitionBy(*pair).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -190,6 +198,6 @@ def _merge(windows: DataFrame) -> DataFrame:
         windows.withColumn("after_gap", F.col("start") > reached)
         .withColumn("stretch", F.count_if("after_gap").over(in_order))
         .groupBy(*pair, "stretch")
-        .agg(F.min("start").alias("first_token"), (F.max("end") - F.min("start")).alias("n_tokens"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("stretch")
     )

@@ -6,8 +6,9 @@ import re
 import pytest
 
 from salesmart.llm.decontamination import Seeds, contamination, drop_contaminated, find_overlaps
+from salesmart.operators.scratch import materialize
 from tests.llm.support import BENCHMARK, ODD_TEXTS, edited, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 def stretches(text, item):
@@ -44,6 +45,21 @@ def test_overlaps_equal_brute_force(documents, frame, block_tokens):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_no_job_broadcasts_more_than_one_block_of_the_benchmark(documents, frame, monkeypatch):
+    written = []
+
+    def recorded(rows):
+        written.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("salesmart.llm.decontamination.materialize", recorded)
+    item = prose(0, 100)
+    found = find_overlaps(documents([item]), frame(BENCHMARK, [(0, item)]), block_tokens=40)
+    broadcasts = [final_plan(rows).count("BroadcastExchange") for rows in [*written, found]]
+    assert (max(broadcasts), sum(broadcasts)) == (1, 3)
+    assert rows_of(found.drop("key")) == [(0, 0, 0, 100)]
+
+
 def test_verdicts_for_long_repeated_and_nameless_rows(documents, frame):
     item = prose(0, 30)
     benchmark = frame(BENCHMARK, [(4, item), (3, item), (None, prose(1, 20))])
