@@ -84,7 +84,7 @@ def test_a_wrapper_around_the_whole_page_does_not_take_the_article_with_it(pages
         f"<form>top<article>{story}</article>{side}<label>Search</form>": "Title\nThe story",
         f"<div hidden><main>old</main></div><main>{story}</main>": "Title\nThe story",
         f"<aside><div role=main>teaser</div></aside><main>{story}</main>": "Title\nThe story",
-        f"<div class=comments><form><article>draft</article></form></div>{story}": "Title\nThe story",
+        f"<div class=comments><form><article>hi</article></form></div>{story}": "Title\nThe story",
     }
     rows = [(n, None, page) for n, page in enumerate(cases)]
     assert_same_rows(extracted(pages(rows)), [(n, url, cases[page]) for n, url, page in rows])
