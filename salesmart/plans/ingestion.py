@@ -175,7 +175,7 @@ def _receive(warehouse: Warehouse, batches: DataFrame) -> Ingested:
 
 def _refresh_prices(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame) -> Ingested:
     """Replace each symbol's rows by those of its newest usable response, if that one is new."""
-    parsed = materialize(parse_price_payloads(absent_from(landed, earlier, "payload_id")))
+    parsed = materialize(parse_price_payloads(_new_responses(landed, earlier)))
     # Earlier responses take part without their bars, so where one is the newest nothing comes in.
     rivals = earlier.withColumnRenamed("sent_at", "fetched_at")
     incoming = newest_prices(union_all([parsed, rivals]))
@@ -188,7 +188,7 @@ def _refresh_prices(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame)
 def _refresh_growth(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame) -> Ingested:
     """Replace the growth figures by all landed pages of the newest fetch that has any."""
     seen = materialize(
-        parse_indicator_payloads(absent_from(landed, earlier, "payload_id")).select(
+        parse_indicator_payloads(_new_responses(landed, earlier)).select(
             F.col("fetched_at").alias("sent_at"),
             F.array_size("figures").alias("records"),
             "payload_id",
@@ -202,6 +202,16 @@ def _refresh_growth(warehouse: Warehouse, landed: DataFrame, earlier: DataFrame)
     return _success(tables.INDICATORS_SOURCE, seen, loads)
 
 
+def _new_responses(landed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The responses without a receipt, dealt out over all tasks.
+
+    They lie in the last few files of the landing table, and parsing one costs far more than moving
+    it. The number of tasks is explicit because Spark would judge the work by its bytes.
+    """
+    tasks = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return absent_from(landed, earlier, "payload_id").repartition(tasks, "payload_id")
+
+
 def _latest_unless_stale(new: DataFrame, earlier: DataFrame) -> Column | None:
     """The time of the latest new delivery with records, unless an earlier run had a later one."""
     deliveries = union_all([new.withColumn("is_new", F.lit(True)), earlier]).where("records > 0")
