@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the operator above it then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load still opens a file per month, which is worth spreading over the idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Let a batch of tens of millions of ids filter the fact table before that is shuffled.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
@@ -20,6 +22,10 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A stream that loads for weeks must not pile up the checkpoints of finished loads.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates several hundred classes, which the next run or micro-batch needs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings jars of its own, so compiling those classes need not look for any.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
