@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm import ragged
 from salesmart.llm.columns import document_key, unused_name
 from salesmart.llm.jaccard.partenum import candidate_buckets
 from salesmart.llm.jaccard.sets import Similarity, shingle_sets
@@ -29,6 +30,8 @@ NEAR_COPIES = Similarity(width=5, percent=75)
 PACK_SHINGLES = 2**15
 # A set counts for at least this many shingles, which bounds the sets of a pack too.
 _MIN_SET_WEIGHT = 128
+# The texts, sets or packs that a task hands to Python at once.
+_BATCH_BYTES = 3 * 2**20
 
 Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -44,7 +47,7 @@ class Links(NamedTuple):
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> Links:
     """Every link. Copies are not expanded, but n different near copies can make n * n / 2 pairs."""
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, ragged.batches_of(docs.sparkSession, _BATCH_BYTES):
         sets = shingle_sets(docs, similarity, scratch)
         buckets = candidate_buckets(sets.linkable, similarity, scratch)
         followers = scratch.table(_followers(buckets).withColumn("tied", F.lit(False)))
@@ -97,7 +100,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     other, so a crowd of near copies costs one comparison for each copy. Only the sets that share
     its signatures without being similar to its leader are compared with the whole crowd.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, ragged.batches_of(docs.sparkSession, _BATCH_BYTES):
         sets = shingle_sets(docs, similarity, scratch)
         buckets = candidate_buckets(sets.linkable, similarity, scratch)
         followers = scratch.table(_followers(buckets))

@@ -29,7 +29,7 @@ SUBSETS = np.array(list(combinations(range(PARTS), PARTS - 1)))
 
 # Spare groups for the small bands, whose sets would otherwise crowd into a few parts.
 _EXTRA_GROUPS = 4
-_BATCH_SIGNATURES = 2**19
+_BATCH_SIGNATURES = 2**16
 
 
 def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -127,8 +127,9 @@ def _sign(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for set_id, shingles in zip(batch["set_id"].to_pylist(), batch["shingles"]):
                 hashes = shingles.values.to_numpy().view(np.uint64)
-                signed += [(set_id, *banded) for banded in signatures(hashes, percent)]
-                pending += len(hashes)
+                for band, values, spare in signatures(hashes, percent):
+                    signed.append((set_id, band, values, spare))
+                    pending += len(values)
                 if pending >= _BATCH_SIGNATURES:
                     yield as_batch(signed)
                     signed, pending = [], 0

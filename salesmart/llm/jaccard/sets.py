@@ -20,6 +20,8 @@ from salesmart.operators.scratch import Scratch
 
 # With `ragged.ROW_BYTES` a chunk has at most 2**15 rows, so a row's number fits an entry.
 _CHUNK_BYTES = 2**22
+# The text that is hashed at once, which takes some twenty times its size in working arrays.
+_PIECE_BYTES = 2**18
 _ENTRY = np.dtype([("shingle", "<u4"), ("row", "<u2")])
 _SEVERAL_ROWS = 2**16 - 1
 # The text for which there is one bucket of shingles, which a task holds in memory.
@@ -109,6 +111,12 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> S
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, ascending, and their bounds."""
+    pieces = ragged.chunks([pa.record_batch([texts], ["text"])], _PIECE_BYTES)
+    shingles, sizes = zip(*(_shingle_piece(piece["text"], width) for piece in pieces))
+    return np.concatenate(shingles), ragged.bounds_of(np.concatenate(sizes))
+
+
+def _shingle_piece(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = ragged.split_words(pc.ascii_lower(texts))
     rows = ragged.row_of_each(words.bounds)
     # Zeros between the texts fill up the one shingle of a text that has too few words.
@@ -122,7 +130,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     for own in np.split(shingles, bounds[1:-1]):
         own.sort()
     is_new = ragged.run_starts(shingles) | ragged.run_starts(rows[opens_shingle])
-    return shingles[is_new], ragged.bounds_of(ragged.row_counts(is_new, bounds))
+    return shingles[is_new], ragged.row_counts(is_new, bounds)
 
 
 def _scan(docs: DataFrame, width: int) -> DataFrame:

@@ -1,17 +1,19 @@
 """The Jaccard join against a comparison of all pairs, and the guarantee of its signatures."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart import plain_sql
 from salesmart.llm import queries
 from salesmart.llm.jaccard import join
 from salesmart.llm.jaccard.partenum import candidate_buckets, signatures
-from salesmart.llm.jaccard.sets import Similarity, shingle_sets
+from salesmart.llm.jaccard.sets import Similarity, _shingles, shingle_sets
 from salesmart.operators.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, edited, prose, words_of
 from tests.support import assert_same_rows, rows_of
@@ -97,6 +99,34 @@ def test_a_crowd_that_is_mostly_one_passage_yields_no_candidates(spark, document
         assert candidate_buckets(linkable, Similarity(), scratch).isEmpty()
 
 
+def test_hashing_many_texts_takes_little_more_memory_than_their_shingles():
+    texts = pa.array([prose(n, 600) for n in range(1000)])
+    tracemalloc.start()
+    try:
+        hashes, bounds = _shingles(texts, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.diff(bounds).tolist() == [len(shingles(text)) for text in texts.to_pylist()]
+    assert peak < 4 * hashes.nbytes
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, documents):
+    docs = documents([f"{n} {'x' * 100_000}" for n in range(120)]).select("doc_id", "text")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, oversized = spark.conf.get(setting), spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            oversized.add(int(batch.nbytes > 2**22))
+            yield batch
+
+    found = join.similarity_groups(docs.mapInArrow(watch, docs.schema))
+    assert_same_rows(rows_of(found), [(n, 1, n) for n in range(120)])
+    assert oversized.value == 0
+    assert spark.conf.get(setting) == before
+
+
 def test_the_sample_corpus_matches_its_definition(spark, sample):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
