@@ -1,24 +1,23 @@
 """Live daily revenue per region, in which a correction replaces the earlier amount.
 
-Spark's state store holds the first and the last winning version of each sale. When either changes,
-the stream emits the old pair to take back and the new pair to add, and the daily totals move by the
-difference. A micro-batch thus reads only the state of the ids that it brings.
+Spark's state store holds the versions of each sale with the time at which they were seen. When more
+arrive, the stream takes back what the earlier ones amounted to and adds what all amount to now, and
+the daily totals move by the difference. A micro-batch thus reads only the state of the ids that it
+brings. An id's state grows with each delivery of it, but not with copies within one micro-batch.
 """
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.functions.dates import earliness
 from salesmart.functions.rules import UNKNOWN
 from salesmart.operators.frames import one_row_each, record
-from salesmart.plans.transactions import valid_transactions
+from salesmart.plans.transactions import PRECEDENCE, valid_transactions
 from salesmart.sources.tables import REPORTS, Table
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import MICRO_BATCH, STATE_ON_DISK, for_each_update, replace_once
@@ -36,6 +35,8 @@ DAILY_REVENUE = Table(
     },
 )
 _AMOUNT = "decimal(18, 10)"
+# Columns after the revenue cannot change which day, region or revenue wins.
+_WITHIN_BATCH = PRECEDENCE[: PRECEDENCE.index("revenue_usd") + 1]
 
 
 def track_revenue(
@@ -44,19 +45,18 @@ def track_revenue(
     """Keep `DAILY_REVENUE` current. Rows may arrive in any order, and batches in pieces."""
 
     def advance(movements: DataFrame, number: int) -> None:
-        totals = (
-            warehouse.read(DAILY_REVENUE)
-            .drop(MICRO_BATCH)
-            .unionByName(movements)
-            .groupBy("date", "region_name")
-            .agg(F.sum("order_count").alias("order_count"), F.sum("rev").alias("rev"))
-            .where(F.col("order_count") > 0)
-        )
-        replace_once(warehouse, DAILY_REVENUE, totals, number)
+        placed = movements.where(F.col("region_name") != UNKNOWN)
+        totals = _by_day(warehouse.read(DAILY_REVENUE).drop(MICRO_BATCH).unionByName(placed))
+        replace_once(warehouse, DAILY_REVENUE, totals.where(F.col("order_count") > 0), number)
 
-    entries = one_row_each([_entry("old_first", "old_last", -1), _entry("first", "last", 1)])
-    movements = _changes(_versions(rows)).select(entries).where(F.col("region_name") != UNKNOWN)
-    return for_each_update(warehouse, "track_revenue", movements, advance, every, STATE_ON_DISK)
+    sides = one_row_each(
+        record(versions=F.col(name), sign=F.lit(sign))
+        for name, sign in (("before", -1), ("after", 1))
+    )
+    entries = _histories(_contenders(rows)).select(sides).where(F.size("versions") > 0)
+    return for_each_update(
+        warehouse, "track_revenue", entries.select(_entry()), advance, every, STATE_ON_DISK, _by_day
+    )
 
 
 def daily_revenue(warehouse: Warehouse) -> DataFrame:
@@ -65,74 +65,53 @@ def daily_revenue(warehouse: Warehouse) -> DataFrame:
     return totals.withColumn("rev", F.col("rev").cast("double"))
 
 
-def _versions(rows: DataFrame) -> DataFrame:
-    """Each valid row as two texts; the greatest `first` and `last` of an id are its winners.
+def _contenders(rows: DataFrame) -> DataFrame:
+    """Each id's first and last winner within an Arrow batch, which thins out a hot id early."""
 
-    Their fields are separated by spaces and sort as the columns do: numbers have a fixed width, and
-    strings are in hexadecimal, with null lowest.
-    """
+    def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        greatest_first = [(name, "descending") for name in _WITHIN_BATCH]
+        for batch in batches:
+            winners = []
+            for direction in ("ascending", "descending"):
+                order = pc.sort_indices(batch, [("batch_at", direction), *greatest_first])
+                ids = batch["transaction_id"].take(order)
+                winners.append(order.take(pc.index_in(ids.unique(), ids)))
+            yield batch.take(pa.concat_arrays(winners).unique())
 
-    def sortable(time: str, sign: int) -> Column:
-        seconds = earliness(F.col(time)).cast("decimal(20, 6)")
-        return (F.lit(2 * 10**13) - sign * seconds).cast("string")
-
-    names = ("customer_id", "product_sku", "region")
-    strings = [F.coalesce(F.concat(F.lit("x"), F.hex(name)), F.lit("")) for name in names]
-    within_batch = [sortable("date", 1), *strings]
-    amount = F.lpad(F.col("revenue_usd").cast(_AMOUNT).cast("string"), 19, "0")
-    day = F.to_date("date").cast("string")
-    return valid_transactions(rows).select(
-        "transaction_id",
-        F.concat_ws(" ", sortable("batch_at", -1), *within_batch, day).alias("first"),
-        F.concat_ws(" ", sortable("batch_at", 1), *within_batch, amount).alias("last"),
-    )
+    versions = valid_transactions(rows).select("transaction_id", "batch_at", *_WITHIN_BATCH)
+    return versions.mapInArrow(collapse, versions.schema)
 
 
-def _changes(versions: DataFrame) -> DataFrame:
-    """The old and the new winners of each id whose winners change."""
-    columns = pd.Index(["old_first", "old_last", "first", "last"])
+def _histories(versions: DataFrame) -> DataFrame:
+    """The versions of each id that a micro-batch brings, `before` and `after` it.
 
-    def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce the copies of a hot id before the shuffle."""
-        for batch in batches:
-            by_id = pa.Table.from_batches([batch]).group_by("transaction_id", use_threads=False)
-            winners = by_id.aggregate([("first", "max"), ("last", "max")])
-            renamed = winners.rename_columns({"first_max": "first", "last_max": "last"})
-            yield from renamed.to_batches()
-
-    def remember(
-        _id: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        old = new = tuple(state.get) if state.exists else (None, None)
-        for arrived in arrivals:
-            _, firsts, lasts = arrived.to_numpy().T
-            new = max(new[0] or "", *firsts), max(new[1] or "", *lasts)
-        if new != old:
-            state.update(new)
-            yield pd.DataFrame(np.array([old + new], object), columns=columns, dtype=object)
-
-    winners = "first string, last string"
+    In a stream `current_timestamp` is the micro-batch's own time, the same on a replay.
+    """
+    now = F.current_timestamp()
     return (
-        versions.mapInArrow(collapse, f"transaction_id string, {winners}")
+        versions.withColumn("seen_at", now)
         .groupBy("transaction_id")
-        .applyInPandasWithState(
-            remember,
-            outputStructType=f"old_first string, old_last string, {winners}",
-            stateStructType=winners,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_set(F.struct("batch_at", *_WITHIN_BATCH, "seen_at")).alias("after"))
+        .select(F.filter("after", lambda own: own["seen_at"] != now).alias("before"), "after")
     )
 
 
-def _entry(first: str, last: str, sign: int) -> Column:
-    def field(version: str, position: int) -> Column:
-        return F.split_part(version, F.lit(" "), F.lit(position))
+def _entry() -> list[Column]:
+    """The sale that `versions` amount to, added or taken back according to `sign`."""
+
+    def earliest_greatest(own: Column) -> Column:
+        return record(early=earliness(own["batch_at"]), **{n: own[n] for n in _WITHIN_BATCH})
+
+    first, last = F.array_max(F.transform("versions", earliest_greatest)), F.array_max("versions")
+    return [
+        first["date"].cast("date").alias("date"),
+        first["region"].alias("region_name"),
+        F.col("sign").alias("order_count"),
+        (F.col("sign") * last["revenue_usd"]).cast(_AMOUNT).alias("rev"),
+    ]
+
 
-    region = field(first, -2)
-    return record(
-        date=field(first, -1).cast("date"),
-        region_name=F.when(region != "", F.unhex(F.substr(region, F.lit(2))).cast("string")),
-        order_count=F.lit(sign),
-        rev=(sign * field(last, -1).cast(_AMOUNT)).cast(_AMOUNT),
+def _by_day(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("date", "region_name").agg(
+        F.sum("order_count").alias("order_count"), F.sum("rev").alias("rev")
     )

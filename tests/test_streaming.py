@@ -1,7 +1,7 @@
 """Streams reach the batch result whatever the arrival order, through stops and crashes."""
 
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -102,3 +102,20 @@ def test_a_correction_touches_only_its_own_state(spark, tmp_path, warehouse):
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
     assert rows_of(revenue.daily_revenue(warehouse)) == [(date(2024, 1, 7), "a b", 50, 4907.0)]
+
+
+def test_late_rows_move_a_sale_without_a_python_call_per_id(spark, tmp_path, warehouse):
+    table, landing = tables.RAW_TRANSACTIONS, Warehouse(spark, str(tmp_path))
+    retries = [sale("a", revenue_usd=n + 0.5, batch_at=TUESDAY) for n in range(25_000)]
+    late = [sale("a", date=datetime(2024, 1, 2), region=region) for region in (None, "APAC", "A")]
+    arrivals = [
+        (retries, (date(2024, 1, 7), "EMEA", 1, 24_999.5)),
+        (late, (date(2024, 1, 2), "APAC", 1, 24_999.5)),
+        (late + retries[:3], (date(2024, 1, 2), "APAC", 1, 24_999.5)),
+    ]
+    for number, (rows, expected) in enumerate(arrivals):
+        write_file(f"{landing.plain_path(table)}/{number}.parquet", table, rows)
+        query = revenue.track_revenue(warehouse, read_stream(landing, table))
+        query.awaitTermination()
+        assert rows_of(revenue.daily_revenue(warehouse)) == [expected]
+        assert [own.operatorName for own in query.lastProgress.stateOperators] == ["stateStoreSave"]
