@@ -1,8 +1,9 @@
 """The ways in which incoming rows meet stored ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.frames import union_all
 from salesmart.operators.lookup import lookup
 
 
@@ -37,6 +38,28 @@ def update_matched(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame
     )
 
 
+def update_in_order(stored: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """Like `update_matched`, but each task ends up with one range of `key`, whose nulls match.
+
+    One shuffle both brings the updates to their rows and lays the result out for writing, where a
+    join would need a second. Both inputs are read once more, to find the ranges.
+    """
+    columns = [name for name in updates.columns if name not in key]
+    is_update, update = F.col("_is_update"), F.col("_update")
+    merged = {
+        name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name)) for name in columns
+    }
+    own_update = F.max(F.when(is_update, F.struct(*columns))).over(Window.partitionBy(*key))
+    return (
+        union_all([stored, updates.withColumn("_is_update", F.lit(True))])
+        .repartitionByRange(*key)
+        .withColumn("_update", own_update)
+        .where(is_update.isNull())
+        .withColumns(merged)
+        .select(stored.columns)
+    )
+
+
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Swap all stored rows of each incoming key for the incoming ones, and keep the other keys."""
     return lookup(stored, {key: incoming.select(key).distinct()}, "anti").unionByName(incoming)

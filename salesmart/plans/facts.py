@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key
 from salesmart.operators.lookup import lookup
-from salesmart.operators.merge import matching, update_matched
+from salesmart.operators.merge import matching, update_in_order
 from salesmart.plans.dimensions import KEYED_DIMENSIONS
 from salesmart.plans.transactions import MEASURES, net_sales, valid_transactions
 from salesmart.sources.star import Star
@@ -39,9 +39,8 @@ def pending_changes(facts: DataFrame, batches: DataFrame) -> DataFrame:
         net_sales(batches)
         .join(known, "transaction_id", "left")
         .where(~F.col("stored").eqNullSafe(F.struct(*MEASURES)))
-        .withColumns(
-            {"is_new": F.isnull("stored"), "date_key": F.coalesce("date_key", date_key("date"))}
-        )
+        .withColumn("is_new", F.isnull("stored"))
+        .withColumn("date_key", F.when(F.col("is_new"), date_key("date")).otherwise(known.date_key))
         .drop("stored")
     )
 
@@ -55,11 +54,14 @@ def upsert_fact(warehouse: Warehouse, changes: DataFrame) -> None:
     corrections = changes.where(~F.col("is_new"))
 
     def corrected(stored: DataFrame) -> DataFrame:
-        measures = corrections.select("transaction_id", *MEASURES)
-        return update_matched(stored, measures, "transaction_id")
+        key = ["date_key", "transaction_id"]
+        return update_in_order(stored, corrections.select(*key, *MEASURES), key)
+
+    def with_inserts(stored: DataFrame) -> DataFrame:
+        return corrected(stored.unionByName(inserts))
 
     if warehouse.exists(FACTS):
-        warehouse.rewrite(FACTS, corrections, corrected)
+        warehouse.rewrite(FACTS, corrections, corrected, gather=False)
         warehouse.append(FACTS, inserts)
     else:
-        warehouse.rewrite(FACTS, changes, lambda stored: corrected(stored).unionByName(inserts))
+        warehouse.rewrite(FACTS, changes, with_inserts, gather=False)

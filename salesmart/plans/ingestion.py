@@ -168,7 +168,7 @@ def _receive_in_order(warehouse: Warehouse, batches: DataFrame) -> Ingested:
 
 def _receive(warehouse: Warehouse, batches: DataFrame) -> Ingested:
     rows = batches.withColumn("revenue_usd", revenue())
-    written = warehouse.replace_partitions(tables.RECEIVED_TRANSACTIONS, rows)
+    written = warehouse.replace_partitions(tables.RECEIVED_TRANSACTIONS, rows, gather=False)
     sizes = materialize(written.groupBy("batch_at").count().toDF("sent_at", "records"))
     return _success(tables.TRANSACTIONS_SOURCE, sizes, loads=sizes)
 

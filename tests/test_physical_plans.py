@@ -1,14 +1,18 @@
 """Plan shapes that the jobs rely on at scale."""
 
+from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesmart import Warehouse
 from salesmart.catalog import QUERIES
+from salesmart.plans.ingestion import ingest
+from salesmart.plans.load import load_batches
 from salesmart.reports.publishing import refresh_dashboard
-from salesmart.sources.tables import FACTS
-from tests.support import final_plan, settings
+from salesmart.sources.tables import FACTS, RECEIVED_TRANSACTIONS
+from tests.support import TUESDAY, final_plan, rows_of, sale, settings
 
 
 @pytest.fixture
@@ -17,6 +21,20 @@ def plan_of(spark, sample):
         yield lambda name: final_plan(QUERIES[name](spark, sample))
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plans of all writes from here on, by the column that they are partitioned by."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        for name in options.get("partitionBy") or []:
+            plans[name].append(final_plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("name", "pushed"),
@@ -73,3 +91,21 @@ def test_the_dashboard_scans_the_facts_once(spark, sample):
 def test_rows_are_combined_before_their_only_shuffle(plan_of, name):
     _, below_shuffle = plan_of(name).split("Exchange hashpartitioning")
     assert "partial_" in below_shuffle
+
+
+def test_batches_are_received_without_a_shuffle(warehouse, batches, write_plans):
+    ingest(warehouse, transactions=batches(sale("a"), sale("b", batch_at=TUESDAY)))
+    (plan,) = write_plans[RECEIVED_TRANSACTIONS.partition.name]
+    assert "Exchange hashpartitioning" not in plan
+    assert warehouse.read(RECEIVED_TRANSACTIONS).count() == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_many_corrections_cost_the_facts_one_shuffle(warehouse, batches, write_plans):
+    load_batches(warehouse, batches(sale("a"), sale("b")))
+    correction = sale("a", revenue_usd=7.0, units_sold=None, batch_at=TUESDAY)
+    load_batches(warehouse, batches(correction))
+    _, rewrite, _ = write_plans[FACTS.partition.name]
+    assert rewrite.count("Exchange") == 1
+    facts = warehouse.read(FACTS).select("transaction_id", "revenue_usd", "units_sold")
+    assert rows_of(facts) == [("a", 7.0, None), ("b", 100.0, 2)]
