@@ -35,7 +35,7 @@ def load_batches(
     warehouse: Warehouse,
     batches: DataFrame,
     user: str = audit.LOAD_USER,
-    should_stop: Callable[[], bool] = lambda: False,
+    should_stop: Callable[[], bool] | None = None,
 ) -> DataFrame:
     """Load `batches` into the star, define the views on it and return the new audit entries.
 
@@ -44,7 +44,7 @@ def load_batches(
 
     Each write can be repeated, and their order keeps the mart consistent in between. So a load that
     dies anywhere is finished by running it again. `should_stop` is asked once the dimensions are
-    written, and lets a caller put off the costly fact write.
+    written, and lets a caller put off the costly work on the facts, none of which starts before.
     """
     warehouse.recover()
     batches = audit.waiting_batches(warehouse, batches)
@@ -81,7 +81,7 @@ def _has_batches_in_order(warehouse: Warehouse, batches: DataFrame) -> bool:
 
 
 def _load(
-    warehouse: Warehouse, batches: DataFrame, user: str, should_stop: Callable[[], bool]
+    warehouse: Warehouse, batches: DataFrame, user: str, should_stop: Callable[[], bool] | None
 ) -> DataFrame:
     """Write the dimensions and then the facts, and return the audit entries that are due."""
     facts, scratch = warehouse.read(FACTS), Scratch(warehouse.spark)
@@ -91,11 +91,14 @@ def _load(
         entries = audit.audit_entries(facts, batches, changes.where("is_new"), user)
         return changes, audit.prepare_entries(warehouse, entries)
 
-    (changes, entries), _ = run_together(
-        warehouse.spark, prepare, partial(load_dimensions, warehouse, batches)
-    )
-    if should_stop():
-        raise LoadStopped("the dimensions are written; load the batches again to finish")
+    add_members = partial(load_dimensions, warehouse, batches)
+    if should_stop is None:
+        (changes, entries), _ = run_together(warehouse.spark, prepare, add_members)
+    else:
+        add_members()
+        if should_stop():
+            raise LoadStopped("the dimensions are written; load the batches again to finish")
+        changes, entries = prepare()
     upsert_fact(warehouse, changes)
     scratch.release(changes)
     return entries

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart import Star, Warehouse
 from salesmart.plain_sql import statement
-from salesmart.plans import changes, restatement
+from salesmart.plans import changes, load, restatement
 from salesmart.plans.audit import waiting_batches
 from salesmart.plans.end_to_end import run_waiting
 from salesmart.plans.facts import pending_changes, resolve_fact_keys
@@ -174,6 +175,19 @@ def test_a_stopped_load_leaves_the_facts_whole_and_is_finished_by_a_restart(
     assert contents(restarted) == in_one_go
 
 
+def test_a_stop_and_a_restart_match_the_facts_only_once(warehouse, batches, monkeypatch):
+    matched, rows = Mock(wraps=pending_changes), batches(sale("a"))
+    monkeypatch.setattr(load, "pending_changes", matched)
+    with pytest.raises(LoadStopped):
+        load_batches(warehouse, rows, should_stop=lambda: True)
+    assert matched.call_count == 0
+
+    logged = load_batches(warehouse, rows, should_stop=lambda: False)
+    assert matched.call_count == 1
+    assert rows_of(logged.select("logged_at", "rows_affected")) == [(MONDAY, 1)]
+    assert rows_of(warehouse.read(tables.FACTS).select("transaction_id")) == [("a",)]
+
+
 def test_the_recovery_drill_counts_each_table(spark, awkward):
     def count(sql):
         return len(run_sql(awkward, sql)[1])
